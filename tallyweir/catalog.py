@@ -41,11 +41,14 @@ def queries(*packages: str) -> dict[str, Query]:
     return found
 
 
+def over_records(select: str) -> str:
+    """Complete a DuckDB statement with the typed records, defined over views of the line tables."""
+    records = resources.files("tallyweir.sources") / "sql" / "records.sql"
+    return f"{records.read_text('utf-8')}SELECT * FROM (\n{select}\n)"
+
+
 def specification(query: Query) -> str | None:
-    """DuckDB SQL for what a query returns, over views of the line tables; None if it has none."""
+    """DuckDB SQL for what a query returns; None if SQL cannot state it."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    records = resources.files("tallyweir.sources") / "sql" / "records.sql"
-    return f"{records.read_text('utf-8')}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    return over_records(statement.read_text("utf-8")) if statement.is_file() else None

@@ -15,7 +15,7 @@ from tallyweir.functions.columns import ColumnOrName, as_column
 from tallyweir.storage.scratch import save
 
 _SLICE = "_slice"
-_PREVIOUS_ROW = -1
+_PREVIOUS_ROW, _NEXT_ROW = -1, 1
 
 
 @dataclass(frozen=True)
@@ -96,10 +96,11 @@ def _carried(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Runni
     across = Window.partitionBy(*keys).orderBy(_SLICE)
 
     def from_other_slices(name: str, column: Running) -> Column:
-        if column.until == Window.unboundedFollowing:
-            return F.sum(name).over(Window.partitionBy(*keys)) - F.col(name)
-        earlier = across.rowsBetween(Window.unboundedPreceding, _PREVIOUS_ROW)
-        return column.aggregate(name).over(earlier)
+        part = column.aggregate(name)
+        earlier = part.over(across.rowsBetween(Window.unboundedPreceding, _PREVIOUS_ROW))
+        if column.until != Window.unboundedFollowing:
+            return earlier
+        return column.merge(earlier, part.over(across.rowsBetween(_NEXT_ROW, column.until)))
 
     carried = F.struct(*(from_other_slices(name, c).alias(name) for name, c in columns.items()))
     return parts.select(_SLICE, *keys, carried.alias("_carried"))

@@ -37,7 +37,7 @@ def inbox_path(root: str, layout: Layout) -> str:
 def scan_lines(spark: SparkSession, uri: str) -> DataFrame:
     """Read text as one ``line`` per row, with no header, quote or escape handling."""
     configure_object_store(spark, uri)
-    return spark.read.text(uri).toDF("line")
+    return spark.read.text(uri, recursiveFileLookup=True).toDF("line")
 
 
 def scan_dataset(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
