@@ -21,7 +21,7 @@ def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     A bare cast is too lenient: to a decimal, it turns ``1.5`` into 2 and ``1e3`` into 1000.
     """
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), F.replace(text, F.lit("_")).try_cast(data_type))
+    return F.replace(F.when(text.rlike(_INTEGER), text), F.lit("_")).try_cast(data_type)
 
 
 def parse_amount(text: ColumnOrName) -> Column:

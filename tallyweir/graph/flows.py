@@ -1,11 +1,10 @@
-"""Following value through the transfer network."""
+"""Scores that spread through the transfer network in proportion to value."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.forensics.scams import flag_reported, reported_addresses
+from tallyweir.forensics.scams import flag_reported
 from tallyweir.functions import or_zero, true_divide
-from tallyweir.functions.parsing import MIN_EPOCH
 from tallyweir.graph.network import Network
 from tallyweir.operators.aggregates import sum_by_key
 from tallyweir.operators.joins import SaltedTable, skew_join
@@ -60,39 +59,3 @@ def scam_exposure_score(network: Network, reports: DataFrame, steps: int = 10) -
     shares.discard()
     scored = nodes.join(exposed.toDF("node", "exposure"), "node", "left")
     return scored.select("address", "is_reported", or_zero("exposure").alias("exposure"))
-
-
-def scam_fund_tracing(transfers: DataFrame, reports: DataFrame) -> DataFrame:
-    """When, and from whom, money of a reported address could first have reached each other one.
-
-    A trail never goes back in time. Each step extends only the trails that have just improved.
-    """
-    moves = transfers.selectExpr("from_address AS address", "to_address", "block_timestamp AS time")
-    moves = flag_reported(moves, reports, "to_address", "to_scam")
-    moves = save(moves.where("NOT to_scam").select("address", "to_address", "time"))
-    in_time = F.col("time") >= F.col("reached")
-    improvements = F.count_if("improved")
-
-    origins = reported_addresses(reports).selectExpr(
-        "address", f"{MIN_EPOCH} AS reached", "true AS improved"
-    )
-    state = save(origins, improvements=improvements)
-    with SaltedTable(moves.rows, "address", moves.count) as outgoing:
-        while state.figures["improvements"]:
-            onward = outgoing.join(state.rows.where("improved")).where(in_time)
-            arrivals = state.rows.selectExpr("address", "reached", "reached AS known").union(
-                onward.selectExpr("to_address", "time", "NULL")
-            )
-            earliest = arrivals.groupBy("address").agg(
-                F.expr("min(reached) AS reached"),
-                F.expr("min(reached) IS DISTINCT FROM min(known) AS improved"),
-            )
-            state = state.advance(earliest, improvements=improvements)
-
-    return (
-        skew_join(moves.rows, state.rows, "address")
-        .where(in_time)
-        .groupBy("to_address")
-        .agg(F.min(F.struct("time", "address")).alias("first"))
-        .selectExpr("to_address address", "first.time first_reached", "first.address via_address")
-    )

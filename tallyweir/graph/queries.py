@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.graph import chain, communities, flows, groups
+from tallyweir.graph import chain, communities, flows, groups, tracing
 from tallyweir.graph.network import Network, build_network
 from tallyweir.sources.ledger import Ledger
 
@@ -47,7 +47,7 @@ def scam_exposure_score(spark: SparkSession, root: str) -> DataFrame:
 def scam_fund_tracing(spark: SparkSession, root: str) -> DataFrame:
     """When money from a reported address could first have reached each other address."""
     ledger = Ledger.from_tables(spark, root)
-    return flows.scam_fund_tracing(ledger.transfers(), ledger.reports())
+    return tracing.scam_fund_tracing(ledger.transfers(), ledger.reports())
 
 
 def chain_segments(spark: SparkSession, root: str) -> DataFrame:

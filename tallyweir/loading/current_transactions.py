@@ -35,6 +35,8 @@ class CurrentTransactions:
 
     def apply(self, batch_no: int, transactions: DataFrame) -> None:
         """Insert a batch's new hashes and update its known ones."""
+        if not self.table.needs(batch_no):
+            return
         incoming = transactions.where("hash != ''").selectExpr(
             "hash", *_VERSION, "delivered_at AS first_delivered_at", "false AS is_stored"
         )

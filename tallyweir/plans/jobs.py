@@ -20,29 +20,29 @@ from tallyweir.storage.scratch import materialize, scratch_scope
 
 
 class Inputs:
-    """What the results of one run read. Work that several of them need is done once and saved."""
+    """What the results of one run are computed from: ``ledger``, ``transactions`` and ``takings``.
+
+    Whatever several of them need is computed once and saved.
+    """
 
     def __init__(self, ledger: Ledger, wanted: Iterable["Result"]):
         self.ledger = ledger
-        self._traffic = self._takings = None
-
         readers = [result for result in wanted if TRANSACTIONS in result.reads]
         scam_readers = [result for result in readers if SCAMS in result.reads]
-        passes = len(readers) - len(scam_readers) + bool(scam_readers)
-        if passes > 1:
-            self._traffic = materialize(results.roll_up(ledger.transactions()))
-        if len(scam_readers) > 1:
-            self._takings = materialize(self.takings().drop("address"))
+        if not readers:
+            return
 
-    def transactions(self) -> DataFrame:
-        return self.ledger.transactions() if self._traffic is None else self._traffic
+        self.transactions = ledger.transactions()
+        has_gas = "gas IS NOT NULL"
+        if len(readers) > max(len(scam_readers), 1):
+            self.transactions, has_gas = materialize(results.roll_up(self.transactions)), "has_gas"
 
-    def takings(self) -> DataFrame:
-        if self._takings is not None:
-            return self._takings
-        if self._traffic is not None:
-            return results.scam_takings(self._traffic.where("has_gas"), self.ledger.reports())
-        return results.scam_takings(self.ledger.scam_transactions(), self.ledger.reports())
+        if scam_readers:
+            by = {name for result in scam_readers for name in result.split_by}
+            paid = self.transactions.where(has_gas)
+            self.takings = results.scam_takings(paid, ledger.reports(), *by).drop("address")
+            if len(scam_readers) > 1:
+                self.takings = materialize(self.takings)
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,7 @@ class Result:
     reads: tuple[Layout, ...]
     schema: str
     plan: Callable[[Inputs], DataFrame]
+    split_by: tuple[str, ...] = ()
 
 
 def _category_series(category: str) -> Result:
@@ -60,7 +61,8 @@ def _category_series(category: str) -> Result:
         "scam_report",
         (TRANSACTIONS, SCAMS),
         "month string, total_value decimal(38,0)",
-        lambda inputs: results.monthly_category_value(inputs.takings(), category),
+        lambda inputs: results.monthly_category_value(inputs.takings, category),
+        split_by=("month_start",),
     )
 
 
@@ -69,19 +71,19 @@ RESULTS = {
         "monthly_tx_count",
         (TRANSACTIONS,),
         "month string, tx_count bigint",
-        lambda inputs: results.monthly_tx_count(inputs.transactions()),
+        lambda inputs: results.monthly_tx_count(inputs.transactions),
     ),
     "monthly_avg_value": Result(
         "monthly_avg_value",
         (TRANSACTIONS,),
         "month string, avg_value double",
-        lambda inputs: results.monthly_avg_value(inputs.transactions()),
+        lambda inputs: results.monthly_avg_value(inputs.transactions),
     ),
     "top_contracts": Result(
         "top_contracts",
         (TRANSACTIONS, CONTRACTS),
         "address string, total_value decimal(38,0)",
-        lambda inputs: results.top_contracts(inputs.transactions(), inputs.ledger.contracts()),
+        lambda inputs: results.top_contracts(inputs.transactions, inputs.ledger.contracts()),
     ),
     "top_miners": Result(
         "top_miners",
@@ -99,7 +101,7 @@ RESULTS = {
         "scam_report",
         (TRANSACTIONS, SCAMS),
         "scam_id bigint, total_value decimal(38,0)",
-        lambda inputs: results.top_scams(inputs.takings()),
+        lambda inputs: results.top_scams(inputs.takings),
     ),
     "monthly_scamming_value": _category_series("Scamming"),
     "monthly_phishing_value": _category_series("Phishing"),
@@ -108,7 +110,7 @@ RESULTS = {
         "top_scam_categories",
         (TRANSACTIONS, SCAMS),
         "category string, total_value decimal(38,0)",
-        lambda inputs: results.top_scam_categories(inputs.takings()),
+        lambda inputs: results.top_scam_categories(inputs.takings),
     ),
 }
 

@@ -31,9 +31,10 @@ def _stack(published: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
-def _takings(spark: SparkSession, root: str) -> DataFrame:
+def _category_series(spark: SparkSession, root: str, category: str) -> DataFrame:
     ledger = Ledger.from_tables(spark, root)
-    return results.scam_takings(ledger.scam_transactions(), ledger.reports())
+    takings = results.scam_takings(ledger.scam_transactions(), ledger.reports(), "month_start")
+    return results.monthly_category_value(takings, category)
 
 
 def monthly_tx_count(spark: SparkSession, root: str) -> DataFrame:
@@ -89,19 +90,20 @@ def publish_run(spark: SparkSession, root: str) -> DataFrame:
 
 def top_scams(spark: SparkSession, root: str) -> DataFrame:
     """The ten scams that received the most value."""
-    return results.top_scams(_takings(spark, root))
+    ledger = Ledger.from_tables(spark, root)
+    return results.top_scams(results.scam_takings(ledger.scam_transactions(), ledger.reports()))
 
 
 def monthly_scamming_value(spark: SparkSession, root: str) -> DataFrame:
     """What the category Scamming received per month."""
-    return results.monthly_category_value(_takings(spark, root), "Scamming")
+    return _category_series(spark, root, "Scamming")
 
 
 def monthly_phishing_value(spark: SparkSession, root: str) -> DataFrame:
     """What the category Phishing received per month."""
-    return results.monthly_category_value(_takings(spark, root), "Phishing")
+    return _category_series(spark, root, "Phishing")
 
 
 def monthly_fake_ico_value(spark: SparkSession, root: str) -> DataFrame:
     """What the category Fake ICO received per month."""
-    return results.monthly_category_value(_takings(spark, root), "Fake ICO")
+    return _category_series(spark, root, "Fake ICO")

@@ -87,13 +87,13 @@ def block_hex_overhead(blocks: DataFrame) -> DataFrame:
     return labelled.select("field", "hex_chars", "row_count")
 
 
-def scam_takings(scam_transactions: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per report and month in which its address was paid, with the ``value`` paid.
+def scam_takings(scam_transactions: DataFrame, reports: DataFrame, *by: str) -> DataFrame:
+    """One row per report with the ``value`` paid to its address, optionally split further.
 
-    All five scam results are sums over these rows.
+    All five scam results are sums over these rows. The monthly ones need them by ``month_start``.
     """
-    monthly = received(scam_transactions, "month_start")
-    paid = monthly.join(reports.select("address").distinct(), "address", "left_semi")
+    reported = reports.select("address").distinct()
+    paid = received(scam_transactions, *by).join(reported, "address", "left_semi")
     return skew_join(reports.select("address", "scam_id", "category"), paid, "address")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.storage.files import Files, join_path
+from tallyweir.storage.scratch import materialize
 
 CHANGE = "change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -133,6 +134,8 @@ class KeyedTable(BatchTable):
     rewritten in full after every ``compact_after`` batches.
     """
 
+    probe_bytes = 64 * 2**20
+
     def __init__(
         self,
         spark: SparkSession,
@@ -174,9 +177,17 @@ class KeyedTable(BatchTable):
     def lookup(
         self, wanted: DataFrame, before: int | None = None, on: Sequence[str] | None = None
     ) -> DataFrame:
-        """The rows whose key, or the part of it named in ``on``, occurs in ``wanted``."""
+        """The rows whose key, or the part of it named in ``on``, occurs in ``wanted``.
+
+        A large table is first probed with hashes of its keys alone. That usually leaves few enough
+        keys to broadcast, so that the table's rows are not shuffled.
+        """
         names = list(on or self.key)
-        return self.read(before).join(wanted.select(*names).distinct(), names, "left_semi")
+        rows, keys = self.read(before), wanted.select(*names).distinct()
+        if sum(self._files.size(commit.folder) for commit in self._live(before)) > self.probe_bytes:
+            stored = rows.select(F.xxhash64(*names).alias("_stored")).distinct()
+            keys = materialize(keys.join(stored, F.xxhash64(*names) == F.col("_stored"), "semi"))
+        return rows.join(keys, names, "left_semi")
 
     def _commit_changes(self, batch_no: int, kind: str, changes: DataFrame) -> None:
         rows = changes.selectExpr(*self.columns, f"{batch_no}L AS {_BATCH}", CHANGE)

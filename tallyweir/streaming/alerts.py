@@ -58,18 +58,19 @@ class ScamAlertsStream(StreamJob):
 
     def _running_takings(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The transfers to addresses without an alert so far, with the takings up to each."""
+        paid = materialize(skew_join(batch, self.watched, "address"))
+        earlier = self.takings.lookup(paid, before=batch_no)
         unalerted = (
-            self.watched.join(self.takings.read(before=batch_no), "address", "left")
+            skew_join(paid, earlier, "address", "left")
             .select(
-                "address",
-                "scam_id",
+                *paid.columns,
                 or_zero("transfer_count").alias("earlier_count"),
                 or_zero("total_value").alias("earlier_value"),
             )
             .where(F.col("earlier_value") < self.threshold)
         )
         return accumulate(
-            skew_join(batch, unalerted, "address"),
+            unalerted,
             ["address"],
             ["delivered_at", "line_id"],
             new_count=running_count(),

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions import DAY_SECONDS
 from tallyweir.sources.layouts import BLOCKS, TRANSACTIONS
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
 from tallyweir.storage.tables import AppendTable
 from tallyweir.streaming.job import ON_DISK_STATE, StatefulJob
 
+# Watermarks start in 1970 and drop whatever is older, so deliveries are counted from the year 1.
+_EVENT_TIME = "timestamp_micros(unix_micros(delivered_at) + 62135596800000000)"
+
 
 class DistinctTransactionsStream(StatefulJob):
     """Each transaction once, as it first arrived, however much later its hash comes again.
@@ -52,19 +56,24 @@ class TransactionBlocksStream(StatefulJob):
     """
 
     feeds = (TRANSACTIONS, BLOCKS)
-    # An inner join emits nothing in a batch without input; old state goes with the next batch.
-    settings = {**ON_DISK_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {
+        **ON_DISK_STATE,
+        # One state store per partition instead of four.
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        # An inner join emits nothing in a batch without input; old state goes with the next batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        within: str = "24 hours",
+        within_seconds: int = DAY_SECONDS,
         disorder: str = "1 hour",
         salts: int = 8,
     ):
         super().__init__(spark, path)
-        self.within, self.disorder, self.salts = within, disorder, salts
+        self.within_seconds, self.disorder, self.salts = within_seconds, disorder, salts
         self.table = AppendTable(
             spark,
             join_path(path, "pairs"),
@@ -76,23 +85,21 @@ class TransactionBlocksStream(StatefulJob):
         transactions = feed.transactions().where("block_hash != ''")
         transactions = transactions.selectExpr(
             "line_id AS tx_line_id",
-            "delivered_at AS tx_time",
+            f"{_EVENT_TIME} AS tx_time",
             "block_hash",
             "value",
-            f"pmod(hash(line_id), {self.salts}) AS salt",
+            f"pmod(hash(line_id), {self.salts}) AS tx_salt",
         ).withWatermark("tx_time", self.disorder)
         blocks = feed.sized_blocks().where("hash != ''")
         blocks = blocks.selectExpr(
             "line_id AS block_line_id",
-            "delivered_at AS block_time",
-            "hash AS block_hash",
+            f"{_EVENT_TIME} AS block_time",
+            "hash",
             "miner",
             f"explode(sequence(0, {self.salts - 1})) AS salt",
         ).withWatermark("block_time", self.disorder)
 
-        limit = F.expr(f"INTERVAL {self.within}")
-        in_time = blocks.block_time.between(F.col("tx_time") - limit, F.col("tx_time") + limit)
-        same_key = [transactions[name] == blocks[name] for name in ("block_hash", "salt")]
-        return transactions.join(blocks, [*same_key, in_time]).select(
-            "tx_line_id", "block_line_id", transactions.block_hash, "miner", "value"
-        )
+        # Unlike INTERVAL 24 HOURS, this does not stretch when the session's zone changes its clocks.
+        limit = F.make_interval(secs=F.lit(self.within_seconds))
+        in_time = F.col("block_time").between(F.col("tx_time") - limit, F.col("tx_time") + limit)
+        return transactions.join(blocks, F.expr("block_hash = hash AND tx_salt = salt") & in_time)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.session import default_settings
+from tallyweir.session import temporary_settings
 from tallyweir.sources.layouts import TRANSACTIONS, Layout
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
@@ -48,20 +48,28 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, inbox: str, **trigger: Any) -> StreamingQuery:
-        """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
+    def start(self, inbox: str, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start or resume, with a trigger such as ``processingTime="1 minute"``.
+
+        ``partitions`` replaces the session's number of shuffle partitions. For a state store, the
+        first start fixes it for good.
+        """
+        settings = dict(self.settings)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.transform(Ledger.from_inbox(self.spark, inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", join_path(self.path, "checkpoint"))
             .foreachBatch(self.store)
         )
-        with default_settings(self.spark, self.settings):
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(inbox, availableNow=True).awaitTermination()
+        self.start(inbox, partitions, availableNow=True).awaitTermination()
 
 
 class StatefulJob(StreamJob):

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import DAY_SECONDS, or_zero, sum_if, utc_day
 from tallyweir.operators.ordering import first_n, largest_first
-from tallyweir.plans.results import contract_totals, label_months, monthly_totals
+from tallyweir.plans.results import label_months, listing_counts, monthly_totals, received
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
-from tallyweir.storage.scratch import materialize
+from tallyweir.storage.scratch import materialize, scratch_scope
 from tallyweir.storage.tables import CHANGE, INSERT, UPDATE, AppendTable, KeyedTable, SnapshotTable
 from tallyweir.streaming.job import StatefulJob, StreamJob
 
@@ -39,7 +39,7 @@ class TopContractsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, contracts: DataFrame, k: int = 10):
         super().__init__(spark, path)
         self.k = k
-        self.contracts = materialize(contracts.select("address"))
+        self.listings = materialize(listing_counts(contracts))
         schema = "address string, total_value decimal(38,0)"
         self.totals = KeyedTable(spark, join_path(path, "totals"), schema, key=["address"])
         self.ranking = SnapshotTable(spark, join_path(path, "ranking"), f"rank_no int, {schema}")
@@ -48,14 +48,13 @@ class TopContractsStream(StreamJob):
         return feed.transactions().select("to_address", "value")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self.totals.read(before=batch_no).toDF("address", "earlier")
-        changes = (
-            contract_totals(batch, self.contracts)
-            .join(earlier, "address", "left")
-            .withColumn("total_value", F.col("total_value") + or_zero("earlier"))
-            .withColumn(CHANGE, F.when(F.isnull("earlier"), INSERT).otherwise(UPDATE))
-        )
-        self.totals.merge(batch_no, changes)
+        with scratch_scope():
+            paid = materialize(received(batch))
+            earlier = self.totals.lookup(paid, before=batch_no).toDF("address", "earlier")
+            total = or_zero("earlier") + F.col("value") * F.col("listing_count")
+            change = F.when(F.isnull("earlier"), INSERT).otherwise(UPDATE)
+            credited = paid.join(self.listings, "address").join(earlier, "address", "left")
+            self.totals.merge(batch_no, credited.withColumns({"total_value": total, CHANGE: change}))
         order = largest_first("address", "total_value")
         self.ranking.write(batch_no, first_n(self.totals.read(), order, self.k, "rank_no"))
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyweir import Ledger
-from tallyweir.graph import components, queries
+from tallyweir.graph import components, queries, tracing
 from tallyweir.graph.network import build_network
 from tallyweir.operators.joins import SaltedTable
 from tallyweir.storage import scratch
@@ -197,9 +197,21 @@ def test_a_long_chain_with_a_fork_is_rebuilt_in_few_steps(spark, tmp_path, saves
     assert len(saves) < 20
 
 
-def test_a_trail_has_any_length_but_never_goes_back_in_time(spark, tmp_path):
-    lines = [transaction(f"a{n}", f"a{n + 1}", time=n // 2) for n in range(30)]
-    lines += [transaction("a30", "too early", time=13)]
-    root = write_tables(tmp_path, transactions=lines, scams=[report(1, "a0")])
-    expected = [(f"a{n + 1}", n // 2, f"a{n}") for n in range(30)]
-    assert sorted(tuples(queries.scam_fund_tracing(spark, root))) == sorted(expected)
+def test_a_long_trail_is_followed_in_few_steps_but_never_back_in_time(spark, tmp_path, saves):
+    lines = [transaction(f"a{n}", f"a{n + 1}", time=n // 2) for n in range(500)]
+    lines += [transaction("a500", "too early", time=248)]
+    root = write_tables(tmp_path, transactions=lines * 2, scams=[report(1, "a0")])
+    ledger = Ledger.from_tables(spark, root)
+    traced = tracing.scam_fund_tracing(ledger.transfers(), ledger.reports(), patience=8)
+    assert sorted(tuples(traced)) == sorted((f"a{n + 1}", n // 2, f"a{n}") for n in range(500))
+    assert len(saves) < 50
+
+
+def test_shortcuts_do_not_change_where_trails_lead(spark, odd_root):
+    ledger = Ledger.from_tables(spark, odd_root)
+    reports = ledger.reports().where("address = '0x08'")
+    with_shortcuts, without = (
+        sorted(tuples(tracing.scam_fund_tracing(ledger.transfers(), reports, patience)))
+        for patience in (2, 1000)
+    )
+    assert with_shortcuts == without != []

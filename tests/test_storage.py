@@ -99,3 +99,12 @@ def test_a_keyed_table_follows_its_changes_across_compactions(spark, tmp_path):
         assert sorted(tuples(table.read())) == sorted(model.items())
         assert sorted(tuples(table.read(before=batch_no))) == sorted(before.items())
     assert table.unused_folders()
+
+
+@pytest.mark.parametrize("probe_bytes", [0, 10**9])
+def test_a_keyed_table_is_looked_up_by_part_of_its_key(spark, tmp_path, probe_bytes):
+    table = KeyedTable(spark, str(tmp_path), "a bigint, b bigint", ["a", "b"])
+    table.probe_bytes = probe_bytes
+    table.merge(0, spark.range(9).selectExpr("id DIV 3 AS a", "id AS b", "'insert' AS change"))
+    wanted = spark.createDataFrame([(1,), (1,), (7,)], "a bigint")
+    assert sorted(tuples(table.lookup(wanted, on=["a"]))) == [(1, 3), (1, 4), (1, 5)]

@@ -50,11 +50,11 @@ def test_a_crash_in_every_batch_changes_nothing(session, odd_root, tmp_path, que
     crashes = []
 
     class Crashing(job_type):
-        def catch_up(self, inbox):
+        def catch_up(self, inbox, partitions):
             crashes.append(inbox)
             with crash_at_commit(1, after=len(crashes) > 1):
-                super().catch_up(inbox)
-            super().catch_up(inbox)
+                super().catch_up(inbox, 2)
+            super().catch_up(inbox, 2)
 
     ledger = Ledger.from_tables(session, odd_root)
     job = Crashing(session, str(tmp_path), *(records(ledger) for records in known))
@@ -103,12 +103,21 @@ def test_the_first_line_of_a_hash_stays_for_good(session, tmp_path, deliver):
     assert deliver(job, transactions=[(T + 9 * YEAR, transaction(value=4, hash="h"))]) == kept
 
 
-def test_either_partner_may_come_first_but_within_a_day(session, tmp_path, deliver):
+def test_a_day_has_24_hours_all_year(session, tmp_path, deliver):
+    times = [T + day * DAY for day in range(366)]
+    blocks = [(time, block(hash=time, size=1)) for time in times]
+    paid = [(t + DAY + late, transaction(value=late, block_hash=t)) for t in times for late in (0, 1)]
+    job = TransactionBlocksStream(session, str(tmp_path / "job"))
+    assert [pair[-1] for pair in deliver(job, transactions=paid, blocks=blocks)] == [0] * 366
+
+
+@pytest.mark.parametrize("t", [T, 0])
+def test_either_partner_may_come_first_but_within_a_day(session, tmp_path, deliver, t):
     job = TransactionBlocksStream(session, str(tmp_path / "job"))
     paid = transaction(block_hash="b")
-    assert deliver(job, transactions=[(T - DAY - 1, paid), (T - DAY, paid)]) == []
-    assert deliver(job, blocks=[(T, block(hash="b", miner="m", size=1))]) == [(2, 11, "b", "m", 1)]
-    pairs = deliver(job, transactions=[(T + DAY, paid), (T + DAY + 1, paid)])
+    assert deliver(job, transactions=[(t - DAY - 1, paid), (t - DAY, paid)]) == []
+    assert deliver(job, blocks=[(t, block(hash="b", miner="m", size=1))]) == [(2, 11, "b", "m", 1)]
+    pairs = deliver(job, transactions=[(t + DAY, paid), (t + DAY + 1, paid)])
     assert [pair[0] for pair in pairs] == [2, 21]
 
 
