@@ -1,6 +1,6 @@
 """Who mines the blocks and what the blocks hold. The empty string is a miner like any other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import AMOUNT, exact_sum, hex_length, month_start, or_zero, true_divide
@@ -73,6 +73,10 @@ def monthly_hex_savings(timed_blocks: DataFrame) -> DataFrame:
     )
 
 
+def _offered_fees() -> Column:
+    return F.sum(F.col("gas").cast(AMOUNT) * F.col("gas_price"))
+
+
 def miner_transaction_totals(
     priced_transactions: DataFrame, distinct_blocks: DataFrame
 ) -> DataFrame:
@@ -80,7 +84,7 @@ def miner_transaction_totals(
     measures = {
         "tx_count": F.count("*"),
         "total_value": F.sum("value"),
-        "offered_fees": F.sum(F.col("gas").cast(AMOUNT) * F.col("gas_price")),
+        "offered_fees": _offered_fees(),
     }
     per_block = priced_transactions.groupBy("block_hash").agg(
         *(measure.alias(name) for name, measure in measures.items())
@@ -95,3 +99,28 @@ def miner_transaction_totals(
             *(or_zero(F.sum(name)).alias(name) for name in measures),
         )
     )
+
+
+def monthly_fee_split(priced_transactions: DataFrame, distinct_blocks: DataFrame) -> DataFrame:
+    """Split the fees offered each month into the blocks' base fees and the tips left for miners.
+
+    A block without a base fee leaves its miner everything. A price below the base fee is a negative
+    tip. Transactions whose block is not known are left out.
+    """
+    per_block = priced_transactions.groupBy("block_hash", "month_start").agg(
+        F.count("*").alias("tx_count"), exact_sum("gas").alias("gas"), _offered_fees().alias("fees")
+    )
+    base_fees = distinct_blocks.select(
+        F.col("hash").alias("block_hash"), or_zero("base_fee_per_gas").alias("base_fee")
+    )
+    return (
+        per_block.join(base_fees, "block_hash")
+        .groupBy("month_start")
+        .agg(
+            F.sum("tx_count").alias("tx_count"),
+            F.sum("fees").alias("offered_fees"),
+            F.sum(F.col("gas") * F.col("base_fee")).alias("base_fees"),
+        )
+        .withColumn("tips", F.col("offered_fees") - F.col("base_fees"))
+        .withColumn("tip_share", true_divide("tips", "offered_fees"))
+    )

@@ -112,3 +112,9 @@ def miner_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
     return miners.miner_transaction_totals(
         ledger.priced_transactions(), ledger.distinct_blocks("size")
     )
+
+
+def monthly_fee_split(spark: SparkSession, root: str) -> DataFrame:
+    """The fees offered each month, split into base fees and the tips left for miners."""
+    ledger = Ledger.from_tables(spark, root)
+    return miners.monthly_fee_split(ledger.priced_transactions(), ledger.distinct_blocks())

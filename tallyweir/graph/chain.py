@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions import sum_if
 from tallyweir.operators.joins import skew_join
-from tallyweir.storage.scratch import save
+from tallyweir.storage.scratch import materialize, save
 
 
 def chain_segments(distinct_blocks: DataFrame) -> DataFrame:
@@ -50,3 +51,19 @@ def _climb(state: DataFrame) -> DataFrame:
         .withColumn("tip", F.least("tip", "offered"))
         .drop("offered")
     )
+
+
+def miner_fork_losses(distinct_blocks: DataFrame) -> DataFrame:
+    """How many of each miner's blocks, and how much of its block size, lie on losing forks."""
+    blocks = materialize(distinct_blocks.select("hash", "number", "parent_hash", "miner", "size"))
+    on_main = F.col("on_main_branch")
+    return (
+        blocks.join(chain_segments(blocks), "hash")
+        .groupBy("miner")
+        .agg(
+            F.count_if(on_main).alias("main_block_count"),
+            sum_if(on_main, "size").alias("main_size"),
+            F.count_if(~on_main).alias("lost_block_count"),
+            sum_if(~on_main, "size").alias("lost_size"),
+        )
+    )

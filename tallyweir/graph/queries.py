@@ -55,6 +55,11 @@ def chain_segments(spark: SparkSession, root: str) -> DataFrame:
     return chain.chain_segments(Ledger.from_tables(spark, root).distinct_blocks("number"))
 
 
+def miner_fork_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Split each miner's blocks and block size between the main branch and losing forks."""
+    return chain.miner_fork_losses(Ledger.from_tables(spark, root).distinct_blocks("number"))
+
+
 def address_communities(spark: SparkSession, root: str) -> DataFrame:
     """Divide the network into communities and show what each loses to scams."""
     ledger = Ledger.from_tables(spark, root)

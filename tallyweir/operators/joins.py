@@ -35,7 +35,9 @@ def join_listed(totals: DataFrame, listings: DataFrame, key: str) -> DataFrame:
     the list is small enough to broadcast, Catalyst moves it below the aggregate, and unlisted keys
     are never shuffled.
     """
-    return totals.join(listings.select(key), key, "left_semi").join(listings, key)
+    # This drops no key. It keeps all columns in use, so both joins share one pass over the list.
+    keys = listings.dropna(how="all").select(key)
+    return totals.join(keys, key, "left_semi").join(listings, key)
 
 
 def broadcast_lookup(

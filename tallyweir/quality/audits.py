@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import fingerprint, plain_address, sum_if
-from tallyweir.operators.joins import join_listed
+from tallyweir.operators.aggregates import sum_by_key
+from tallyweir.operators.joins import join_listed, skew_join
+from tallyweir.plans.results import received
 
 
 def double_counting_audit(
@@ -21,7 +23,7 @@ def double_counting_audit(
     distinct_lines = transactions.groupBy(
         F.col("to_address").alias("address"),
         F.isnotnull("gas").alias("has_gas"),
-        fingerprint("line").alias("line"),
+        fingerprint("line"),
         "value",
     ).agg(F.count("*").alias("copies"))
     measures = {
@@ -79,3 +81,14 @@ def scam_address_match_audit(scam_transactions: DataFrame, reports: DataFrame) -
         .where("has_report AND missed_count > 0")
         .drop("has_report")
     )
+
+
+def corrected_scam_totals(distinct_transfers: DataFrame, reports: DataFrame) -> DataFrame:
+    """What each paid scam received, free of the errors that the two audits show.
+
+    Every transfer counts once per scam, and addresses match whatever their case and padding.
+    """
+    address = plain_address("address").alias("address")
+    paid = sum_by_key(received(distinct_transfers), address, "value")
+    listings = reports.select("scam_id", address).where("address != ''").distinct()
+    return sum_by_key(skew_join(listings, paid, "address"), "scam_id", "total", "total_value")

@@ -7,20 +7,34 @@ from tallyweir.functions import non_empty, or_zero
 from tallyweir.operators.running import accumulate, max_before
 
 
-def block_number_gaps(blocks: DataFrame) -> DataFrame:
-    """The runs of absent block numbers between the lowest and the highest present."""
-    numbers = blocks.select("number").distinct()
+def _gaps(rows: DataFrame, counter: str, *keys: str) -> DataFrame:
+    """The runs of values that a counter skips between its lowest and its highest, per key."""
+    present = rows.select(*keys, F.col(counter).alias("present")).distinct()
     return (
-        accumulate(numbers, [], ["number"], previous=max_before("number"))
-        .where("previous + 1 < number")
+        accumulate(present, keys, ["present"], previous=max_before("present"))
+        .where("previous + 1 < present")
         .selectExpr(
+            *keys,
             "previous + 1 AS first_missing",
-            "number - 1 AS last_missing",
-            "number - 1 - previous AS missing_count",
+            "present - 1 AS last_missing",
+            "present - 1 - previous AS missing_count",
         )
     )
 
 
+def block_number_gaps(blocks: DataFrame) -> DataFrame:
+    """The runs of absent block numbers between the lowest and the highest present."""
+    return _gaps(blocks, "number")
+
+
+def sender_nonce_gaps(transactions: DataFrame) -> DataFrame:
+    """The runs of each sender's absent nonces.
+
+    A sender numbers its transactions without gaps, so each absent nonce is a missing transaction.
+    """
+    return _gaps(transactions.where("from_address != '' AND nonce >= 0"), "nonce", "from_address")
+
+
 def block_transaction_reconciliation(
     transactions: DataFrame, distinct_blocks: DataFrame
 ) -> DataFrame:

@@ -21,6 +21,11 @@ def block_number_gaps(spark: SparkSession, root: str) -> DataFrame:
     return completeness.block_number_gaps(Ledger.from_tables(spark, root).blocks("number"))
 
 
+def sender_nonce_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The ranges of each sender's transactions that are missing from the export."""
+    return completeness.sender_nonce_gaps(Ledger.from_tables(spark, root).transactions("nonce"))
+
+
 def block_transaction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The blocks that are missing or disagree with the transaction export."""
     ledger = Ledger.from_tables(spark, root)
@@ -39,3 +44,9 @@ def scam_address_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """The payments to scams that the exact match misses because of letter case or padding."""
     ledger = Ledger.from_tables(spark, root)
     return audits.scam_address_match_audit(ledger.scam_transactions(), ledger.reports())
+
+
+def corrected_scam_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every scam's takings, without double counting and whatever the spelling of addresses."""
+    ledger = Ledger.from_tables(spark, root)
+    return audits.corrected_scam_totals(ledger.distinct_transfers(), ledger.reports())
