@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT month_start,
-           row_number() OVER (PARTITION BY month_start ORDER BY sum(value) DESC, address) AS rank_no,
+           row_number() OVER (
+               PARTITION BY month_start ORDER BY sum(value) DESC, address) AS rank_no,
            address, sum(value) AS total_value
     FROM contract_pairs GROUP BY month_start, address
 )

@@ -16,9 +16,9 @@ from tallyweir.plans import jobs
 from tallyweir.session import build_session
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.lines import land_exports
-from tallyweir.sources.object_store import configure_object_store
 from tallyweir.storage.files import join_path
 from tallyweir.storage.json_results import write_json
+from tallyweir.storage.object_store import configure_object_store
 from tallyweir.streaming.alerts import ScamAlertsStream
 from tallyweir.streaming.feeds import DistinctTransactionsStream, TransactionBlocksStream
 from tallyweir.streaming.sessions import SenderSessionsStream
@@ -51,11 +51,7 @@ _PATH_HELP = {
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    spark = build_session(f"tallyweir {args.command}")
-    for name in _PATH_HELP:
-        if path := getattr(args, name, None):
-            configure_object_store(spark, path)
-    return spark
+    return build_session(f"tallyweir {args.command}")
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -94,6 +90,7 @@ def _query(args: argparse.Namespace) -> None:
     if args.format == "json":
         write_json(result, args.output)
     else:
+        configure_object_store(result.sparkSession, args.output)
         result.write.parquet(args.output)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions import DAY_SECONDS, utc_day
 from tallyweir.operators.joins import skew_join
 from tallyweir.operators.running import as_of_join
-from tallyweir.storage.scratch import materialize
+from tallyweir.storage.scratch import materialize, temporary_table
 
 _PAIR = ["address_a", "address_b"]
 
@@ -18,22 +18,7 @@ def wash_round_trips(distinct_transfers: DataFrame, within_seconds: int = DAY_SE
     the transfers of one direction, amount and period together cover a single span of time. An
     opposite transfer is mirrored if such a span from its own or a neighbouring period covers it.
     """
-    transfers = materialize(
-        distinct_transfers.select(
-            F.least("from_address", "to_address").alias("address_a"),
-            F.greatest("from_address", "to_address").alias("address_b"),
-            (F.col("from_address") < F.col("to_address")).alias("a_to_b"),
-            "value",
-            F.col("block_timestamp").alias("time"),
-        )
-    )
-    two_way_pairs = (
-        transfers.groupBy(_PAIR)
-        .agg(F.sum("value").alias("total_value"), F.expr("min(a_to_b) != max(a_to_b) AS two_way"))
-        .where("two_way")
-        .drop("two_way")
-    )
-    candidates = materialize(skew_join(transfers, two_way_pairs, _PAIR))
+    candidates = _between_two_way_pairs(distinct_transfers)
     candidates = candidates.withColumn("period", F.floor(F.col("time") / within_seconds))
 
     slot = [*_PAIR, "a_to_b", "value", "period"]
@@ -60,6 +45,22 @@ def wash_round_trips(distinct_transfers: DataFrame, within_seconds: int = DAY_SE
     )
 
 
+def _between_two_way_pairs(transfers: DataFrame) -> DataFrame:
+    """The transfers of the few pairs that pay each other at all, with the pair's total value."""
+    by_pair = transfers.selectExpr(
+        "least(from_address, to_address) AS address_a",
+        "greatest(from_address, to_address) AS address_b",
+        "from_address < to_address AS a_to_b",
+        "value",
+        "block_timestamp AS time",
+    )
+    with temporary_table(by_pair) as rows:
+        pairs = rows.groupBy(_PAIR).agg(
+            F.sum("value").alias("total_value"), F.expr("min(a_to_b) != max(a_to_b) AS two_way")
+        )
+        return materialize(skew_join(rows, pairs.where("two_way").drop("two_way"), _PAIR))
+
+
 def pass_through_transfers(
     distinct_transfers: DataFrame, within_seconds: int = DAY_SECONDS
 ) -> DataFrame:
@@ -67,17 +68,17 @@ def pass_through_transfers(
 
     Of several receipts in one second the largest counts, ties to the smaller hash.
     """
-    transfers = materialize(
-        distinct_transfers.selectExpr(
-            "hash", "from_address", "to_address", "value", "block_timestamp AS time"
-        )
+    narrow = distinct_transfers.selectExpr(
+        "from_address", "to_address", "block_timestamp AS time", "hash", "value"
     )
-    sent = transfers.selectExpr("from_address AS address", "time", "hash", "value")
-    receipts = transfers.selectExpr("to_address AS address", "time", "hash", "value")
-    largest = [0 - F.col("value"), "hash"]
+    # Subtraction keeps all 38 digits; a minus sign would keep only 34.
+    largest = 0 - F.col("value")
+    with temporary_table(narrow) as transfers:
+        sent = transfers.selectExpr("from_address AS address", "time", "hash", "value")
+        receipts = transfers.selectExpr("to_address AS address", "time", "hash", "value")
+        matched = as_of_join(sent, receipts, "address", "time", [largest], strictly_before=True)
     return (
-        as_of_join(sent, receipts, "address", "time", prefer=largest, strictly_before=True)
-        .selectExpr(
+        matched.selectExpr(
             "hash AS out_hash",
             "address",
             "value AS out_value",

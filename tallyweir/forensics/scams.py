@@ -150,11 +150,14 @@ def scam_payments_by_status(distinct_transfers: DataFrame, reports: DataFrame) -
 
 def scam_cash_out_targets(distinct_transfers: DataFrame, reports: DataFrame) -> DataFrame:
     """The unreported addresses that reported ones pay, and what share of their income that is."""
-    links = distinct_transfers.groupBy(F.col("to_address").alias("address"), "from_address").agg(
-        F.sum("value").alias("value")
+    from_scam = F.isnotnull("source")
+    # All unreported senders of an address are merged into one row without a source.
+    links = materialize(
+        flag_reported(distinct_transfers, reports, "from_address", "reported")
+        .selectExpr("to_address AS address", "if(reported, from_address, NULL) AS source", "value")
+        .groupBy("address", "source")
+        .agg(F.sum("value").alias("value"))
     )
-    links = materialize(flag_reported(links, reports, "from_address", "from_scam"))
-    from_scam = F.col("from_scam")
     targets = (
         links.groupBy("address")
         .agg(
@@ -165,7 +168,7 @@ def scam_cash_out_targets(distinct_transfers: DataFrame, reports: DataFrame) ->
         .where("source_count > 0")
         .join(reported_addresses(reports), "address", "left_anti")
     )
-    sources = links.where(from_scam).select("address", "from_address")
+    sources = links.where(from_scam).select("address", "source")
     scams = reports.select("address", "scam_id").distinct()
     return targets.join(union_sizes(sources, scams, "scam_count"), "address").select(
         "address",

@@ -6,7 +6,8 @@ WITH flagged AS (
     ) AS is_mirrored
     FROM distinct_transfers t
 )
-SELECT least(from_address, to_address) AS address_a, greatest(from_address, to_address) AS address_b,
+SELECT least(from_address, to_address) AS address_a,
+       greatest(from_address, to_address) AS address_b,
        count(*) FILTER (is_mirrored) AS mirrored_count,
        sum(value) FILTER (is_mirrored) AS mirrored_value, sum(value) AS total_value
 FROM flagged GROUP BY 1, 2 HAVING mirrored_count > 0

@@ -1,5 +1,6 @@
 """Communities of addresses that deal mostly with each other."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,18 +25,18 @@ def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFr
     """
     arcs = both_ways(links, "weight").selectExpr("node AS src", "neighbour AS dst", "weight")
     graph = save(_merge_parallel(arcs), weight=F.sum("weight"))
+    if not graph.count:
+        return graph.rows.selectExpr("src AS node", "src AS label")
+
     total_weight = graph.figures["weight"]
-    levels = [links.selectExpr("src AS node", "src AS label").limit(0)] if not graph.count else []
-    modularity = float("-inf")
-    while graph.count:
+    levels, modularity, gain = [], -math.inf, math.inf
+    while gain >= min_gain:
         labels = _move_nodes(graph, total_weight, sweeps, seed=len(levels))
         merged = label_ends(graph.rows, labels).select("src_label", "dst_label", "weight")
         graph = graph.advance(_merge_parallel(merged.toDF("src", "dst", "weight")))
         previous, modularity = modularity, _modularity(graph.rows, total_weight)
-        if modularity > previous:
+        if (gain := modularity - previous) > 0:
             levels.append(labels)
-        if modularity - previous < min_gain:
-            break
     graph.discard()
     return materialize(reduce(_pass_labels_down, reversed(levels)))
 
@@ -83,9 +84,9 @@ def _best_moves(
         .agg(F.sum("weight").alias("weight"))
     )
     options = skew_join(options, state.toDF("node", "degree", "current"), "node")
-    scored = skew_join(options, communities, "label").selectExpr(
-        "*", f"weight - degree * (volume - if(label = current, degree, 0)) / {total_weight}D AS gain"
-    )
+    by_chance = F.expr("degree * (volume - if(label = current, degree, 0))") / total_weight
+    scored = skew_join(options, communities, "label")
+    scored = scored.withColumn("gain", F.col("weight") - by_chance)
     best = scored.groupBy("node", "degree", "current").agg(
         F.expr("max(struct(gain, label = current AS stays, label, size)) AS best"),
         F.expr("bool_or(label = current AND size = 1) AS alone"),

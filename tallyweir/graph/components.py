@@ -64,7 +64,7 @@ def strongly_connected_components(links: DataFrame) -> DataFrame:
     ancestor and descendant. Where the two are the same, that is the node's component. Links between
     nodes that differ in either lie on no cycle and are dropped. Ids should be in random order.
     """
-    found = [links.selectExpr("src AS node", "src AS label").limit(0)]
+    found = [links.selectExpr("src AS node", "src AS label").where("false")]
     remaining = save(_trim(links))
     while remaining.count:
         relatives = _smallest_relatives(remaining)
@@ -121,15 +121,9 @@ def _spread_relatives(neighbours: SaltedTable, state: DataFrame, changed: DataFr
         "descendant",
         "stack(2, old_descendant, true, old_ancestor, false) AS (neighbour, is_outgoing)",
     )
-    offers = [
-        arcs.selectExpr(
-            "neighbour",
-            "if(is_outgoing, ancestor, NULL)",
-            "if(is_outgoing, NULL, descendant)",
-            "false",
-        )
-        for arcs in (neighbours.join(changed), skew_join(from_relatives, state, "node"), to_relatives)
-    ]
+    routes = (neighbours.join(changed), skew_join(from_relatives, state, "node"), to_relatives)
+    offer = ("if(is_outgoing, ancestor, NULL)", "if(is_outgoing, NULL, descendant)")
+    offers = [route.selectExpr("neighbour", *offer, "false") for route in routes]
     own = state.selectExpr("node", "ancestor", "descendant", "true AS is_own")
     return (
         reduce(DataFrame.union, offers, own)

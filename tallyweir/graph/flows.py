@@ -30,7 +30,7 @@ def address_pagerank(network: Network, steps: int = 20, damping: float = 0.85) -
     address_count = max(network.nodes.count, 1)
     shares = save(_shares(network.links.rows, "src"))
     base = 1 / address_count
-    handed = save(shares.rows.selectExpr("src", "share AS handed").limit(0))
+    handed = save(shares.rows.selectExpr("src", "share AS handed").where("false"))
     with SaltedTable(shares.rows, "src", shares.count) as links:
         for _ in range(steps):
             flow = F.col("share") * (or_zero("handed") + base) * damping

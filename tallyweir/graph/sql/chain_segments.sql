@@ -5,7 +5,8 @@ WITH RECURSIVE kept AS (
 parents AS (
     SELECT child.hash, parent.hash AS parent
     FROM kept child
-    JOIN kept parent ON parent.hash = child.parent_hash AND parent.number = child.number::HUGEINT - 1
+    JOIN kept parent
+        ON parent.hash = child.parent_hash AND parent.number = child.number::HUGEINT - 1
 ),
 rooted(hash, root_hash) AS (
     SELECT hash, hash FROM kept ANTI JOIN parents USING (hash)

@@ -5,7 +5,9 @@ reach(scam_id, other_id) AS (
     SELECT reach.scam_id, b.scam_id
     FROM reach JOIN listings a ON a.scam_id = other_id JOIN listings b USING (address)
 ),
-members AS (SELECT scam_id, min(other_id) AS campaign_id, count(*) AS scam_count FROM reach GROUP BY 1),
+members AS (
+    SELECT scam_id, min(other_id) AS campaign_id, count(*) AS scam_count FROM reach GROUP BY 1
+),
 takings AS (
     SELECT campaign_id, count(DISTINCT address) AS addresses, sum(value) AS paid
     FROM (SELECT DISTINCT campaign_id, address FROM members JOIN listings USING (scam_id))

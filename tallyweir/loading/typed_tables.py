@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.quality.validation import rejected_lines
-from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
+from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTION_RULE, TRANSACTIONS, Rule
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
 from tallyweir.storage.tables import SnapshotTable
@@ -50,3 +51,23 @@ def load_table(ledger: Ledger, warehouse: str, name: str) -> SnapshotTable:
     table = open_table(rows.sparkSession, warehouse, name)
     table.write(table.next_batch_no(), rows)
     return table
+
+
+class StoredLedger(Ledger):
+    """A ledger over the loaded tables, which reads only the columns and months that are used.
+
+    Nothing is parsed again. Checks that look at the raw text still need the line tables.
+    """
+
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse: str) -> Self:
+        return cls(lambda layout: open_table(spark, warehouse, layout.name).read())
+
+    def records(self, rule: Rule, *also_integer: str) -> DataFrame:
+        records = self.lines(rule.layout)
+        for name in (*rule.integer_fields, *also_integer):
+            records = records.where(f"{name} IS NOT NULL")
+        return records
+
+    def transactions(self, *also_integer: str) -> DataFrame:
+        return self.records(TRANSACTION_RULE, *also_integer)

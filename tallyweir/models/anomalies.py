@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import COIN, or_zero, utc_day
-from tallyweir.operators.joins import skew_join
+from tallyweir.operators.joins import broadcast_lookup, skew_join
 from tallyweir.operators.ordering import last_delivered
 from tallyweir.storage.scratch import materialize
 
@@ -38,7 +38,7 @@ def transaction_anomalies(transactions: DataFrame) -> DataFrame:
         )
     )
     going_prices = facts.groupBy("utc_day").agg(F.avg("log_price").alias("going_price"))
-    facts = skew_join(facts, going_prices, "utc_day")
+    facts = broadcast_lookup(facts, going_prices, "utc_day")
     facts = facts.withColumn("fee", F.col("log_price") - F.col("going_price"))
 
     moments = {

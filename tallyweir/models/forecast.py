@@ -37,7 +37,7 @@ def daily_tx_forecast(transactions: DataFrame, test_days: int = 365) -> DataFram
         )
     )
     if days.count < 2 * test_days:
-        return days.rows.selectExpr("utc_day", "tx_count", "base AS forecast").limit(0)
+        return days.rows.selectExpr("utc_day", "tx_count", "base AS forecast").where("false")
 
     examples = days.rows.where("base IS NOT NULL").withColumns(
         {"features": array_to_vector(F.col("inputs")), "label": F.col("tx_count") - F.col("base")}

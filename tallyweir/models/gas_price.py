@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import DAY_SECONDS, sum_if
 from tallyweir.models.holdout import is_held_out
-from tallyweir.operators.joins import skew_join
+from tallyweir.operators.joins import broadcast_lookup
 from tallyweir.storage.scratch import save
 
 # The nested spans of days over which the price level is refined.
@@ -48,7 +48,7 @@ def expected_gas_prices(priced_transactions: DataFrame) -> DataFrame:
     model = model.withColumn("level", _refined(Window.partitionBy("kind")))
 
     held_out = observations.rows.where(~trains)
-    return skew_join(held_out, model.where("level IS NOT NULL"), ["day", "kind"]).select(
+    return broadcast_lookup(held_out, model.where("level IS NOT NULL"), ["day", "kind"]).select(
         "line_id", "gas_price", F.exp("level").alias("expected_gas_price")
     )
 

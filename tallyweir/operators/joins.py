@@ -41,7 +41,7 @@ def join_listed(totals: DataFrame, listings: DataFrame, key: str) -> DataFrame:
 
 
 def broadcast_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, max_bytes: int = 32 * 2**20
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], max_bytes: int = 32 * 2**20
 ) -> DataFrame:
     """Inner-join a lookup table: by broadcast if it measures small enough, else by shuffle."""
     saved = save(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))

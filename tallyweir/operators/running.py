@@ -117,8 +117,8 @@ def as_of_join(
     """Give each row the latest row of ``history`` with its key, as the struct ``match``.
 
     Both sides need ``key`` and the integer ``time``. Among equally late candidates, the smallest by
-    ``prefer`` wins. ``match`` is null if there is none. The two sides are merged into one timeline,
-    so the work grows with the sum of their sizes and not with the product.
+    ``prefer`` wins, and then by its own columns. ``match`` is null if there is none. The sides are
+    merged into one timeline, so the work grows with the sum of their sizes, not the product.
     """
     tie_breaks = [as_column(column).alias(f"tie_{i}") for i, column in enumerate(prefer)]
     payload = F.struct(*(name for name in history.columns if name != key))

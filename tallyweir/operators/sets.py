@@ -52,7 +52,7 @@ def matching_pairs(
     left = shared.select(*keys, payload.alias("a"), strip.alias("_x"), every_strip.alias("_y"))
     right = shared.select(*keys, payload.alias("b"), strip.alias("_y"), every_strip.alias("_x"))
 
-    # A stated number of partitions keeps Spark from merging tiles for the small size of their input.
+    # A stated number of partitions keeps Spark from merging tiles for their small input.
     tile = [*keys, "_x", "_y"]
     left = left.repartition(shuffle_partitions(rows.sparkSession), *tile)
     return left.join(right, tile).where(f"a.{item} < b.{item}").drop("_x", "_y")

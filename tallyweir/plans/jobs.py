@@ -6,48 +6,49 @@ Each result is one file, ``<output root>/run-<UTC time>/<result>.json``.
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.plans import results
 from tallyweir.session import run_together
 from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS, Layout
 from tallyweir.sources.ledger import Ledger
-from tallyweir.sources.object_store import configure_object_store
 from tallyweir.storage.files import Files, join_path
 from tallyweir.storage.json_results import publish_json, read_json
 from tallyweir.storage.scratch import materialize, scratch_scope
 
 
 class Inputs:
-    """What the results of one run are computed from: ``ledger``, ``transactions`` and ``takings``.
-
-    Whatever several of them need is computed once and saved.
-    """
+    """What the results of one run are computed from. What several need is computed once."""
 
     def __init__(self, ledger: Ledger, wanted: Iterable["Result"]):
         self.ledger = ledger
         readers = [result for result in wanted if TRANSACTIONS in result.reads]
-        scam_readers = [result for result in readers if SCAMS in result.reads]
-        if not readers:
-            return
+        self._scam_results = [result for result in readers if SCAMS in result.reads]
+        self._other_results = [result for result in readers if SCAMS not in result.reads]
 
-        self.transactions = ledger.transactions()
-        has_gas = "gas IS NOT NULL"
-        if len(readers) > max(len(scam_readers), 1):
-            self.transactions, has_gas = materialize(results.roll_up(self.transactions)), "has_gas"
+    @cached_property
+    def transactions(self) -> DataFrame:
+        transactions = self.ledger.transactions().withColumn("has_gas", F.isnotnull("gas"))
+        passes = len(self._other_results) + bool(self._scam_results)
+        return materialize(results.roll_up(transactions, "has_gas")) if passes > 1 else transactions
 
-        if scam_readers:
-            by = {name for result in scam_readers for name in result.split_by}
-            paid = self.transactions.where(has_gas)
-            self.takings = results.scam_takings(paid, ledger.reports(), *by).drop("address")
-            if len(scam_readers) > 1:
-                self.takings = materialize(self.takings)
+    @cached_property
+    def takings(self) -> DataFrame:
+        by = {name for result in self._scam_results for name in result.split_by}
+        paid = self.transactions.where("has_gas")
+        takings = results.scam_takings(paid, self.ledger.reports(), *by).drop("address")
+        return materialize(takings) if len(self._scam_results) > 1 else takings
 
 
 @dataclass(frozen=True)
 class Result:
-    """A published result: the job it belongs to, the exports it reads, its columns and its plan."""
+    """A published result: the job it belongs to, the exports it reads, its columns and its plan.
+
+    ``split_by`` names the columns of the transactions that it needs the scam takings split by.
+    """
 
     job: str
     reads: tuple[Layout, ...]
@@ -142,7 +143,6 @@ def publish_run(
     Results that the folder already holds are left alone, so calling this again with the same
     ``run_time`` finishes a run that was stopped.
     """
-    configure_object_store(spark, output_root)
     folder = run_folder(output_root, run_time or datetime.now(UTC))
     published = Files(spark, folder).names(folder)
     missing = {
@@ -150,15 +150,11 @@ def publish_run(
     }
     with scratch_scope():
         inputs = Inputs(Ledger.from_exports(spark, input_root), missing.values())
-
-        def publish(name: str) -> None:
-            publish_json(missing[name].plan(inputs), folder, f"{name}.json")
-
-        run_together(spark, publish, missing)
+        plans = {name: result.plan(inputs) for name, result in missing.items()}
+        run_together(spark, lambda name: publish_json(plans[name], folder, f"{name}.json"), plans)
     return folder
 
 
 def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one result of a run back with its exact types."""
-    configure_object_store(spark, folder)
     return read_json(spark, join_path(folder, f"{name}.json"), RESULTS[name].schema)

@@ -15,13 +15,12 @@ from tallyweir.operators.projections import filter_category, label_columns
 from tallyweir.sources.layouts import BLOCK_HEX_FIELDS
 
 
-def roll_up(transactions: DataFrame) -> DataFrame:
-    """Total the transactions by recipient, month and whether their gas is known.
+def roll_up(transactions: DataFrame, *by: str) -> DataFrame:
+    """Count and total the transactions by recipient, month and any further columns.
 
     That is all the published results need, so a run can parse the transaction export just once.
     """
-    keys = ["to_address", "month_start", F.isnotnull("gas").alias("has_gas")]
-    return transactions.groupBy(*keys).agg(
+    return transactions.groupBy("to_address", "month_start", *by).agg(
         F.count("*").alias("tx_count"), F.sum("value").alias("value")
     )
 

@@ -74,6 +74,6 @@ def heavy_recipients(transactions: DataFrame, min_share: float = 0.01) -> DataFr
             F.count("*").alias("year_tx_count"),
             F.expr(f"approx_top_k(to_address, {listed}, {tracked}) AS frequent"),
         )
-        .select("utc_year", F.inline("frequent").alias("address", "estimated_count"), "year_tx_count")
+        .selectExpr("utc_year", "inline(frequent) AS (address, estimated_count)", "year_tx_count")
         .where(F.col("estimated_count") >= F.col("year_tx_count") * cut)
     )

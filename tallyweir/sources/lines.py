@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.session import run_together
 from tallyweir.sources.layouts import LAYOUTS, Layout
-from tallyweir.sources.object_store import configure_object_store
 from tallyweir.storage.files import join_path
+from tallyweir.storage.object_store import configure_object_store
 
 LINE_TABLE_SCHEMA = "line_id bigint, delivered_at timestamp, line string"
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tallyweir.storage.object_store import configure_object_store
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.removesuffix("/"), *parts])
@@ -11,6 +13,7 @@ class Files:
     """The Hadoop file system that holds ``root``, with the session's settings."""
 
     def __init__(self, spark: SparkSession, root: str):
+        configure_object_store(spark, root)
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
@@ -45,6 +48,7 @@ class Files:
             raise OSError(f"Could not move {source} to {target}")
 
     def remove(self, path: str) -> None:
+        """Remove a folder. Only for those that the caller has just made under a unique name."""
         self._system.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.storage.files import Files, join_path
+from tallyweir.storage.object_store import configure_object_store
 
 
 def write_json(rows: DataFrame, uri: str) -> None:
     """Write rows of any number into a new folder, one file per partition."""
+    configure_object_store(rows.sparkSession, uri)
     rows.write.json(uri, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
     """Read a result back, failing on a damaged line instead of turning it into nulls."""
+    configure_object_store(spark, uri)
     return spark.read.schema(schema).json(uri, mode="FAILFAST")
 
 

@@ -96,6 +96,16 @@ def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -
     return Saved(spark.read.schema(rows.schema).parquet(folder), count, measured, folder)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once, for the length of a block."""
+    saved = save(rows)
+    try:
+        yield saved.rows
+    finally:
+        saved.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them in several places."""
     return save(rows).rows

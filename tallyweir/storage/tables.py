@@ -90,8 +90,8 @@ class BatchTable:
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         if not folders:
-            empty = self.spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)))
-            return empty.toDF("row").select("row.*").limit(0)
+            # The filter lets the optimizer see that there is nothing to run.
+            return self.spark.createDataFrame([], schema).where("false")
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -94,7 +94,7 @@ class TransactionBlocksStream(StatefulJob):
             f"explode(sequence(0, {self.salts - 1})) AS salt",
         ).withWatermark("block_time", self.disorder)
 
-        # Unlike INTERVAL 24 HOURS, this does not stretch when the session's zone changes its clocks.
+        # Unlike INTERVAL 24 HOURS, this does not stretch when the session's clocks change.
         limit = F.make_interval(secs=F.lit(self.within_seconds))
         in_time = F.col("block_time").between(F.col("tx_time") - limit, F.col("tx_time") + limit)
         return transactions.join(blocks, F.expr("block_hash = hash AND tx_salt = salt") & in_time)

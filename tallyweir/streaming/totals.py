@@ -54,7 +54,8 @@ class TopContractsStream(StreamJob):
             total = or_zero("earlier") + F.col("value") * F.col("listing_count")
             change = F.when(F.isnull("earlier"), INSERT).otherwise(UPDATE)
             credited = paid.join(self.listings, "address").join(earlier, "address", "left")
-            self.totals.merge(batch_no, credited.withColumns({"total_value": total, CHANGE: change}))
+            changes = credited.withColumns({"total_value": total, CHANGE: change})
+            self.totals.merge(batch_no, changes)
         order = largest_first("address", "total_value")
         self.ranking.write(batch_no, first_n(self.totals.read(), order, self.k, "rank_no"))
 
@@ -81,7 +82,8 @@ class DailyCloseStream(StreamJob):
         self.late = AppendTable(
             spark,
             join_path(path, "late"),
-            "utc_day date, line_id bigint, delivered_at timestamp, hash string, value decimal(38,0)",
+            """utc_day date, line_id bigint, delivered_at timestamp, hash string,
+            from_address string, to_address string, value decimal(38,0)""",
         )
 
     def transform(self, feed: Ledger) -> DataFrame:

@@ -74,8 +74,9 @@ def odd_ledger(seed=1):
     rng = random.Random(seed)
     pick = rng.choice
     plain = [f"0x{n:02x}" for n in range(24)]
-    # The last two are in one order by code point and in the other by UTF-16 unit.
-    addresses = [*plain, "", " ", "0X0A", " 0x01", "0x02 ", "\ufeff0x03", "É", "\uff5e", "\U0001f381"]
+    addresses = [*plain, "", " ", "0X0A", " 0x01", "0x02 ", "\ufeff0x03", "É"]
+    # These two are in one order by code point and in the other by UTF-16 unit.
+    addresses += ["\uff5e", "\U0001f381"]
     not_integers = ["", "1.0", "1e3", "0x10", '"1"', "1__0", "_1", "1_", "+-1", "\u0661", "1\u2028"]
     moments = [NEW_YEAR_2018 + days * DAY for days in (-400, -31, 0, 1, 2, 31, 59, 150, 365, 800)]
     offsets = [-1, 0, 0, 1, 1799, 1800, 1801, 3600, 3601, DAY - 1]

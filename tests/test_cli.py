@@ -29,7 +29,8 @@ def exports(tmp_path):
 
 def test_publish_one_job_under_a_given_stamp(run, exports, tmp_path, capsys):
     stamp = "20240101T000000Z"
-    run(f"publish --input-root {exports} --output-root {tmp_path} --job top_miners --run-time {stamp}")
+    roots = f"--input-root {exports} --output-root {tmp_path}"
+    run(f"publish {roots} --job top_miners --run-time {stamp}")
     folder = tmp_path / f"run-{stamp}"
     assert capsys.readouterr().out.strip() == str(folder)
     assert json.loads((folder / "top_miners.json").read_text()) == {"miner": "m", "total_size": 3}

@@ -95,6 +95,7 @@ def test_division_is_not_cut_to_decimal_places(spark):
     totals = [1, 10**37 + 1, -(2**64)]
     rows = [(Decimal(total), 3) for total in totals] + [(Decimal(1), 0)]
     frame = spark.createDataFrame(rows, f"total {functions.AMOUNT}, n bigint")
-    *thirds, by_zero = (row[0] for row in frame.select(functions.true_divide("total", "n")).collect())
+    quotients = frame.select(functions.true_divide("total", "n"))
+    *thirds, by_zero = (row[0] for row in quotients.collect())
     assert thirds == pytest.approx([total / 3 for total in totals], rel=1e-15)
     assert by_zero is None

@@ -30,7 +30,8 @@ def tangle():
     links += [(f"p{n}", f"p{n + 1}") for n in range(14)]
     links += [(f"c{n}", f"c{(n + 1) % 9}") for n in range(9)] + [("c0", "w0")]
     links += [pair for n in range(5) for pair in ((f"w{n}", f"w{n + 1}"), (f"w{n + 1}", f"w{n}"))]
-    links += [("\uff5e", "\U0001f381"), ("\U0001f381", "\uff5e"), ("X", "x"), (" x", "X"), ("", "x")]
+    links += [("\uff5e", "\U0001f381"), ("\U0001f381", "\uff5e")]
+    links += [("X", "x"), (" x", "X"), ("", "x")]
     lines = [transaction(a, b, rng.choice([1, 7, 10**20, 10**30])) for a, b in links]
     return lines + lines[:20] + [transaction("p0", "x", 0), transaction("x", "c0", -1), None, ""]
 
@@ -156,7 +157,7 @@ def test_addresses_with_one_hash_get_their_own_nodes(spark, tmp_path):
     transfers = Ledger.from_tables(spark, write_tables(tmp_path, transactions=lines)).transfers()
     network = build_network(transfers, serial_bits=61)
     address = dict(tuples(network.nodes.rows))
-    links = [(address[src], address[dst], value) for src, dst, value, _ in tuples(network.links.rows)]
+    links = [(address[a], address[b], value) for a, b, value, _ in tuples(network.links.rows)]
     assert len(address) == 51
     assert sorted(links) == sorted((f"a{n}", f"a{n + 1}", n + 1) for n in range(50))
 

@@ -3,14 +3,16 @@
 import pytest
 
 from tallyweir import Ledger, catalog
+from tallyweir.forensics import queries as forensics
+from tallyweir.forensics.scams import join_scams
 from tallyweir.loading import queries
 from tallyweir.loading.current_transactions import CurrentTransactions
 from tallyweir.loading.deliveries import even_deliveries, yearly_deliveries
 from tallyweir.loading.monthly_totals import MonthlyTotals
 from tallyweir.loading.scam_history import ScamHistory
-from tallyweir.loading.typed_tables import load_table, open_table
+from tallyweir.loading.typed_tables import StoredLedger, load_table, open_table
 from tallyweir.streaming.queries import stream_monthly_totals
-from tests.support import assert_same_table, crash_at_commit, run_sql
+from tests.support import assert_same_table, crash_at_commit, executed_plan, new_session, run_sql
 
 
 def assert_as_specified(frame, query, root):
@@ -25,6 +27,19 @@ def test_loading_twice_leaves_each_row_once(spark, odd_root, tmp_path):
     assert list(tmp_path.glob("transactions/*/month_start=2018-01-01/*.parquet"))
 
 
+def test_analyses_run_on_loaded_tables_and_read_only_what_they_use(spark, odd_root, tmp_path):
+    for name in ("transactions", "scams"):
+        load_table(Ledger.from_tables(spark, odd_root), str(tmp_path), name)
+    session = new_session(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    stored = StoredLedger.from_warehouse(session, str(tmp_path))
+    joined = join_scams(stored.scam_transactions(), stored.reports())
+    assert_as_specified(joined, forensics.join_scams, odd_root)
+
+    plan = executed_plan(stored.transfers().where("month_start = '2018-01-01'").select("value"))
+    assert "PartitionFilters: [isnotnull(month_start" in plan
+    assert "GreaterThan(value,0)" in plan and "input" not in plan.partition("ReadSchema")[2]
+
+
 def test_upserts_do_not_depend_on_the_batches(spark, odd_root, tmp_path):
     transactions = Ledger.from_tables(spark, odd_root).transactions()
     unordered = [transactions.where(f"line_id % 3 = {n}") for n in (0, 1, 2, 1)]

@@ -90,7 +90,8 @@ def test_gas_prices_beat_a_constant_guess(spark, sample_root):
     )
     result = queries.gas_price_model(spark, sample_root).toPandas()
     paid = np.log(result.gas_price)
-    assert (paid - np.log(result.expected_gas_price)).abs().mean() < 0.5 * (paid - guess).abs().mean()
+    error = (paid - np.log(result.expected_gas_price)).abs().mean()
+    assert error < 0.5 * (paid - guess).abs().mean()
 
 
 def test_every_held_out_transaction_gets_a_gas_price(spark, root):
@@ -108,7 +109,8 @@ def test_held_out_gas_prices_are_not_used(spark, tmp_path):
     held_out = [transaction(hash="0", gas_price=10**9), transaction(hash="3", gas_price=5, time=0)]
     alone = write_tables(tmp_path / "alone", transactions=held_out)
     assert queries.gas_price_model(spark, alone).count() == 0
-    both = write_tables(tmp_path / "both", transactions=[*held_out, transaction(hash="", gas_price=7)])
+    training = transaction(hash="", gas_price=7)
+    both = write_tables(tmp_path / "both", transactions=[*held_out, training])
     assert [row[2] for row in tuples(queries.gas_price_model(spark, both))] == pytest.approx([7, 7])
 
 
@@ -134,7 +136,8 @@ def test_the_forecast_learns_the_week_and_never_looks_ahead(spark, tmp_path):
 
     surprised = forecasts(spark, tmp_path / "surprise", counts[:600] + [50] * 130)
     unchanged = 600 - 365 + 1
-    assert [f for _, f in surprised[:unchanged]] == pytest.approx([f for _, f in steady[:unchanged]])
+    expected = [forecast for _, forecast in steady[:unchanged]]
+    assert [forecast for _, forecast in surprised[:unchanged]] == pytest.approx(expected)
 
 
 def test_the_forecast_on_flat_and_short_series(spark, tmp_path):
@@ -174,7 +177,9 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
 
 
 def test_every_distinct_transaction_gets_a_finite_anomaly_score(spark, root):
-    hashes = records(root, "SELECT DISTINCT hash FROM transactions WHERE '' NOT IN (hash, from_address)")
+    hashes = records(
+        root, "SELECT DISTINCT hash FROM transactions WHERE '' NOT IN (hash, from_address)"
+    )
     result = queries.transaction_anomalies(spark, root).collect()
     assert sorted((row.hash,) for row in result) == sorted(hashes)
     assert all(0 <= row.score < math.inf for row in result)

@@ -112,9 +112,8 @@ def test_a_hot_group_is_accumulated_by_many_tasks(spark_at_scale):
 @pytest.mark.parametrize("strictly_before", [False, True])
 def test_as_of_join(spark_at_scale, strictly_before):
     rng = random.Random(1)
-    rows, history = (
-        [(rng.choice(keys), rng.randrange(-9, 9), i) for i in range(150)] for keys in ("hhhab", "hac")
-    )
+    rows = [(rng.choice("hhhab"), rng.randrange(-9, 9), i) for i in range(150)]
+    history = [(rng.choice("hac"), rng.randrange(-9, 9), i) for i in range(150)]
     joined = running.as_of_join(
         spark_at_scale.createDataFrame(rows + rows[:5], "k string, t int, i int"),
         spark_at_scale.createDataFrame(history, "k string, t int, i int"),
@@ -136,7 +135,9 @@ def random_sets(seed):
     """Sets of all sizes, with two members that nearly all of them have."""
     rng = random.Random(seed)
     sets = {f"s{n:02}": set(rng.sample(range(25), rng.randrange(8))) for n in range(40)}
-    return {name: members | {m for m in (98, 99) if rng.random() < 0.9} for name, members in sets.items()}
+    for members in sets.values():
+        members.update(member for member in (98, 99) if rng.random() < 0.9)
+    return sets
 
 
 def membership(spark, sets):
@@ -161,12 +162,14 @@ def test_union_sizes(spark):
     unions = defaultdict(set)
     for owner, name in owned:
         unions[owner] |= sets[name]
-    sizes = union_sizes(spark.createDataFrame(owned, "o int, s string"), membership(spark, sets), "n")
+    owners = spark.createDataFrame(owned, "o int, s string")
+    sizes = union_sizes(owners, membership(spark, sets), "n")
     assert dict(tuples(sizes)) == {owner: len(union) for owner, union in unions.items() if union}
 
 
 def test_tiles_give_each_pair_once_and_share_the_work(spark_at_scale):
     rows = spark_at_scale.range(200).selectExpr("0 AS k", "id", "200 AS size")
     pairs = matching_pairs(materialize(rows), ["k"], "id", "size", tile_rows=20)
-    assert sorted(tuples(pairs.select("a.id", "b.id"))) == list(itertools.combinations(range(200), 2))
+    expected = list(itertools.combinations(range(200), 2))
+    assert sorted(tuples(pairs.select("a.id", "b.id"))) == expected
     assert max(partition_sizes(pairs)) < 9_000

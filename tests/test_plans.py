@@ -77,7 +77,7 @@ def test_the_overhead_takes_one_scan_and_one_shuffle(spark, odd_root):
     assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 
-def test_top_contracts_shuffles_each_input_once_and_sorts_nothing_globally(spark_at_scale, odd_root):
+def test_top_contracts_shuffles_each_input_once_and_sorts_only_locally(spark_at_scale, odd_root):
     ledger = Ledger.from_tables(spark_at_scale, odd_root)
     plan = executed_plan(results.top_contracts(ledger.transactions(), ledger.contracts()))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

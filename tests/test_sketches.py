@@ -25,7 +25,8 @@ def crowded_root(tmp_path_factory):
         )
         for _ in range(80_000)
     ]
-    programs = ["", "0x", "0123456789abcde", "0123456789abcdef", "0" * 16, "0" * 99, "\U0001f381" * 17]
+    programs = ["", "0x", "0123456789abcde", "0123456789abcdef"]
+    programs += ["0" * 16, "0" * 99, "\U0001f381" * 17]
     for length in (30, 200, 900, 20_000):
         code = rng.randbytes(length).hex()
         for share in (0, 0.01, 0.05, 0.1, 0.2, 0.4):

@@ -5,7 +5,7 @@ import pytest
 from tallyweir import Ledger
 from tallyweir.sources import lines
 from tallyweir.sources.layouts import BLOCKS, LAYOUTS, SCAMS, TRANSACTIONS
-from tallyweir.sources.object_store import configure_object_store, s3a_settings
+from tallyweir.storage.object_store import configure_object_store, s3a_settings
 from tests import ledgers
 from tests.support import new_session, tuples
 
@@ -23,7 +23,7 @@ def test_layout_widths():
 
 
 def test_written_lines_are_read_back_unchanged(spark, tmp_path):
-    texts = ["\ufeffopens the file", "", ' "a,b" ', "\ufefflater", "x\vy\u2028z\x85", "\\N", "", "é"]
+    texts = ["\ufefffirst", "", ' "a,b" ', "\ufefflater", "x\vy\u2028z\x85", "\\N", "", "é"]
     frame = spark.createDataFrame([(None,), *((text,) for text in texts)], "line string")
     lines.write_lines(frame.coalesce(1), str(tmp_path / "out"))
     assert tuples(lines.scan_lines(spark, str(tmp_path / "out"))) == [(text,) for text in texts]

@@ -46,7 +46,7 @@ def deliver(tmp_path):
         (queries.stream_sender_sessions, SenderSessionsStream, []),
     ],
 )
-def test_a_crash_in_every_batch_changes_nothing(session, odd_root, tmp_path, query, job_type, known):
+def test_a_crash_in_every_batch_is_survived(session, odd_root, tmp_path, query, job_type, known):
     crashes = []
 
     class Crashing(job_type):
@@ -106,7 +106,7 @@ def test_the_first_line_of_a_hash_stays_for_good(session, tmp_path, deliver):
 def test_a_day_has_24_hours_all_year(session, tmp_path, deliver):
     times = [T + day * DAY for day in range(366)]
     blocks = [(time, block(hash=time, size=1)) for time in times]
-    paid = [(t + DAY + late, transaction(value=late, block_hash=t)) for t in times for late in (0, 1)]
+    paid = [(t + DAY + n, transaction(value=n, block_hash=t)) for t in times for n in (0, 1)]
     job = TransactionBlocksStream(session, str(tmp_path / "job"))
     assert [pair[-1] for pair in deliver(job, transactions=paid, blocks=blocks)] == [0] * 366
 
