@@ -11,8 +11,8 @@ from tallyweir.functions import or_zero, sum_if, true_divide
 from tallyweir.graph.groups import name_groups
 from tallyweir.graph.network import Network, both_ways, label_ends
 from tallyweir.operators.aggregates import sum_by_key
-from tallyweir.operators.joins import SaltedTable, skew_join
-from tallyweir.storage.scratch import Saved, materialize, save
+from tallyweir.operators.joins import skew_join
+from tallyweir.storage.scratch import materialize, save
 
 
 def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
@@ -31,7 +31,7 @@ def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFr
     total_weight = graph.figures["weight"]
     levels, modularity, gain = [], -math.inf, math.inf
     while gain >= min_gain:
-        labels = _move_nodes(graph, total_weight, sweeps, seed=len(levels))
+        labels = _move_nodes(graph.rows, total_weight, sweeps, seed=len(levels))
         merged = label_ends(graph.rows, labels).select("src_label", "dst_label", "weight")
         graph = graph.advance(_merge_parallel(merged.toDF("src", "dst", "weight")))
         previous, modularity = modularity, _modularity(graph.rows, total_weight)
@@ -57,25 +57,25 @@ def _pass_labels_down(communities: DataFrame, members: DataFrame) -> DataFrame:
     return joined.select("node", "label")
 
 
-def _move_nodes(graph: Saved, total_weight: float, sweeps: int, seed: int) -> DataFrame:
-    degrees = sum_by_key(graph.rows, "src", "weight", "degree")
+def _move_nodes(graph: DataFrame, total_weight: float, sweeps: int, seed: int) -> DataFrame:
+    degrees = sum_by_key(graph, "src", "weight", "degree")
     state = save(degrees.selectExpr("src AS node", "degree", "src AS label"))
-    with SaltedTable(graph.rows.where("src != dst"), "dst", graph.count) as arcs:
-        for sweep in range(sweeps):
-            # Neighbours that move at once can undo each other's gain, so half wait at a time.
-            half = F.pmod(F.xxhash64("node", F.lit(seed), F.lit(sweep)), 2)
-            for turn in (0, 1):
-                state = state.advance(_best_moves(arcs, state.rows, half == turn, total_weight))
+    arcs = graph.where("src != dst")
+    for sweep in range(sweeps):
+        # Neighbours that move at once can undo each other's gain, so half wait at a time.
+        half = F.pmod(F.xxhash64("node", F.lit([seed, sweep])), 2)
+        for turn in (0, 1):
+            state = state.advance(_best_moves(arcs, state.rows, half == turn, total_weight))
     return state.rows.select("node", "label")
 
 
 def _best_moves(
-    arcs: SaltedTable, state: DataFrame, may_move: Column, total_weight: float
+    arcs: DataFrame, state: DataFrame, may_move: Column, total_weight: float
 ) -> DataFrame:
     communities = state.groupBy("label").agg(
         F.sum("degree").alias("volume"), F.count("*").alias("size")
     )
-    neighbours = arcs.join(state.selectExpr("node AS dst", "label"))
+    neighbours = skew_join(arcs, state.selectExpr("node AS dst", "label"), "dst")
     options = (
         neighbours.selectExpr("src AS node", "label", "weight")
         .where(may_move)

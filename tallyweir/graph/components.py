@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.graph.network import both_ways, label_ends
-from tallyweir.operators.joins import SaltedTable, skew_join
+from tallyweir.operators.joins import measured_join, skew_join
 from tallyweir.storage.scratch import Saved, materialize, save
 
+# A node, its two labels and their previous values.
+_STATE_ROW_BYTES = 5 * 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the (src, dst) links a ``label`` shared by exactly its component.
@@ -97,18 +100,23 @@ def _trim_while_worthwhile(links: Saved) -> Saved:
 def _smallest_relatives(links: Saved) -> DataFrame:
     """For each node, the smallest ``ancestor`` and ``descendant``, itself included."""
     arcs = both_ways(links.rows)
-    labels = ("ancestor", "descendant", "old_ancestor", "old_descendant")
-    state = arcs.select("node").distinct().selectExpr("node", *(f"node AS {n}" for n in labels))
     has_changed = F.expr("ancestor < old_ancestor OR descendant < old_descendant")
-    with SaltedTable(arcs, "node", 2 * links.count) as neighbours:
-        saved = save(_spread_relatives(neighbours, state, state), changed=F.count_if(has_changed))
-        while saved.figures["changed"]:
-            state = _spread_relatives(neighbours, saved.rows, saved.rows.where(has_changed))
-            saved = saved.advance(state, changed=F.count_if(has_changed))
+    first_step = arcs.groupBy("node").agg(
+        F.expr("least(node, min(neighbour) FILTER (WHERE NOT is_outgoing)) AS ancestor"),
+        F.expr("least(node, min(neighbour) FILTER (WHERE is_outgoing)) AS descendant"),
+        F.expr("node AS old_ancestor"),
+        F.expr("node AS old_descendant"),
+    )
+    saved = save(first_step, changes=F.count_if(has_changed))
+    while changes := saved.figures["changes"]:
+        changed = saved.rows.where(has_changed)
+        to_neighbours = measured_join(arcs, changed, "node", changes * _STATE_ROW_BYTES)
+        next_step = _spread_relatives(saved.rows, changed, to_neighbours)
+        saved = saved.advance(next_step, changes=F.count_if(has_changed))
     return saved.rows.select("node", "ancestor", "descendant")
 
 
-def _spread_relatives(neighbours: SaltedTable, state: DataFrame, changed: DataFrame) -> DataFrame:
+def _spread_relatives(state: DataFrame, changed: DataFrame, to_neighbours: DataFrame) -> DataFrame:
     """Pass ancestors forward and descendants backward, along links and along shortcuts.
 
     A node's known relatives are shortcuts that let labels cross a long chain in a few steps.
@@ -121,7 +129,7 @@ def _spread_relatives(neighbours: SaltedTable, state: DataFrame, changed: DataFr
         "descendant",
         "stack(2, old_descendant, true, old_ancestor, false) AS (neighbour, is_outgoing)",
     )
-    routes = (neighbours.join(changed), skew_join(from_relatives, state, "node"), to_relatives)
+    routes = (to_neighbours, skew_join(from_relatives, state, "node"), to_relatives)
     offer = ("if(is_outgoing, ancestor, NULL)", "if(is_outgoing, NULL, descendant)")
     offers = [route.selectExpr("neighbour", *offer, "false") for route in routes]
     own = state.selectExpr("node", "ancestor", "descendant", "true AS is_own")

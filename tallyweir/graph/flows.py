@@ -5,57 +5,64 @@ from pyspark.sql import functions as F
 
 from tallyweir.forensics.scams import flag_reported
 from tallyweir.functions import or_zero, true_divide
-from tallyweir.graph.network import Network
+from tallyweir.graph.network import SPARE_NODE, Network
 from tallyweir.operators.aggregates import sum_by_key
-from tallyweir.operators.joins import SaltedTable, skew_join
-from tallyweir.storage.scratch import materialize, save
+from tallyweir.operators.joins import skew_join
+from tallyweir.storage.scratch import materialize, save, temporary_table
 
-# How many steps share one plan where no step needs a figure from the step before.
+# The steps between two saves are one plan, in which they share a single shuffle of the links.
 _STEPS_PER_SAVE = 5
 
 
 def _shares(links: DataFrame, end: str) -> DataFrame:
     """Each link's ``share`` of all the value at one of its ends."""
-    totals = sum_by_key(links, end, "value")
     share = true_divide("value", "total").alias("share")
-    return skew_join(links, totals, end).select("src", "dst", share)
+    return skew_join(links, sum_by_key(links, end, "value"), end).select("src", "dst", share)
+
+
+def _spread(shares: DataFrame, scores: DataFrame, supply: DataFrame, steps: int) -> DataFrame:
+    """Send (node, score) along the (src, dst, share) links and add ``supply``, ``steps`` times."""
+    state = None
+    with temporary_table(shares.withColumnRenamed("src", "node")) as links:
+        for step in range(1, steps + 1):
+            sent = skew_join(links, scores, "node").selectExpr("dst", "share * score")
+            scores = sum_by_key(supply.union(sent), "node", "score", "score")
+            if step % _STEPS_PER_SAVE == 0 or step == steps:
+                state = state.advance(scores) if state else save(scores)
+                scores = state.rows
+    return scores
 
 
 def address_pagerank(network: Network, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank weighted by value. An address that sends nothing spreads its score over all.
 
-    A score is what the address was ``handed`` along links, plus a base that is the same for all.
-    The scores add up to one, which gives the base without visiting any address.
+    A score is what came in along links plus a base that is the same for all addresses. One spare
+    node holds that base: the addresses that send nothing link to it, and it links onward on behalf
+    of all. So no step has to wait for a sum over the whole network.
     """
-    address_count = max(network.nodes.count, 1)
-    shares = save(_shares(network.links.rows, "src"))
-    base = 1 / address_count
-    handed = save(shares.rows.selectExpr("src", "share AS handed").where("false"))
-    with SaltedTable(shares.rows, "src", shares.count) as links:
-        for _ in range(steps):
-            flow = F.col("share") * (or_zero("handed") + base) * damping
-            following = sum_by_key(links.join(handed.rows, "left"), "dst", flow)
-            handed = handed.advance(following.toDF("src", "handed"), total=F.sum("handed"))
-            base = (1 - (handed.figures["total"] or 0)) / address_count
-    shares.discard()
-    scored = network.nodes.rows.join(handed.rows.toDF("node", "handed"), "node", "left")
-    return scored.select("address", (or_zero("handed") + base).alias("score"))
+    nodes = network.nodes.rows
+    even_share = 1 / max(network.nodes.count, 1)
+    shares = materialize(_shares(network.links.rows, "src"))
+    idle = nodes.join(shares.selectExpr("src AS node").distinct(), "node", "left_anti")
+    shares = shares.union(idle.select("node", F.lit(SPARE_NODE), F.lit(even_share)))
+    shares = shares.union(sum_by_key(shares, "dst", "share").select(F.lit(SPARE_NODE), "*"))
+
+    def base(score: float) -> DataFrame:
+        spare = nodes.sparkSession.range(SPARE_NODE, SPARE_NODE + 1, numPartitions=1)
+        return spare.toDF("node").withColumn("score", F.lit(score))
+
+    damped = shares.withColumn("share", F.col("share") * damping)
+    scores = _spread(damped, base(even_share), base((1 - damping) * even_share), steps)
+    final_base = scores.where(F.col("node") == SPARE_NODE).first()["score"]
+    scored = nodes.join(scores, "node", "left")
+    return scored.select("address", (or_zero("score") + final_base).alias("score"))
 
 
 def scam_exposure_score(network: Network, reports: DataFrame, steps: int = 10) -> DataFrame:
     """The share of each address's income that stems from reported ones within ``steps`` steps."""
     nodes = materialize(flag_reported(network.nodes.rows, reports, "address", "is_reported"))
-    sources = nodes.where("is_reported").selectExpr("node AS src", "1D AS exposure")
-    reported = sources.selectExpr("src AS dst")
-    shares = save(skew_join(_shares(network.links.rows, "dst"), reported, "dst", "left_anti"))
-
-    exposed = sources
-    with SaltedTable(shares.rows, "src", shares.count) as links:
-        for step in range(1, steps + 1):
-            inflow = sum_by_key(links.join(exposed), "dst", F.col("share") * F.col("exposure"))
-            exposed = sources.union(inflow)
-            if step % _STEPS_PER_SAVE == 0 or step == steps:
-                exposed = materialize(exposed)
-    shares.discard()
-    scored = nodes.join(exposed.toDF("node", "exposure"), "node", "left")
-    return scored.select("address", "is_reported", or_zero("exposure").alias("exposure"))
+    reported = nodes.where("is_reported").selectExpr("node", "1D AS score")
+    inflows = _shares(network.links.rows, "dst")
+    inflows = skew_join(inflows, reported.selectExpr("node AS dst"), "dst", "left_anti")
+    scored = nodes.join(_spread(inflows, reported, reported, steps), "node", "left")
+    return scored.select("address", "is_reported", or_zero("score").alias("exposure"))

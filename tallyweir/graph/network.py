@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyweir.operators.joins import skew_join
 from tallyweir.storage.scratch import Saved, save
 
+# No address gets this id, since the highest serial is never given out.
+SPARE_NODE = -1
+
 
 @dataclass(frozen=True)
 class Network:
@@ -40,7 +43,7 @@ def build_network(transfers: DataFrame, serial_bits: int = 16) -> Network:
         last_serial=F.max(F.col("node") - stem("address")),
     )
     last_serial = nodes.figures["last_serial"] or 0
-    if last_serial >> serial_bits:
+    if last_serial >= 2**serial_bits - 1:
         raise ValueError(f"Too many addresses share a hash for {serial_bits} serial bits")
 
     links = named.rows.withColumns({"src": stem("from_address"), "dst": stem("to_address")})

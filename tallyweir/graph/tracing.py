@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.forensics.scams import flag_reported, reported_addresses
+from tallyweir.functions import sum_if
 from tallyweir.functions.parsing import MIN_EPOCH
-from tallyweir.operators.joins import SaltedTable, skew_join
+from tallyweir.operators.joins import measured_join, skew_join
 from tallyweir.operators.running import as_of_join
 from tallyweir.storage.scratch import materialize, save
 
@@ -22,7 +23,7 @@ def scam_fund_tracing(transfers: DataFrame, reports: DataFrame, patience: int =
     step also takes shortcuts that are twice as long as those of the step before.
     """
     moves = flag_reported(transfers, reports, "to_address", "to_scam").where("NOT to_scam")
-    moves = save(
+    moves = materialize(
         moves.selectExpr(
             "from_address AS address",
             "block_timestamp AS departs",
@@ -33,23 +34,22 @@ def scam_fund_tracing(transfers: DataFrame, reports: DataFrame, patience: int =
     origins = reported_addresses(reports).selectExpr(
         "address", f"{MIN_EPOCH} AS reached", "true AS improved"
     )
-    improvements = F.count_if("improved")
-    state = save(origins, improvements=improvements)
+    frontier_bytes = sum_if(F.col("improved"), F.octet_length("address") + 16)
+    state = save(origins, frontier_bytes=frontier_bytes)
 
     step = 0
-    with SaltedTable(moves.rows, "address", moves.count) as outgoing:
-        while state.figures["improvements"]:
-            trails = outgoing.join(state.rows.where("improved"))
-            if step >= patience:
-                if step % patience == 0:
-                    shortcuts = _promising(moves.rows, state.rows)
-                shortcuts = _doubled(shortcuts)
-                trails = trails.unionByName(skew_join(shortcuts, state.rows, "address"))
-            state = state.advance(_earliest(state.rows, trails), improvements=improvements)
-            step += 1
+    while size := state.figures["frontier_bytes"]:
+        trails = measured_join(moves, state.rows.where("improved"), "address", size)
+        if step >= patience:
+            if step % patience == 0:
+                shortcuts = _promising(moves, state.rows)
+            shortcuts = _doubled(shortcuts)
+            trails = trails.unionByName(skew_join(shortcuts, state.rows, "address"))
+        state = state.advance(_earliest(state.rows, trails), frontier_bytes=frontier_bytes)
+        step += 1
 
     return (
-        skew_join(moves.rows, state.rows, "address")
+        skew_join(moves, state.rows, "address")
         .where("departs >= reached")
         .groupBy("to_address")
         .agg(F.min(F.struct("arrives", "address")).alias("first"))

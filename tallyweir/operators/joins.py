@@ -1,16 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.session import shuffle_partitions
 from tallyweir.storage.scratch import save
 
-_ROUTE, _SALT, _SALTS = "_route", "_salt", "_salts"
+_ROUTE = "_route"
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def skew_join(
@@ -40,61 +38,25 @@ def join_listed(totals: DataFrame, listings: DataFrame, key: str) -> DataFrame:
     return totals.join(keys, key, "left_semi").join(listings, key)
 
 
-def broadcast_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str | list[str], max_bytes: int = 32 * 2**20
+def measured_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | list[str],
+    other_bytes: int,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner-join a lookup table: by broadcast if it measures small enough, else by shuffle."""
-    saved = save(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (saved.figures["size"] or 0) <= max_bytes:
-        return rows.join(F.broadcast(saved.rows), key)
-    return skew_join(rows, saved.rows, key)
-
+    """Inner-join a side of known size: by broadcast if it is small, else by ``skew_join``.
 
-class SaltedTable:
-    """A saved table, partitioned and sorted by a key once so that many joins can reuse that.
-
-    A key too large for a fraction of one partition is salted over several, and the other side's
-    rows for it are copied to each. The partitions are cached; a lost one is rebuilt from the saved
-    table. Use it as a context manager, and save what is needed before leaving the block.
+    Spark's own estimate ignores filters, so it would shuffle ``rows`` for a handful of partners.
     """
+    if other_bytes <= max_bytes:
+        return rows.join(F.broadcast(other), on)
+    return skew_join(rows, other, on)
 
-    min_partition_rows = 60_000
-
-    def __init__(self, rows: DataFrame, key: str, row_count: int):
-        wanted = max(1, math.ceil(row_count / self.min_partition_rows))
-        partitions = min(wanted, shuffle_partitions(rows.sparkSession))
-        self._key = key
-        self._hot_keys = None
-        if partitions > 1:
-            self._hot_keys = self._find_hot_keys(rows, row_count / (4 * partitions))
-        self._join_keys = [key]
-        if self._hot_keys is not None:
-            salt = F.pmod(F.xxhash64(*rows.columns), _SALTS)
-            rows = self._with_salts(rows).withColumn(_SALT, salt).drop(_SALTS)
-            self._join_keys.append(_SALT)
-        partitioned = rows.repartition(partitions, *self._join_keys)
-        self._rows = partitioned.sortWithinPartitions(*self._join_keys).persist()
-        # The optimizer only knows the partitioning of a cache that is filled.
-        self._rows.write.format("noop").mode("append").save()
-
-    def __enter__(self) -> Self:
-        return self
 
-    def __exit__(self, *error: object) -> None:
-        self._rows.unpersist()
-
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner- or left-join a DataFrame with few rows per key. Only ``other`` is shuffled."""
-        if self._hot_keys is not None:
-            every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-            other = self._with_salts(other).withColumn(_SALT, every_salt).drop(_SALTS)
-        return self._rows.join(other, self._join_keys, how).drop(_SALT)
-
-    def _find_hot_keys(self, rows: DataFrame, rows_per_salt: float) -> DataFrame | None:
-        """The keys above a quarter of a partition; there are fewer than four per partition."""
-        salts = F.ceil(F.count("*") / rows_per_salt).alias(_SALTS)
-        hot = save(rows.groupBy(self._key).agg(salts).where(F.col(_SALTS) > 1))
-        return hot.rows if hot.count else None
-
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hot_keys), self._key, "left").fillna({_SALTS: 1})
+def broadcast_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Inner-join a lookup table, which is measured first and broadcast only if it is small."""
+    saved = save(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return measured_join(rows, saved.rows, on, saved.figures["size"] or 0, max_bytes)

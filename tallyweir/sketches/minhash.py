@@ -13,7 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The odd integer nearest to 2^64 divided by the golden ratio; multiplying by it mixes bits well.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_PIECES_AT_ONCE = 1024
+_PIECES_AT_ONCE = 4096
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -23,11 +23,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def _piece_hashes(text: str, piece_chars: int) -> np.ndarray:
     """The distinct 64-bit hashes of the pieces at every offset of a text, in ascending order."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    count = len(points) - piece_chars + 1
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(piece_chars):
-        hashes = _mix(hashes + points[offset : offset + count])
+    hashes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    width = 1
+    while step := min(width, piece_chars - width):
+        hashes = _mix(_mix(hashes[:-step]) + hashes[step:])
+        width += step
     hashes.sort()
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 

@@ -8,7 +8,6 @@ import pytest
 from tallyweir import Ledger
 from tallyweir.graph import components, queries, tracing
 from tallyweir.graph.network import build_network
-from tallyweir.operators.joins import SaltedTable
 from tallyweir.storage import scratch
 from tests.ledgers import block, report, transaction, write_tables
 from tests.support import AT_SCALE, new_session, records, side_by_side, tuples
@@ -40,13 +39,11 @@ def tangle():
 def case(request, spark, sample_root, tmp_path_factory):
     """The links, the reported addresses and the result of every analysis for one ledger."""
     root, settings = sample_root, {}
-    with pytest.MonkeyPatch.context() as patch:
-        if request.param == "tangle":
-            reports = [report(1, "p0"), report(2, "p0"), report(3, "r5"), report(4, "unseen")]
-            root = write_tables(tmp_path_factory.mktemp("g"), transactions=tangle(), scams=reports)
-            settings = AT_SCALE
-            patch.setattr(SaltedTable, "min_partition_rows", 50)
-        runs = side_by_side(lambda run: tuples(run(new_session(spark, settings), root)), ANALYSES)
+    if request.param == "tangle":
+        reports = [report(1, "p0"), report(2, "p0"), report(3, "r5"), report(4, "unseen")]
+        root = write_tables(tmp_path_factory.mktemp("tangle"), transactions=tangle(), scams=reports)
+        settings = AT_SCALE
+    runs = side_by_side(lambda run: tuples(run(new_session(spark, settings), root)), ANALYSES)
     transfers = records(root, "SELECT from_address, to_address, value FROM transfers")
     reported = {address for (address,) in records(root, "SELECT address FROM reports")}
     return [(a, b, int(value)) for a, b, value in transfers], reported, runs
