@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir import functions
-from tallyweir.sources.layouts import BLOCK_HEX_FIELDS, TRANSACTIONS
+from tallyweir.plans.results import hex_lengths
+from tallyweir.sources.layouts import TRANSACTIONS
 from tallyweir.sources.ledger import Ledger
 
 
@@ -38,8 +39,7 @@ def month_label_short(spark: SparkSession, root: str) -> DataFrame:
 
 def hex_length(spark: SparkSession, root: str) -> DataFrame:
     """The number of digits in each of the five hex fields of every block."""
-    lengths = [functions.hex_length(field).alias(field) for field in BLOCK_HEX_FIELDS]
-    return Ledger.from_tables(spark, root).blocks().select("line_id", *lengths)
+    return hex_lengths(Ledger.from_tables(spark, root).blocks(), "line_id")
 
 
 def true_divide(spark: SparkSession, root: str) -> DataFrame:

@@ -70,7 +70,7 @@ def strongly_connected_components(links: DataFrame) -> DataFrame:
     found = [links.selectExpr("src AS node", "src AS label").where("false")]
     remaining = save(_trim(links))
     while remaining.count:
-        relatives = _smallest_relatives(remaining)
+        relatives = _smallest_relatives(remaining.rows)
         settled = F.col("ancestor") == F.col("descendant")
         found.append(relatives.where(settled).select("node", "ancestor"))
         undecided = label_ends(remaining.rows, relatives.where(~settled)).where(
@@ -97,9 +97,9 @@ def _trim_while_worthwhile(links: Saved) -> Saved:
     return links
 
 
-def _smallest_relatives(links: Saved) -> DataFrame:
+def _smallest_relatives(links: DataFrame) -> DataFrame:
     """For each node, the smallest ``ancestor`` and ``descendant``, itself included."""
-    arcs = both_ways(links.rows)
+    arcs = both_ways(links)
     has_changed = F.expr("ancestor < old_ancestor OR descendant < old_descendant")
     first_step = arcs.groupBy("node").agg(
         F.expr("least(node, min(neighbour) FILTER (WHERE NOT is_outgoing)) AS ancestor"),

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.functions import format_month_short, hex_length
+from tallyweir.functions import format_month_short
 from tallyweir.operators import aggregates, joins, ordering, projections
+from tallyweir.plans.results import hex_lengths
 from tallyweir.sources.layouts import BLOCK_HEX_FIELDS
 from tallyweir.sources.ledger import Ledger
 
@@ -25,9 +26,8 @@ def project_key_measure(spark: SparkSession, root: str) -> DataFrame:
 
 def label_columns(spark: SparkSession, root: str) -> DataFrame:
     """One row per block and hex field, with the field's name and number of digits."""
-    lengths = [hex_length(field).alias(field) for field in BLOCK_HEX_FIELDS]
-    blocks = Ledger.from_tables(spark, root).blocks().select("line_id", *lengths)
-    return projections.label_columns(blocks, BLOCK_HEX_FIELDS, "hex_chars")
+    lengths = hex_lengths(Ledger.from_tables(spark, root).blocks(), "line_id")
+    return projections.label_columns(lengths, BLOCK_HEX_FIELDS, "hex_chars")
 
 
 def broadcast_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each result is one file, ``<output root>/run-<UTC time>/<result>.json``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -23,11 +23,17 @@ from tallyweir.storage.scratch import materialize, scratch_scope
 class Inputs:
     """What the results of one run are computed from. What several need is computed once."""
 
-    def __init__(self, ledger: Ledger, wanted: Iterable["Result"]):
+    def __init__(self, ledger: Ledger, wanted: Collection["Result"]):
         self.ledger = ledger
         readers = [result for result in wanted if TRANSACTIONS in result.reads]
         self._scam_results = [result for result in readers if SCAMS in result.reads]
         self._other_results = [result for result in readers if SCAMS not in result.reads]
+        self._block_results = [result for result in wanted if BLOCKS in result.reads]
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        blocks = results.hex_lengths(self.ledger.blocks(), "miner", "size")
+        return materialize(blocks) if len(self._block_results) > 1 else blocks
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -90,13 +96,13 @@ RESULTS = {
         "top_miners",
         (BLOCKS,),
         "miner string, total_size bigint",
-        lambda inputs: results.top_miners(inputs.ledger.sized_blocks()),
+        lambda inputs: results.top_miners(inputs.blocks.where("size IS NOT NULL")),
     ),
     "block_hex_overhead": Result(
         "block_hex_overhead",
         (BLOCKS,),
         "field string, hex_chars bigint, row_count bigint",
-        lambda inputs: results.block_hex_overhead(inputs.ledger.blocks()),
+        lambda inputs: results.block_hex_overhead(inputs.blocks),
     ),
     "top_scams": Result(
         "scam_report",

@@ -79,9 +79,14 @@ def top_miners(sized_blocks: DataFrame, k: int = 10) -> DataFrame:
     return top_k(sum_by_key(sized_blocks, "miner", "size", "total_size"), "miner", "total_size", k)
 
 
-def block_hex_overhead(blocks: DataFrame) -> DataFrame:
-    """The characters that each of the five hex fields takes up, from one pass over the blocks."""
-    totals = sum_and_count(blocks, {field: hex_length(field) for field in BLOCK_HEX_FIELDS})
+def hex_lengths(blocks: DataFrame, *keep: str) -> DataFrame:
+    """The number of digits in each hex field of each block, beside the columns to keep."""
+    return blocks.select(*keep, *(hex_length(field).alias(field) for field in BLOCK_HEX_FIELDS))
+
+
+def block_hex_overhead(lengths: DataFrame) -> DataFrame:
+    """The characters that each of the five hex fields takes up, from their ``hex_lengths``."""
+    totals = sum_and_count(lengths, {field: F.col(field) for field in BLOCK_HEX_FIELDS})
     labelled = label_columns(totals, BLOCK_HEX_FIELDS, "hex_chars")
     return labelled.select("field", "hex_chars", "row_count")
 

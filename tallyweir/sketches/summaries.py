@@ -2,14 +2,24 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions import format_month, non_empty
+from tallyweir.functions.columns import ColumnOrName
 from tallyweir.storage.tables import SnapshotTable
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
+# About 50 KB per sketch, and a rank error below 0.15% in 99 cases out of 100.
+_KLL_SIZE = 2000
+_MERGE_LANES = 512
+_ROLES = {"senders": "from_address", "recipients": "to_address"}
+
+
+def _in_lanes(rows: DataFrame, period: ColumnOrName) -> GroupedData:
+    """Group for the first of two merges, so that no task merges the sketches of all the others."""
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(period, "lane")
 
 
 def address_summary_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -20,10 +30,15 @@ def address_summary_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def monthly_address_summaries(transactions: DataFrame) -> DataFrame:
     """Each month's number of transactions, and HyperLogLog sketches of its addresses."""
-    return transactions.groupBy("month_start").agg(
-        F.count("*").alias("tx_count"),
-        F.hll_sketch_agg(non_empty("from_address"), _HLL_LOG_REGISTERS).alias("senders"),
-        F.hll_sketch_agg(non_empty("to_address"), _HLL_LOG_REGISTERS).alias("recipients"),
+    sketches = [
+        F.hll_sketch_agg(non_empty(address), _HLL_LOG_REGISTERS).alias(role)
+        for role, address in _ROLES.items()
+    ]
+    return (
+        _in_lanes(transactions, "month_start")
+        .agg(F.count("*").alias("tx_count"), *sketches)
+        .groupBy("month_start")
+        .agg(F.sum("tx_count").alias("tx_count"), *(F.hll_union_agg(r).alias(r) for r in _ROLES))
     )
 
 
@@ -31,10 +46,7 @@ def active_addresses(summaries: DataFrame) -> DataFrame:
     """Estimate the distinct senders and recipients per month, per year and overall."""
     year = F.year("month_start").cast("string")
     periods = F.array(format_month("month_start"), year, F.lit("all"))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-        for name in ("senders", "recipients")
-    ]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(role)).alias(role) for role in _ROLES]
     return (
         summaries.withColumn("period", F.explode(periods))
         .groupBy("period")
@@ -43,18 +55,20 @@ def active_addresses(summaries: DataFrame) -> DataFrame:
 
 
 def value_quantiles(
-    transactions: DataFrame,
-    percents: tuple[int, ...] = (25, 50, 75, 90, 99),
-    rank_error: float = 0.0005,
+    transactions: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate percentiles of each month's values, to within ``rank_error`` of their rank."""
-    estimates = F.percentile_approx(
-        F.col("value").cast("double"), [p / 100 for p in percents], math.ceil(1 / rank_error)
-    )
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    """Estimate percentiles of each month's values with a KLL sketch."""
+    sketch = F.kll_sketch_agg_double(F.col("value").cast("double"), _KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
     return (
-        transactions.groupBy("month_start")
-        .agg(F.count("*").alias("tx_count"), estimates.alias("estimates"))
+        _in_lanes(transactions, "month_start")
+        .agg(F.count("*").alias("tx_count"), sketch.alias("sketch"))
+        .groupBy("month_start")
+        .agg(
+            F.sum("tx_count").alias("tx_count"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
         .select("month_start", "tx_count", F.explode(by_percent).alias("pct", "estimate"))
         .select("month_start", "pct", "tx_count", "estimate")
     )
@@ -69,11 +83,20 @@ def heavy_recipients(transactions: DataFrame, min_share: float = 0.01) -> DataFr
     cut = min_share * 0.75
     listed, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
     return (
-        transactions.groupBy(F.year("month_start").alias("utc_year"))
+        _in_lanes(transactions, F.year("month_start").alias("utc_year"))
         .agg(
-            F.count("*").alias("year_tx_count"),
-            F.expr(f"approx_top_k(to_address, {listed}, {tracked}) AS frequent"),
+            F.count("*").alias("tx_count"),
+            F.expr(f"approx_top_k_accumulate(to_address, {tracked}) AS sketch"),
+        )
+        .groupBy("utc_year")
+        .agg(
+            F.sum("tx_count").alias("year_tx_count"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
+        .selectExpr(
+            "utc_year",
+            f"inline(approx_top_k_estimate(sketch, {listed})) AS (address, estimated_count)",
+            "year_tx_count",
         )
-        .selectExpr("utc_year", "inline(frequent) AS (address, estimated_count)", "year_tx_count")
         .where(F.col("estimated_count") >= F.col("year_tx_count") * cut)
     )

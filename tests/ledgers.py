@@ -51,7 +51,7 @@ def write_line_file(path, lines, first_id=1):
         "line": pa.array([line for _, line in timed], pa.string()),
     }
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+    pq.write_table(pa.table(columns), path, row_group_size=20_000)
 
 
 def write_tables(root, **lines):

@@ -73,7 +73,8 @@ def test_a_result_reads_one_column_and_parses_only_what_it_needs(spark, odd_root
 
 
 def test_the_overhead_takes_one_scan_and_one_shuffle(spark, odd_root):
-    plan = plan_of(results.block_hex_overhead(Ledger.from_tables(spark, odd_root).blocks()))
+    blocks = Ledger.from_tables(spark, odd_root).blocks()
+    plan = plan_of(results.block_hex_overhead(results.hex_lengths(blocks)))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from tallyweir.sketches import queries
 from tests.ledgers import DAY, NEW_YEAR_2018, contract, transaction, write_tables
-from tests.support import records, tuples
+from tests.support import new_session, records, tuples
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,12 @@ def root(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def spark(spark):
+    """Read in many small parts, so that sketches have to be merged."""
+    return new_session(spark, {"spark.sql.files.maxPartitionBytes": "200k"})
+
+
 def test_active_addresses(spark, root):
     exact = records(
         root,

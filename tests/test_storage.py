@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyweir.storage.json_results import publish_json, read_json, write_json
 from tallyweir.storage.scratch import save, scratch_folder, scratch_scope
 from tallyweir.storage.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support import crash_at_commit, executed_plan, new_session, tuples
+from tests.support import crash_at_commit, executed_plan, tuples
 
 
 def test_json_keeps_every_digit_and_tells_empty_from_null(spark, tmp_path):
@@ -37,17 +37,19 @@ def test_publishing_never_replaces_a_file_or_leaves_half_of_one(spark, tmp_path)
     assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("r.json", "kept")]
 
 
-def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path):
-    session = new_session(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    (tmp_path / "foreign").mkdir()
+def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    def folder_of(saved):
+        return Path(urlparse(saved.rows.inputFiles()[0]).path).parent
+
+    outside = folder_of(save(spark.range(1)))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch_scope():
-        saved = save(session.range(5), total=F.sum("id"))
-        assert (saved.count, saved.figures) == (5, {"total": 10})
-        assert all(tmp_path in Path(urlparse(f).path).parents for f in saved.rows.inputFiles())
-        assert saved.advance(saved.rows.where("id > 2")).rows.count() == 2
-        assert len(list(tmp_path.iterdir())) == 2
-    assert [folder.name for folder in tmp_path.iterdir()] == ["foreign"]
+        first = save(spark.range(5), total=F.sum("id"))
+        assert (first.count, first.figures) == (5, {"total": 10})
+        assert folder_of(first).parent == Path(urlparse(shared).path)
+        second = first.advance(first.rows.where("id > 2"))
+        assert second.rows.count() == 2 and not folder_of(first).exists()
+    assert outside.exists() and not folder_of(second).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
