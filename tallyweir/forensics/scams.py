@@ -132,7 +132,7 @@ def repeat_scam_victims(distinct_transfers: DataFrame, reports: DataFrame) -> Da
 def scam_payments_by_status(distinct_transfers: DataFrame, reports: DataFrame) -> DataFrame:
     """Monthly scam takings by the status that was known for the address when it was paid."""
     payments = _payments(distinct_transfers, reports).selectExpr(
-        "address", "block_timestamp * 1000000 AS micros", "month_start", "value"
+        "address", "block_timestamp * 1000000 AS micros", "line_id", "month_start", "value"
     )
     history = reports.selectExpr(
         "address", "unix_micros(delivered_at) AS micros", "line_id", "status"

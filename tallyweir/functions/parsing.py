@@ -9,6 +9,8 @@ from tallyweir.functions.columns import ColumnOrName, as_column
 # An optional sign and ASCII digits, with single underscores between digits and ASCII white space
 # on either side. Possessive quantifiers keep long texts from exhausting the matcher's stack.
 _INTEGER = r"\A\s*+[+-]?[0-9]++(?:_[0-9]++)*+\s*+\z"
+# Nearly all integers are bare digits, which are quicker to recognise.
+_DIGITS = r"\A[0-9]+\z"
 
 # The first second of the year 1900 and the last of the year 9999.
 MIN_EPOCH = -2_208_988_800
@@ -21,7 +23,9 @@ def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     A bare cast is too lenient: to a decimal, it turns ``1.5`` into 2 and ``1e3`` into 1000.
     """
     text = as_column(text)
-    return F.replace(F.when(text.rlike(_INTEGER), text), F.lit("_")).try_cast(data_type)
+    plain = F.when(text.rlike(_DIGITS), text)
+    decorated = F.replace(F.when(text.rlike(_INTEGER), text), F.lit("_"))
+    return F.coalesce(plain, decorated).try_cast(data_type)
 
 
 def parse_amount(text: ColumnOrName) -> Column:

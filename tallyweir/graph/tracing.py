@@ -76,7 +76,7 @@ def _promising(trails: DataFrame, state: DataFrame) -> DataFrame:
     """The trails that would get to their end earlier than any known so far."""
     ends = state.selectExpr("address AS to_address", "reached")
     early = skew_join(trails, ends, "to_address", "left").where("(arrives >= reached) IS NOT TRUE")
-    return materialize(early.drop("reached"))
+    return materialize(early.drop("reached").distinct())
 
 
 def _doubled(trails: DataFrame) -> DataFrame:

@@ -127,6 +127,7 @@ def as_of_join(
     asks = rows.withColumn("_last", F.lit(not strictly_before))
 
     timeline = asks.unionByName(offers, allowMissingColumns=True)
+    # Lets the rows of one crowded instant fall into several slices, as long as they differ at all.
     timeline = timeline.withColumn("_scatter", F.hash(*timeline.columns))
     matched = accumulate(timeline, [key], [time, "_last", "_scatter"], _best=running_min("_offer"))
     answered = matched.where(F.isnull("_offer"))

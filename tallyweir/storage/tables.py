@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -175,15 +175,19 @@ class KeyedTable(BatchTable):
         return rows.selectExpr(*self.columns)
 
     def lookup(
-        self, wanted: DataFrame, before: int | None = None, on: Sequence[str] | None = None
+        self,
+        wanted: DataFrame,
+        before: int | None = None,
+        on: Sequence[str] | None = None,
+        where: Column | str = "true",
     ) -> DataFrame:
-        """The rows whose key, or the part of it named in ``on``, occurs in ``wanted``.
+        """The rows that meet ``where`` and whose key, or its part ``on``, occurs in ``wanted``.
 
         A large table is first probed with hashes of its keys alone. That usually leaves few enough
         keys to broadcast, so that the table's rows are not shuffled.
         """
         names = list(on or self.key)
-        rows, keys = self.read(before), wanted.select(*names).distinct()
+        rows, keys = self.read(before).where(where), wanted.select(*names).distinct()
         if sum(self._files.size(commit.folder) for commit in self._live(before)) > self.probe_bytes:
             stored = rows.select(F.xxhash64(*names).alias("_stored")).distinct()
             keys = materialize(keys.join(stored, F.xxhash64(*names) == F.col("_stored"), "semi"))

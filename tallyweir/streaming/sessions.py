@@ -56,7 +56,7 @@ class SenderSessionsStream(StreamJob):
                 return
             # Sessions only ever grow, so this filter lets the scan skip the files of old batches.
             in_reach = F.col("session_end") >= bursts.figures["earliest"] - self.gap_seconds
-            stored = self.sessions.lookup(bursts.rows, batch_no, ["from_address"]).where(in_reach)
+            stored = self.sessions.lookup(bursts.rows, batch_no, ["from_address"], in_reach)
             pieces = bursts.rows.withColumn("is_new", F.lit(True)).unionByName(
                 stored.withColumn("is_new", F.lit(False))
             )

@@ -1,5 +1,7 @@
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -67,3 +69,8 @@ def test_list_describes_every_query(run, capsys):
     run("list")
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(catalog.queries())
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parent.parent / "QUERIES.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(catalog.queries())

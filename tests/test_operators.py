@@ -97,6 +97,14 @@ def test_a_hot_group_is_accumulated_by_many_tasks(spark_at_scale):
     assert max(partition_sizes(result.where("n > 0"))) < 12_000
 
 
+def test_running_counts_survive_the_loss_of_all_shuffle_output(spark_at_scale):
+    result = running.accumulate(skewed(spark_at_scale), [], ["id"], n=running.running_count())
+    environment = spark_at_scale.sparkContext._jsc.sc().env()
+    for _ in range(2):
+        assert {row.n - row.id for row in result.collect()} == {1}
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.parametrize("strictly_before", [False, True])
 def test_as_of_join(spark_at_scale, strictly_before):
     rng = random.Random(1)
