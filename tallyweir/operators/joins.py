@@ -21,6 +21,9 @@ def skew_join(
     A side that Spark finds to be small is broadcast as usual.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"The join keys {unlike} would hash differently; give them one type")
     route = F.xxhash64(*keys)
     left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
     return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)

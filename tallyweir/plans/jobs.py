@@ -73,6 +73,7 @@ def _category_series(category: str) -> Result:
     )
 
 
+# The published results by name. The three categories are spelled as in the scam reports.
 RESULTS = {
     "monthly_tx_count": Result(
         "monthly_tx_count",

@@ -82,7 +82,10 @@ def write_exports(
 def land_exports(
     spark: SparkSession, exports_root: str, tables_root: str, layouts: Iterable[Layout] = LAYOUTS
 ) -> None:
-    """Turn text exports into new line tables. A line was delivered when its file last changed."""
+    """Turn text exports into new line tables.
+
+    A line was delivered when its file last changed. Its id is unique within the new table.
+    """
     configure_object_store(spark, tables_root)
 
     def land(layout: Layout) -> None:

@@ -51,6 +51,11 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark):
     assert sorted(tuples(split)) == sorted(tuples(plain))
 
 
+def test_join_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="one type"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10**6, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_small(spark_at_scale, max_bytes, is_broadcast):
     rows = skewed(spark_at_scale, 1000)
