@@ -47,14 +47,15 @@ def measured_join(
     on: str | list[str],
     other_bytes: int,
     max_bytes: int = MAX_BROADCAST_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join a side of known size: by broadcast if it is small, else by ``skew_join``.
+    """Join a side of known size: by broadcast if it is small, else by ``skew_join``.
 
     Spark's own estimate ignores filters, so it would shuffle ``rows`` for a handful of partners.
     """
     if other_bytes <= max_bytes:
-        return rows.join(F.broadcast(other), on)
-    return skew_join(rows, other, on)
+        return rows.join(F.broadcast(other), on, how)
+    return skew_join(rows, other, on, how)
 
 
 def broadcast_lookup(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +43,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, free the shuffle files of each action as soon as it ends.
+
+    This suits jobs whose steps end in written tables. Otherwise the files of all steps pile up
+    until the JVM happens to collect its garbage.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return temporary_settings(spark, {cleanup: "true"})
+
+
 def run_together(spark: SparkSession, action: Callable[[T], None], items: Iterable[T]) -> None:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame writers lack, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from tallyweir.storage.object_store import configure_object_store
@@ -42,7 +44,12 @@ class Files:
 
     def touch(self, path: str) -> None:
         """Create an empty file that does not exist yet."""
-        self._system.create(self._path(path), False).close()
+        self.write(path, b"")
+
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(content)
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""

@@ -30,15 +30,16 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
     """Make a new folder in the shared space.
 
-    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    It is removed at the end of the enclosing ``scratch_scope`` if there is one and the folder is
+    ``scoped``, or else at the end of the application.
     """
     folder = join_path(_shared_root(spark), f"tallyweir-{uuid.uuid4().hex}")
     files = Files(spark, folder)
     files.make_folder(folder)
-    if scope := _scope.get():
+    if scoped and (scope := _scope.get()):
         scope.callback(files.remove, folder)
     else:
         files.remove_at_exit(folder)

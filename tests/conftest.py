@@ -33,6 +33,8 @@ def spark_at_scale(spark):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
