@@ -35,6 +35,12 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.struct("*").alias("document"))
 
 
+def with_text(keyed: DataFrame, text: Column) -> DataFrame:
+    """Unpack ``keyed_documents`` into their own columns again, with another text."""
+    changed = F.col("document").withField("text", text)
+    return keyed.select(changed.alias("document")).select("document.*")
+
+
 def join_findings(rows: DataFrame, findings: Saved, how: str = "inner") -> DataFrame:
     """Join saved findings on ``row``, without moving the texts if the findings are few.
 

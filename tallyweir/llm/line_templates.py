@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.documents import bind, join_findings, keyed_documents, keyed_texts, spaced_words
+from tallyweir.llm.documents import (
+    bind,
+    join_findings,
+    keyed_documents,
+    keyed_texts,
+    spaced_words,
+    with_text,
+)
 from tallyweir.operators.joins import measured_join, skew_join
 from tallyweir.session import freeing_shuffles
 from tallyweir.storage.scratch import Saved, save
@@ -73,7 +80,7 @@ def without_recurring_lines(
     """
     cleaned = _cleaned(documents, tree, keep_first)
     left = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-    return left.select(F.inline(F.array(F.col("document").withField("text", F.col("text")))))
+    return with_text(left, F.col("text"))
 
 
 def _cleaned(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:

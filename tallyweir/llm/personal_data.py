@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm import fitting
-from tallyweir.llm.documents import bind, join_findings, keyed_documents, keyed_texts
+from tallyweir.llm.documents import bind, join_findings, keyed_documents, keyed_texts, with_text
 from tallyweir.llm.personal_kinds import KINDS, OTHER_CUES, Kind
 from tallyweir.operators.joins import skew_join
 from tallyweir.storage.scratch import materialize, save
@@ -64,8 +64,7 @@ def redact(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     findings = save(spans, extra_bytes=F.sum(80 * F.size("spans")))
     text = F.col("document.text")
     redacted = F.when(F.isnull("spans"), text).otherwise(_replace_spans(text, F.col("spans")))
-    found = join_findings(keyed_documents(documents), findings, "left")
-    return found.select(F.inline(F.array(F.col("document").withField("text", redacted))))
+    return with_text(join_findings(keyed_documents(documents), findings, "left"), redacted)
 
 
 def fit_span_model(documents: DataFrame) -> SpanModel:
