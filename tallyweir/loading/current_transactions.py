@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.storage.scratch import temporary_table
 from tallyweir.storage.tables import CHANGE, INSERT, UPDATE, KeyedTable
 
 _SCHEMA = """
@@ -40,6 +41,10 @@ class CurrentTransactions:
         incoming = transactions.where("hash != ''").selectExpr(
             "hash", *_VERSION, "delivered_at AS first_delivered_at", "false AS is_stored"
         )
+        with temporary_table(incoming) as parsed:
+            self._merge(batch_no, parsed)
+
+    def _merge(self, batch_no: int, incoming: DataFrame) -> None:
         known = self.table.lookup(incoming, before=batch_no).withColumn("is_stored", F.lit(True))
         merged = (
             incoming.unionByName(known)

@@ -9,6 +9,7 @@ from tallyweir.storage.scratch import save
 
 _ROUTE = "_route"
 MAX_BROADCAST_BYTES = 32 * 2**20
+_SIEVE_WORD_BITS = 21
 
 
 def skew_join(
@@ -21,14 +22,37 @@ def skew_join(
     A side that Spark finds to be small is broadcast as usual.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
-        raise TypeError(f"The join keys {unlike} would hash differently; give them one type")
+    _require_like_keys(left, right, keys)
     route = F.xxhash64(*keys)
     left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
     return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop nearly all rows whose key is not in ``wanted``, and no others, without shuffling them.
+
+    A join after this shuffles about as many rows as it finds. The sieve is a Bloom filter that sets
+    three bits of one word per key. Only its words in use are broadcast, and there are at most two
+    million for any number of keys. It lets under 1% of the other rows through for ten million keys.
+    """
+    _require_like_keys(rows, wanted, on)
+    hashed = F.xxhash64(*on)
+    word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    one, two, three = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def _require_like_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"The join keys {unlike} would hash differently; give them one type")
+
+
 def join_listed(totals: DataFrame, listings: DataFrame, key: str) -> DataFrame:
     """Inner-join the aggregate of a large table to a list that names only some of its keys.
 

@@ -1,32 +1,39 @@
 """Parquet tables that are written in numbered batches, each exactly once.
 
-Every attempt at a batch writes a folder of its own and then an empty marker of the same name in
+Every attempt at a batch writes a folder of its own and then an empty marker of the same name below
 ``_commits``. Readers see only marked folders. A job that stops half way therefore changes nothing,
 and a job that offers a stored batch again is ignored. A table has one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweir.operators.joins import sift
+from tallyweir.operators.ordering import top_per_group
 from tallyweir.storage.files import Files, join_path
-from tallyweir.storage.scratch import materialize
 
 CHANGE = "change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-# A folder holds the whole table, or what one batch adds to the folders before it.
-_FULL, _DELTA = "full", "delta"
 _BATCH = "_batch"
+# Markers are filed in pages and pages of pages, so that no listing grows with the table's age.
+_BATCHES_PER_PAGE = (10_000, 100)
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for the batches from ``first_batch_no`` on, after ``level`` merges."""
+
     batch_no: int
-    kind: str
+    level: int
+    first_batch_no: int
     folder: str
 
 
@@ -41,52 +48,61 @@ class BatchTable:
         self._files = Files(spark, path)
         self._markers = join_path(path, "_commits")
 
-    def next_batch_no(self) -> int:
-        commits = self._commits()
-        return commits[-1].batch_no + 1 if commits else 0
+    def next_batch_no(self, before: int | None = None) -> int:
+        newest = next(self._live(before), None)
+        return newest.batch_no + 1 if newest else 0
 
     def needs(self, batch_no: int) -> bool:
-        """Whether a batch is still to be stored. Batches must come in rising order."""
-        stored = [commit.batch_no for commit in self._commits()]
-        if batch_no in stored:
-            return False
-        if stored and batch_no < stored[-1]:
-            raise ValueError(f"{self.path} is at batch {stored[-1]} and cannot take {batch_no}")
-        return True
+        """Whether a batch is still to be stored. Batches must come in rising order, from 0 on."""
+        if batch_no >= (upcoming := self.next_batch_no()):
+            return True
+        if batch_no < 0 or self.next_batch_no(before=batch_no + 1) <= batch_no:
+            raise ValueError(f"{self.path} is at batch {upcoming - 1} and cannot take {batch_no}")
+        return False
 
     def unused_folders(self) -> list[str]:
         """Failed attempts and replaced versions, which may be expired while no job is writing.
 
         The state before the last batch counts as used, since a restart may repeat that batch.
         """
-        live = self._live() + self._live(before=self.next_batch_no() - 1)
+        live = [*self._live(), *self._live(before=self.next_batch_no() - 1)]
         used = {commit.folder for commit in live}
         names = [name for name in self._files.names(self.path) if name.startswith("batch_")]
         return sorted({join_path(self.path, name) for name in names} - used)
 
-    def _commits(self) -> list[_Commit]:
-        commits = {}
-        for name in self._files.names(self._markers):
-            _, number, kind, _ = name.split("_")
-            commits[number, kind] = _Commit(int(number), kind, join_path(self.path, name))
-        return sorted(commits.values())
-
-    def _live(self, before: int | None = None) -> list[_Commit]:
-        """The last full folder and the deltas after it."""
-        live = []
-        for commit in self._commits():
-            if before is None or commit.batch_no < before:
-                if commit.kind == _FULL:
-                    live.clear()
-                live.append(commit)
-        return live
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
+        return self._rows_of(list(self._live(before))).selectExpr(*self.columns)
+
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._scan([commit.folder for commit in commits], self.schema)
+
+    def _live(self, before: int | None = None) -> Iterator[_Commit]:
+        """The folders that make up the table, newest first."""
+        names = cache(self._files.names)
+
+        def newest(page: str, limit: float) -> _Commit | None:
+            commits = []
+            for name in sorted(names(page), key=lambda name: (len(name), name), reverse=True):
+                if not name.isdigit():
+                    numbers = map(int, name.split("_")[1:-1])
+                    commits.append(_Commit(*numbers, join_path(self.path, name)))
+                elif int(name) < limit and (found := newest(join_path(page, name), limit)):
+                    return found
+            return max((commit for commit in commits if commit.batch_no < limit), default=None)
+
+        limit = math.inf if before is None else before
+        while limit > 0 and (commit := newest(self._markers, limit)):
+            yield commit
+            limit = commit.first_batch_no
 
     def _commit(
-        self, batch_no: int, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self, batches: range, rows: DataFrame, level: int = 0, partition_by: Sequence[str] = ()
     ) -> None:
-        name = f"batch_{batch_no:08d}_{kind}_{uuid.uuid4().hex}"
+        name = f"batch_{batches[-1]:08d}_{level}_{batches[0]}_{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(join_path(self.path, name))
-        self._files.touch(join_path(self._markers, name))
+        pages = (str(batches[-1] // size * size) for size in _BATCHES_PER_PAGE)
+        self._files.touch(join_path(self._markers, *pages, name))
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         if not folders:
@@ -94,19 +110,6 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).where("false")
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        folders = [commit.folder for commit in self._live(before)]
-        return self._scan(folders, self.schema).selectExpr(*self.columns)
-
-
-class AppendTable(BatchTable):
-    """Each batch adds rows, and a written row never changes."""
-
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        if self.needs(batch_no):
-            self._commit(batch_no, _DELTA, rows.selectExpr(*self.columns))
-
 
 class SnapshotTable(BatchTable):
     """Each batch replaces all rows. A filter on ``partition_by`` reads only matching folders."""
@@ -124,55 +127,72 @@ class SnapshotTable(BatchTable):
         if self.partition_by:
             # Few files for a small partition, and several tasks for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
-        self._commit(batch_no, _FULL, rows, self.partition_by)
+        self._commit(range(batch_no + 1), rows, partition_by=self.partition_by)
 
 
-class KeyedTable(BatchTable):
-    """One current row per key. A batch stores only the rows that it changes.
+class _LayeredTable(BatchTable):
+    """A table to which each batch adds a folder.
 
-    Reading drops the rows that a later batch updated or deleted. To keep that cheap, the table is
-    rewritten in full after every ``compact_after`` batches.
+    Whenever ``compact_after`` folders of one level have piled up, they are merged into one of the
+    next. The number of live folders, and of the times that a row is rewritten, thus grow with the
+    logarithm of the number of batches. Files are ordered by ``cluster_by``, so that a filter on it
+    skips most of them.
     """
 
-    probe_bytes = 64 * 2**20
+    _partition_by: Sequence[str] = ()
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
-        compact_after: int = 50,
+        cluster_by: str | None = None,
+        compact_after: int = 16,
     ):
         super().__init__(spark, path, schema)
+        if compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
+        self.cluster_by, self.compact_after = cluster_by, compact_after
+
+    def _add(self, batches: range, rows: DataFrame, level: int = 0) -> None:
+        if self.cluster_by:
+            rows = rows.orderBy(self.cluster_by) if level else rows
+            rows = rows.sortWithinPartitions(*self._partition_by, self.cluster_by)
+        self._commit(batches, rows, level, self._partition_by)
+
+        pile = list(takewhile(lambda commit: commit.level == level, self._live()))
+        if len(pile) >= self.compact_after:
+            self._add(range(pile[-1].first_batch_no, batches.stop), self._merged(pile), level + 1)
+
+    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._rows_of(commits)
+
+
+class AppendTable(_LayeredTable):
+    """Each batch adds rows, and a written row never changes."""
+
+    def write(self, batch_no: int, rows: DataFrame) -> None:
+        if self.needs(batch_no):
+            self._add(range(batch_no, batch_no + 1), rows.selectExpr(*self.columns))
+
+
+class KeyedTable(_LayeredTable):
+    """One current row per key. A batch stores only the rows that it changes."""
+
+    _partition_by = (CHANGE,)
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
         self.key = list(key)
-        self.compact_after = compact_after
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Apply at most one row per key, whose ``change`` is ``insert``, ``update`` or ``delete``.
 
         Only a key that the table does not hold may be inserted.
         """
-        if not self.needs(batch_no):
-            return
-        self._commit_changes(batch_no, _DELTA, changes)
-        if len(self._live()) > self.compact_after:
-            self._commit_changes(batch_no, _FULL, self.read().withColumn(CHANGE, F.lit(INSERT)))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        stored = {commit.folder: self._files.names(commit.folder) for commit in self._live(before)}
-
-        def folders(*changes: str) -> list[str]:
-            wanted = {f"{CHANGE}={change}" for change in changes}
-            return [join_path(f, name) for f in stored for name in stored[f] if name in wanted]
-
-        schema = f"{self.schema}, {_BATCH} bigint"
-        rows = self._scan(folders(INSERT, UPDATE), schema)
-        if replacing := folders(UPDATE, DELETE):
-            later = self._scan(replacing, schema)
-            same_key = [rows[name] == later[name] for name in self.key]
-            rows = rows.join(later, [*same_key, rows[_BATCH] < later[_BATCH]], "left_anti")
-        return rows.selectExpr(*self.columns)
+        if self.needs(batch_no):
+            rows = changes.selectExpr(*self.columns, f"{batch_no}L AS {_BATCH}", CHANGE)
+            self._add(range(batch_no, batch_no + 1), rows)
 
     def lookup(
         self,
@@ -183,16 +203,37 @@ class KeyedTable(BatchTable):
     ) -> DataFrame:
         """The rows that meet ``where`` and whose key, or its part ``on``, occurs in ``wanted``.
 
-        A large table is first probed with hashes of its keys alone. That usually leaves few enough
-        keys to broadcast, so that the table's rows are not shuffled.
+        The table is scanned once, and only about the rows asked for are shuffled. ``where`` goes to
+        the scan, so it must stay true for all later versions of a row that meets it.
         """
         names = list(on or self.key)
-        rows, keys = self.read(before).where(where), wanted.select(*names).distinct()
-        if sum(self._files.size(commit.folder) for commit in self._live(before)) > self.probe_bytes:
-            stored = rows.select(F.xxhash64(*names).alias("_stored")).distinct()
-            keys = materialize(keys.join(stored, F.xxhash64(*names) == F.col("_stored"), "semi"))
-        return rows.join(keys, names, "left_semi")
-
-    def _commit_changes(self, batch_no: int, kind: str, changes: DataFrame) -> None:
-        rows = changes.selectExpr(*self.columns, f"{batch_no}L AS {_BATCH}", CHANGE)
-        self._commit(batch_no, kind, rows, [CHANGE])
+        keys = wanted.select(*names).distinct()
+        versions = self._versions(list(self._live(before)), INSERT, UPDATE, DELETE).where(where)
+        found = sift(versions, keys, names).join(keys, names, "left_semi")
+        latest = top_per_group(found, self.key, [F.desc(_BATCH)])
+        return latest.where(F.col(CHANGE) != DELETE).selectExpr(*self.columns)
+
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._current(commits, INSERT, UPDATE)
+
+    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+        if self.next_batch_no(before=commits[-1].first_batch_no):
+            return self._current(commits, INSERT, UPDATE, DELETE)
+        return self._rows_of(commits).withColumn(CHANGE, F.lit(INSERT))
+
+    def _current(self, commits: Sequence[_Commit], *changes: str) -> DataFrame:
+        """The versions of the kinds named that no later update or delete has replaced."""
+        rows, later = self._versions(commits, *changes), self._versions(commits, UPDATE, DELETE)
+        same_key = [rows[name] == later[name] for name in self.key]
+        return rows.join(later, [*same_key, rows[_BATCH] < later[_BATCH]], "left_anti")
+
+    def _versions(self, commits: Sequence[_Commit], *changes: str) -> DataFrame:
+        stored = {commit.folder: self._files.names(commit.folder) for commit in commits}
+
+        def of_kind(change: str) -> DataFrame:
+            name = f"{CHANGE}={change}"
+            folders = [join_path(folder, name) for folder in stored if name in stored[folder]]
+            rows = self._scan(folders, f"{self.schema}, {_BATCH} bigint")
+            return rows.withColumn(CHANGE, F.lit(change))
+
+        return reduce(DataFrame.union, map(of_kind, changes))

@@ -1,28 +1,28 @@
-"""Jobs that turn the raw feeds into append-only tables."""
+"""Jobs that turn the raw feeds into append-only tables.
+
+Their memory is their stored tables and not a state store behind a watermark, so no line is too
+late. Each batch sifts those tables by its own keys, and shuffles only what it may find there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions import DAY_SECONDS
+from tallyweir.operators.joins import sift, skew_join
+from tallyweir.operators.ordering import top_per_group
 from tallyweir.sources.layouts import BLOCKS, TRANSACTIONS
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
+from tallyweir.storage.scratch import materialize, save, scratch_scope
 from tallyweir.storage.tables import AppendTable
-from tallyweir.streaming.job import ON_DISK_STATE, StatefulJob
-
-# Watermarks start in 1970 and drop whatever is older, so deliveries are counted from the year 1.
-_EVENT_TIME = "timestamp_micros(unix_micros(delivered_at) + 62135596800000000)"
+from tallyweir.streaming.job import StreamJob
+from tallyweir.streaming.periods import near_days, touched_days
 
+_MICROS = 10**6
 
-class DistinctTransactionsStream(StatefulJob):
-    """Each transaction once, as it first arrived, however much later its hash comes again.
-
-    ``dropDuplicates`` would keep any one of the lines in a batch, not the first. The state is
-    therefore a minimum per hash, which also combines a flood of repeats before the shuffle.
-    """
 
-    output_mode = "update"
-    settings = ON_DISK_STATE
+class DistinctTransactionsStream(StreamJob):
+    """Each transaction once, as it first arrived, however much later its hash comes again."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -34,41 +34,36 @@ class DistinctTransactionsStream(StatefulJob):
         )
 
     def transform(self, feed: Ledger) -> DataFrame:
-        arrival = F.struct("delivered_at", *self.table.columns[1:])
-        # The current time is fixed per batch and kept in the checkpoint, so it identifies a batch.
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return (
-            feed.transactions()
-            .where("hash != ''")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("hash")
-            .agg(F.min(arrival).alias("first"), is_new.alias("is_new"))
-            .where("is_new")
-            .select("hash", "first.*")
-        )
+        return feed.transactions().where("hash != ''").select(*self.table.columns, "delivered_at")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            firsts = materialize(top_per_group(batch, ["hash"], ["delivered_at", "line_id"]))
+            known = sift(self.table.read(before=batch_no).select("hash"), firsts, ["hash"])
+            self.table.write(batch_no, firsts.join(known, "hash", "left_anti"))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
-class TransactionBlocksStream(StatefulJob):
-    """Pairs each transaction with the blocks of its hash that arrive within a time of it.
+class TransactionBlocksStream(StreamJob):
+    """Pairs each transaction with the blocks of its hash that were delivered within a time of it.
 
-    Lines leave the state once no partner can come. ``disorder`` is how far a feed may stray from
-    delivery order. The transactions of one block are spread over ``salts`` state partitions.
+    A pair is written with the batch that brings its second line, whenever that is.
     """
 
     feeds = (TRANSACTIONS, BLOCKS)
-    # An inner join emits nothing in a batch without input; old state goes with the next batch.
-    settings = {**ON_DISK_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        within_seconds: int = DAY_SECONDS,
-        disorder: str = "1 hour",
-        salts: int = 8,
-    ):
+
+    def __init__(self, spark: SparkSession, path: str, within_seconds: int = DAY_SECONDS):
         super().__init__(spark, path)
-        self.within_seconds, self.disorder, self.salts = within_seconds, disorder, salts
+        self.within_seconds = within_seconds
+        self.seen = AppendTable(
+            spark,
+            join_path(path, "seen"),
+            """is_block boolean, line_id bigint, delivered_micros bigint, block_hash string,
+            miner string, value decimal(38,0)""",
+            cluster_by="delivered_micros",
+        )
         self.table = AppendTable(
             spark,
             join_path(path, "pairs"),
@@ -77,24 +72,32 @@ class TransactionBlocksStream(StatefulJob):
         )
 
     def transform(self, feed: Ledger) -> DataFrame:
-        transactions = feed.transactions().where("block_hash != ''")
-        transactions = transactions.selectExpr(
-            "line_id AS tx_line_id",
-            f"{_EVENT_TIME} AS tx_time",
-            "block_hash",
-            "value",
-            f"pmod(hash(line_id), {self.salts}) AS tx_salt",
-        ).withWatermark("tx_time", self.disorder)
-        blocks = feed.sized_blocks().where("hash != ''")
-        blocks = blocks.selectExpr(
-            "line_id AS block_line_id",
-            f"{_EVENT_TIME} AS block_time",
-            "hash",
-            "miner",
-            f"explode(sequence(0, {self.salts - 1})) AS salt",
-        ).withWatermark("block_time", self.disorder)
-
-        # Unlike INTERVAL 24 HOURS, this does not stretch when the session's clocks change.
-        limit = F.make_interval(secs=F.lit(self.within_seconds))
-        in_time = F.col("block_time").between(F.col("tx_time") - limit, F.col("tx_time") + limit)
-        return transactions.join(blocks, F.expr("block_hash = hash AND tx_salt = salt") & in_time)
+        shared = ("line_id", "unix_micros(delivered_at) AS delivered_micros")
+        paid = feed.transactions().selectExpr(*shared, "false AS is_block", "block_hash", "value")
+        mined = feed.sized_blocks().selectExpr(*shared, "true is_block", "hash block_hash", "miner")
+        return paid.unionByName(mined, allowMissingColumns=True).where("block_hash != ''")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        time = F.col("delivered_micros")
+        with scratch_scope():
+            saved = save(batch, days=touched_days(time, _MICROS))
+            in_reach = near_days(time, time, saved.figures["days"], self.within_seconds, _MICROS)
+            new = saved.rows
+            old = sift(self.seen.read(before=batch_no).where(in_reach), new, ["block_hash"])
+            pairs = self._pairs(new, old.unionByName(new)).unionByName(self._pairs(old, new))
+            self.table.write(batch_no, pairs)
+            self.seen.write(batch_no, new)
+
+    def _pairs(self, paying: DataFrame, mining: DataFrame) -> DataFrame:
+        """The transactions among some lines with their blocks among others."""
+        transactions = paying.where("NOT is_block").selectExpr(
+            "block_hash", "line_id AS tx_line_id", "delivered_micros AS tx_time", "value"
+        )
+        blocks = mining.where("is_block").selectExpr(
+            "block_hash", "line_id AS block_line_id", "delivered_micros AS block_time", "miner"
+        )
+        in_time = F.abs(F.col("tx_time") - F.col("block_time")) <= self.within_seconds * _MICROS
+        return skew_join(transactions, blocks, "block_hash").where(in_time)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

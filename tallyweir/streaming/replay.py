@@ -1,6 +1,5 @@
 """Running a streaming job over stored line tables, as if their lines were arriving again."""
 
-import math
 from collections import defaultdict
 from functools import reduce
 
@@ -8,16 +7,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyweir.loading.deliveries import delivery_period
-from tallyweir.session import shuffle_partitions
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.lines import inbox_path
 from tallyweir.storage.files import Files, join_path
 from tallyweir.storage.scratch import temporary_folder
 from tallyweir.streaming.job import StreamJob
 
-# Every state partition costs a few files per batch, so a short replay gets few of them.
-_MIN_LINES_PER_PARTITION = 25_000
-
 
 def replay(job: StreamJob, ledger: Ledger, deliveries: int = 3) -> DataFrame:
     """Feed a new job all lines in delivery order, and return its result.
@@ -30,23 +25,21 @@ def replay(job: StreamJob, ledger: Ledger, deliveries: int = 3) -> DataFrame:
         files = Files(job.spark, folder)
         waiting, inbox = join_path(folder, "waiting"), join_path(folder, "inbox")
 
-        due, line_count = defaultdict(list), 0
+        due = defaultdict(list)
         for layout, lines in feeds.items():
             seen = Observation()
             lines.withColumn("delivery", period).observe(
-                seen, F.count("*").alias("lines"), F.collect_set("delivery").alias("deliveries")
+                seen, F.collect_set("delivery").alias("deliveries")
             ).write.partitionBy("delivery").parquet(inbox_path(waiting, layout))
             files.make_folder(inbox_path(inbox, layout))
-            line_count += seen.get["lines"]
             for number in seen.get["deliveries"]:
                 due[number].append(layout)
 
-        wanted = math.ceil(line_count / _MIN_LINES_PER_PARTITION)
         for number in sorted(due):
             for layout in due[number]:
                 files.move(
                     join_path(inbox_path(waiting, layout), f"delivery={number}"),
                     join_path(inbox_path(inbox, layout), f"delivery-{number}"),
                 )
-            job.catch_up(inbox, min(wanted, shuffle_partitions(job.spark)))
+            job.catch_up(inbox)
     return job.read()

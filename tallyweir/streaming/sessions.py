@@ -8,6 +8,7 @@ from tallyweir.storage.files import join_path
 from tallyweir.storage.scratch import save, scratch_scope
 from tallyweir.storage.tables import CHANGE, DELETE, INSERT, UPDATE, KeyedTable
 from tallyweir.streaming.job import StreamJob
+from tallyweir.streaming.periods import near_days, touched_days
 
 _SCHEMA = """
     from_address string, session_start bigint, session_end bigint, tx_count bigint,
@@ -32,7 +33,11 @@ class SenderSessionsStream(StreamJob):
         super().__init__(spark, path)
         self.gap_seconds = gap_seconds
         self.sessions = KeyedTable(
-            spark, join_path(path, "sessions"), _SCHEMA, key=["from_address", "session_start"]
+            spark,
+            join_path(path, "sessions"),
+            _SCHEMA,
+            key=["from_address", "session_start"],
+            cluster_by="session_start",
         )
 
     def transform(self, feed: Ledger) -> DataFrame:
@@ -51,11 +56,12 @@ class SenderSessionsStream(StreamJob):
         period = F.floor(F.col("session_start") / self.gap_seconds).alias("period")
         merged = batch.groupBy("from_address", period).agg(*map(F.expr, _COMBINED)).drop("period")
         with scratch_scope():
-            bursts = save(merged, earliest=F.min("session_start"))
+            start, end = F.col("session_start"), F.col("session_end")
+            bursts = save(merged, days=touched_days(start))
             if not bursts.count:
                 return
-            # Sessions only ever grow, so this filter lets the scan skip the files of old batches.
-            in_reach = F.col("session_end") >= bursts.figures["earliest"] - self.gap_seconds
+            # A burst is shorter than a gap. Sessions only grow, so none leaves this filter again.
+            in_reach = near_days(start, end, bursts.figures["days"], 2 * self.gap_seconds)
             stored = self.sessions.lookup(bursts.rows, batch_no, ["from_address"], in_reach)
             pieces = bursts.rows.withColumn("is_new", F.lit(True)).unionByName(
                 stored.withColumn("is_new", F.lit(False))

@@ -10,10 +10,10 @@ from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
 from tallyweir.storage.scratch import materialize, scratch_scope
 from tallyweir.storage.tables import CHANGE, INSERT, UPDATE, AppendTable, KeyedTable, SnapshotTable
-from tallyweir.streaming.job import StatefulJob, StreamJob
+from tallyweir.streaming.job import StreamJob
 
 
-class MonthlyTotalsStream(StatefulJob):
+class MonthlyTotalsStream(StreamJob):
     """The count, total and mean value of every month. The state is one row per month."""
 
     output_mode = "complete"
@@ -29,6 +29,16 @@ class MonthlyTotalsStream(StatefulJob):
     def transform(self, feed: Ledger) -> DataFrame:
         return label_months(monthly_totals(feed.transactions()))
 
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        if self.table.needs(batch_no):
+            self.table.write(batch_no, batch)
+        else:
+            # The state store only moves on when a batch is computed, even a repeated one.
+            batch.write.format("noop").mode("append").save()
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
 
 class TopContractsStream(StreamJob):
     """The contracts with the most value received, out of those known at the start.

@@ -1,5 +1,6 @@
 """Helpers for comparing results and inspecting plans."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -77,6 +78,22 @@ def executed_plan(frame):
     return plan.partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Afterwards, the list holds the rows that each stage of the block wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 class Crash(Exception):
     pass
 

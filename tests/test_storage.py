@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.storage.files import Files
 from tallyweir.storage.json_results import publish_json, read_json, write_json
 from tallyweir.storage.scratch import save, scratch_folder, scratch_scope
 from tallyweir.storage.tables import AppendTable, KeyedTable, SnapshotTable
@@ -75,6 +76,24 @@ def test_a_batch_is_stored_once_and_in_order(spark, tmp_path):
         table.write(2, spark.range(1))
 
 
+def test_folders_and_listings_stay_few_as_batches_pile_up(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), "id bigint", cluster_by="id", compact_after=3)
+    numbers = range(9_500, 10_480, 70)
+    for batch_no in numbers:
+        if batch_no == numbers[2]:
+            with crash_at_commit(2):
+                table.write(batch_no, spark.range(batch_no, batch_no + 1))
+        table.write(batch_no, spark.range(batch_no, batch_no + 1))
+
+    listed, names = [], Files.names
+    monkeypatch.setattr(Files, "names", lambda *args: listed.append(names(*args)) or listed[-1])
+    rows = table.read()
+    assert sum(name.startswith("batch_") for listing in listed for name in listing) < 10
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 3
+    assert sorted(tuples(rows)) == [(batch_no,) for batch_no in numbers]
+    assert table.read(before=numbers[8]).count() == 8
+
+
 def test_a_snapshot_replaces_all_rows_and_prunes_partitions(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "part bigint, id bigint", ["part"])
     for size in (9, 6, 4):
@@ -86,7 +105,7 @@ def test_a_snapshot_replaces_all_rows_and_prunes_partitions(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_its_changes_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], compact_after=3)
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], compact_after=2)
     rng = random.Random(0)
     model = {}
     for batch_no in range(8):
@@ -100,13 +119,13 @@ def test_a_keyed_table_follows_its_changes_across_compactions(spark, tmp_path):
         table.merge(batch_no, spark.createDataFrame(changes, "k string, v int, change string"))
         assert sorted(tuples(table.read())) == sorted(model.items())
         assert sorted(tuples(table.read(before=batch_no))) == sorted(before.items())
+        found = table.lookup(spark.sql("SELECT explode(array('', 'a', 'b', 'x')) AS k"))
+        assert dict(tuples(found)) == {key: model[key] for key in ("", "a", "b") if key in model}
     assert table.unused_folders()
 
 
-@pytest.mark.parametrize("probe_bytes", [0, 10**9])
-def test_a_keyed_table_is_looked_up_by_part_of_its_key(spark, tmp_path, probe_bytes):
+def test_a_keyed_table_is_looked_up_by_part_of_its_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "a bigint, b bigint", ["a", "b"])
-    table.probe_bytes = probe_bytes
     table.merge(0, spark.range(9).selectExpr("id DIV 3 AS a", "id AS b", "'insert' AS change"))
     wanted = spark.createDataFrame([(1,), (1,), (7,)], "a bigint")
     assert sorted(tuples(table.lookup(wanted, on=["a"]))) == [(1, 3), (1, 4), (1, 5)]

@@ -1,14 +1,23 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweir import Ledger, catalog
 from tallyweir.streaming import queries
 from tallyweir.streaming.alerts import ScamAlertsStream
 from tallyweir.streaming.feeds import DistinctTransactionsStream, TransactionBlocksStream
+from tallyweir.streaming.periods import near_days
 from tallyweir.streaming.replay import replay
 from tallyweir.streaming.sessions import SenderSessionsStream
 from tallyweir.streaming.totals import DailyCloseStream, MonthlyTotalsStream, TopContractsStream
 from tests.ledgers import COIN, DAY, NEW_YEAR_2018, YEAR, block, transaction, write_line_file
-from tests.support import assert_same_table, crash_at_commit, new_session, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    crash_at_commit,
+    new_session,
+    run_sql,
+    shuffled_rows,
+    tuples,
+)
 
 T = NEW_YEAR_2018
 
@@ -50,11 +59,11 @@ def test_a_crash_in_every_batch_is_survived(session, odd_root, tmp_path, query,
     crashes = []
 
     class Crashing(job_type):
-        def catch_up(self, inbox, partitions):
+        def catch_up(self, inbox):
             crashes.append(inbox)
             with crash_at_commit(1, after=len(crashes) > 1):
-                super().catch_up(inbox, 2)
-            super().catch_up(inbox, 2)
+                super().catch_up(inbox)
+            super().catch_up(inbox)
 
     ledger = Ledger.from_tables(session, odd_root)
     job = Crashing(session, str(tmp_path), *(records(ledger) for records in known))
@@ -121,6 +130,51 @@ def test_either_partner_may_come_first_but_within_a_day(session, tmp_path, deliv
     assert [pair[0] for pair in pairs] == [2, 21]
 
 
+@pytest.mark.parametrize("delay", [2 * 3600, YEAR])
+def test_a_file_that_comes_late_is_still_paired(session, tmp_path, deliver, delay):
+    job = TransactionBlocksStream(session, str(tmp_path / "job"))
+    deliver(
+        job,
+        transactions=[(T, transaction(block_hash="x")), (T + delay, transaction(block_hash="y"))],
+        blocks=[(T, block(hash="b", miner="m", size=1)), (T + delay, block(hash="z", size=1))],
+    )
+    pairs = deliver(
+        job,
+        transactions=[(T, transaction(block_hash="b"))],
+        blocks=[(T, block(hash="x", miner="n", size=1))],
+    )
+    assert pairs == [(1, 11, "x", "n", 1), (11, 1, "b", "m", 1)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "columns"),
+    [
+        (
+            DistinctTransactionsStream,
+            """string(id) hash, id line_id, 'a' from_address, 'b' to_address, id block_timestamp,
+            cast(1 AS decimal(38,0)) value, timestamp_seconds(id) delivered_at""",
+        ),
+        (
+            TransactionBlocksStream,
+            """id % 2 = 0 is_block, id line_id, id delivered_micros, string(id DIV 2) block_hash,
+            'm' miner, cast(1 AS decimal(38,0)) value""",
+        ),
+        (
+            SenderSessionsStream,
+            """string(id) from_address, 0L session_start, 0L session_end, 1L tx_count,
+            cast(1 AS decimal(38,0)) total_value""",
+        ),
+    ],
+    ids=["distinct", "blocks", "sessions"],
+)
+def test_a_small_batch_does_not_shuffle_a_long_history(spark_at_scale, tmp_path, job_type, columns):
+    job = job_type(spark_at_scale, str(tmp_path))
+    job.store(spark_at_scale.sql(f"SELECT {columns} FROM range(50000)"), 0)
+    with shuffled_rows(spark_at_scale) as shuffled:
+        job.store(spark_at_scale.sql(f"SELECT {columns} FROM range(49950, 50050)"), 1)
+    assert 0 < sum(shuffled) < 1500
+
+
 def test_a_late_transaction_joins_and_extends_sessions(session, tmp_path, deliver):
     job = SenderSessionsStream(session, str(tmp_path / "job"))
 
@@ -132,3 +186,10 @@ def test_a_late_transaction_joins_and_extends_sessions(session, tmp_path, delive
     assert sessions(1800) == [(0, 3600, 3), (5401, 5401, 1)]
     assert sessions(-1800, 5401) == [(-1800, 3600, 4), (5401, 5401, 2)]
     assert sessions(3601) == [(-1800, 5401, 7)]
+
+
+def test_the_period_filter_keeps_every_touched_day_and_skips_the_wide_gaps(spark):
+    days = [-400, *range(0, 200, 2), 900]
+    noon = F.col("id") * DAY + DAY // 2
+    kept = {row.id for row in spark.range(-999, 999).where(near_days(noon, noon, days, DAY)).collect()}
+    assert {day + step for day in days for step in (-1, 0, 1)} == kept
