@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions import AMOUNT, exact_sum, hex_length, month_start, or_zero, true_divide
+from tallyweir.functions import (
+    AMOUNT,
+    exact_sum,
+    hex_length,
+    month_start,
+    or_zero,
+    sum_if,
+    true_divide,
+)
 from tallyweir.operators.ordering import largest_first
 from tallyweir.operators.projections import label_columns
 from tallyweir.operators.running import accumulate, group_sum, running_count, running_sum
@@ -104,23 +112,26 @@ def miner_transaction_totals(
 def monthly_fee_split(priced_transactions: DataFrame, distinct_blocks: DataFrame) -> DataFrame:
     """Split the fees offered each month into the blocks' base fees and the tips left for miners.
 
-    A block without a base fee leaves its miner everything. A price below the base fee is a negative
-    tip. Transactions whose block is not known are left out.
+    A block that states no base fee leaves its miner everything. A price below the base fee is a
+    negative tip. Where the block is missing or its base fee unreadable, the fees are unattributed,
+    and ``tip_share`` leaves them out. The three parts add up to all fees offered.
     """
     per_block = priced_transactions.groupBy("block_hash", "month_start").agg(
         F.count("*").alias("tx_count"), exact_sum("gas").alias("gas"), _offered_fees().alias("fees")
     )
-    base_fees = distinct_blocks.select(
-        F.col("hash").alias("block_hash"), or_zero("base_fee_per_gas").alias("base_fee")
+    base_fees = distinct_blocks.selectExpr(
+        "hash AS block_hash", "if(states_base_fee, base_fee_per_gas, 0) AS base_fee"
     )
+    attributed = F.col("offered_fees") - F.col("unattributed_fees")
     return (
-        per_block.join(base_fees, "block_hash")
+        per_block.join(base_fees, "block_hash", "left")
         .groupBy("month_start")
         .agg(
             F.sum("tx_count").alias("tx_count"),
             F.sum("fees").alias("offered_fees"),
-            F.sum(F.col("gas") * F.col("base_fee")).alias("base_fees"),
+            sum_if(F.isnull("base_fee"), "fees").alias("unattributed_fees"),
+            or_zero(F.sum(F.col("gas") * F.col("base_fee"))).alias("base_fees"),
         )
-        .withColumn("tips", F.col("offered_fees") - F.col("base_fees"))
-        .withColumn("tip_share", true_divide("tips", "offered_fees"))
+        .withColumn("tips", attributed - F.col("base_fees"))
+        .withColumn("tip_share", true_divide("tips", attributed))
     )

@@ -1,49 +1,49 @@
-"""The descriptive analyses, as queries over a root of line tables."""
+"""The descriptive analyses, as queries over line tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.analytics import activity, addresses, contracts, miners
-from tallyweir.sources.ledger import Ledger
+from tallyweir.loading.typed_tables import open_ledger
 
 
 def first_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The first hundred transactions in order of time."""
-    return activity.first_transactions(Ledger.from_tables(spark, root).transactions())
+    return activity.first_transactions(open_ledger(spark, root).transactions())
 
 
 def monthly_ledger_summary(spark: SparkSession, root: str) -> DataFrame:
     """A gap-free monthly series of count, value, mean, active addresses and growth."""
-    return activity.monthly_ledger_summary(Ledger.from_tables(spark, root).transactions())
+    return activity.monthly_ledger_summary(open_ledger(spark, root).transactions())
 
 
 def monthly_gas_price(spark: SparkSession, root: str) -> DataFrame:
     """The mean and median gas price and the mean gas per month."""
-    return activity.monthly_gas_price(Ledger.from_tables(spark, root).priced_transactions())
+    return activity.monthly_gas_price(open_ledger(spark, root).priced_transactions())
 
 
 def rolling_active_senders(spark: SparkSession, root: str) -> DataFrame:
     """The exact daily, weekly and monthly active senders for every day."""
-    return activity.rolling_active_senders(Ledger.from_tables(spark, root).transactions())
+    return activity.rolling_active_senders(open_ledger(spark, root).transactions())
 
 
 def sender_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of each month's new senders are active in later months."""
-    return activity.sender_cohort_retention(Ledger.from_tables(spark, root).transactions())
+    return activity.sender_cohort_retention(open_ledger(spark, root).transactions())
 
 
 def daily_activity_spikes(spark: SparkSession, root: str) -> DataFrame:
     """The days with over twice the usual number of transactions, and their busiest recipient."""
-    return activity.daily_activity_spikes(Ledger.from_tables(spark, root).transactions())
+    return activity.daily_activity_spikes(open_ledger(spark, root).transactions())
 
 
 def recipient_ranking(spark: SparkSession, root: str) -> DataFrame:
     """All recipients ranked by the value they received."""
-    return addresses.recipient_ranking(Ledger.from_tables(spark, root).transactions())
+    return addresses.recipient_ranking(open_ledger(spark, root).transactions())
 
 
 def recipient_kind_totals(spark: SparkSession, root: str) -> DataFrame:
     """Yearly traffic to creations, scams, contracts and other addresses, with subtotals."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return addresses.recipient_kind_totals(
         ledger.transactions(), ledger.contracts(), ledger.reports()
     )
@@ -51,64 +51,64 @@ def recipient_kind_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def address_daily_balance(spark: SparkSession, root: str) -> DataFrame:
     """Every address's daily value received and sent, and its running net balance."""
-    return addresses.address_daily_balance(Ledger.from_tables(spark, root).distinct_transfers())
+    return addresses.address_daily_balance(open_ledger(spark, root).distinct_transfers())
 
 
 def join_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Every transaction to a contract together with that contract's listing."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return contracts.join_contracts(ledger.transactions(), ledger.contracts())
 
 
 def monthly_top_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Each month's ten top contracts, and where each stood the month before."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return contracts.monthly_top_contracts(ledger.transactions(), ledger.contracts())
 
 
 def top_contract_gas_trend(spark: SparkSession, root: str) -> DataFrame:
     """The monthly gas offered to the ten top contracts and to contracts in general."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return contracts.top_contract_gas_trend(ledger.transactions(), ledger.contracts())
 
 
 def contract_method_usage(spark: SparkSession, root: str) -> DataFrame:
     """The called methods of each contract, and whether the contract declares them."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return contracts.contract_method_usage(ledger.transactions(), ledger.contracts())
 
 
 def bytecode_clones(spark: SparkSession, root: str) -> DataFrame:
     """The families of contracts with identical code, and their traffic."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return contracts.bytecode_clones(ledger.transactions(), ledger.contracts())
 
 
 def contracts_used_together(spark: SparkSession, root: str) -> DataFrame:
     """The pairs of contracts that share at least three users."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return contracts.contracts_used_together(ledger.transactions(), ledger.contracts())
 
 
 def miner_ranking(spark: SparkSession, root: str) -> DataFrame:
     """All miners ranked by total block size, with their share and the cumulative share."""
-    return miners.miner_ranking(Ledger.from_tables(spark, root).sized_blocks())
+    return miners.miner_ranking(open_ledger(spark, root).sized_blocks())
 
 
 def monthly_miner_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Each month's leading miner, its share, and how few miners make a majority."""
-    blocks = Ledger.from_tables(spark, root).sized_blocks("timestamp")
+    blocks = open_ledger(spark, root).sized_blocks("timestamp")
     return miners.monthly_miner_concentration(blocks)
 
 
 def monthly_hex_savings(spark: SparkSession, root: str) -> DataFrame:
     """The bytes per month that dropping each of the five hex block fields would save."""
-    return miners.monthly_hex_savings(Ledger.from_tables(spark, root).sized_blocks("timestamp"))
+    return miners.monthly_hex_savings(open_ledger(spark, root).sized_blocks("timestamp"))
 
 
 def miner_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
     """The number, value and offered fees of the transactions that each miner included."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return miners.miner_transaction_totals(
         ledger.priced_transactions(), ledger.distinct_blocks("size")
     )
@@ -116,5 +116,5 @@ def miner_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_fee_split(spark: SparkSession, root: str) -> DataFrame:
     """The fees offered each month, split into base fees and the tips left for miners."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return miners.monthly_fee_split(ledger.priced_transactions(), ledger.distinct_blocks())

@@ -65,7 +65,7 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _land(args: argparse.Namespace) -> None:
     """Turn text exports into the line tables that the other commands read."""
-    land_exports(_session(args), args.input_root, args.tables)
+    land_exports(_session(args), args.input_root, args.tables, args.delivery_no)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -86,7 +86,7 @@ def _apply(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run one query and write its result."""
-    result = catalog.queries()[args.name](_session(args), args.tables)
+    result = catalog.queries()[args.name](_session(args), args.tables or args.warehouse)
     if args.format == "json":
         write_json(result, args.output)
     else:
@@ -133,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time", type=datetime.fromisoformat, help="ISO time, or the stamp of a run to finish"
     )
 
-    add("land", _land, "input_root", "tables")
+    land = add("land", _land, "input_root", "tables")
+    land.add_argument("--delivery-no", type=int, required=True, help="new for every delivery")
 
     load = add("load", _load, "tables", "warehouse")
     load.add_argument("--table", choices=typed_tables.TABLES, **some)
@@ -142,7 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     apply.add_argument("--batch-no", type=int, required=True, help="rises with every delivery")
     apply.add_argument("--table", choices=_INCREMENTAL_TABLES, **some)
 
-    query = add("query", _query, "tables", "output")
+    query = add("query", _query, "output")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help=_PATH_HELP["tables"])
+    source.add_argument("--warehouse", help="loaded tables, for analyses that need no raw lines")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see: list")
     query.add_argument("--format", choices=("parquet", "json"), default="parquet")
 

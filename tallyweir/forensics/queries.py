@@ -1,57 +1,57 @@
-"""The investigations, as queries over a root of line tables."""
+"""The investigations, as queries over line tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.forensics import patterns, scams
-from tallyweir.sources.ledger import Ledger
+from tallyweir.loading.typed_tables import open_ledger
 
 
 def join_scams(spark: SparkSession, root: str) -> DataFrame:
     """Every transaction to a reported address together with each of its reports."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return scams.join_scams(ledger.scam_transactions(), ledger.reports())
 
 
 def monthly_scam_category_share(spark: SparkSession, root: str) -> DataFrame:
     """Every scam category's monthly value, running total and share of all value moved."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return scams.monthly_scam_category_share(ledger.scam_transactions(), ledger.reports())
 
 
 def scam_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every scam's addresses, payers, takings, lifetime and best month."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return scams.scam_profiles(ledger.distinct_transfers(), ledger.reports())
 
 
 def repeat_scam_victims(spark: SparkSession, root: str) -> DataFrame:
     """The senders that paid several different scam addresses, and what they lost."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return scams.repeat_scam_victims(ledger.distinct_transfers(), ledger.reports())
 
 
 def scam_payments_by_status(spark: SparkSession, root: str) -> DataFrame:
     """What scams took before they were reported, and under which status they took the rest."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return scams.scam_payments_by_status(ledger.distinct_transfers(), ledger.reports())
 
 
 def scam_cash_out_targets(spark: SparkSession, root: str) -> DataFrame:
     """The unreported addresses to which scams send their takings."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return scams.scam_cash_out_targets(ledger.distinct_transfers(), ledger.reports())
 
 
 def wash_round_trips(spark: SparkSession, root: str) -> DataFrame:
     """The pairs of addresses that send the same amount back and forth within a day."""
-    return patterns.wash_round_trips(Ledger.from_tables(spark, root).distinct_transfers())
+    return patterns.wash_round_trips(open_ledger(spark, root).distinct_transfers())
 
 
 def pass_through_transfers(spark: SparkSession, root: str) -> DataFrame:
     """The transfers that forward nearly all of the sender's latest receipt within a day."""
-    return patterns.pass_through_transfers(Ledger.from_tables(spark, root).distinct_transfers())
+    return patterns.pass_through_transfers(open_ledger(spark, root).distinct_transfers())
 
 
 def mass_payouts(spark: SparkSession, root: str) -> DataFrame:
     """The senders that spray one amount over at least ten addresses in a day."""
-    return patterns.mass_payouts(Ledger.from_tables(spark, root).transfers())
+    return patterns.mass_payouts(open_ledger(spark, root).transfers())

@@ -11,9 +11,20 @@ from tallyweir.storage.scratch import materialize, save
 def chain_segments(distinct_blocks: DataFrame) -> DataFrame:
     """Each block's root, and whether it is on the main branch or on a losing fork.
 
-    The main branch leads to the root's highest descendant, ties to the smaller hash. Every block
-    points at an ancestor twice as far away with each step, and tells it the best ``tip`` it knows,
-    so a chain of a million blocks takes twenty steps.
+    The main branch leads to the root's highest descendant, ties to the smaller hash.
+    """
+    blocks = _with_root_and_tip(distinct_blocks)
+    roots = blocks.where("hash = ancestor").selectExpr("ancestor", "tip AS root_tip")
+    return skew_join(blocks, roots, "ancestor").selectExpr(
+        "hash", "number", "ancestor AS root_hash", "tip = root_tip AS on_main_branch"
+    )
+
+
+def _with_root_and_tip(distinct_blocks: DataFrame) -> DataFrame:
+    """Each block's oldest ``ancestor``, and its best descendant as a ``tip`` that sorts first.
+
+    Every block points at an ancestor twice as far away with each step, and tells it the best tip
+    that it knows, so a chain of a million blocks takes twenty steps.
     """
     blocks = save(distinct_blocks.select("hash", "number", "parent_hash"))
     children = blocks.rows.withColumn("parent_number", F.try_subtract("number", F.lit(1)))
@@ -30,11 +41,7 @@ def chain_segments(distinct_blocks: DataFrame) -> DataFrame:
     state = blocks.advance(linked, climbers=climbers)
     while state.figures["climbers"]:
         state = state.advance(_climb(state.rows), climbers=climbers)
-
-    roots = state.rows.where("hash = ancestor").selectExpr("ancestor", "tip AS root_tip")
-    return skew_join(state.rows, roots, "ancestor").selectExpr(
-        "hash", "number", "ancestor AS root_hash", "tip = root_tip AS on_main_branch"
-    )
+    return state.rows
 
 
 def _climb(state: DataFrame) -> DataFrame:
@@ -54,11 +61,17 @@ def _climb(state: DataFrame) -> DataFrame:
 
 
 def miner_fork_losses(distinct_blocks: DataFrame) -> DataFrame:
-    """How many of each miner's blocks, and how much of its block size, lie on losing forks."""
+    """How many of each miner's blocks, and how much of its block size, lie on losing forks.
+
+    Each height has one winner, also where the rivals' parent is missing from the export: the block
+    with the highest descendant, ties to the descendant with the smaller hash.
+    """
     blocks = materialize(distinct_blocks.select("hash", "number", "parent_hash", "miner", "size"))
-    on_main = F.col("on_main_branch")
+    tips = _with_root_and_tip(blocks)
+    winners = tips.groupBy("number").agg(F.min_by("hash", "tip").alias("hash"))
+    on_main = F.isnotnull("has_won")
     return (
-        blocks.join(chain_segments(blocks), "hash")
+        blocks.join(winners.selectExpr("hash", "true AS has_won"), "hash", "left")
         .groupBy("miner")
         .agg(
             F.count_if(on_main).alias("main_block_count"),

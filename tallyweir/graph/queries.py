@@ -1,14 +1,14 @@
-"""The graph analyses, as queries over a root of line tables."""
+"""The graph analyses, as queries over line tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.graph import chain, communities, flows, groups, tracing
 from tallyweir.graph.network import Network, build_network
-from tallyweir.sources.ledger import Ledger
+from tallyweir.loading.typed_tables import open_ledger
 
 
 def _network(spark: SparkSession, root: str) -> Network:
-    return build_network(Ledger.from_tables(spark, root).transfers())
+    return build_network(open_ledger(spark, root).transfers())
 
 
 def address_components(spark: SparkSession, root: str) -> DataFrame:
@@ -23,13 +23,13 @@ def circular_flow_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_triangles(spark: SparkSession, root: str) -> DataFrame:
     """The rings of three addresses that pay each other in a circle."""
-    transfers = Ledger.from_tables(spark, root).distinct_transfers()
+    transfers = open_ledger(spark, root).distinct_transfers()
     return groups.transfer_triangles(build_network(transfers))
 
 
 def scam_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Merge scams that share payment addresses into campaigns, with their takings."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return groups.scam_campaigns(ledger.scam_transactions(), ledger.reports())
 
 
@@ -40,27 +40,27 @@ def address_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def scam_exposure_score(spark: SparkSession, root: str) -> DataFrame:
     """The share of every address's income that stems from reported scams within ten steps."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return flows.scam_exposure_score(build_network(ledger.transfers()), ledger.reports())
 
 
 def scam_fund_tracing(spark: SparkSession, root: str) -> DataFrame:
     """When money from a reported address could first have reached each other address."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return tracing.scam_fund_tracing(ledger.transfers(), ledger.reports())
 
 
 def chain_segments(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the stretches of chain and mark the blocks of losing forks."""
-    return chain.chain_segments(Ledger.from_tables(spark, root).distinct_blocks("number"))
+    return chain.chain_segments(open_ledger(spark, root).distinct_blocks("number"))
 
 
 def miner_fork_losses(spark: SparkSession, root: str) -> DataFrame:
     """Split each miner's blocks and block size between the main branch and losing forks."""
-    return chain.miner_fork_losses(Ledger.from_tables(spark, root).distinct_blocks("number"))
+    return chain.miner_fork_losses(open_ledger(spark, root).distinct_blocks("number"))
 
 
 def address_communities(spark: SparkSession, root: str) -> DataFrame:
     """Divide the network into communities and show what each loses to scams."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return communities.address_communities(build_network(ledger.transfers()), ledger.reports())

@@ -8,16 +8,14 @@ parents AS (
     JOIN kept parent
         ON parent.hash = child.parent_hash AND parent.number = child.number::HUGEINT - 1
 ),
-rooted(hash, root_hash) AS (
-    SELECT hash, hash FROM kept ANTI JOIN parents USING (hash)
+leads_to(hash, tip_number, tip_hash) AS (
+    SELECT hash, number, hash FROM kept WHERE hash NOT IN (SELECT parent FROM parents)
     UNION ALL
-    SELECT parents.hash, root_hash FROM rooted JOIN parents ON parent = rooted.hash
+    SELECT parent, tip_number, tip_hash FROM leads_to JOIN parents USING (hash)
 ),
 main_branch(hash) AS (
-    SELECT first(hash ORDER BY number DESC, hash) FROM rooted JOIN kept USING (hash)
-    GROUP BY root_hash
-    UNION ALL
-    SELECT parent FROM main_branch JOIN parents USING (hash)
+    SELECT first(hash ORDER BY tip_number DESC, tip_hash) FROM leads_to JOIN kept USING (hash)
+    GROUP BY number
 )
 SELECT miner,
        count(*) FILTER (on_main) AS main_block_count,

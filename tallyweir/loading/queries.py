@@ -12,7 +12,9 @@ from tallyweir.storage.scratch import scratch_folder
 
 
 def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return load_table(Ledger.from_tables(spark, root), scratch_folder(spark), table).read()
+    """The records with their line ids, without what is stored for later analyses only."""
+    loaded = load_table(Ledger.from_tables(spark, root), scratch_folder(spark), table)
+    return loaded.read().drop("delivered_at", "states_base_fee")
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:

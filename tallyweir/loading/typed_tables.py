@@ -7,9 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.quality.validation import rejected_lines
-from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTION_RULE, TRANSACTIONS, Rule
+from tallyweir.sources import layouts
+from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS, Layout, Rule
 from tallyweir.sources.ledger import Ledger
-from tallyweir.storage.files import join_path
+from tallyweir.storage.files import Files, join_path
 from tallyweir.storage.tables import SnapshotTable
 
 
@@ -20,15 +21,16 @@ class _Load:
     partition_by: Sequence[str] = ()
 
 
+_DELIVERY = "line_id bigint, delivered_at timestamp"
 _LOADS = {
     "transactions": _Load(
         Ledger.transactions,
-        f"line_id bigint, {TRANSACTIONS.schema}, month_start date",
+        f"{_DELIVERY}, {TRANSACTIONS.schema}, month_start date",
         ["month_start"],
     ),
-    "contracts": _Load(Ledger.contracts, f"line_id bigint, {CONTRACTS.schema}"),
-    "blocks": _Load(Ledger.blocks, f"line_id bigint, {BLOCKS.schema}"),
-    "scams": _Load(Ledger.reports, f"line_id bigint, {SCAMS.schema}"),
+    "contracts": _Load(Ledger.contracts, f"{_DELIVERY}, {CONTRACTS.schema}"),
+    "blocks": _Load(Ledger.blocks, f"{_DELIVERY}, {BLOCKS.schema}, states_base_fee boolean"),
+    "scams": _Load(Ledger.reports, f"{_DELIVERY}, {SCAMS.schema}"),
     "quarantine": _Load(
         rejected_lines,
         "export_name string, line_id bigint, reason string, line string",
@@ -56,12 +58,18 @@ def load_table(ledger: Ledger, warehouse: str, name: str) -> SnapshotTable:
 class StoredLedger(Ledger):
     """A ledger over the loaded tables, which reads only the columns and months that are used.
 
-    Nothing is parsed again. Checks that look at the raw text still need the line tables.
+    Nothing is parsed again. Checks that look at raw or rejected lines still need the line tables.
     """
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse: str) -> Self:
-        return cls(lambda layout: open_table(spark, warehouse, layout.name).read())
+        def loaded(layout: Layout) -> DataFrame:
+            table = open_table(spark, warehouse, layout.name)
+            if not table.next_batch_no():
+                raise FileNotFoundError(f"{table.path} has not been loaded")
+            return table.read()
+
+        return cls(loaded)
 
     def records(self, rule: Rule, *also_integer: str) -> DataFrame:
         records = self.lines(rule.layout)
@@ -70,4 +78,19 @@ class StoredLedger(Ledger):
         return records
 
     def transactions(self, *also_integer: str) -> DataFrame:
-        return self.records(TRANSACTION_RULE, *also_integer)
+        return self.records(layouts.TRANSACTION_RULE, *also_integer)
+
+    def blocks(self, *also_integer: str) -> DataFrame:
+        return self.records(layouts.BLOCK_RULE, *also_integer)
+
+    def numbered_transactions(self) -> DataFrame:
+        raise ValueError("Only the line tables hold the transactions that were rejected")
+
+
+def open_ledger(spark: SparkSession, root: str) -> Ledger:
+    """The ledger under a root, which holds either line tables or the tables loaded from them."""
+    names = set(Files(spark, root).names(root))
+    has_lines = any(f"{layout.line_table}.parquet" in names for layout in layouts.LAYOUTS)
+    if names & set(TABLES) and not has_lines:
+        return StoredLedger.from_warehouse(spark, root)
+    return Ledger.from_tables(spark, root)

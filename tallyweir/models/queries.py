@@ -2,36 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.loading.typed_tables import open_ledger
 from tallyweir.models import anomalies, forecast, segments
 from tallyweir.models.gas_price import expected_gas_prices
 from tallyweir.models.scam_classifier import classify_recipients
-from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
 from tallyweir.storage.scratch import scratch_folder
 
 
 def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Score every recipient by how much its traffic resembles a reported scam's."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     model_path = join_path(scratch_folder(spark), "scam_classifier")
     return classify_recipients(ledger.transfers(), ledger.reports(), model_path)
 
 
 def address_segments(spark: SparkSession, root: str) -> DataFrame:
     """Sort the addresses into eight segments of like behaviour."""
-    return segments.address_segments(Ledger.from_tables(spark, root).transfers())
+    return segments.address_segments(open_ledger(spark, root).transfers())
 
 
 def gas_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Estimate the going gas price for every held-out transaction."""
-    return expected_gas_prices(Ledger.from_tables(spark, root).priced_transactions())
+    return expected_gas_prices(open_ledger(spark, root).priced_transactions())
 
 
 def daily_tx_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast each day of the last year from the days before it."""
-    return forecast.daily_tx_forecast(Ledger.from_tables(spark, root).transactions())
+    return forecast.daily_tx_forecast(open_ledger(spark, root).transactions())
 
 
 def transaction_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Score every transaction by how unusual its amount, fee and recipient are for its sender."""
-    return anomalies.transaction_anomalies(Ledger.from_tables(spark, root).transactions())
+    return anomalies.transaction_anomalies(open_ledger(spark, root).transactions())

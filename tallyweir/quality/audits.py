@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions import fingerprint, plain_address, sum_if
+from tallyweir.functions import fingerprint, or_zero, plain_address, sum_if
 from tallyweir.operators.aggregates import sum_by_key
 from tallyweir.operators.joins import join_listed, skew_join
 from tallyweir.plans.results import received
@@ -84,11 +84,12 @@ def scam_address_match_audit(scam_transactions: DataFrame, reports: DataFrame) -
 
 
 def corrected_scam_totals(distinct_transfers: DataFrame, reports: DataFrame) -> DataFrame:
-    """What each paid scam received, free of the errors that the two audits show.
+    """What each scam received, free of the errors that the two audits show; 0 if nothing.
 
     Every transfer counts once per scam, and addresses match whatever their case and padding.
     """
     address = plain_address("address").alias("address")
     paid = sum_by_key(received(distinct_transfers), address, "value")
-    listings = reports.select("scam_id", address).where("address != ''").distinct()
-    return sum_by_key(skew_join(listings, paid, "address"), "scam_id", "total", "total_value")
+    listings = reports.select("scam_id", address).distinct()
+    takings = skew_join(listings, paid.where("address != ''"), "address", "left")
+    return sum_by_key(takings, "scam_id", or_zero("total"), "total_value")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions import non_empty, or_zero
+from tallyweir.functions import non_empty, or_zero, plain_address
 from tallyweir.operators.running import accumulate, max_before
 
 
@@ -28,11 +28,13 @@ def block_number_gaps(blocks: DataFrame) -> DataFrame:
 
 
 def sender_nonce_gaps(transactions: DataFrame) -> DataFrame:
-    """The runs of each sender's absent nonces.
+    """The runs of each sender's absent nonces, with all spellings of an address as one sender.
 
     A sender numbers its transactions without gaps, so each absent nonce is a missing transaction.
+    Pass every line of the right width: one with a damaged value is in the export all the same.
     """
-    return _gaps(transactions.where("from_address != '' AND nonce >= 0"), "nonce", "from_address")
+    sent = transactions.withColumn("from_address", plain_address("from_address"))
+    return _gaps(sent.where("from_address != '' AND nonce >= 0"), "nonce", "from_address")
 
 
 def block_transaction_reconciliation(

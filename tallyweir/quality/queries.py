@@ -1,7 +1,8 @@
-"""The quality checks, as queries over a root of line tables."""
+"""The quality checks, as queries over line tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.loading.typed_tables import open_ledger
 from tallyweir.quality import audits, completeness, validation
 from tallyweir.sources.ledger import Ledger
 
@@ -18,17 +19,18 @@ def field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def block_number_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The ranges of block numbers that are missing from the export."""
-    return completeness.block_number_gaps(Ledger.from_tables(spark, root).blocks("number"))
+    return completeness.block_number_gaps(open_ledger(spark, root).blocks("number"))
 
 
 def sender_nonce_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The ranges of each sender's transactions that are missing from the export."""
-    return completeness.sender_nonce_gaps(Ledger.from_tables(spark, root).transactions("nonce"))
+    numbered = Ledger.from_tables(spark, root).numbered_transactions()
+    return completeness.sender_nonce_gaps(numbered)
 
 
 def block_transaction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The blocks that are missing or disagree with the transaction export."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return completeness.block_transaction_reconciliation(
         ledger.transactions(), ledger.distinct_blocks("transaction_count")
     )
@@ -36,17 +38,17 @@ def block_transaction_reconciliation(spark: SparkSession, root: str) -> DataFram
 
 def double_counting_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far repeated listings and lines inflate the contract and scam totals."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return audits.double_counting_audit(ledger.transactions(), ledger.contracts(), ledger.reports())
 
 
 def scam_address_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """The payments to scams that the exact match misses because of letter case or padding."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return audits.scam_address_match_audit(ledger.scam_transactions(), ledger.reports())
 
 
 def corrected_scam_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every scam's takings, without double counting and whatever the spelling of addresses."""
-    ledger = Ledger.from_tables(spark, root)
+    ledger = open_ledger(spark, root)
     return audits.corrected_scam_totals(ledger.distinct_transfers(), ledger.reports())

@@ -1,16 +1,16 @@
-"""The estimates, as queries over a root of line tables."""
+"""The estimates, as queries over line tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.loading.typed_tables import open_ledger
 from tallyweir.sketches import summaries
 from tallyweir.sketches.similar_code import similar_bytecode
-from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.scratch import scratch_folder
 
 
 def approx_active_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Estimate distinct senders and recipients per period from stored monthly summaries."""
-    transactions = Ledger.from_tables(spark, root).transactions()
+    transactions = open_ledger(spark, root).transactions()
     table = summaries.address_summary_table(spark, scratch_folder(spark))
     table.write(table.next_batch_no(), summaries.monthly_address_summaries(transactions))
     return summaries.active_addresses(table.read())
@@ -18,14 +18,14 @@ def approx_active_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimate the quartiles and upper percentiles of transaction value per month."""
-    return summaries.value_quantiles(Ledger.from_tables(spark, root).transactions())
+    return summaries.value_quantiles(open_ledger(spark, root).transactions())
 
 
 def approx_heavy_recipients(spark: SparkSession, root: str) -> DataFrame:
     """Find each year's busiest recipients without counting every address."""
-    return summaries.heavy_recipients(Ledger.from_tables(spark, root).transactions())
+    return summaries.heavy_recipients(open_ledger(spark, root).transactions())
 
 
 def approx_similar_bytecode(spark: SparkSession, root: str) -> DataFrame:
     """Find contract programs that are near copies of each other."""
-    return similar_bytecode(Ledger.from_tables(spark, root).contracts())
+    return similar_bytecode(open_ledger(spark, root).contracts())

@@ -6,6 +6,7 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.functions import month_start
 from tallyweir.operators.ordering import last_delivered
@@ -55,6 +56,10 @@ class Ledger:
         """The transactions whose gas and gas price are known."""
         return self.transactions("gas", "gas_price")
 
+    def numbered_transactions(self) -> DataFrame:
+        """All transactions whose nonce is known, even those with a damaged value or time."""
+        return self.records(Rule("numbered_transactions", layouts.TRANSACTIONS, ("nonce",)))
+
     def transfers(self) -> DataFrame:
         """The transactions that move a positive amount from one known address to another."""
         return self.transactions().where(
@@ -70,8 +75,12 @@ class Ledger:
         return self.records(layouts.CONTRACT_RULE)
 
     def blocks(self, *also_integer: str) -> DataFrame:
-        """Blocks, losing forks included. With no field checked, a header counts as one."""
-        return self.records(layouts.BLOCK_RULE, *also_integer)
+        """Blocks, losing forks included. With no field checked, a header counts as one.
+
+        ``states_base_fee`` tells an unreadable base fee, the last field, from an empty one.
+        """
+        records = self.records(layouts.BLOCK_RULE, *also_integer)
+        return records.withColumn("states_base_fee", ~F.col("line").endswith(","))
 
     def sized_blocks(self, *also_integer: str) -> DataFrame:
         """The blocks whose size is known."""

@@ -20,6 +20,7 @@ LINE_TABLE_SCHEMA = "line_id bigint, delivered_at timestamp, line string"
 _BYTE_ORDER_MARK = "\ufeff"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
+_IDS_PER_DELIVERY = 2**41
 
 
 def export_path(root: str, layout: Layout) -> str:
@@ -80,19 +81,32 @@ def write_exports(
 
 
 def land_exports(
-    spark: SparkSession, exports_root: str, tables_root: str, layouts: Iterable[Layout] = LAYOUTS
+    spark: SparkSession,
+    exports_root: str,
+    tables_root: str,
+    delivery_no: int,
+    layouts: Iterable[Layout] = LAYOUTS,
 ) -> None:
     """Turn text exports into new line tables.
 
-    A line was delivered when its file last changed. Its id is unique within the new table.
+    A line was delivered when its file last changed. Each ``delivery_no`` has a range of ids of its
+    own, so lines stay distinct when deliveries meet in one inbox or table.
     """
+    if not 0 <= delivery_no < 2**63 // _IDS_PER_DELIVERY:
+        raise ValueError(f"The delivery number must be from 0 to {2**63 // _IDS_PER_DELIVERY - 1}")
     configure_object_store(spark, tables_root)
 
     def land(layout: Layout) -> None:
-        scan_dataset(spark, exports_root, layout).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            "line",
+        lines = scan_dataset(spark, exports_root, layout).select(
+            F.col("_metadata.file_modification_time").alias("delivered_at"), "line"
+        )
+        # Tasks take turns at the numbers, which keeps them small without counting the lines first.
+        in_task = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+        turn = in_task * lines.rdd.getNumPartitions() + F.spark_partition_id()
+        serial, too_many = F.col("serial"), F.raise_error("Too many lines for one delivery")
+        line_id = F.when(serial < _IDS_PER_DELIVERY, serial + delivery_no * _IDS_PER_DELIVERY)
+        lines.withColumn("serial", turn).select(
+            line_id.otherwise(too_many).alias("line_id"), "delivered_at", "line"
         ).write.parquet(line_table_path(tables_root, layout))
 
     run_together(spark, land, layouts)

@@ -41,7 +41,7 @@ def test_publish_one_job_under_a_given_stamp(run, exports, tmp_path, capsys):
 def test_from_exports_to_tables_queries_and_streams(spark, run, exports, tmp_path):
     tables, warehouse, inbox, out = (tmp_path / name for name in ("t", "w", "i", "o"))
     january = [("01 2018", 2, 10, 5.0)]
-    run(f"land --input-root {exports} --tables {tables}")
+    run(f"land --input-root {exports} --tables {tables} --delivery-no 0")
 
     run(f"load --tables {tables} --warehouse {warehouse}")
     quarantine = open_table(spark, str(warehouse), "quarantine").read()
@@ -53,6 +53,8 @@ def test_from_exports_to_tables_queries_and_streams(spark, run, exports, tmp_pat
 
     run(f"query top_scams --tables {tables} --output {out}")
     assert tuples(spark.read.parquet(str(out))) == [(1, 10)]
+    run(f"query corrected_scam_totals --warehouse {warehouse} --output {out}-typed")
+    assert tuples(spark.read.parquet(f"{out}-typed")) == [(1, 10)]
 
     shutil.copytree(tables / "transaction_lines.parquet", inbox / "transaction_lines" / "first")
     run(f"stream monthly_totals --inbox {inbox} --warehouse {warehouse}")

@@ -12,7 +12,14 @@ from tallyweir.loading.monthly_totals import MonthlyTotals
 from tallyweir.loading.scam_history import ScamHistory
 from tallyweir.loading.typed_tables import StoredLedger, load_table, open_table
 from tallyweir.streaming.queries import stream_monthly_totals
-from tests.support import assert_same_table, crash_at_commit, executed_plan, new_session, run_sql
+from tests.support import (
+    assert_same_table,
+    crash_at_commit,
+    executed_plan,
+    new_session,
+    run_sql,
+    shuffled_rows,
+)
 
 
 def assert_as_specified(frame, query, root):
@@ -23,7 +30,7 @@ def test_loading_twice_leaves_each_row_once(spark, odd_root, tmp_path):
     for _ in range(2):
         load_table(Ledger.from_tables(spark, odd_root), str(tmp_path), "transactions")
     table = open_table(spark, str(tmp_path), "transactions")
-    assert_as_specified(table.read(), queries.clean_transactions, odd_root)
+    assert_as_specified(table.read().drop("delivered_at"), queries.clean_transactions, odd_root)
     assert list(tmp_path.glob("transactions/*/month_start=2018-01-01/*.parquet"))
 
 
@@ -51,6 +58,22 @@ def test_upserts_do_not_depend_on_the_batches(spark, odd_root, tmp_path):
     assert_as_specified(current, queries.upsert_transactions, odd_root)
 
 
+def test_a_small_upsert_does_not_shuffle_a_large_table(spark_at_scale, tmp_path):
+    def batch(start, end):
+        return spark_at_scale.sql(f"""
+            SELECT string(id) hash, timestamp_seconds({start}) delivered_at, id line_id,
+                   'b' block_hash, 'x' from_address, 'y' to_address, id block_timestamp,
+                   cast({start} AS decimal(38,0)) value
+            FROM range({start}, {end})""")
+
+    current = CurrentTransactions(spark_at_scale, str(tmp_path))
+    current.apply(0, batch(0, 50_000))
+    with shuffled_rows(spark_at_scale) as shuffled:
+        current.apply(1, batch(49_950, 50_050))
+    assert 0 < sum(shuffled) < 1000
+    assert dict(current.read().groupBy("value").count().collect()) == {0: 49_950, 49_950: 100}
+
+
 def test_monthly_totals_survive_a_stop_between_totals_and_log(spark, odd_root, tmp_path):
     totals = MonthlyTotals(spark, str(tmp_path))
     for year, batch in yearly_deliveries(Ledger.from_tables(spark, odd_root).transactions()):

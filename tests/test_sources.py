@@ -50,13 +50,17 @@ def test_an_export_may_be_split_into_dated_folders(spark, tmp_path):
 def test_landing_gives_every_line_its_own_id_and_a_delivery_time(spark, tmp_path):
     repeated = ledgers.transaction()
     exports = ledgers.write_exports(tmp_path / "in", transactions=[repeated, repeated, ""])
-    lines.land_exports(spark, exports, str(tmp_path / "tables"))
+    lines.land_exports(spark, exports, str(tmp_path / "tables"), delivery_no=0)
     ledger = Ledger.from_tables(spark, str(tmp_path / "tables"))
     ids, times, texts = zip(*tuples(ledger.lines(TRANSACTIONS)), strict=True)
     assert len(set(ids)) == 3 and all(times) and sorted(texts) == ["", repeated, repeated]
     assert (ledger.transfers().count(), ledger.distinct_transfers().count()) == (2, 1)
     assert ledger.reports().count() == 0
 
+    lines.land_exports(spark, exports, str(tmp_path / "later"), delivery_no=1)
+    later = Ledger.from_tables(spark, str(tmp_path / "later")).lines(TRANSACTIONS)
+    assert len({*ids, *(row.line_id for row in later.collect())}) == 6
+
 
 def test_object_store_settings():
     assert s3a_settings({}) == {}

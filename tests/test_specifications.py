@@ -2,11 +2,16 @@
 
 import pytest
 
-from tallyweir import catalog
+from tallyweir import Ledger, catalog
+from tallyweir.loading.typed_tables import load_table
+from tallyweir.sources.layouts import LAYOUTS
 from tests.support import AT_SCALE, assert_same_table, new_session, run_sql, side_by_side
 
 QUERIES = catalog.queries()
 SPECIFIED = [name for name, query in QUERIES.items() if catalog.specification(query)]
+NEED_RAW_LINES = {"validation_summary", "field_profile", "sender_nonce_gaps"}
+ANALYSES = catalog.queries("analytics", "forensics", "graph", "quality", "operators")
+TYPED = [name for name in ANALYSES if name in SPECIFIED and name not in NEED_RAW_LINES]
 
 
 def run_selected(request, spark, root, test_name, settings=None):
@@ -34,6 +39,20 @@ def on_empty(request, spark, empty_root):
     return run_selected(request, spark, empty_root, "test_empty_ledger")
 
 
+@pytest.fixture(scope="module")
+def on_warehouse(request, spark, odd_root, tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    for layout in LAYOUTS:
+        load_table(Ledger.from_tables(spark, odd_root), warehouse, layout.name)
+    return run_selected(request, spark, warehouse, "test_odd_ledger_from_a_warehouse")
+
+
+@pytest.mark.parametrize("name", TYPED)
+def test_odd_ledger_from_a_warehouse(name, on_warehouse, odd_root):
+    expected = run_sql(odd_root, catalog.specification(QUERIES[name]))
+    assert_same_table(on_warehouse[name].result(), expected)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_sample_ledger(name, on_sample, sample_root):
     expected = run_sql(sample_root, catalog.specification(QUERIES[name]))
