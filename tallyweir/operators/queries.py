@@ -1,21 +1,22 @@
-"""The general operators applied to the ledger, as queries over a root of line tables."""
+"""The general operators applied to the ledger, as queries over line tables or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.functions import format_month_short
+from tallyweir.loading.typed_tables import open_ledger
 from tallyweir.operators import aggregates, joins, ordering, projections
-from tallyweir.plans.results import hex_lengths
+from tallyweir.plans.results import hex_lengths, monthly_totals
 from tallyweir.sources.layouts import BLOCK_HEX_FIELDS
-from tallyweir.sources.ledger import Ledger
+from tallyweir.storage.scratch import materialize
 
 
 def _transactions(spark: SparkSession, root: str) -> DataFrame:
-    return Ledger.from_tables(spark, root).transactions()
+    return open_ledger(spark, root).transactions()
 
 
 def filter_category(spark: SparkSession, root: str) -> DataFrame:
     """The reports whose category is exactly Phishing."""
-    phishing = projections.filter_category(Ledger.from_tables(spark, root).reports(), "Phishing")
+    phishing = projections.filter_category(open_ledger(spark, root).reports(), "Phishing")
     return phishing.select("line_id", "scam_id", "address", "category")
 
 
@@ -26,15 +27,15 @@ def project_key_measure(spark: SparkSession, root: str) -> DataFrame:
 
 def label_columns(spark: SparkSession, root: str) -> DataFrame:
     """One row per block and hex field, with the field's name and number of digits."""
-    lengths = hex_lengths(Ledger.from_tables(spark, root).blocks(), "line_id")
+    lengths = hex_lengths(open_ledger(spark, root).blocks(), "line_id")
     return projections.label_columns(lengths, BLOCK_HEX_FIELDS, "hex_chars")
 
 
 def broadcast_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each month's total value, with its number of transactions looked up beside it."""
-    transactions = _transactions(spark, root)
-    sums = aggregates.sum_by_key(transactions, "month_start", "value")
-    counts = aggregates.count_by_key(transactions, "month_start")
+    months = materialize(monthly_totals(_transactions(spark, root)))
+    sums = months.selectExpr("month_start", "total_value AS total")
+    counts = months.selectExpr("month_start", "tx_count AS row_count")
     return joins.broadcast_lookup(sums, counts, "month_start")
 
 
@@ -66,7 +67,7 @@ def top_k(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_by_measure(spark: SparkSession, root: str) -> DataFrame:
     """All miners in order of total block size, largest first."""
-    blocks = Ledger.from_tables(spark, root).sized_blocks()
+    blocks = open_ledger(spark, root).sized_blocks()
     totals = aggregates.sum_by_key(blocks, "miner", "size", "total_size")
     return ordering.sort_by_measure(totals, "miner", "total_size")
 
@@ -81,5 +82,5 @@ def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def first_n(spark: SparkSession, root: str) -> DataFrame:
     """Preview the block export: the fifty blocks with the lowest numbers."""
-    blocks = Ledger.from_tables(spark, root).blocks("number").select("line_id", "number", "hash")
+    blocks = open_ledger(spark, root).blocks("number").select("line_id", "number", "hash")
     return ordering.first_n(blocks, ["number", "line_id"], 50, number_as="row_no")

@@ -38,8 +38,12 @@ class Inputs:
     @cached_property
     def transactions(self) -> DataFrame:
         transactions = self.ledger.transactions().withColumn("has_gas", F.isnotnull("gas"))
-        passes = len(self._other_results) + bool(self._scam_results)
-        return materialize(results.roll_up(transactions, "has_gas")) if passes > 1 else transactions
+        if len(self._other_results) + bool(self._scam_results) < 2:
+            return transactions
+        by = ["has_gas"] if self._scam_results else []
+        if self._scam_results or any(CONTRACTS in result.reads for result in self._other_results):
+            by.append("to_address")
+        return materialize(results.roll_up(transactions, *by))
 
     @cached_property
     def takings(self) -> DataFrame:

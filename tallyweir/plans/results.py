@@ -16,11 +16,11 @@ from tallyweir.sources.layouts import BLOCK_HEX_FIELDS
 
 
 def roll_up(transactions: DataFrame, *by: str) -> DataFrame:
-    """Count and total the transactions by recipient, month and any further columns.
+    """Count and total the transactions by month and any further columns, such as the recipient.
 
     That is all the published results need, so a run can parse the transaction export just once.
     """
-    return transactions.groupBy("to_address", "month_start", *by).agg(
+    return transactions.groupBy("month_start", *by).agg(
         F.count("*").alias("tx_count"), F.sum("value").alias("value")
     )
 
