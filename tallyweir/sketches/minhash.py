@@ -32,40 +32,32 @@ def _piece_hashes(text: str, piece_chars: int) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
-def band_keys(text: str, piece_chars: int, bands: int, band_rows: int) -> Column:
-    """One key per band of a text's MinHash signature. The text must hold at least one piece.
+def sketch(text: str, piece_chars: int, bands: int, band_rows: int) -> Column:
+    """A text's MinHash signature, as one of ``keys`` per band and one byte of ``marks`` per row.
 
     Two texts of similarity s agree in a given key with probability s to the power ``band_rows``.
+    The text must hold at least one piece.
     """
     random = np.random.default_rng(0)
     factors = random.integers(2**32, size=(bands * band_rows, 1), dtype=np.uint32) | np.uint32(1)
     weights = random.integers(2**64, size=(bands, band_rows), dtype=np.uint64)
 
-    def keys(value: str) -> np.ndarray:
+    def keys_and_marks(value: str) -> tuple[np.ndarray, np.ndarray]:
         pieces = _piece_hashes(value, piece_chars).astype(np.uint32)
         starts = range(0, len(pieces), _PIECES_AT_ONCE)
         minima = [(factors * pieces[i : i + _PIECES_AT_ONCE]).min(axis=1) for i in starts]
-        signature = np.min(minima, axis=0).reshape(bands, band_rows)
-        return (signature * weights).sum(axis=1).view(np.int64)
+        signature = np.min(minima, axis=0)
+        keys = (signature.reshape(bands, band_rows) * weights).sum(axis=1)
+        return keys.view(np.int64), signature.astype(np.int8)
 
-    @F.pandas_udf("array<bigint>")
-    def minhash_bands(texts: pd.Series) -> pd.Series:
-        return texts.map(keys)
+    @F.pandas_udf("keys array<bigint>, marks array<tinyint>")
+    def minhash_sketch(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(keys_and_marks, texts), columns=["keys", "marks"])
 
-    return minhash_bands(text)
+    return minhash_sketch(text)
 
 
-def similarity(text_a: str, text_b: str, piece_chars: int) -> Column:
-    """The number of pieces in both texts divided by the number in either."""
-
-    def jaccard(a: str, b: str) -> float:
-        pieces_a, pieces_b = _piece_hashes(a, piece_chars), _piece_hashes(b, piece_chars)
-        shared = len(np.intersect1d(pieces_a, pieces_b, assume_unique=True))
-        return shared / (len(pieces_a) + len(pieces_b) - shared)
-
-    @F.pandas_udf("double")
-    def piece_similarity(texts_a: pd.Series, texts_b: pd.Series) -> pd.Series:
-        return pd.Series(map(jaccard, texts_a, texts_b), dtype=float)
-
-    # Catalyst would otherwise evaluate it a second time for a filter on the result.
-    return piece_similarity.asNondeterministic()(text_a, text_b)
+def estimated_similarity(marks_a: str, marks_b: str) -> Column:
+    """The share of equal marks, less the one in 256 that agree by chance."""
+    equal = F.size(F.array_remove(F.zip_with(marks_a, marks_b, lambda a, b: a == b), False))
+    return (256 * equal / F.size(marks_a) - 1) / 255

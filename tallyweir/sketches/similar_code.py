@@ -13,34 +13,29 @@ from tallyweir.storage.scratch import materialize
 
 def similar_bytecode(
     contracts: DataFrame,
-    min_similarity: float = 0.8,
+    min_estimate: float = 0.75,
     piece_chars: int = 16,
     bands: int = 44,
     band_rows: int = 9,
 ) -> DataFrame:
     """The pairs of distinct bytecodes, by SHA-256, that share most of their substrings.
 
-    Exact copies are merged first. Only programs that agree in a band of their MinHash signatures
-    are compared, and those in full, so every listed similarity is exact. The default bands find
-    99.8% of the pairs at 0.8 and more of those above.
+    Exact copies are merged first, and each program is hashed once. Those that agree in a band of
+    their MinHash signatures are compared by their whole signatures. With the defaults, the estimate
+    has a standard error of about 0.02, and 99% of the pairs at 0.8 are listed, more of those above.
     """
-    programs = materialize(
-        contracts.select("bytecode")
-        .where(F.length("bytecode") >= piece_chars)
-        .distinct()
-        .select(fingerprint("bytecode").alias("code"), "bytecode")
-    )
-    keys = minhash.band_keys("bytecode", piece_chars, bands, band_rows)
-    buckets = materialize(programs.select("code", F.explode(keys).alias("bucket")))
+    programs = contracts.select("bytecode").where(F.length("bytecode") >= piece_chars).distinct()
+    sketch = minhash.sketch("bytecode", piece_chars, bands, band_rows).alias("sketch")
+    sketches = materialize(programs.select(fingerprint("bytecode").alias("code"), sketch))
+
+    buckets = sketches.select("code", F.posexplode("sketch.keys").alias("band", "bucket"))
     sizes = count_by_key(buckets, "bucket", "size").where("size > 1")
-    pairs = (
-        matching_pairs(skew_join(buckets, sizes, "bucket"), ["bucket"], "code", "size")
-        .selectExpr("a.code AS code_a", "b.code AS code_b")
-        .distinct()
+    shared = skew_join(buckets, sizes, "bucket").join(sketches, "code").selectExpr(
+        "code", "sketch.marks", "slice(sketch.keys, 1, band) AS earlier_keys", "bucket", "size"
     )
-    for side in "ab":
-        pairs = skew_join(pairs, programs.toDF(f"code_{side}", f"text_{side}"), f"code_{side}")
-    return pairs.select(
-        *(F.lower(F.hex(name)).alias(name) for name in ("code_a", "code_b")),
-        minhash.similarity("text_a", "text_b", piece_chars).alias("similarity"),
-    ).where(F.col("similarity") >= min_similarity)
+    pairs = matching_pairs(shared, ["bucket"], "code", "size")
+    in_first_shared_band = pairs.where(~F.arrays_overlap("a.earlier_keys", "b.earlier_keys"))
+    return in_first_shared_band.select(
+        *(F.lower(F.hex(f"{side}.code")).alias(f"code_{side}") for side in "ab"),
+        minhash.estimated_similarity("a.marks", "b.marks").alias("similarity"),
+    ).where(F.col("similarity") >= min_estimate)

@@ -1,16 +1,16 @@
 """What the physical plans must look like to hold up on a large cluster."""
 
 import re
-import threading
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyweir import Ledger, catalog
-from tallyweir.plans import results
+from tallyweir.plans import jobs, results
 from tests.support import AT_SCALE, executed_plan, new_session, side_by_side
 
-QUERIES = catalog.queries("plans", "quality", "analytics", "forensics", "sketches", "operators")
+QUERIES = catalog.queries()
 
 
 def plan_of(frame):
@@ -28,18 +28,17 @@ def shuffled_columns(frame):
 @pytest.fixture(scope="module")
 def frames(spark, odd_root):
     """For each query, the DataFrames it saves along the way and the one it returns."""
-    current = threading.local()
-    write_parquet = DataFrameWriter.parquet
+    saved, write_parquet = defaultdict(list), DataFrameWriter.parquet
 
     def record(writer, *args, **options):
-        current.frames.append(writer._df)
+        # Streams write from threads and sessions of their own, which inherit the settings.
+        saved[writer._df.sparkSession.conf.get("test.query")].append(writer._df)
         write_parquet(writer, *args, **options)
 
     def run(name):
-        current.frames = []
-        session = new_session(spark, AT_SCALE | {"spark.sql.maxMetadataStringLength": "1000"})
-        result = QUERIES[name](session, odd_root)
-        return [*current.frames, result]
+        settings = {"spark.sql.maxMetadataStringLength": "1000", "test.query": name}
+        result = QUERIES[name](new_session(spark, AT_SCALE | settings), odd_root)
+        return [*saved[name], result]
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record)
@@ -62,8 +61,19 @@ def test_raw_lines_and_call_data_are_never_shuffled(frames, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_transactions_are_parsed_once(frames, name):
     scans = "".join(map(plan_of, frames[name])).count("transaction_lines.parquet")
-    # The lookup joins two aggregates that are computed separately.
-    assert scans <= (2 if name == "broadcast_lookup" else 1)
+    assert scans <= 1
+
+
+def test_programs_are_hashed_once_and_stay_out_of_the_pair_join(frames):
+    sketches, pairs = frames["approx_similar_bytecode"]
+    assert plan_of(sketches).count("ArrowEvalPython") == 1
+    assert not re.search("Python|bytecode#", plan_of(pairs))
+
+
+def test_the_monthly_jobs_alone_shuffle_no_address(spark, odd_root):
+    wanted = [jobs.RESULTS[name] for name in ("monthly_tx_count", "monthly_avg_value")]
+    shared = jobs.Inputs(Ledger.from_tables(spark, odd_root), wanted).transactions
+    assert shared.columns == ["month_start", "tx_count", "value"]
 
 
 def test_a_result_reads_one_column_and_parses_only_what_it_needs(spark, odd_root):

@@ -87,17 +87,33 @@ def test_heavy_recipients(spark, root):
         assert abs(estimate - counts[year, address]) <= 0.005 * year_count
 
 
-def test_similar_bytecode(spark, root):
+def assert_near_copies_are_listed(spark, root):
     pieces = {
         hashlib.sha256(code.encode()).hexdigest(): {code[i : i + 16] for i in range(len(code) - 15)}
         for (code,) in records(root, "SELECT bytecode FROM contracts WHERE length(bytecode) >= 16")
     }
-    similar = {}
+    exact = {}
     for a, b in itertools.combinations(sorted(pieces), 2):
         shared = len(pieces[a] & pieces[b])
-        if (similarity := shared / (len(pieces[a]) + len(pieces[b]) - shared)) >= 0.8:
-            similar[a, b] = similarity
+        exact[a, b] = shared / (len(pieces[a]) + len(pieces[b]) - shared)
     result = tuples(queries.approx_similar_bytecode(spark, root))
-    assert len(set(result)) == len(result) >= 0.95 * len(similar) > 0
+    listed, similar = {row[:2] for row in result}, {pair for pair in exact if exact[pair] >= 0.8}
+    assert len(listed) == len(result)
+    assert len(listed & similar) >= 0.95 * len(similar) > 0
     for a, b, similarity in result:
-        assert similarity == pytest.approx(similar[a, b])
+        assert exact[a, b] >= 0.6 and similarity == pytest.approx(exact[a, b], abs=0.15)
+
+
+def test_similar_bytecode(spark, root):
+    assert_near_copies_are_listed(spark, root)
+
+
+def test_a_large_family_of_near_copies(spark, tmp_path):
+    rng = random.Random(0)
+    template, family = rng.randbytes(600), []
+    for n in range(300):
+        code = bytearray(template)
+        for at in rng.sample(range(600), 1 + n % 12):
+            code[at] = rng.randrange(256)
+        family.append(contract(f"0x{n}", f"0x{code.hex()}"))
+    assert_near_copies_are_listed(spark, write_tables(tmp_path, contracts=family))
