@@ -1,99 +1,173 @@
 """Communities of addresses that deal mostly with each other."""
 
-import math
+from dataclasses import dataclass
 from functools import reduce
+from itertools import count
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.forensics.scams import flag_reported
 from tallyweir.functions import or_zero, sum_if, true_divide
+from tallyweir.graph.components import connected_components
 from tallyweir.graph.groups import name_groups
 from tallyweir.graph.network import Network, both_ways, label_ends
 from tallyweir.operators.aggregates import sum_by_key
-from tallyweir.operators.joins import skew_join
-from tallyweir.storage.scratch import materialize, save
+from tallyweir.operators.joins import measured_join, skew_join
+from tallyweir.storage.scratch import Saved, materialize, save
 
+# At most five numbers for a node or a community.
+_ROW_BYTES = 5 * 8
 
-def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Division:
+    """The ``label`` and ``degree`` of each node, and the total degree under each label."""
+
+    nodes: Saved
+    volumes: Saved
+
+    @classmethod
+    def save(cls, rows: DataFrame) -> Self:
+        nodes = save(rows, restless=F.count_if("restless"), gained=F.sum("gained"))
+        volumes = sum_by_key(nodes.rows, "label", "degree", "volume")
+        exact = F.col("volume").cast("decimal(18,3)")
+        return cls(nodes, save(volumes, squares=F.sum(exact * exact)))
+
+    def improves_on(self, previous: Self, total_weight: float) -> bool:
+        crowding = self.volumes.figures["squares"] - previous.volumes.figures["squares"]
+        return self.nodes.figures["gained"] * total_weight > crowding
+
+    def discard(self) -> None:
+        self.nodes.discard()
+        self.volumes.discard()
+
+
+def louvain(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the (src, dst, weight) links the ``label`` of its community.
 
-    This is the Louvain method (Blondel et al., 2008). On each level, every node gets ``sweeps``
-    chances to join the neighbouring community that raises modularity most. The communities are the
-    next level's nodes, until a level gains less than ``min_gain``. Plain label propagation would
-    let the exchanges' labels flood the whole network.
+    This is the Louvain method (Blondel et al., 2008). On each level, nodes join the neighbouring
+    community that raises modularity most, until they have settled. The communities are the next
+    level's nodes, until nothing moves. A community that has fallen apart is then split into its
+    connected parts. Plain label propagation would let the exchanges' labels flood the network.
     """
     arcs = both_ways(links, "weight").selectExpr("node AS src", "neighbour AS dst", "weight")
     graph = save(_merge_parallel(arcs), weight=F.sum("weight"))
-    if not graph.count:
-        return graph.rows.selectExpr("src AS node", "src AS label")
-
-    total_weight = graph.figures["weight"]
-    levels, modularity, gain = [], -math.inf, math.inf
-    while gain >= min_gain:
-        labels = _move_nodes(graph.rows, total_weight, sweeps, seed=len(levels))
+    total_weight, levels = graph.figures["weight"], []
+    while graph.count and (labels := _settle(graph.rows, total_weight)) is not None:
+        levels.append(labels)
         merged = label_ends(graph.rows, labels).select("src_label", "dst_label", "weight")
         graph = graph.advance(_merge_parallel(merged.toDF("src", "dst", "weight")))
-        previous, modularity = modularity, _modularity(graph.rows, total_weight)
-        if (gain := modularity - previous) > 0:
-            levels.append(labels)
     graph.discard()
-    return materialize(reduce(_pass_labels_down, reversed(levels)))
+
+    # An arc that leaves its community becomes a loop, so that every node keeps one.
+    inside = arcs.selectExpr("src", "src AS dst")
+    if levels:
+        labelled = label_ends(arcs, materialize(reduce(_pass_labels_down, reversed(levels))))
+        inside = labelled.selectExpr("src", "if(src_label = dst_label, dst, src) AS dst")
+    return connected_components(materialize(inside.where("src <= dst").distinct()))
 
 
 def _merge_parallel(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def _modularity(arcs: DataFrame, total_weight: float) -> float:
-    """The modularity of a graph whose nodes are communities."""
-    inside = sum_if(F.col("src") == F.col("dst"), "weight") / total_weight
-    by_chance = (F.sum("weight") / total_weight) ** 2
-    return arcs.groupBy("src").agg((inside - by_chance).alias("q")).agg(F.sum("q")).first()[0]
-
-
 def _pass_labels_down(communities: DataFrame, members: DataFrame) -> DataFrame:
     joined = skew_join(members.toDF("node", "id"), communities.toDF("id", "label"), "id")
     return joined.select("node", "label")
 
 
-def _move_nodes(graph: DataFrame, total_weight: float, sweeps: int, seed: int) -> DataFrame:
-    degrees = sum_by_key(graph, "src", "weight", "degree")
-    state = save(degrees.selectExpr("src AS node", "degree", "src AS label"))
+def _join(rows: DataFrame, other: DataFrame, on: str, other_rows: int, how="inner") -> DataFrame:
+    return measured_join(rows, other, on, other_rows * _ROW_BYTES, how=how)
+
+
+def _settle(graph: DataFrame, total_weight: float) -> DataFrame | None:
+    """Move nodes until none wants to, and give their ``label``; None if none ever did.
+
+    Only a node whose neighbour has moved, or that had to wait, looks around again. Moves made at
+    once can undo each other's gain. So they go down a random order of the communities unless they
+    have waited before, and a step that does not raise modularity is tried again with half as many.
+    One move alone always gains, so this comes to an end.
+    """
     arcs = graph.where("src != dst")
-    for sweep in range(sweeps):
-        # Neighbours that move at once can undo each other's gain, so half wait at a time.
-        half = F.pmod(F.xxhash64("node", F.lit([seed, sweep])), 2)
-        for turn in (0, 1):
-            state = state.advance(_best_moves(arcs, state.rows, half == turn, total_weight))
-    return state.rows.select("node", "label")
-
-
-def _best_moves(
-    arcs: DataFrame, state: DataFrame, may_move: Column, total_weight: float
-) -> DataFrame:
-    communities = state.groupBy("label").agg(
-        F.sum("degree").alias("volume"), F.count("*").alias("size")
+    alone = sum_by_key(graph, "src", "weight", "degree").selectExpr(
+        "src AS node", "degree", "src AS label", "true restless", "false waited", "0D gained"
+    )
+    first = current = _Division.save(alone)
+    wishes, share = _wishes(arcs, current, total_weight), 1.0
+    for step in count():
+        if not wishes.count:
+            break
+        goes = F.col("node") == wishes.figures["keenest"]
+        if several := share * wishes.count > 1:
+            has_turn = F.expr(f"waited OR xxhash64(target, {step}) < xxhash64(label, {step})")
+            goes |= has_turn & (F.pmod(F.xxhash64("node", F.lit(step)), 2**40) < share * 2**40)
+        tried = _Division.save(_move(arcs, current.nodes, wishes, goes))
+        if several and not tried.improves_on(current, total_weight):
+            tried.discard()
+            share /= 2
+            continue
+        current.discard()
+        wishes.discard()
+        current, share = tried, min(2 * share, 1.0)
+        wishes = _wishes(arcs, current, total_weight)
+    wishes.discard()
+    current.volumes.discard()
+    return None if current is first else current.nodes.rows.select("node", "label")
+
+
+def _wishes(arcs: DataFrame, division: _Division, total_weight: float) -> Saved:
+    """Each restless ``node`` that would ``gain`` by going from ``label`` to the best ``target``."""
+    state, volumes = division.nodes, division.volumes
+    restless = state.rows.where("restless").selectExpr(
+        "node AS src", "degree", "label AS current", "waited"
     )
-    neighbours = skew_join(arcs, state.selectExpr("node AS dst", "label"), "dst")
+    own = _join(arcs, restless, "src", state.figures["restless"])
+    around = _join(own, state.rows.selectExpr("node AS dst", "label"), "dst", state.count)
+    staying = restless.selectExpr("*", "current AS label", "0D AS weight")
     options = (
-        neighbours.selectExpr("src AS node", "label", "weight")
-        .where(may_move)
-        .union(state.selectExpr("node", "label", "0D"))
-        .groupBy("node", "label")
+        around.drop("dst")
+        .unionByName(staying)
+        .groupBy(*restless.columns, "label")
         .agg(F.sum("weight").alias("weight"))
     )
-    options = skew_join(options, state.toDF("node", "degree", "current"), "node")
-    by_chance = F.expr("degree * (volume - if(label = current, degree, 0))") / total_weight
-    scored = skew_join(options, communities, "label")
-    scored = scored.withColumn("gain", F.col("weight") - by_chance)
-    best = scored.groupBy("node", "degree", "current").agg(
-        F.expr("max(struct(gain, label = current AS stays, label, size)) AS best"),
-        F.expr("bool_or(label = current AND size = 1) AS alone"),
+    others = F.expr("volume - if(label = current, degree, 0)")
+    merit = F.col("weight") * total_weight - F.col("degree") * others
+    wishes = (
+        _join(options, volumes.rows, "label", volumes.count)
+        .withColumn("merit", merit)
+        .groupBy("src", "current", "waited")
+        .agg(
+            F.expr("max(struct(merit, label)).label AS target"),
+            F.expr("max(merit) - max(merit) FILTER (WHERE label = current) AS gain"),
+        )
+        .where("gain > 0")
+        .toDF("node", "label", "waited", "target", "gain")
+    )
+    return save(wishes, keenest=F.max(F.struct("gain", "node")).node)
+
+
+def _move(arcs: DataFrame, state: Saved, wishes: Saved, goes: Column) -> DataFrame:
+    """The state after some wishes are granted. ``gained`` adds up to the change in inside weight."""
+    decided = wishes.rows.select("node", F.when(goes, F.col("target")).alias("target"), ~goes)
+    placed = _join(state.rows, decided.toDF("node", "target", "waits"), "node", wishes.count, "left")
+    placed = placed.selectExpr(
+        "node", "degree", "label AS old", "ifnull(target, label) AS new", "waits IS TRUE AS waited"
+    )
+    movers = wishes.rows.where(goes).selectExpr("node AS src", "label AS quit", "target AS joined")
+    news = _join(arcs, movers, "src", wishes.count).withColumnRenamed("dst", "node")
+
+    kept = ("node", "degree", "new AS label", "waited")
+    # The arc back changes alike, and is seen from its own end only if that end moves too.
+    gained = "weight * (int(joined = new) - int(quit = old)) * if(old = new, 2, 1) AS gained"
+    stirred = _join(news, placed, "node", state.count)
+    return (
+        stirred.selectExpr(*kept, "joined != new AS restless", gained)
+        .union(placed.selectExpr(*kept, "waited", "0D"))
+        .groupBy("node", "degree", "label", "waited")
+        .agg(F.bool_or("restless").alias("restless"), F.sum("gained").alias("gained"))
     )
-    # Of two lone nodes that want each other, only one goes; otherwise they would swap places.
-    waits = "alone AND best.size = 1 AND best.label > current"
-    return best.selectExpr("node", "degree", f"if({waits}, current, best.label) AS label")
 
 
 def address_communities(network: Network, reports: DataFrame) -> DataFrame:

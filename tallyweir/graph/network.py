@@ -14,14 +14,22 @@ SPARE_NODE = -1
 
 @dataclass(frozen=True)
 class Network:
-    """``nodes`` has (node, address); ``links`` has (src, dst, value, transfer_count)."""
+    """``nodes`` has (node, address); ``links`` has (src, dst) and what is known of each."""
 
     nodes: Saved
     links: Saved
 
 
 def build_network(transfers: DataFrame, serial_bits: int = 16) -> Network:
-    """Merge the transfers from one address to another into a link, and number the addresses.
+    """Merge the transfers from one address to another into a link with value and transfer_count."""
+    merged = transfers.groupBy("from_address", "to_address").agg(
+        F.sum("value").alias("value"), F.count("*").alias("transfer_count")
+    )
+    return number_addresses(merged, serial_bits)
+
+
+def number_addresses(rows: DataFrame, serial_bits: int = 16) -> Network:
+    """Replace ``from_address`` and ``to_address`` by node ids.
 
     An id is the hash of the address, but for its last ``serial_bits``, which tell apart addresses
     that agree in the others. So ids are unique and repeatable, and only those rare addresses have
@@ -31,11 +39,7 @@ def build_network(transfers: DataFrame, serial_bits: int = 16) -> Network:
     def stem(address: str) -> Column:
         return F.xxhash64(address).bitwiseAND(-(1 << serial_bits))
 
-    named = save(
-        transfers.groupBy("from_address", "to_address").agg(
-            F.sum("value").alias("value"), F.count("*").alias("transfer_count")
-        )
-    )
+    named = save(rows)
     addresses = named.rows.selectExpr("explode(array(from_address, to_address)) address").distinct()
     serial = F.row_number().over(Window.partitionBy(stem("address")).orderBy("address")) - 1
     nodes = save(
@@ -52,7 +56,8 @@ def build_network(transfers: DataFrame, serial_bits: int = 16) -> Network:
         for end, address in (("src", "from_address"), ("dst", "to_address")):
             links = skew_join(links, displaced.toDF("node", address), address, "left")
             links = links.withColumn(end, F.coalesce("node", end)).drop("node")
-    return Network(nodes, named.advance(links.select("src", "dst", "value", "transfer_count")))
+    others = rows.drop("from_address", "to_address").columns
+    return Network(nodes, named.advance(links.select("src", "dst", *others)))
 
 
 def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,70 +1,61 @@
 """Following money forward in time from reported addresses.
 
-A *trail* is a sequence of transfers whose times never fall. It leaves ``address`` at the time
-``departs`` and gets to ``to_address`` at the time ``arrives``.
+A *trail* is a sequence of transfers whose times never fall. It leaves the node ``src`` at the time
+``departs`` and gets to ``dst`` at the time ``arrives``.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.forensics.scams import flag_reported, reported_addresses
-from tallyweir.functions import sum_if
 from tallyweir.functions.parsing import MIN_EPOCH
-from tallyweir.operators.joins import measured_join, skew_join
+from tallyweir.graph.network import number_addresses
+from tallyweir.operators.joins import sift, skew_join
 from tallyweir.operators.running import as_of_join
-from tallyweir.storage.scratch import materialize, save
+from tallyweir.storage.scratch import Saved, save, save_step
+
+_TRAIL = ("src", "departs", "dst", "arrives")
 
 
-def scam_fund_tracing(transfers: DataFrame, reports: DataFrame, patience: int = 20) -> DataFrame:
+def scam_fund_tracing(transfers: DataFrame, reports: DataFrame) -> DataFrame:
     """When, and from whom, money of a reported address could first have reached each other one.
 
-    Each step goes one transfer on from the addresses whose time has just improved. If that has not
-    settled after ``patience`` steps, money is being passed down long chains. From then on, each
-    step also takes shortcuts that are twice as long as those of the step before.
+    Chains of relays are bridged first. Then each step follows the trails of the nodes whose time
+    has just improved, until none does. Only those trails are shuffled.
     """
-    moves = flag_reported(transfers, reports, "to_address", "to_scam").where("NOT to_scam")
-    moves = materialize(
-        moves.selectExpr(
-            "from_address AS address",
-            "block_timestamp AS departs",
-            "to_address",
-            "block_timestamp AS arrives",
-        )
-    )
-    origins = reported_addresses(reports).selectExpr(
-        "address", f"{MIN_EPOCH} AS reached", "true AS improved"
-    )
-    frontier_bytes = sum_if(F.col("improved"), F.octet_length("address") + 16)
-    state = save(origins, frontier_bytes=frontier_bytes)
-
-    step = 0
-    while size := state.figures["frontier_bytes"]:
-        trails = measured_join(moves, state.rows.where("improved"), "address", size)
-        if step >= patience:
-            if step % patience == 0:
-                shortcuts = _promising(moves, state.rows)
-            shortcuts = _doubled(shortcuts)
-            trails = trails.unionByName(skew_join(shortcuts, state.rows, "address"))
-        state = state.advance(_earliest(state.rows, trails), frontier_bytes=frontier_bytes)
-        step += 1
+    paid = flag_reported(transfers, reports, "to_address", "to_scam").where("NOT to_scam")
+    network = number_addresses(paid.selectExpr("from_address", "to_address", "block_timestamp time"))
+    nodes, moves = network.nodes.rows, network.links.rows
+    trails = _bridge_relays(moves.select("src", "time", "dst", "time").toDF(*_TRAIL))
+
+    origins = nodes.join(reported_addresses(reports), "address", "left_semi")
+    frontier = F.count_if("improved")
+    state = save(origins.selectExpr("node", f"{MIN_EPOCH}L reached", "true improved"), size=frontier)
+    while state.figures["size"]:
+        state = state.advance(_step(state.rows, trails.rows), size=frontier)
+    trails.discard()
 
+    senders = state.rows.join(nodes, "node").selectExpr("node AS src", "reached", "address AS via")
     return (
-        skew_join(moves, state.rows, "address")
-        .where("departs >= reached")
-        .groupBy("to_address")
-        .agg(F.min(F.struct("arrives", "address")).alias("first"))
-        .select("to_address", "first.*")
-        .toDF("address", "first_reached", "via_address")
+        skew_join(sift(moves, state.rows.selectExpr("node AS src"), ["src"]), senders, "src")
+        .where("time >= reached")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min(F.struct("time", "via")).alias("first"))
+        .join(nodes, "node")
+        .selectExpr("address", "first.time AS first_reached", "first.via AS via_address")
     )
 
 
-def _earliest(state: DataFrame, trails: DataFrame) -> DataFrame:
-    """Update the times with the trails that leave an address once it has been ``reached``."""
-    arrivals = trails.where("departs >= reached").selectExpr("to_address", "arrives", "NULL")
+def _step(state: DataFrame, trails: DataFrame) -> DataFrame:
+    """Update the times with the trails that leave an improved node once it has been ``reached``."""
+    frontier = state.where("improved").selectExpr("node AS src", "reached")
+    leaving = skew_join(sift(trails, frontier, ["src"]), frontier, "src").where("departs >= reached")
     return (
-        state.selectExpr("address", "reached", "reached AS known")
-        .union(arrivals)
-        .groupBy("address")
+        state.selectExpr("node", "reached", "reached AS known")
+        .union(leaving.selectExpr("dst", "arrives", "NULL"))
+        .groupBy("node")
         .agg(
             F.expr("min(reached) AS reached"),
             F.expr("min(reached) IS DISTINCT FROM min(known) AS improved"),
@@ -72,17 +63,38 @@ def _earliest(state: DataFrame, trails: DataFrame) -> DataFrame:
     )
 
 
-def _promising(trails: DataFrame, state: DataFrame) -> DataFrame:
-    """The trails that would get to their end earlier than any known so far."""
-    ends = state.selectExpr("address AS to_address", "reached")
-    early = skew_join(trails, ends, "to_address", "left").where("(arrives >= reached) IS NOT TRUE")
-    return materialize(early.drop("reached").distinct())
+def _bridge_relays(moves: DataFrame) -> Saved:
+    """Trails that reach all that the moves do, at the same times, but start at no relay.
 
+    A *relay* is paid by one sender alone, as in a chain of throwaway addresses. A trail from it is
+    replaced by one that begins with the last trail to arrive there in time. That doubles their
+    length with each step and never adds to their number.
+    """
+    senders = moves.groupBy("dst").agg((F.min("src") == F.max("src")).alias("from_relay"))
+    relays = senders.where("from_relay").withColumnRenamed("dst", "src")
+    pending = F.count_if("from_relay")
+    steps = [save(skew_join(moves, relays, "src", "left"), pending=pending)]
+    # A trail that is longer than there are relays circles a ring which no money enters.
+    for _ in range(steps[0].figures["pending"].bit_length()):
+        unfinished = steps[-1].rows.where("from_relay").drop("from_relay")
+        feeders = _finished(steps[:-1], steps[-1].rows).selectExpr(
+            "dst AS src", "arrives AS departs", "struct(src, departs, from_relay) AS start"
+        )
+        steps.append(save_step(partial(_lengthened, unfinished, feeders), pending=pending))
+        if not steps[-1].figures["pending"]:
+            break
+    trails = save(_finished(steps, steps[0].rows.where("false")).select(*_TRAIL))
+    for step in steps:
+        step.discard()
+    return trails
 
-def _doubled(trails: DataFrame) -> DataFrame:
-    """Put before each trail the last one to arrive at its start, so their number never grows."""
-    feeders = trails.selectExpr(
-        "to_address AS address", "arrives AS departs", "struct(address, departs) AS start"
-    )
-    joined = as_of_join(trails, feeders, "address", "departs").where("match IS NOT NULL")
-    return materialize(joined.select("match.start.*", "to_address", "arrives"))
+
+def _lengthened(trails: DataFrame, feeders: DataFrame) -> DataFrame:
+    joined = as_of_join(trails, sift(feeders, trails, ["src"]), "src", "departs")
+    return joined.where("match IS NOT NULL").select("match.start.*", "dst", "arrives")
+
+
+def _finished(steps: list[Saved], others: DataFrame) -> DataFrame:
+    """Add to some trails those of the steps that start at no relay."""
+    parts = (step.rows.where("from_relay IS NULL") for step in steps)
+    return reduce(DataFrame.unionByName, parts, others)

@@ -6,7 +6,7 @@ and it tells the optimizer its true size, so a join with it is broadcast only if
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -97,6 +97,17 @@ def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -
     return Saved(spark.read.schema(rows.schema).parquet(folder), count, measured, folder)
 
 
+def save_step(build: Callable[[], DataFrame], **figures: Column) -> Saved:
+    """Save the rows that ``build`` returns, and free the scratch tables that it made for them."""
+    with ExitStack() as inner:
+        token = _scope.set(inner)
+        try:
+            rows = build()
+        finally:
+            _scope.reset(token)
+        return save(rows, **figures)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once, for the length of a block."""

@@ -130,6 +130,16 @@ def test_communities_are_modular_and_add_up(case):
     members, lost, sent = defaultdict(set), Counter(), Counter()
     for address, name in community.items():
         members[name].add(address)
+    inner = defaultdict(set)
+    for a, b, _ in transfers:
+        if community[a] == community[b]:
+            inner[a].add(b)
+            inner[b].add(a)
+    for name, group in members.items():
+        found = {name}
+        while more := {other for address in found for other in inner[address]} - found:
+            found |= more
+        assert found == group
     for a, b, value in transfers:
         sent[community[a]] += value
         lost[community[a]] += value * (b in reported and a not in reported)
@@ -200,16 +210,25 @@ def test_a_long_trail_is_followed_in_few_steps_but_never_back_in_time(spark, tmp
     lines += [transaction("a500", "too early", time=248)]
     root = write_tables(tmp_path, transactions=lines * 2, scams=[report(1, "a0")])
     ledger = Ledger.from_tables(spark, root)
-    traced = tracing.scam_fund_tracing(ledger.transfers(), ledger.reports(), patience=8)
+    traced = tracing.scam_fund_tracing(ledger.transfers(), ledger.reports())
     assert sorted(tuples(traced)) == sorted((f"a{n + 1}", n // 2, f"a{n}") for n in range(500))
     assert len(saves) < 50
 
 
-def test_shortcuts_do_not_change_where_trails_lead(spark, odd_root):
-    ledger = Ledger.from_tables(spark, odd_root)
-    reports = ledger.reports().where("address = '0x08'")
-    with_shortcuts, without = (
-        sorted(tuples(tracing.scam_fund_tracing(ledger.transfers(), reports, patience)))
-        for patience in (2, 1000)
-    )
-    assert with_shortcuts == without != []
+def test_bridging_relays_does_not_change_where_trails_lead(spark_at_scale, tmp_path):
+    rng = random.Random(0)
+    links = [(max(n - rng.randint(1, 3), 0), n) for n in range(1, 200)]
+    links += [rng.sample(range(200), 2) for _ in range(25)] + [(300, 301), (301, 302), (302, 300)]
+    moves = [(a, b, a + rng.randrange(12)) for a, b in [*links, (301, 303)] for _ in range(3)]
+    reached, expected = {0: -1, 90: -1}, {}
+    for _ in links:
+        for a, b, time in moves:
+            if reached.get(a, time + 1) <= time and b not in (0, 90):
+                expected[f"n{b}"] = min(expected.get(f"n{b}", (time, f"n{a}")), (time, f"n{a}"))
+                reached[b] = expected[f"n{b}"][0]
+
+    lines = [transaction(f"n{a}", f"n{b}", time=time) for a, b, time in moves]
+    root = write_tables(tmp_path, transactions=lines, scams=[report(1, "n0"), report(2, "n90")])
+    traced = tuples(queries.scam_fund_tracing(spark_at_scale, root))
+    assert {row[0]: row[1:] for row in traced} == expected
+    assert 50 < len(expected) < 198
