@@ -149,10 +149,10 @@ def _wishes(arcs: DataFrame, division: _Division, total_weight: float) -> Saved:
 
 
 def _move(arcs: DataFrame, state: Saved, wishes: Saved, goes: Column) -> DataFrame:
-    """The state after some wishes are granted. ``gained`` adds up to the change in inside weight."""
-    decided = wishes.rows.select("node", F.when(goes, F.col("target")).alias("target"), ~goes)
-    placed = _join(state.rows, decided.toDF("node", "target", "waits"), "node", wishes.count, "left")
-    placed = placed.selectExpr(
+    """The state with some wishes granted. ``gained`` adds up to the change in inside weight."""
+    granted = F.when(goes, F.col("target")).alias("target")
+    decided = wishes.rows.select("node", granted, (~goes).alias("waits"))
+    placed = _join(state.rows, decided, "node", wishes.count, "left").selectExpr(
         "node", "degree", "label AS old", "ifnull(target, label) AS new", "waits IS TRUE AS waited"
     )
     movers = wishes.rows.where(goes).selectExpr("node AS src", "label AS quit", "target AS joined")

@@ -26,13 +26,15 @@ def scam_fund_tracing(transfers: DataFrame, reports: DataFrame) -> DataFrame:
     has just improved, until none does. Only those trails are shuffled.
     """
     paid = flag_reported(transfers, reports, "to_address", "to_scam").where("NOT to_scam")
-    network = number_addresses(paid.selectExpr("from_address", "to_address", "block_timestamp time"))
+    paid = paid.selectExpr("from_address", "to_address", "block_timestamp AS time")
+    network = number_addresses(paid)
     nodes, moves = network.nodes.rows, network.links.rows
     trails = _bridge_relays(moves.select("src", "time", "dst", "time").toDF(*_TRAIL))
 
     origins = nodes.join(reported_addresses(reports), "address", "left_semi")
+    origins = origins.selectExpr("node", f"{MIN_EPOCH}L AS reached", "true AS improved")
     frontier = F.count_if("improved")
-    state = save(origins.selectExpr("node", f"{MIN_EPOCH}L reached", "true improved"), size=frontier)
+    state = save(origins, size=frontier)
     while state.figures["size"]:
         state = state.advance(_step(state.rows, trails.rows), size=frontier)
     trails.discard()
@@ -51,10 +53,10 @@ def scam_fund_tracing(transfers: DataFrame, reports: DataFrame) -> DataFrame:
 def _step(state: DataFrame, trails: DataFrame) -> DataFrame:
     """Update the times with the trails that leave an improved node once it has been ``reached``."""
     frontier = state.where("improved").selectExpr("node AS src", "reached")
-    leaving = skew_join(sift(trails, frontier, ["src"]), frontier, "src").where("departs >= reached")
+    leaving = skew_join(sift(trails, frontier, ["src"]), frontier, "src")
     return (
         state.selectExpr("node", "reached", "reached AS known")
-        .union(leaving.selectExpr("dst", "arrives", "NULL"))
+        .union(leaving.where("departs >= reached").selectExpr("dst", "arrives", "NULL"))
         .groupBy("node")
         .agg(
             F.expr("min(reached) AS reached"),

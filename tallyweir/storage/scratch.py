@@ -26,7 +26,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyweir-"))
+    own_root = tempfile.mkdtemp(prefix="tallyweir-")
+    Files(spark, own_root).remove_at_exit(own_root)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 

@@ -3,12 +3,12 @@
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from tallyweir import catalog
-from tallyweir.sources.layouts import LAYOUTS
 from tallyweir.storage.files import Files
 
 # Plan small inputs like large ones: nothing is broadcast unasked, and partitions stay apart.
@@ -39,9 +39,8 @@ def tuples(frame):
 def run_sql(root, sql):
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for layout in LAYOUTS:
-            table = layout.line_table
-            connection.sql(f"CREATE VIEW {table} AS FROM '{root}/{table}.parquet'")
+        for table in Path(root).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 

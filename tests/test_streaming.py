@@ -191,5 +191,5 @@ def test_a_late_transaction_joins_and_extends_sessions(session, tmp_path, delive
 def test_the_period_filter_keeps_every_touched_day_and_skips_the_wide_gaps(spark):
     days = [-400, *range(0, 200, 2), 900]
     noon = F.col("id") * DAY + DAY // 2
-    kept = {row.id for row in spark.range(-999, 999).where(near_days(noon, noon, days, DAY)).collect()}
-    assert {day + step for day in days for step in (-1, 0, 1)} == kept
+    kept = tuples(spark.range(-999, 999).where(near_days(noon, noon, days, DAY)))
+    assert set(kept) == {(day + step,) for day in days for step in (-1, 0, 1)}

@@ -15,8 +15,8 @@ JAN, FEB, MAR = (date(2018, month, 1) for month in (1, 2, 3))
 
 
 def paid(name, sender, nonce, recipient, value, time, gas, price, block_hash, **more):
-    fields = {"hash": name, "nonce": nonce, "gas": gas, "gas_price": price, "block_hash": block_hash}
-    return transaction(sender, recipient, value, time, **fields, **more)
+    fields = {"hash": name, "nonce": nonce, "gas": gas, "gas_price": price}
+    return transaction(sender, recipient, value, time, block_hash=block_hash, **fields, **more)
 
 
 def mined(name, number, parent, miner, size, time, count, base_fee):
@@ -110,7 +110,10 @@ STORY_ANSWERS = {
     "contract_method_usage": [("c", "0xaaaaaaaa", 2, 1, 200, True)],
     "bytecode_clones": [(sha256(b"0x6001").hexdigest(), 2, "c", 2, 200)],
     "miner_ranking": [("m", 1, 2, 140, 0.7, 0.7), ("n", 2, 2, 60, 0.3, 1)],
-    "monthly_miner_concentration": [(JAN, 2, 140, "m", 100 / 140, 1), (MAR, 2, 60, "m", 40 / 60, 1)],
+    "monthly_miner_concentration": [
+        (JAN, 2, 140, "m", 100 / 140, 1),
+        (MAR, 2, 60, "m", 40 / 60, 1),
+    ],
     "monthly_hex_savings": [
         (month, field, 2, 8, 4, 4 / size)
         for month, size in ((JAN, 140), (MAR, 60))
@@ -151,7 +154,10 @@ STORY_ANSWERS = {
         ("B3", 1, 2, "too_many"),
         ("B9", None, 1, "missing_block"),
     ],
-    "double_counting_audit": [("contracts", "c", 2, 2, 1, 400, 100), ("scams", "t", 2, 1, 1, 40, 20)],
+    "double_counting_audit": [
+        ("contracts", "c", 2, 2, 1, 400, 100),
+        ("scams", "t", 2, 1, 1, 40, 20),
+    ],
     "scam_address_match_audit": [("s", 1, 50, 1, 9)],
     "corrected_scam_totals": [(1, 79), (2, 20), (3, 0)],
     "transfer_triangles": [("a", "s", "x", 7)],
