@@ -6,12 +6,14 @@
 3. Such a pair must meet in the prefix of both, the shortest ``coordinates - min_matches + 1`` lists
    of a node. Only those are merged. The long lists are skipped, and the collisions in them are
    counted from the signatures (the DivideSkip scheme of Li, Lu and Lu, 2008).
-4. A list is first merged against its most central node alone. Once those links are confirmed, a
-   second merge skips all pairs that are already connected. A group of near copies thus costs about
-   one comparison per member, and yet no pair that could join two groups is left out.
+4. Nodes that resemble the most central node of a list are *kin*. They are paired with a centre and
+   not with each other, so a family of near copies costs about one comparison per member.
 5. Every candidate is confirmed on the full shingle sets.
+6. Kin that share a list but are still unconnected are too alike for signatures to tell. They are
+   posted again under their rarest shingles, where the same merge is exact and meets few of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
 from itertools import accumulate
@@ -35,6 +37,7 @@ _MARKS_PER_LONG = 16
 _LOW_BIT_OF_EACH_MARK = 0x1111111111111111
 _SHINGLES_PER_STEP = 1024
 _NODES_PER_TILE = 1024
+_PAIR = ("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,6 @@ class Similarity:
         at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_probability for chance in at_most)
 
-    @property
-    def prefix_length(self) -> int:
-        return self.coordinates - self.min_matches + 1
-
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group.
@@ -120,21 +119,42 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> Saved:
 
 def _linked_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``label`` of the component of each ``node`` that has a link."""
-    postings = save(_prefix_postings(nodes, similarity))
-    central = save(_pairs_with_centres(postings.rows, similarity))
-    links = _confirm(central, nodes, texts, similarity)
+    postings = save(_signature_postings(nodes, similarity))
+    resembling = save(_pairs_with_centres(postings.rows, similarity))
+    kin = _ends(resembling.rows).withColumn("is_kin", F.lit(True))
+    postings = postings.advance(skew_join(postings.rows, kin, "node", "left"))
+
+    kin_as_one = postings.rows.withColumn("group", F.expr("if(is_kin, -1, node)"))
+    central = resembling.rows.where("is_candidate").select("src", "dst")
+    candidates = save(_pairs_across_groups(kin_as_one, similarity).union(central).distinct())
+    wanted = _ends(candidates.rows.union(resembling.rows.select("src", "dst")))
+    fetched = _fetch(nodes.join(wanted, "node"), texts)
+    links = _confirm(candidates, fetched.rows, similarity)
     groups = connected_components(links.rows)
 
-    across = _pairs_across_groups(_with_group(postings.rows, groups), similarity)
-    untried = postings.advance(skew_join(across, central.rows, ["src", "dst"], "left_anti"))
-    bridges = _confirm(untried, nodes, texts, similarity)
-    if bridges.count:
-        groups = connected_components(links.rows.union(bridges.rows))
-    for table in (central, links, untried, bridges):
+    unsettled = _in_open_lists(_with_group(postings.rows.where("is_kin"), groups), similarity)
+    unsettled = postings.advance(unsettled.select("node", "group", "profile").distinct())
+    if unsettled.count:
+        reposted = save(_shingle_postings(unsettled.rows, fetched.rows, similarity))
+        further = reposted.advance(_pairs_across_groups(reposted.rows, similarity).distinct())
+        bridges = _confirm(further, fetched.rows, similarity)
+        if bridges.count:
+            groups = connected_components(links.rows.union(bridges.rows))
+        bridges.discard()
+    for table in (resembling, fetched, links, unsettled):
         table.discard()
     return groups
 
 
+def _shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The distinct 64-bit hashes of the shingles of each text, in ascending order."""
+    words = Words.split(texts, WHITE_SPACE)
+    grams = words.gram_hashes(length)
+    for at, count in zip(words.first, np.maximum(words.counts - length + 1, words.counts > 0)):
+        ordered = np.sort(grams[at : at + count])
+        yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set of shingles as its size, a ``digest`` and a ``signature``."""
     generator = np.random.default_rng(0)
@@ -142,20 +162,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     permutations = generator.integers(2**64, size=(similarity.coordinates, 1), dtype=np.uint64) | 1
 
     def sketch(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray]:
-        ordered = np.sort(shingles)
-        distinct = np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
         signature = np.full(similarity.coordinates, 2**64 - 1, np.uint64)
-        for at in range(0, len(distinct), _SHINGLES_PER_STEP):
-            permuted = permutations * distinct[at : at + _SHINGLES_PER_STEP]
+        for at in range(0, len(shingles), _SHINGLES_PER_STEP):
+            permuted = permutations * shingles[at : at + _SHINGLES_PER_STEP]
             np.minimum(signature, permuted.min(axis=1), out=signature)
-        return len(distinct), xxhash.xxh3_128_digest(distinct.tobytes()), signature.view(np.int64)
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signature.view(np.int64)
 
     def work(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            words = Words.split(batch["text"], WHITE_SPACE)
-            grams = words.gram_hashes(similarity.shingle_words)
-            counts = np.maximum(words.counts - similarity.shingle_words + 1, words.counts > 0)
-            sketched = (sketch(grams[at : at + n]) for at, n in zip(words.first, counts))
+            sketched = map(sketch, _shingle_sets(batch["text"], similarity.shingle_words))
             columns = [batch["row"], *map(pa.array, zip(*sketched))]
             yield pa.record_batch(columns, names=["row", "n_shingles", "digest", "signature"])
 
@@ -174,29 +189,39 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node under the lists of its prefix that hold another node too.
+def _prefixes(postings: DataFrame, nodes: DataFrame, needed: Column) -> DataFrame:
+    """Of the (node, list) postings, those where a node can first meet one that it meets often.
 
-    A posting carries the node's ``profile``: the size of its set and four bits, a mark, of each
-    coordinate. Equal values have equal marks, so counting by marks loses no collision.
+    All nodes go through their lists in one order, from the shortest on. ``remaining`` counts a
+    node's lists from this one on, and must be at least ``needed``. ``centrality`` is high for a
+    node whose lists are long. The columns of ``nodes`` are added.
     """
-    postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
-        "node", F.xxhash64("coordinate", "value").alias("list")
-    )
     lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     shared = (
         skew_join(postings, lengths, "list")
-        # A node's few postings are scattered, so collecting them before the shuffle gains nothing.
+        # A node's postings are scattered, so collecting them before the shuffle gains nothing.
         .repartition("node")
         .groupBy("node")
         .agg(
-            F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"),
+            F.sort_array(F.collect_list(F.struct("length", "list"))).list.alias("lists"),
             F.sum(F.log("length")).cast("float").alias("centrality"),
         )
+        .withColumn("n_lists", F.size("lists"))
+        .join(nodes, "node")
     )
-    # The lists that hold only the node itself are the shortest, and use up part of its prefix.
-    room = similarity.prefix_length - (similarity.coordinates - F.size("lists"))
-    prefixes = shared.where(room > 0).withColumn("lists", F.slice("lists.list", 1, room))
+    room = F.greatest(F.col("n_lists") - needed + 1, F.lit(0)).cast("int")
+    prefix = F.posexplode(F.slice("lists", 1, room)).alias("place", "list")
+    entries = shared.select(*nodes.columns, "centrality", "n_lists", prefix)
+    return entries.selectExpr(*nodes.columns, "centrality", "list", "n_lists - place AS remaining")
+
+
+def _signature_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node under the (coordinate, value) lists of its prefix.
+
+    A posting carries the node's ``profile``: the size of its set and four bits, a mark, of each
+    coordinate. Equal values have equal marks, so counting by marks loses no collision. ``reach`` is
+    the most shingles that it can share with a node that it first meets in this list.
+    """
 
     def marks(first: int) -> Column:
         values = F.slice("signature", first + 1, _MARKS_PER_LONG)
@@ -205,73 +230,116 @@ def _prefix_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     packed = [marks(first).alias(name) for first, name in _mark_fields(similarity).items()]
     profiles = nodes.select("node", F.struct("n_shingles", *packed).alias("profile"))
-    return prefixes.join(profiles, "node").select(
-        F.explode("lists").alias("list"), "node", "centrality", "profile"
-    )
+    coordinates = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
+    postings = coordinates.select("node", F.xxhash64("coordinate", "value").alias("list"))
+    prefixes = _prefixes(postings, profiles, F.lit(similarity.min_matches))
+    return prefixes.drop("remaining").withColumn("reach", F.col("profile.n_shingles"))
+
+
+def _shingle_postings(nodes: DataFrame, fetched: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node under its rarest shingles, in one of which it meets any node that it links to."""
+
+    def work(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            sets = _shingle_sets(batch["text"], similarity.shingle_words)
+            lists = pa.array([shingles.view(np.int64) for shingles in sets])
+            yield pa.record_batch({"node": batch["node"], "lists": lists})
+
+    sets = map_batches(fetched.join(nodes, "node", "semi"), work, "node long, lists array<long>")
+    postings = sets.select("node", F.explode("lists").alias("list"))
+    needed = F.ceil(F.col("profile.n_shingles") * similarity.percent / 100)
+    return _prefixes(postings, nodes, needed).withColumnRenamed("remaining", "reach")
 
 
 def _mark_fields(similarity: Similarity) -> dict[int, str]:
     return {at: f"marks_{at}" for at in range(0, similarity.coordinates, _MARKS_PER_LONG)}
 
 
-def _may_be_linked(one: Column, other: Column, similarity: Similarity) -> Column:
-    """Whether two profiles have sizes close enough, and enough collisions."""
+def _collisions(similarity: Similarity) -> Column:
+    """The number of equal marks in the ``profile`` of a posting and that of the ``other``."""
 
     def differing(field: str) -> Column:
-        bits = one[field].bitwiseXOR(other[field])
+        bits = F.col("profile")[field].bitwiseXOR(F.col("other.profile")[field])
         for shift in (1, 2):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
         return F.bit_count(bits.bitwiseAND(_LOW_BIT_OF_EACH_MARK))
 
-    sizes = (one.n_shingles, other.n_shingles)
-    misses = reduce(add, map(differing, _mark_fields(similarity).values()))
-    return (100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)) & (
-        similarity.coordinates - misses >= similarity.min_matches
-    )
+    return similarity.coordinates - reduce(add, map(differing, _mark_fields(similarity).values()))
 
 
-def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs among postings that each met an ``other`` posting of their list."""
-    return (
-        meetings.where(_may_be_linked(F.col("profile"), F.col("other.profile"), similarity))
-        .selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
-        .distinct()
+def _suffices(overlap: Column, other_size: Column, similarity: Similarity) -> Column:
+    """Whether so many shared shingles would link a posting's node with a set of the other size."""
+    sizes = F.col("profile.n_shingles") + other_size
+    return (100 + similarity.percent) * overlap.cast("long") >= similarity.percent * sizes
+
+
+def _is_candidate(similarity: Similarity) -> Column:
+    overlap, other_size = F.least("reach", "other.reach"), F.col("other.profile.n_shingles")
+    return _suffices(overlap, other_size, similarity) & (
+        _collisions(similarity) >= similarity.min_matches
     )
 
 
 def _pairs_with_centres(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    centre = F.max(F.struct("centrality", "node", "profile"))
+    """Each node with the most central of its lists' centres that it resembles, if any.
+
+    That takes half the collisions of a candidate. A centre that is a candidate is preferred.
+    """
+    centre = F.max(F.struct("centrality", "node", "reach", "profile"))
     centres = postings.groupBy("list").agg(centre.alias("other"), F.count("*").alias("length"))
-    meetings = skew_join(postings, centres.where("length > 1"), "list")
-    return _candidates(meetings.where("node != other.node"), similarity)
+    is_candidate = _is_candidate(similarity).alias("is_candidate")
+    offer = F.struct(is_candidate, "other.centrality", "other.node")
+    return (
+        skew_join(postings, centres.where("length > 1"), "list")
+        .where("node != other.node")
+        .where(2 * _collisions(similarity) >= similarity.min_matches)
+        .groupBy("node")
+        .agg(F.max(offer).alias("other"))
+        .selectExpr(*_PAIR, "other.is_candidate")
+    )
 
 
-def _pairs_across_groups(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """In each list, the nodes outside its largest group meet those of all other groups.
-
-    A long list is dealt into tiles, which different tasks take.
-    """
+def _in_open_lists(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings that could join two groups, with the ``largest`` group of their list."""
     open_lists = (
         postings.groupBy("list", "group")
-        .agg(F.count("*").alias("length"))
+        .agg(F.count("*").alias("length"), F.min("profile.n_shingles").alias("smallest"))
         .groupBy("list")
         .agg(
             F.max(F.struct("length", "group")).group.alias("largest"),
-            F.ceil(F.sum("length") / _NODES_PER_TILE).alias("tiles"),
+            F.min("smallest").alias("smallest"),
+            F.sum("length").alias("length"),
             F.count("*").alias("n_groups"),
         )
         .where("n_groups > 1")
     )
     entries = skew_join(postings, open_lists, "list")
-    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    return entries.where(_suffices(F.col("reach"), F.col("smallest"), similarity))
+
+
+def _pairs_across_groups(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """In each list, the nodes outside its largest group meet those of all other groups.
+
+    A long list is dealt into tiles, which different tasks take.
+    """
+    entries = _in_open_lists(postings, similarity)
+    tiles = F.ceil(F.col("length") / _NODES_PER_TILE)
+    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     outsiders = entries.where("group != largest").select(
         "list",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.struct("node", "group", "profile").alias("other"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.struct("node", "group", "reach", "profile").alias("other"),
     )
-    meetings = skew_join(tiled, outsiders, ["list", "tile"])
-    unconnected = meetings.where("group != other.group AND (group = largest OR node < other.node)")
-    return _candidates(unconnected, similarity)
+    return (
+        skew_join(tiled, outsiders, ["list", "tile"])
+        .where("group != other.group AND (group = largest OR node < other.node)")
+        .where(_is_candidate(similarity))
+        .selectExpr(*_PAIR)
+    )
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(src, dst)) AS node").distinct()
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -281,21 +349,21 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.withColumn("group", F.coalesce("label", alone)).drop("label")
 
 
-def _confirm(pairs: Saved, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Saved:
-    """The pairs whose full sets are similar enough. Only the texts in a pair are fetched."""
-    if not pairs.count:
-        return pairs
-    ends = pairs.rows.selectExpr("explode(array(src, dst)) AS node").distinct()
-    wanted = save(nodes.select("node", "first.row").join(ends, "node"))
+def _fetch(nodes: DataFrame, texts: DataFrame) -> Saved:
+    """One ``text`` for each of some nodes."""
+    wanted = save(nodes.select("node", "first.row"))
     once = F.row_number().over(Window.partitionBy("node").orderBy("node")) == 1
     fetched = join_findings(texts, wanted).withColumn("once", once).where("once")
-    fetched = wanted.advance(fetched.select("node", F.col("text").cast("binary")))
+    return wanted.advance(fetched.select("node", F.col("text").cast("binary")))
+
 
+def _confirm(pairs: Saved, fetched: DataFrame, similarity: Similarity) -> Saved:
+    """Replace pairs by those whose full sets are similar enough."""
     with_texts = pairs.rows
     for end in ("src", "dst"):
-        with_texts = skew_join(with_texts, fetched.rows.toDF(end, f"{end}_text"), end)
+        with_texts = skew_join(with_texts, fetched.toDF(end, f"{end}_text"), end)
     work = partial(_similar_pairs, similarity=similarity)
-    return fetched.advance(map_batches(with_texts, work, "src long, dst long"))
+    return pairs.advance(map_batches(with_texts, work, "src long, dst long"))
 
 
 def _similar_pairs(batches: Batches, similarity: Similarity) -> Batches:

@@ -62,22 +62,24 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch)
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
     original = prose(200, "original")
     texts = [edited(original, 2, n) for n in range(1000)] + [original] * 1000
+    texts += [edited(original, 18, f"distant {n}") for n in range(300)]
     groups = near_duplicate_groups(numbered(spark, texts), Similarity(2))
-    assert tuples(groups.groupBy("component_id").count()) == [(0, 2000)]
+    sizes = sorted(tuples(groups.groupBy("component_id").count()))
+    assert sizes == [(0, 2000), *((n, 1) for n in range(2000, 2300))]
     assert sum(compared) < 2000
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
-    rows = [(5, text), (5, text), (7, edited(text, 1, 3)), (None, text), (7, other), (None, "alone")]
-    rows += [(8, None), (9, None)]
+    rows = [(5, text), (5, text), (7, edited(text, 1, 3)), (None, text), (7, other)]
+    rows += [(None, "alone"), (8, None), (9, None)]
     kept = tuples(drop_near_duplicates(frame(spark, rows, extra=CLASHING)))
     expected = [(5, text), (7, other), (None, "alone"), (8, None), (9, None)]
     assert sorted(kept, key=repr) == sorted(((*row, *CLASHING) for row in expected), key=repr)
 
 
 def test_settings_that_could_lose_links_are_refused():
-    assert Similarity(percent=100).prefix_length == 1
+    assert Similarity(percent=100, coordinates=32).min_matches == 32
     with pytest.raises(ValueError, match="Too few coordinates"):
         Similarity(percent=10, coordinates=16)
 
