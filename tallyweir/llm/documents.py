@@ -63,6 +63,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column | bool | int | str) -> Column:
+    """A struct of named columns or constants."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def share(part: Column, whole: Column) -> Column:
     """A ratio that is 0 where there is nothing to divide."""
     return part / F.greatest(whole, F.lit(1))

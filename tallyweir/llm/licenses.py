@@ -5,23 +5,28 @@ indexed under its words of highest IDF, its anchors, with their positions. A doc
 anchors that it contains. Postings that agree on where the notice would start form a match, which
 counts if it has enough of the anchors' weight and all key phrases of the notice.
 
-The corpus is read twice and never shuffled. The index is as large as the list of notices.
+The corpus is read twice, and only the anchors of documents with a key phrase are shuffled. The
+index is as large as the list of notices.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.documents import bind, keyed_texts, literal_table, whole_text
+from tallyweir.llm.documents import bind, keyed_texts, literal_table, record, whole_text
 from tallyweir.llm.license_notices import NOTICES, Notice
 from tallyweir.operators.joins import skew_join
 from tallyweir.storage.scratch import materialize
 
+# A term is an anchor, which has a weight, or a key phrase, which has none.
 _INDEX_SCHEMA = (
-    "word string, notice int, label string, offset int, weight double, n_phrases int, "
-    "phrases array<struct<number: int, lead: int, words: array<string>>>"
+    "term string, is_phrase boolean, notice int, offset int, weight double, "
+    "label string, n_phrases int"
 )
 
 
@@ -35,22 +40,18 @@ def scan_licenses(
 
     Words are runs of letters, digits and non-ASCII characters, and the case of A-Z is ignored.
     ``licenses`` is sorted by ``label``, each with the ``score`` of its best match: the share of the
-    anchors' IDF that was found in place, give or take ``slack`` words. ``phrases`` has the ``start``
-    (in words, from 0) and ``phrase`` of every occurrence, in order. A null text has no words.
+    anchors' IDF that was found in place, give or take ``slack`` words. ``phrases`` has every
+    occurrence in order, with its ``start`` in words from 0. A null text has no words.
     """
-    spark = documents.sparkSession
-    postings = _postings(notices, inverse_frequencies(documents, notices))
-    reach = max((len(phrase) for notice in notices for phrase in notice.phrases), default=1) - 1
-    scanned = materialize(_scan(documents, sorted({p["word"] for p in postings}), reach))
-
-    hits = _look_up(scanned, spark, postings)
-    found = _phrases(hits).join(_licenses(hits, min_score, slack), "row", "left")
-    return skew_join(scanned.select("row", "n_words"), found, "row", "left").select(
-        "row.doc_id",
-        "n_words",
-        F.coalesce("licenses", F.array()).alias("licenses"),
-        F.coalesce("phrases", F.array()).alias("phrases"),
-    )
+    idf = inverse_frequencies(documents, notices)
+    postings = [posting for item in enumerate(notices) for posting in _postings(*item, idf)]
+    scanned = materialize(_scan(documents, postings, idf))
+
+    index = F.broadcast(literal_table(documents.sparkSession, postings, _INDEX_SCHEMA))
+    hits = scanned.select("row", F.inline("terms")).join(index, ["term", "is_phrase"])
+    found = skew_join(scanned.drop("terms"), _licenses(hits, min_score, slack), "row", "left")
+    licenses = F.coalesce("licenses", F.array()).alias("licenses")
+    return found.select("row.doc_id", "n_words", licenses, "phrases")
 
 
 def inverse_frequencies(documents: DataFrame, notices: Sequence[Notice]) -> dict[str, float]:
@@ -70,77 +71,80 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _postings(notices: Sequence[Notice], idf: Mapping[str, float]) -> list[dict]:
-    """A notice's anchors are the rarer half of its words, and the rarest of each key phrase."""
-    postings = []
-    for number, notice in enumerate(notices):
-        rarity = [idf[word] for word in notice.words]
-        by_rarity = sorted(range(len(rarity)), key=lambda at: -rarity[at])
-        anchors = {at: [] for at in by_rarity[: (len(rarity) + 1) // 2]}
-        for phrase_no, phrase in enumerate(notice.phrases):
-            start = notice.place_of(phrase)
-            at = max(range(start, start + len(phrase)), key=rarity.__getitem__)
-            check = {"number": phrase_no, "lead": at - start, "words": phrase}
-            anchors.setdefault(at, []).append(check)
-
-        total = sum(rarity[at] for at in anchors)
-        shared = {"notice": number, "label": notice.label, "n_phrases": len(notice.phrases)}
-        for at, checks in anchors.items():
-            own = {"word": notice.words[at], "offset": at, "weight": rarity[at] / total}
-            postings.append(shared | own | {"phrases": checks})
-    return postings
-
-
-def _scan(documents: DataFrame, anchors: list[str], reach: int) -> DataFrame:
-    """Each ``row`` with the places of its anchors, and the ``reach`` words on either side."""
+def _rarest(words: Sequence[str], idf: Mapping[str, float]) -> list[int]:
+    """The places of some words, from the highest IDF down."""
+    return sorted(range(len(words)), key=lambda at: -idf[words[at]])
 
-    def scan(words: Column) -> Column:
-        def sighting(at: Column) -> Column:
-            lead = F.least(at, F.lit(reach))
-            nearby = F.slice(words, at - lead + 1, lead + 1 + reach)
-            fields = {"word": words[at], "at": at, "lead": lead, "nearby": nearby}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(anchors), at)))
-        n_words = F.size(words).cast("long").alias("n_words")
-        return F.struct(n_words, F.transform(places, sighting).alias("sightings"))
+def _postings(number: int, notice: Notice, idf: Mapping[str, float]) -> Iterator[dict]:
+    """A notice's anchors are the rarer half of its words, and the rarest of each key phrase."""
+    shared = {"notice": number, "label": notice.label, "n_phrases": len(notice.phrases)}
+    words = notice.words
+    anchors = set(_rarest(words, idf)[: (len(words) + 1) // 2])
+    for phrase in notice.phrases:
+        start = notice.place_of(phrase)
+        anchors.add(start + _rarest(phrase, idf)[0])
+        yield shared | {"term": " ".join(phrase), "is_phrase": True, "offset": start, "weight": 0}
+    total = sum(idf[words[at]] for at in anchors)
+    for at in sorted(anchors):
+        weight = idf[words[at]] / total
+        yield shared | {"term": words[at], "is_phrase": False, "offset": at, "weight": weight}
+
+
+def _scan(documents: DataFrame, postings: list[dict], idf: Mapping[str, float]) -> DataFrame:
+    """Each ``row`` with its key ``phrases`` and, if it has any, the places of all its ``terms``."""
+    anchors = sorted({posting["term"] for posting in postings if not posting["is_phrase"]})
+    by_anchor = defaultdict(list)
+    for phrase in sorted({posting["term"] for posting in postings if posting["is_phrase"]}):
+        lead = _rarest(parts := phrase.split(), idf)[0]
+        by_anchor[parts[lead]].append({"phrase": phrase, "lead": lead, "words": parts})
+    phrases_of = F.from_json(
+        F.lit(json.dumps(by_anchor)),
+        "map<string, array<struct<phrase: string, lead: int, words: array<string>>>>",
+    )
 
-    return keyed_texts(documents).select("row", F.inline(F.array(bind(_words(F.col("text")), scan))))
+    def verified_phrases(words: Column, places: Column) -> Column:
+        def around(at: Column) -> Column:
+            def occurrence(entry: Column) -> Column:
+                start = at - entry["lead"]
+                there = F.when(start >= 0, F.slice(words, start + 1, F.size(entry.words)))
+                found = record(start=start.cast("long"), phrase=entry.phrase)
+                return F.when(there == entry.words, found)
 
+            return F.transform(F.try_element_at(phrases_of, words[at]), occurrence)
 
-def _look_up(scanned: DataFrame, spark: SparkSession, postings: list[dict]) -> DataFrame:
-    """Each anchor in a document with its postings. Only the ``phrases`` that are there are left."""
+        tried = F.flatten(F.array_compact(F.transform(places, around)))
+        return F.sort_array(F.array_compact(tried))
 
-    def is_there(phrase: Column) -> Column:
-        start = F.col("lead") - phrase["lead"]
-        return F.when(start >= 0, F.slice("nearby", start + 1, F.size(phrase.words)) == phrase.words)
+    def findings(words: Column, places: Column, phrases: Column) -> Column:
+        terms = F.concat(
+            F.transform(places, lambda at: record(term=words[at], is_phrase=False, at=at)),
+            F.transform(phrases, lambda p: record(term=p.phrase, is_phrase=True, at=p.start)),
+        )
+        n_words = F.size(words).cast("long")
+        return record(n_words=n_words, phrases=phrases, terms=F.when(F.size(phrases) > 0, terms))
 
-    index = F.broadcast(literal_table(spark, postings, _INDEX_SCHEMA))
-    hits = scanned.select("row", F.inline("sightings")).join(index, "word")
-    return hits.withColumn("phrases", F.filter("phrases", is_there))
+    def scan(words: Column) -> Column:
+        def from_anchors(places: Column) -> Column:
+            return bind(verified_phrases(words, places), partial(findings, words, places))
 
+        is_anchor = F.transform(words, lambda word, at: F.when(word.isin(anchors), at))
+        return bind(F.array_compact(is_anchor), from_anchors)
 
-def _phrases(hits: DataFrame) -> DataFrame:
-    start = (F.col("at") - F.col("phrase.lead")).cast("long").alias("start")
-    occurrence = F.struct(start, F.concat_ws(" ", "phrase.words").alias("phrase"))
-    return (
-        hits.withColumn("phrase", F.explode("phrases"))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set(occurrence)).alias("phrases"))
-    )
+    found = F.explode(F.array(bind(_words(F.col("text")), scan))).alias("found")
+    return keyed_texts(documents).select("row", found).select("row", "found.*")
 
 
 def _licenses(hits: DataFrame, min_score: float, slack: int) -> DataFrame:
     """Intersect postings by where they put the start of their notice."""
     origin = F.col("at") - F.col("offset")
-    anchors = F.collect_set(F.struct("offset", "weight"))
-    score = F.aggregate(F.sort_array(anchors).weight, F.lit(0.0), lambda a, b: a + b)
+    weights = F.sort_array(F.collect_set(F.struct("offset", "weight"))).weight
     matches = (
         hits.withColumn("origin", F.explode(F.sequence(origin, origin + slack)))
         .groupBy("row", "notice", "label", "n_phrases", "origin")
         .agg(
-            F.round(score, 6).alias("score"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("phrases.number")))).alias("n_found"),
+            F.round(F.aggregate(weights, F.lit(0.0), lambda a, b: a + b), 6).alias("score"),
+            F.size(F.collect_set(F.when(F.col("is_phrase"), F.col("term")))).alias("n_found"),
         )
         .where((F.col("n_found") == F.col("n_phrases")) & (F.col("score") >= min_score))
     )

@@ -41,7 +41,8 @@ def test_edits_are_tolerated_but_not_a_missing_key_phrase_or_another_order(spark
     ]
     common = ["this is a copy of the free software, to any person and in files"] * 20
     found = by_id(scan_licenses(numbered(spark, texts + common)))
-    assert [[own.label for own in found[n].licenses] for n in range(5)] == [["mit"], [], [], [], ["mit"]]
+    labels = [[own.label for own in found[n].licenses] for n in range(5)]
+    assert labels == [["mit"], [], [], [], ["mit"]]
     assert 0.6 <= found[0].licenses[0].score < 1
 
 
