@@ -78,8 +78,8 @@ def token_record_files(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_folder(spark)
     documents = read_table(spark, root, "documents")
     token_records.write_records(documents, folder, read_tokenizer(BYTE_TOKENIZER), END_OF_DOCUMENT)
-    index = token_records.read_index(spark, folder)
-    return token_records.read_records(token_records.in_file_order(index), folder, packed=True).select(
+    index = token_records.in_file_order(token_records.read_index(spark, folder))
+    return token_records.read_records(index, folder, packed=True).select(
         "doc_id",
         "start",
         F.expr("octet_length(ids) div 4 AS n_tokens"),
@@ -169,6 +169,20 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+REPORTS = (
+    quality_ledger,
+    quality_scores,
+    line_dedup,
+    near_duplicate_groups,
+    benchmark_overlap,
+    personal_data_spans,
+    license_labels,
+    url_verdicts,
+    bpe_round_trip,
+    token_record_files,
+)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

@@ -2,13 +2,21 @@
 
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyweir.llm import __main__ as command_line
 from tallyweir.llm import queries
-from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, SCHEMAS, prose, write_tables
-from tests.support import AT_SCALE, assert_same_table, executed_plan, new_session, side_by_side
+from tallyweir.llm.queries import REPORTS
+from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, prose, write_tables
+from tests.support import (
+    AT_SCALE,
+    assert_same_table,
+    executed_plan,
+    new_session,
+    run_sql,
+    side_by_side,
+)
 
 WITHOUT_PYTHON = [
     queries.line_dedup,
@@ -17,14 +25,6 @@ WITHOUT_PYTHON = [
     queries.quality_ledger,
     queries.license_labels,
 ]
-REPORTS = [
-    *WITHOUT_PYTHON,
-    queries.token_record_files,
-    queries.near_duplicate_groups,
-    queries.benchmark_overlap,
-    queries.bpe_round_trip,
-    queries.quality_scores,
-]
 
 # The address is made up for the test.
 BUSY = f"{prose(60, 1)} kim@post.test MIT License"
@@ -38,7 +38,7 @@ ODD_TABLES = {
 
 
 def run_all(spark, root):
-    return side_by_side(lambda report: report(new_session(spark, AT_SCALE), root).toArrow(), REPORTS)
+    return side_by_side(lambda run: run(new_session(spark, AT_SCALE), root).toArrow(), REPORTS)
 
 
 @pytest.fixture(scope="module")
@@ -70,10 +70,7 @@ def test_empty_tables_give_no_rows_of_the_same_columns(report, on_odd, on_empty)
 
 @pytest.mark.parametrize("report", [report for report in REPORTS if queries.specification(report)])
 def test_a_report_agrees_with_its_sql(spark, sample_root, report):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{sample_root}/{name}.parquet'")
-        expected = connection.sql(queries.specification(report)).to_arrow_table()
+    expected = run_sql(sample_root, queries.specification(report))
     assert_same_table(report(spark, sample_root).toArrow(), expected)
 
 
@@ -89,3 +86,10 @@ def test_no_step_runs_python_or_a_cross_join(spark, tmp_path, monkeypatch, repor
     plans.append(executed_plan(report(spark, write_tables(tmp_path, **ODD_TABLES))))
     for node in ("Python", "Pandas", "Arrow", "ExistingRDD", "Cartesian", "NestedLoop"):
         assert not any(node in plan for plan in plans)
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    root, output = write_tables(tmp_path, documents=[(7, "two words")]), str(tmp_path / "out")
+    command_line.main(["quality_ledger", "--tables", root, "--output", output])
+    assert spark.read.parquet(output).first()[:2] == (7, 2)
