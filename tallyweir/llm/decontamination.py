@@ -25,7 +25,7 @@ from tallyweir.storage.scratch import materialize, save
 # Words are split at every ASCII character that is no letter or digit.
 _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 # A k-gram of ``length`` words at word ``at``, of which ``lead`` words of ``context`` come before.
-_PRINTS = "prints array<struct<hash: long, length: int, at: long, lead: int, context: array<binary>>>"
+_PRINTS = "prints array<struct<hash long, length int, at long, lead int, context array<binary>>>"
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,10 @@ def contamination(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, the ``spans`` it shares and the ``item_ids`` they hit.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case (A-Z) and ASCII punctuation are ignored. An item
-    shorter than the window must occur whole, and one without words hits nothing. Spans are sorted,
-    disjoint ranges of words, from 0 and without their ``end``. Rows of one item id count as one
-    item; an item without an id marks spans but is not listed. A null text has no words.
+    ``benchmark`` has ``item_id`` and ``text``. Case (A-Z) and ASCII punctuation are ignored. An
+    item shorter than the window must occur whole, and one without words hits nothing. Spans are
+    sorted, disjoint ranges of words, from 0 and without their ``end``. Rows of one item id count as
+    one item; an item without an id marks spans but is not listed. A null text has no words.
     """
     scanned, hits = _search(documents, benchmark, settings)
     found = hits.groupBy("row").agg(
@@ -147,10 +147,9 @@ def _item_fingerprints(benchmark: DataFrame, settings: Winnowing) -> DataFrame:
             window_of_word = np.repeat(np.minimum(words.counts, settings.window), words.counts)
             chosen = []
             for window in np.unique(window_of_word).tolist():
-                gram = min(settings.gram, window)
-                places, hashes = winnow(words, window, gram)
+                places, hashes = winnow(words, window, min(settings.gram, window))
                 own = window_of_word[places] == window
-                chosen.append((gram, places[own], hashes[own]))
+                chosen.append((window, places[own], hashes[own]))
             prints = _with_context(words, chosen, settings)
             yield pa.record_batch({"item_id": batch["item_id"], "prints": prints})
 
@@ -167,11 +166,10 @@ def _document_fingerprints(
 
     def likely_shared(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for window in windows:
-            gram = min(settings.gram, window)
-            places, hashes = winnow(words, window, gram)
+            places, hashes = winnow(words, window, min(settings.gram, window))
             slots = hashes.view(np.int64) & (settings.filter_bits - 1)
             is_set = (shared_bits.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
-            yield gram, places[is_set], hashes[is_set]
+            yield window, places[is_set], hashes[is_set]
 
     def work(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -201,16 +199,16 @@ def _with_context(
 ) -> pa.ListArray:
     """Each text's fingerprints, with the words of all the windows that can hold them.
 
-    ``chosen`` lists k-gram lengths, each with its places and hashes.
+    ``chosen`` lists window lengths, each with the places and hashes that it selected.
     """
-    grams, places, hashes = zip((0, np.empty(0, np.int64), np.empty(0, np.uint64)), *chosen)
-    lengths = np.repeat(grams, [len(part) for part in places])
+    windows, places, hashes = zip((0, np.empty(0, np.int64), np.empty(0, np.uint64)), *chosen)
     order = np.argsort(np.concatenate(places), kind="stable")
-    at, lengths = np.concatenate(places)[order], lengths[order]
+    at, window = np.concatenate(places)[order], np.repeat(windows, list(map(len, places)))[order]
+    lengths = np.minimum(window, settings.gram)
 
     text = np.searchsorted(words.first, at, side="right") - 1
-    starts = np.maximum(at + lengths - settings.window, words.first[text])
-    sizes = np.minimum(at + settings.window, words.first[text + 1]) - starts
+    starts = np.maximum(at + lengths - window, words.first[text])
+    sizes = np.minimum(at + window, words.first[text + 1]) - starts
     offsets = offsets_of(sizes)
     context = words.values.take(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes))
     fields = {

@@ -1,4 +1,4 @@
-"""Two small models, fitted on counts or samples of bounded size and applied as Spark expressions."""
+"""Two small models, fitted on bounded counts or samples and applied as Spark expressions."""
 
 from collections.abc import Sequence
 from functools import reduce

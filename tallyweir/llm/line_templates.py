@@ -1,10 +1,10 @@
 """Remove boilerplate lines by the templates that they follow, as log parsers find them.
 
 Each line descends a tree of fixed depth, as in Drain (He, Zhu, Zheng and Lyu, 2017): first by its
-number of tokens, then by its leading tokens. Tokens with a digit are variable from the start. Within
-a leaf, a further token is variable if it is much rarer at its position than the line's frame, the
-best supported of its tokens. Unlike Drain's greedy clustering, these counts do not depend on the
-order of the lines, and a leaf of any size is counted by many tasks.
+number of tokens, then by its leading tokens. Tokens with a digit are variable from the start.
+Within a leaf, a further token is variable if it is much rarer at its position than the line's
+frame, the best supported of its tokens. Unlike Drain's greedy clustering, these counts do not
+depend on the order of the lines, and a leaf of any size is counted by many tasks.
 """
 
 from dataclasses import dataclass
@@ -160,8 +160,8 @@ def _digest(text: Column) -> Column:
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The template of each ``shape``, a distinct line after its numbers are masked."""
     weights = lines.groupBy("shape").agg(F.count_distinct("row.text_hash").alias("weight"))
-    shapes = lines.select("shape", "leaf", "masked").dropDuplicates(["shape"]).join(weights, "shape")
-    shapes = shapes.withColumn("tokens", F.split("masked", " "))
+    shapes = lines.select("shape", "leaf", "masked").dropDuplicates(["shape"])
+    shapes = shapes.join(weights, "shape").withColumn("tokens", F.split("masked", " "))
     fields = shapes.select(
         "shape", "leaf", "weight", F.posexplode("tokens").alias("position", "token")
     ).select("shape", "weight", "position", F.xxhash64("leaf", "position", "token").alias("field"))
@@ -186,6 +186,8 @@ def _generalized(tokens: Column, supports: Column, tree: TemplateTree) -> Column
     weakest = F.element_at(F.sort_array(supports, asc=False), frame_size.cast("int"))
 
     def fields(floor: Column) -> Column:
-        return F.zip_with(tokens, supports, lambda t, n: F.when(2 * n > floor, t).otherwise(WILDCARD))
+        return F.zip_with(
+            tokens, supports, lambda token, n: F.when(2 * n > floor, token).otherwise(WILDCARD)
+        )
 
     return F.concat_ws(" ", bind(weakest, fields))

@@ -9,6 +9,7 @@ Texts and spans stay in Spark expressions. Both models are fitted on the counts
 combinations of kind, votes and traits, of which there are a few thousand at most.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm import fitting
-from tallyweir.llm.documents import bind, join_findings, keyed_documents, keyed_texts, with_text
+from tallyweir.llm.documents import (
+    bind,
+    join_findings,
+    keyed_documents,
+    keyed_texts,
+    record,
+    with_text,
+)
 from tallyweir.llm.personal_kinds import KINDS, OTHER_CUES, Kind
 from tallyweir.operators.joins import skew_join
 from tallyweir.storage.scratch import materialize, save
@@ -80,12 +88,12 @@ def _scan(documents: DataFrame) -> DataFrame:
         def described(values: Column, gaps: Column) -> Column:
             return F.transform(
                 values,
-                lambda value, n: F.struct(
-                    F.lit(number).alias("kind_no"),
-                    n.alias("match_no"),
-                    value.alias("value"),
-                    F.length(gaps[n]).alias("gap"),
-                    F.right(gaps[n], F.lit(_CONTEXT_CHARS)).alias("before"),
+                lambda value, n: record(
+                    kind_no=number,
+                    match_no=n,
+                    value=value,
+                    gap=F.length(gaps[n]),
+                    before=F.right(gaps[n], F.lit(_CONTEXT_CHARS)),
                 ),
             )
 
@@ -110,7 +118,7 @@ def _locate(scanned: DataFrame) -> DataFrame:
 def _vote(candidates: DataFrame) -> DataFrame:
     value, before = F.col("value"), F.col("before")
 
-    def by_kind(expression) -> Column:
+    def by_kind(expression: Callable[[Kind], Column]) -> Column:
         cases = (F.when(F.col("kind_no") == n, expression(kind)) for n, kind in enumerate(KINDS))
         return F.coalesce(*cases)
 
@@ -180,7 +188,7 @@ def _replace_spans(text: Column, spans: Column) -> Column:
     def step(done: Column, span: Column) -> Column:
         kept = F.substr(text, done.end + 1, F.greatest(span.start - done.end, F.lit(0)))
         written = F.concat(done.text, kept, F.lit("["), span.kind, F.lit("]"))
-        return F.struct(written.alias("text"), F.greatest(done.end, span.end).alias("end"))
+        return record(text=written, end=F.greatest(done.end, span.end))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
+    nothing = record(text="", end=F.lit(0).cast("long"))
     return F.aggregate(spans, nothing, step, lambda a: F.concat(a.text, F.substr(text, a.end + 1)))

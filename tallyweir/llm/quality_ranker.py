@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyweir.llm import fitting
 from tallyweir.llm.batches import Batches, Words, map_batches, text_slices
 from tallyweir.llm.documents import WHITE_SPACE, whole_text
-from tallyweir.operators.joins import skew_join
+from tallyweir.operators.joins import sift, skew_join
 from tallyweir.storage.scratch import materialize, save
 
 _PROSE_MARKS = ".,;:'\"-()"
@@ -71,10 +71,10 @@ def rank_by_labels(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``score`` and ``keep``, learnt from ``doc_id`` and ``is_good``.
 
-    The weights are fitted on at most ``max_labelled`` labelled documents. The cut uses all documents
-    and all labels: it lies at ``quantile``, or at the quantile that the fewest labels contradict.
-    Null labels and ids teach nothing, and neither does an id with both labels. If the labels are all
-    alike or absent, all texts score the same. A null text is scored as an empty one.
+    The weights are fitted on at most ``max_labelled`` labelled documents. The cut uses all
+    documents and labels: it lies at ``quantile``, or at the quantile that the fewest labels
+    contradict. Null labels and ids teach nothing, and neither does an id with both labels. If the
+    labels are all alike or absent, all texts score the same. A null text is scored as an empty one.
     """
     featured = materialize(text_features(documents))
     agreed = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -86,7 +86,7 @@ def rank_by_labels(
 
 
 def text_features(documents: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and its ``features``, all from 0 to 1 and measured on the whole text."""
+    """Each row's ``doc_id`` and the ``features`` of its whole text, all from 0 to 1."""
 
     def work(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -150,9 +150,10 @@ def fit_preferences(
 
     ``penalty`` is the L2 penalty per pair. Of the rows that share an id, one stands for it.
     """
-    by_id = featured.groupBy("doc_id").agg(F.min("features").alias("features"))
+    pairs = pairs.select(F.col("winner").cast("long"), F.col("loser").cast("long"))
+    paired = sift(featured, pairs.selectExpr("explode(array(winner, loser)) doc_id"), ["doc_id"])
+    by_id = paired.groupBy("doc_id").agg(F.min("features"))
     for side in ("winner", "loser"):
-        pairs = pairs.withColumn(side, F.col(side).cast("long"))
         pairs = skew_join(pairs, by_id.toDF(side, f"{side}_features"), side)
     differences = F.zip_with("winner_features", "loser_features", lambda a, b: a - b)
     drawn = pairs.select(F.xxhash64("winner", "loser").alias("draw"), differences.alias("x"))

@@ -53,7 +53,7 @@ POLICIES = (MINIMAL, STANDARD, STRICT)
 
 
 def build_ledger(documents: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id``, all measurements and ``failure_bits``. Nothing is shuffled.
+    """For each row: ``doc_id``, all measurements and ``failure_bits``. Nothing is shuffled.
 
     A null or empty text measures 0 throughout, and so fails for too few words.
     """
@@ -103,7 +103,8 @@ def ablations(ledger: DataFrame, policies: tuple[Policy, ...] = POLICIES) -> Dat
 
 def _judge(documents: DataFrame, carried: Column) -> DataFrame:
     # Behind a generator, the measurements are not copied into every filter that reads them.
-    measured = documents.select(carried, F.explode(F.array(_measure(whole_text()))).alias("measured"))
+    measurements = F.explode(F.array(_measure(whole_text())))
+    measured = documents.select(carried, measurements.alias("measured"))
     failures = (
         F.when(fails(F.col("measured")), BITS[name]).otherwise(0).cast("long")
         for name, fails in RULES.items()

@@ -14,6 +14,7 @@ The checksum is zlib's CRC-32. The payload is an int64 ``doc_id``, a byte that s
 is set, a byte with the width of a token id (2 or 4), and then the ids.
 """
 
+import re
 import struct
 import uuid
 import zlib
@@ -75,8 +76,8 @@ def write_records(documents: DataFrame, folder: str, definition: str, end_id: in
     """Encode each text with the tokenizer ``definition``, append ``end_id`` and write a dataset.
 
     ``folder`` must be new or empty, and an absolute path or a URI that all executors can reach. A
-    null or empty text gives just the end id. Null ids come first, rows with one id follow the hashes
-    of their texts, and no documents give an empty index.
+    null or empty text gives just the end id. Null ids come first, rows with one id follow the
+    hashes of their texts, and no documents give an empty index.
 
     The texts are shuffled once, into ranges. A shard gets its name only when it is complete, so a
     task that is lost or runs twice does no harm.
@@ -156,6 +157,11 @@ def _stored_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX_SCHEMA).parquet(join_path(folder, "index"))
 
 
+def _open_folder(folder: str) -> tuple[FileSystem, str]:
+    """Hadoop's URIs differ from Arrow's: local ones are not escaped, and S3 has another name."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)))
+
+
 def _shard_path(root: str, shard: int) -> str:
     return join_path(root, "shards", f"tokens-{shard:06d}.rec")
 
@@ -182,7 +188,7 @@ def _write_shard(batches: Batches, folder: str, definition: str, end_id: int) ->
     id_type = np.dtype("<u2" if max(largest_id, end_id) < 2**16 else "<u4")
     ending = np.array([end_id], id_type).tobytes()
     shard = TaskContext.get().partitionId()
-    system, root = FileSystem.from_uri(folder)
+    system, root = _open_folder(folder)
     unfinished = join_path(root, "shards", f".attempt-{uuid.uuid4().hex}")
 
     offset = start = 0
@@ -204,7 +210,7 @@ def _write_shard(batches: Batches, folder: str, definition: str, end_id: int) ->
 
 def _fetch(folder: str, entries: list[dict]) -> list[tuple[int | None, np.ndarray]]:
     """Read records with one request for each run of neighbours in a shard."""
-    system, root = FileSystem.from_uri(folder)
+    system, root = _open_folder(folder)
     place = itemgetter("shard", "offset")
     found = {}
     for shard, in_shard in groupby(sorted(entries, key=place), itemgetter("shard")):

@@ -56,8 +56,8 @@ class PathTree:
     """How paths are generalised and judged.
 
     The tree has ``depth`` levels; all that lies deeper is the branch ``**``. A branch is rare below
-    ``min_pages``, and like its siblings within ``max_z`` standard errors. A template's purity is its
-    share of bad labels after ``smoothing`` good ones are added, and ``min_purity`` rejects it.
+    ``min_pages``, and like its siblings within ``max_z`` standard errors. A template's purity is
+    its share of bad labels after ``smoothing`` good ones are added, and ``min_purity`` rejects it.
     """
 
     depth: int = 5

@@ -49,7 +49,7 @@ def test_repetitive_texts_match_brute_force(spark_at_scale, settings):
 
 def test_every_shared_window_is_found_and_nothing_shorter(spark):
     item, filler = words(60, "item"), prose(25, "filler")
-    texts = [f"{filler} {' '.join(item[at : at + n])} {filler}" for n in (10, 9) for at in range(51)]
+    texts = [" ".join([filler, *item[at : at + n], filler]) for n in (10, 9) for at in range(51)]
     texts.append(f"{prose(50_000, 1)} {'-'.join(item).upper()}")
     found = contamination(numbered(spark, texts), numbered(spark, [" ".join(item)], "benchmark"))
     spans = [list(map(tuple, row.spans)) for _, row in sorted(by_id(found).items())]

@@ -45,7 +45,8 @@ def test_certain_spans_match_plain_patterns(spark_at_scale):
     texts += [*AWKWARD_TEXTS, "a@b.c_d@e.f", "1.2.3.999.1.2.3.4", "1.2.3.4@5.6.7.8"]
     found = by_id(find_personal_data(numbered(spark_at_scale, texts)))
     for n, text in enumerate(texts):
-        assert [(s.kind, s.start, s.end) for s in found[n].spans if s.certain] == certain_spans(text)
+        certain = [(span.kind, span.start, span.end) for span in found[n].spans if span.certain]
+        assert certain == certain_spans(text)
 
 
 def test_very_long_runs_take_neither_stack_nor_quadratic_time(spark):
@@ -79,7 +80,8 @@ def test_reliabilities_are_recovered_without_labels():
     rng, truth = np.random.default_rng(0), np.array([0.95, 0.8, 0.62])
     labels = np.where(rng.random((50_000, 1)) < 0.3, 1, -1)
     votes = np.where(rng.random((50_000, 3)) < truth, labels, -labels)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimated = fitting.estimate_reliabilities(patterns, counts, 0.3, np.full(3, 0.8), 50)
     assert estimated == pytest.approx(truth, abs=0.02)
 

@@ -25,7 +25,8 @@ BROKEN = {
 
 
 def test_each_rule_sets_its_own_bit(spark):
-    ledger = by_id(build_ledger(numbered(spark, [*BROKEN.values(), prose(50, 1), prose(60_000, 2)])))
+    texts = [*BROKEN.values(), prose(50, 1), prose(60_000, 2)]
+    ledger = by_id(build_ledger(numbered(spark, texts)))
     assert [ledger[n].failure_bits for n in sorted(ledger)] == [*map(BITS.get, BROKEN), 0, 0]
 
 
@@ -83,7 +84,8 @@ def test_preferences_teach_an_order_and_the_quantile_sets_the_cut(spark):
 def test_held_out_accuracy(spark, sample_root):
     labels = pq.read_table(f"{sample_root}/labels.parquet").to_pylist()
     scored = by_id(queries.quality_scores(spark, sample_root))
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored.values())
+    for row in scored.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     for quality in (0, 1):
         own = [scored[row["doc_id"]] for row in labels if row["quality"] == quality]
         assert np.mean([row.predicted == quality for row in own if row.held_out]) >= 0.85

@@ -35,7 +35,7 @@ def test_any_damage_to_a_record_is_noticed():
 
 
 @pytest.mark.parametrize(("end_id", "id_code"), [(2, "H"), (70_000, "I")])
-def test_the_shards_can_be_read_without_index(spark_at_scale, tmp_path, definition, end_id, id_code):
+def test_shards_can_be_read_without_index(spark_at_scale, tmp_path, definition, end_id, id_code):
     write_records(frame(spark_at_scale, ROWS), str(tmp_path), definition, end_id)
     shards = sorted((tmp_path / "shards").iterdir())
     data, records = b"".join(shard.read_bytes() for shard in shards), []
