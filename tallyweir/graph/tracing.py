@@ -4,8 +4,6 @@ A *trail* is a sequence of transfers whose times never fall. It leaves the node
 ``departs`` and gets to ``dst`` at the time ``arrives``.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,7 @@ from tallyweir.functions.parsing import MIN_EPOCH
 from tallyweir.graph.network import number_addresses
 from tallyweir.operators.joins import sift, skew_join
 from tallyweir.operators.running import as_of_join
-from tallyweir.storage.scratch import Saved, save, save_step
-
-_TRAIL = ("src", "departs", "dst", "arrives")
+from tallyweir.storage.scratch import Saved, save
 
 
 def scam_fund_tracing(transfers: DataFrame, reports: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def scam_fund_tracing(transfers: DataFrame, reports: DataFrame) -> DataFrame:
     paid = paid.selectExpr("from_address", "to_address", "block_timestamp AS time")
     network = number_addresses(paid)
     nodes, moves = network.nodes.rows, network.links.rows
-    trails = _bridge_relays(moves.select("src", "time", "dst", "time").toDF(*_TRAIL))
+    trails = _bridge_relays(moves)
 
     origins = nodes.join(reported_addresses(reports), "address", "left_semi")
     origins = origins.selectExpr("node", f"{MIN_EPOCH}L AS reached", "true AS improved")
@@ -68,35 +64,36 @@ def _step(state: DataFrame, trails: DataFrame) -> DataFrame:
 def _bridge_relays(moves: DataFrame) -> Saved:
     """Trails that reach all that the moves do, at the same times, but start at no relay.
 
-    A *relay* is paid by one sender alone, as in a chain of throwaway addresses. A trail from it is
-    replaced by one that begins with the last trail to arrive there in time. That doubles their
-    length with each step and never adds to their number.
+    A *relay* is paid by one sender alone, as in a chain of throwaway addresses. A move from it
+    carries traced money just if the last move to it before does, so the two become one trail. Each
+    step then puts before a trail the one that ends with its first move, which doubles its length.
     """
     senders = moves.groupBy("dst").agg((F.min("src") == F.max("src")).alias("from_relay"))
     relays = senders.where("from_relay").withColumnRenamed("dst", "src")
-    pending = F.count_if("from_relay")
-    steps = [save(skew_join(moves, relays, "src", "left"), pending=pending)]
-    # A trail that is longer than there are relays circles a ring which no money enters.
-    for _ in range(steps[0].figures["pending"].bit_length()):
-        unfinished = steps[-1].rows.where("from_relay").drop("from_relay")
-        feeders = _finished(steps[:-1], steps[-1].rows).selectExpr(
-            "dst AS src", "arrives AS departs", "struct(src, departs, from_relay) AS start"
-        )
-        steps.append(save_step(partial(_lengthened, unfinished, feeders), pending=pending))
-        if not steps[-1].figures["pending"]:
+    marked = save(skew_join(moves, relays, "src", "left").fillna(False, "from_relay"))
+    relayed = marked.rows.where("from_relay").select("src", "time", "dst")
+    feeders = marked.rows.selectExpr("dst AS src", "time", "src AS sender", "from_relay")
+    fed = as_of_join(relayed, sift(feeders, relayed, ["src"]), "src", "time")
+
+    # The first move of a trail goes from ``src`` to ``relay``.
+    start = "struct(match.sender AS src, match.time AS departs, src AS relay, match.from_relay)"
+    fed = fed.where("match IS NOT NULL").selectExpr(f"{start} AS start", "dst", "time AS arrives")
+    pending = F.count_if("start.from_relay")
+    state = save(fed.distinct(), pending=pending)
+    # A trail that outgrows the number of moves circles a ring which no money enters.
+    for _ in range(state.figures["pending"].bit_length()):
+        if not state.figures["pending"]:
             break
-    trails = save(_finished(steps, steps[0].rows.where("false")).select(*_TRAIL))
-    for step in steps:
-        step.discard()
+        unfinished = state.rows.where("start.from_relay")
+        first_moves = unfinished.select("start.relay", "start.departs", "dst", "arrives")
+        earlier = state.rows.toDF("start", "relay", "departs")
+        longer = skew_join(first_moves, earlier, ["relay", "departs"]).select(state.rows.columns)
+        finished = state.rows.where("NOT start.from_relay")
+        state = state.advance(finished.union(longer), pending=pending)
+
+    direct = marked.rows.where("NOT from_relay")
+    direct = direct.selectExpr("src", "time AS departs", "dst", "time AS arrives")
+    bridged = state.rows.select("start.*", "dst", "arrives").where("NOT from_relay")
+    trails = state.advance(direct.union(bridged.select(direct.columns)))
+    marked.discard()
     return trails
-
-
-def _lengthened(trails: DataFrame, feeders: DataFrame) -> DataFrame:
-    joined = as_of_join(trails, sift(feeders, trails, ["src"]), "src", "departs")
-    return joined.where("match IS NOT NULL").select("match.start.*", "dst", "arrives")
-
-
-def _finished(steps: list[Saved], others: DataFrame) -> DataFrame:
-    """Add to some trails those of the steps that start at no relay."""
-    parts = (step.rows.where("from_relay IS NULL") for step in steps)
-    return reduce(DataFrame.unionByName, parts, others)
