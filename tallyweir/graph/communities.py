@@ -1,9 +1,7 @@
 """Communities of addresses that deal mostly with each other."""
 
-from dataclasses import dataclass
 from functools import reduce
 from itertools import count
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,33 +13,10 @@ from tallyweir.graph.groups import name_groups
 from tallyweir.graph.network import Network, both_ways, label_ends
 from tallyweir.operators.aggregates import sum_by_key
 from tallyweir.operators.joins import measured_join, skew_join
-from tallyweir.storage.scratch import Saved, materialize, save
+from tallyweir.storage.scratch import Saved, materialize, save, temporary_table
 
-# At most five numbers for a node or a community.
-_ROW_BYTES = 5 * 8
-
-
-@dataclass(frozen=True)
-class _Division:
-    """The ``label`` and ``degree`` of each node, and the total degree under each label."""
-
-    nodes: Saved
-    volumes: Saved
-
-    @classmethod
-    def save(cls, rows: DataFrame) -> Self:
-        nodes = save(rows, restless=F.count_if("restless"), gained=F.sum("gained"))
-        volumes = sum_by_key(nodes.rows, "label", "degree", "volume")
-        exact = F.col("volume").cast("decimal(18,3)")
-        return cls(nodes, save(volumes, squares=F.sum(exact * exact)))
-
-    def improves_on(self, previous: Self, total_weight: float) -> bool:
-        crowding = self.volumes.figures["squares"] - previous.volumes.figures["squares"]
-        return self.nodes.figures["gained"] * total_weight > crowding
-
-    def discard(self) -> None:
-        self.nodes.discard()
-        self.volumes.discard()
+# A generous size for what is known of one node.
+_ROW_BYTES = 64
 
 
 def louvain(links: DataFrame) -> DataFrame:
@@ -55,18 +30,20 @@ def louvain(links: DataFrame) -> DataFrame:
     arcs = both_ways(links, "weight").selectExpr("node AS src", "neighbour AS dst", "weight")
     graph = save(_merge_parallel(arcs), weight=F.sum("weight"))
     total_weight, levels = graph.figures["weight"], []
-    while graph.count and (labels := _settle(graph.rows, total_weight)) is not None:
-        levels.append(labels)
-        merged = label_ends(graph.rows, labels).select("src_label", "dst_label", "weight")
+    while graph.count and (settled := _settle(graph.rows, total_weight)):
+        levels.append(settled)
+        merged = _with_labels(graph.rows, settled).select("src_label", "dst_label", "weight")
         graph = graph.advance(_merge_parallel(merged.toDF("src", "dst", "weight")))
     graph.discard()
 
-    # An arc that leaves its community becomes a loop, so that every node keeps one.
-    inside = arcs.selectExpr("src", "src AS dst")
+    # A loop gives every node a part, even one that has no link into its community.
+    inside = arcs.selectExpr("src", "src AS dst").distinct()
     if levels:
-        labelled = label_ends(arcs, materialize(reduce(_pass_labels_down, reversed(levels))))
-        inside = labelled.selectExpr("src", "if(src_label = dst_label, dst, src) AS dst")
-    return connected_components(materialize(inside.where("src <= dst").distinct()))
+        labels = [level.rows.select("node", "label") for level in reversed(levels)]
+        labelled = _with_labels(links, save(reduce(_pass_labels_down, labels)))
+        inside = inside.union(labelled.where("src_label = dst_label").select("src", "dst"))
+    with temporary_table(inside) as rows:
+        return connected_components(rows)
 
 
 def _merge_parallel(arcs: DataFrame) -> DataFrame:
@@ -82,20 +59,31 @@ def _join(rows: DataFrame, other: DataFrame, on: str, other_rows: int, how="inne
     return measured_join(rows, other, on, other_rows * _ROW_BYTES, how=how)
 
 
-def _settle(graph: DataFrame, total_weight: float) -> DataFrame | None:
+def _with_labels(arcs: DataFrame, nodes: Saved) -> DataFrame:
+    for end in ("src", "dst"):
+        labels = nodes.rows.select("node", "label").toDF(end, f"{end}_label")
+        arcs = _join(arcs, labels, end, nodes.count)
+    return arcs
+
+
+def _settle(graph: DataFrame, total_weight: float) -> Saved | None:
     """Move nodes until none wants to, and give their ``label``; None if none ever did.
 
     Only a node whose neighbour has moved, or that had to wait, looks around again. Moves made at
     once can undo each other's gain. So they go down a random order of the communities unless they
     have waited before, and a step that does not raise modularity is tried again with half as many.
     One move alone always gains, so this comes to an end.
+
+    A community bears a node's id, and that node's row holds its total degree, the ``volume``.
     """
     arcs = graph.where("src != dst")
     alone = sum_by_key(graph, "src", "weight", "degree").selectExpr(
-        "src AS node", "degree", "src AS label", "true restless", "false waited", "0D gained"
+        "src node", "degree", "src label", "degree volume", "true restless", "false waited"
     )
-    first = current = _Division.save(alone)
-    wishes, share = _wishes(arcs, current, total_weight), 1.0
+    volume = F.col("volume").cast("decimal(18,3)")
+    figures = {"restless": F.count_if("restless"), "squares": F.sum(volume * volume)}
+    first = state = save(alone, **figures)
+    wishes, share = _wishes(arcs, state, total_weight), 1.0
     for step in count():
         if not wishes.count:
             break
@@ -103,47 +91,43 @@ def _settle(graph: DataFrame, total_weight: float) -> DataFrame | None:
         if several := share * wishes.count > 1:
             has_turn = F.expr(f"waited OR xxhash64(target, {step}) < xxhash64(label, {step})")
             goes |= has_turn & (F.pmod(F.xxhash64("node", F.lit(step)), 2**40) < share * 2**40)
-        tried = _Division.save(_move(arcs, current.nodes, wishes, goes))
-        if several and not tried.improves_on(current, total_weight):
+        tried = save(_move(arcs, state, wishes, goes), gained=F.sum("gained"), **figures)
+        crowding = tried.figures["squares"] - state.figures["squares"]
+        if several and tried.figures["gained"] * total_weight <= crowding:
             tried.discard()
             share /= 2
             continue
-        current.discard()
+        state.discard()
         wishes.discard()
-        current, share = tried, min(2 * share, 1.0)
-        wishes = _wishes(arcs, current, total_weight)
+        state, share = tried, min(2 * share, 1.0)
+        wishes = _wishes(arcs, state, total_weight)
     wishes.discard()
-    current.volumes.discard()
-    return None if current is first else current.nodes.rows.select("node", "label")
+    return None if state is first else state
 
 
-def _wishes(arcs: DataFrame, division: _Division, total_weight: float) -> Saved:
+def _wishes(arcs: DataFrame, state: Saved, total_weight: float) -> Saved:
     """Each restless ``node`` that would ``gain`` by going from ``label`` to the best ``target``."""
-    state, volumes = division.nodes, division.volumes
-    restless = state.rows.where("restless").selectExpr(
-        "node AS src", "degree", "label AS current", "waited"
-    )
-    own = _join(arcs, restless, "src", state.figures["restless"])
-    around = _join(own, state.rows.selectExpr("node AS dst", "label"), "dst", state.count)
-    staying = restless.selectExpr("*", "current AS label", "0D AS weight")
+    restless = state.rows.where("restless").selectExpr("node src", "degree", "label own", "waited")
+    looking = _join(arcs, restless, "src", state.figures["restless"])
+    around = _join(looking, state.rows.selectExpr("node AS dst", "label"), "dst", state.count)
     options = (
         around.drop("dst")
-        .unionByName(staying)
+        .unionByName(restless.selectExpr("*", "own AS label", "0D AS weight"))
         .groupBy(*restless.columns, "label")
         .agg(F.sum("weight").alias("weight"))
     )
-    others = F.expr("volume - if(label = current, degree, 0)")
-    merit = F.col("weight") * total_weight - F.col("degree") * others
+    volumes = state.rows.where("volume > 0").selectExpr("node AS label", "volume")
+    by_chance = F.expr("degree * (volume - if(label = own, degree, 0))")
     wishes = (
-        _join(options, volumes.rows, "label", volumes.count)
-        .withColumn("merit", merit)
-        .groupBy("src", "current", "waited")
+        _join(options, volumes, "label", state.count)
+        .withColumn("merit", F.col("weight") * total_weight - by_chance)
+        .groupBy(*restless.columns)
         .agg(
             F.expr("max(struct(merit, label)).label AS target"),
-            F.expr("max(merit) - max(merit) FILTER (WHERE label = current) AS gain"),
+            F.expr("max(merit) - max(merit) FILTER (WHERE label = own) AS gain"),
         )
         .where("gain > 0")
-        .toDF("node", "label", "waited", "target", "gain")
+        .withColumnsRenamed({"src": "node", "own": "label"})
     )
     return save(wishes, keenest=F.max(F.struct("gain", "node")).node)
 
@@ -152,21 +136,29 @@ def _move(arcs: DataFrame, state: Saved, wishes: Saved, goes: Column) -> DataFra
     """The state with some wishes granted. ``gained`` adds up to the change in inside weight."""
     granted = F.when(goes, F.col("target")).alias("target")
     decided = wishes.rows.select("node", granted, (~goes).alias("waits"))
-    placed = _join(state.rows, decided, "node", wishes.count, "left").selectExpr(
-        "node", "degree", "label AS old", "ifnull(target, label) AS new", "waits IS TRUE AS waited"
-    )
-    movers = wishes.rows.where(goes).selectExpr("node AS src", "label AS quit", "target AS joined")
-    news = _join(arcs, movers, "src", wishes.count).withColumnRenamed("dst", "node")
+    placed = _join(state.rows.drop("gained"), decided, "node", wishes.count, "left")
+    placed = placed.withColumn("target", F.coalesce("target", "label"))
 
-    kept = ("node", "degree", "new AS label", "waited")
+    movers = wishes.rows.where(goes).selectExpr("node src", "label quit", "target joined", "degree")
+    news = _join(arcs, movers.drop("degree"), "src", wishes.count).withColumnRenamed("dst", "node")
     # The arc back changes alike, and is seen from its own end only if that end moves too.
-    gained = "weight * (int(joined = new) - int(quit = old)) * if(old = new, 2, 1) AS gained"
-    stirred = _join(news, placed, "node", state.count)
-    return (
-        stirred.selectExpr(*kept, "joined != new AS restless", gained)
-        .union(placed.selectExpr(*kept, "waited", "0D"))
-        .groupBy("node", "degree", "label", "waited")
-        .agg(F.bool_or("restless").alias("restless"), F.sum("gained").alias("gained"))
+    gained = "weight * (int(joined = target) - int(quit = label)) * if(label = target, 2, 1)"
+    to_neighbours = _join(news, placed.select("node", "label", "target"), "node", state.count)
+    to_communities = movers.selectExpr("stack(2, quit, -degree, joined, degree)", "false", "0D")
+    effects = (
+        to_neighbours.selectExpr("node", "0D growth", "joined != target stirs", f"{gained} gained")
+        .union(to_communities)
+        .groupBy("node")
+        .agg(*map(F.expr, ("sum(growth) growth", "bool_or(stirs) stirs", "sum(gained) gained")))
+    )
+    return _join(placed, effects, "node", state.count, "left").selectExpr(
+        "node",
+        "degree",
+        "target AS label",
+        "volume + ifnull(growth, 0) AS volume",
+        "(stirs OR waits) IS TRUE AS restless",
+        "waits IS TRUE AS waited",
+        "gained",
     )
 
 
