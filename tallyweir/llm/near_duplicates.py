@@ -10,7 +10,8 @@
    not with each other, so a family of near copies costs about one comparison per member.
 5. Every candidate is confirmed on the full shingle sets.
 6. Kin that share a list but are still unconnected are too alike for signatures to tell. They are
-   posted again under their rarest shingles, where the same merge is exact and meets few of them.
+   posted again under their rarest shingles. There they try a better centre, and those left over
+   meet all that they could be linked to, which is exact and leaves few pairs.
 """
 
 from collections.abc import Iterator
@@ -37,7 +38,6 @@ _MARKS_PER_LONG = 16
 _LOW_BIT_OF_EACH_MARK = 0x1111111111111111
 _SHINGLES_PER_STEP = 1024
 _NODES_PER_TILE = 1024
-_PAIR = ("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
 
 
 @dataclass(frozen=True)
@@ -105,11 +105,13 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> Saved:
         sketches = save(_sketches(texts, similarity))
         nodes = save(_distinct_sets(sketches.rows))
         members = sketches.advance(sketches.rows.select("row", "n_shingles", "digest"))
-        groups = _linked_nodes(nodes.rows, texts, similarity)
+        components = _linked_nodes(nodes.rows, texts, similarity)
 
-        sets = _with_group(nodes.rows.select("node", "digest", "first"), groups)
-        leaders = sets.groupBy("group").agg(F.min("first").row.alias("leader"))
-        sets = skew_join(sets, leaders, "group").select("digest", "leader")
+        sets = nodes.rows.select("node", "digest", "first")
+        linked = sets.join(components, "node")
+        leaders = linked.groupBy("label").agg(F.min("first").row.alias("leader"))
+        sets = sets.join(skew_join(components, leaders, "label"), "node", "left")
+        sets = sets.selectExpr("digest", "ifnull(leader, first.row) AS leader")
         rows = skew_join(members.rows, sets, "digest", "left")
         leader = F.coalesce("leader", "row").alias("leader")
         grouped = members.advance(rows.select("row", "n_shingles", leader))
@@ -118,32 +120,35 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> Saved:
 
 
 def _linked_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``label`` of the component of each ``node`` that has a link."""
+    """The ``label`` of the component of each ``node`` that has a link.
+
+    On the way, a posting's ``group`` is a node that its own is already known to be connected with.
+    """
     postings = save(_signature_postings(nodes, similarity))
-    resembling = save(_pairs_with_centres(postings.rows, similarity))
-    kin = _ends(resembling.rows).withColumn("is_kin", F.lit(True))
+    central = save(_pairs_with_centres(postings.rows, similarity))
+    kin = _ends(central.rows).withColumn("is_kin", F.lit(True))
     postings = postings.advance(skew_join(postings.rows, kin, "node", "left"))
-
     kin_as_one = postings.rows.withColumn("group", F.expr("if(is_kin, -1, node)"))
-    central = resembling.rows.where("is_candidate").select("src", "dst")
-    candidates = save(_pairs_across_groups(kin_as_one, similarity).union(central).distinct())
-    wanted = _ends(candidates.rows.union(resembling.rows.select("src", "dst")))
+    others = save(_pairs_across_groups(kin_as_one, similarity))
+
+    wanted = _ends(others.rows.union(central.rows.select("src", "dst")))
     fetched = _fetch(nodes.join(wanted, "node"), texts)
-    links = _confirm(candidates, fetched.rows, similarity)
-    groups = connected_components(links.rows)
-
-    unsettled = _in_open_lists(_with_group(postings.rows.where("is_kin"), groups), similarity)
-    unsettled = postings.advance(unsettled.select("node", "group", "profile").distinct())
-    if unsettled.count:
-        reposted = save(_shingle_postings(unsettled.rows, fetched.rows, similarity))
-        further = reposted.advance(_pairs_across_groups(reposted.rows, similarity).distinct())
-        bridges = _confirm(further, fetched.rows, similarity)
-        if bridges.count:
-            groups = connected_components(links.rows.union(bridges.rows))
-        bridges.discard()
-    for table in (resembling, fetched, links, unsettled):
+    links = [_confirm(central, fetched.rows, similarity, where="is_candidate")]
+    unsettled = _in_open_lists(_regrouped(postings.rows.where("is_kin"), links[0].rows), similarity)
+    postings = postings.advance(unsettled.select("node", "group", "profile").distinct())
+    if postings.count:
+        postings = postings.advance(_shingle_postings(postings.rows, fetched.rows, similarity))
+        central = save(_pairs_with_centres(postings.rows, similarity))
+        links.append(_confirm(central, fetched.rows, similarity, where="is_candidate"))
+        postings = postings.advance(_regrouped(postings.rows, links[1].rows))
+        others = others.advance(others.rows.union(_pairs_across_groups(postings.rows, similarity)))
+    links.append(_confirm(others, fetched.rows, similarity))
+
+    all_links = reduce(DataFrame.union, (table.rows.select("src", "dst") for table in links))
+    components = connected_components(all_links)
+    for table in (postings, fetched, *links):
         table.discard()
-    return groups
+    return components
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -233,7 +238,7 @@ def _signature_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     coordinates = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     postings = coordinates.select("node", F.xxhash64("coordinate", "value").alias("list"))
     prefixes = _prefixes(postings, profiles, F.lit(similarity.min_matches))
-    return prefixes.drop("remaining").withColumn("reach", F.col("profile.n_shingles"))
+    return prefixes.drop("remaining").selectExpr("*", "profile.n_shingles reach", "node AS group")
 
 
 def _shingle_postings(nodes: DataFrame, fetched: DataFrame, similarity: Similarity) -> DataFrame:
@@ -248,7 +253,9 @@ def _shingle_postings(nodes: DataFrame, fetched: DataFrame, similarity: Similari
     sets = map_batches(fetched.join(nodes, "node", "semi"), work, "node long, lists array<long>")
     postings = sets.select("node", F.explode("lists").alias("list"))
     needed = F.ceil(F.col("profile.n_shingles") * similarity.percent / 100)
-    return _prefixes(postings, nodes, needed).withColumnRenamed("remaining", "reach")
+    prefixes = _prefixes(postings, nodes, needed).withColumnRenamed("remaining", "reach")
+    # As in a cosine, a node does not become more central by adding shingles that few others have.
+    return prefixes.withColumn("centrality", F.col("centrality") / F.sqrt("profile.n_shingles"))
 
 
 def _mark_fields(similarity: Similarity) -> dict[int, str]:
@@ -281,24 +288,31 @@ def _is_candidate(similarity: Similarity) -> Column:
 
 
 def _pairs_with_centres(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node with the most central of its lists' centres that it resembles, if any.
+    """Each node (``src``) with the most central of its lists' centres that it resembles, if any.
 
-    That takes half the collisions of a candidate. A centre that is a candidate is preferred.
+    That takes half the collisions of a candidate. A centre that is a candidate is preferred, and
+    one of the node's own group is of no use.
     """
-    centre = F.max(F.struct("centrality", "node", "reach", "profile"))
+    centre = F.max(F.struct("centrality", "node", "group", "reach", "profile"))
     centres = postings.groupBy("list").agg(centre.alias("other"), F.count("*").alias("length"))
     is_candidate = _is_candidate(similarity).alias("is_candidate")
-    offer = F.struct(is_candidate, "other.centrality", "other.node")
+    offer = F.struct(is_candidate, "other.centrality", "other.node", "other.group")
     return (
         skew_join(postings, centres.where("length > 1"), "list")
-        .where("node != other.node")
+        .where("group != other.group")
         .where(2 * _collisions(similarity) >= similarity.min_matches)
-        .groupBy("node")
-        .agg(F.max(offer).alias("other"))
-        .selectExpr(*_PAIR, "other.is_candidate")
+        .groupBy(F.col("node").alias("src"))
+        .agg(F.max(offer).alias("best"))
+        .selectExpr("src", "best.node AS dst", "best.group AS dst_group", "best.is_candidate")
     )
 
 
+def _regrouped(postings: DataFrame, central_links: DataFrame) -> DataFrame:
+    """Move each node that is linked with a centre into the centre's group."""
+    joined = skew_join(postings, central_links.selectExpr("src node", "dst_group"), "node", "left")
+    return joined.withColumn("group", F.coalesce("dst_group", "group")).drop("dst_group")
+
+
 def _in_open_lists(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings that could join two groups, with the ``largest`` group of their list."""
     open_lists = (
@@ -334,7 +348,8 @@ def _pairs_across_groups(postings: DataFrame, similarity: Similarity) -> DataFra
         skew_join(tiled, outsiders, ["list", "tile"])
         .where("group != other.group AND (group = largest OR node < other.node)")
         .where(_is_candidate(similarity))
-        .selectExpr(*_PAIR)
+        .selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
+        .distinct()
     )
 
 
@@ -342,13 +357,6 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("explode(array(src, dst)) AS node").distinct()
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the ``group`` of each ``node``. A node without links is a group by itself."""
-    alone = F.struct(F.lit(-1).alias("step"), F.col("node").alias("id"))
-    labelled = skew_join(rows, groups, "node", "left")
-    return labelled.withColumn("group", F.coalesce("label", alone)).drop("label")
-
-
 def _fetch(nodes: DataFrame, texts: DataFrame) -> Saved:
     """One ``text`` for each of some nodes."""
     wanted = save(nodes.select("node", "first.row"))
@@ -357,13 +365,14 @@ def _fetch(nodes: DataFrame, texts: DataFrame) -> Saved:
     return wanted.advance(fetched.select("node", F.col("text").cast("binary")))
 
 
-def _confirm(pairs: Saved, fetched: DataFrame, similarity: Similarity) -> Saved:
-    """Replace pairs by those whose full sets are similar enough."""
-    with_texts = pairs.rows
+def _confirm(pairs: Saved, fetched: DataFrame, similarity: Similarity, where="true") -> Saved:
+    """Replace pairs by those that meet ``where`` and whose full sets are similar enough."""
+    with_texts = pairs.rows.where(where)
     for end in ("src", "dst"):
         with_texts = skew_join(with_texts, fetched.toDF(end, f"{end}_text"), end)
+    with_texts = with_texts.select(*pairs.rows.columns, "src_text", "dst_text")
     work = partial(_similar_pairs, similarity=similarity)
-    return pairs.advance(map_batches(with_texts, work, "src long, dst long"))
+    return pairs.advance(map_batches(with_texts, work, pairs.rows.schema.toDDL()))
 
 
 def _similar_pairs(batches: Batches, similarity: Similarity) -> Batches:
@@ -379,4 +388,4 @@ def _similar_pairs(batches: Batches, similarity: Similarity) -> Batches:
 
     for batch in batches:
         verdicts = list(map(are_similar, batch["src_text"], batch["dst_text"]))
-        yield batch.select(["src", "dst"]).filter(pa.array(verdicts, pa.bool_()))
+        yield batch.drop_columns(["src_text", "dst_text"]).filter(pa.array(verdicts, pa.bool_()))

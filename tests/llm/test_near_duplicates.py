@@ -55,9 +55,9 @@ def test_a_chain_of_links_right_at_the_threshold_is_one_group(spark):
 def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
     compared, confirm = [], near_duplicates._confirm
 
-    def counting(pairs, *rest):
+    def counting(pairs, *rest, **options):
         compared.append(pairs.count)
-        return confirm(pairs, *rest)
+        return confirm(pairs, *rest, **options)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
     original = prose(200, "original")

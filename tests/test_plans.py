@@ -11,6 +11,7 @@ from tallyweir.plans import jobs, results
 from tests.support import AT_SCALE, executed_plan, new_session, side_by_side
 
 QUERIES = catalog.queries()
+STORE_RAW_TEXT = ("clean_transactions", "quarantine_rejected_lines")
 
 
 def plan_of(frame):
@@ -52,7 +53,13 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(frames, name):
     assert ("ArrowEvalPython" in plans) == (name == "approx_similar_bytecode")
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", STORE_RAW_TEXT)
+def test_a_partitioned_load_shuffles_only_to_size_its_files(frames, name):
+    (exchange,) = re.findall("Exchange.*", "".join(map(plan_of, frames[name])))
+    assert "REBALANCE" in exchange
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STORE_RAW_TEXT])
 def test_raw_lines_and_call_data_are_never_shuffled(frames, name):
     for frame in frames[name]:
         assert not shuffled_columns(frame) & {"line", "_fields", "input", "logs_bloom"}
