@@ -168,8 +168,9 @@ def odd_ledger(seed=1):
     ]
     reports += [report(1, "0x00", status=pick(["Active", "Offline"])) for _ in range(20)]
     reports += [report(30, ""), report(31, ""), report(32, "never paid")]
+    skipping = [transaction(sender, nonce=nonce) for sender, nonce in (("0x00", 7), (" 0X00", 12))]
     return {
-        "transactions": deliver(TRANSACTIONS, transactions),
+        "transactions": deliver(TRANSACTIONS, transactions) + skipping,
         "blocks": deliver(BLOCKS, blocks),
         "contracts": deliver(CONTRACTS, [(instant(), line) for line in contracts]),
         "scams": deliver(SCAMS, [(instant(), line) for line in reports]),

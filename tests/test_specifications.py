@@ -9,7 +9,12 @@ from tests.support import AT_SCALE, assert_same_table, new_session, run_sql, sid
 
 QUERIES = catalog.queries()
 SPECIFIED = [name for name, query in QUERIES.items() if catalog.specification(query)]
-NEED_RAW_LINES = {"validation_summary", "field_profile", "sender_nonce_gaps"}
+NEED_RAW_LINES = {
+    "validation_summary",
+    "field_profile",
+    "sender_nonce_gaps",
+    "double_counting_audit",
+}
 ANALYSES = catalog.queries("analytics", "forensics", "graph", "quality", "operators")
 TYPED = [name for name in ANALYSES if name in SPECIFIED and name not in NEED_RAW_LINES]
 
