@@ -27,7 +27,7 @@ from tallyweir.llm.documents import (
 )
 from tallyweir.llm.personal_kinds import KINDS, OTHER_CUES, Kind
 from tallyweir.operators.joins import skew_join
-from tallyweir.storage.scratch import materialize, save
+from tallyweir.storage.scratch import materialize, save, temporary_table
 
 # Each labeler with the reliability that is assumed until the corpus says otherwise.
 LABELERS = {"regex": 0.9, "gazetteer": 0.8, "context": 0.8}
@@ -77,7 +77,8 @@ def redact(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def fit_span_model(documents: DataFrame) -> SpanModel:
     """The model that ``find_personal_data`` learns from these documents."""
-    return _fit(_vote(_locate(_scan(documents))))
+    with temporary_table(_scan(documents)) as scanned:
+        return _fit(_vote(_locate(scanned)))
 
 
 def _scan(documents: DataFrame) -> DataFrame:
