@@ -33,7 +33,7 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
 
     A join after this shuffles about as many rows as it finds. The sieve is a Bloom filter that sets
     three bits of one word per key. Only its words in use are broadcast, and there are at most two
-    million for any number of keys. It lets under 1% of the other rows through for ten million keys.
+    million for any number of keys. It lets about 1% of the other rows through for ten million keys.
     """
     _require_like_keys(rows, wanted, on)
     hashed = F.xxhash64(*on)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators import running
-from tallyweir.operators.joins import broadcast_lookup, skew_join
+from tallyweir.operators.joins import broadcast_lookup, sift, skew_join
 from tallyweir.operators.ordering import sort_by_key, sort_by_measure, top_per_group
 from tallyweir.operators.sets import matching_pairs, overlapping_sets, union_sizes
 from tallyweir.storage.scratch import materialize
@@ -174,3 +174,12 @@ def test_tiles_give_each_pair_once_and_share_the_work(spark_at_scale):
     expected = list(itertools.combinations(range(200), 2))
     assert sorted(tuples(pairs.select("a.id", "b.id"))) == expected
     assert max(partition_sizes(pairs)) < 9_000
+
+
+def test_sifting_keeps_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("string(id DIV 2) AS a", "id % 2 AS b")
+    wanted = rows.where("a LIKE '%7' AND b = 1")
+    passed = sift(rows, wanted, ["a", "b"])
+    assert wanted.exceptAll(passed).count() == 0
+    assert passed.count() < 10_010
+    assert sift(rows, wanted.where("false"), ["a", "b"]).count() == 0
