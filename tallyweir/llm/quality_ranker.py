@@ -132,8 +132,8 @@ def preference_pairs(labels: DataFrame, max_labelled: int, rivals: int = 8) -> D
     n_good = sample.figures["n_good"]
 
     n_rivals = F.when(F.col("is_good"), sample.count - n_good).otherwise(n_good)
-    rounds = sample.rows.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(rivals))))
-    challenges = rounds.select(
+    draws = sample.rows.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(rivals))))
+    challenges = draws.select(
         F.col("doc_id").alias("challenger"),
         (~F.col("is_good")).alias("is_good"),
         F.pmod(F.xxhash64("doc_id", "draw"), F.greatest(n_rivals, F.lit(1))).alias("seat"),
