@@ -1,10 +1,12 @@
 import os
+from collections import defaultdict
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tallyweir import catalog
 from tests import ledgers
-from tests.support import AT_SCALE, new_session
+from tests.support import AT_SCALE, new_session, side_by_side
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,27 @@ def odd_root(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_root(tmp_path_factory):
     return ledgers.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def odd_runs(request, spark, odd_root):
+    """The selected queries on the odd ledger, planned at scale, as futures by ``name``.
+
+    Each gives the DataFrames that the query saved and returned, and its rows.
+    """
+    users = [item for item in request.session.items if "odd_runs" in item.fixturenames]
+    queries, saved, write_parquet = catalog.queries(), defaultdict(list), DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        # Streams write from threads and sessions of their own, which inherit the settings.
+        saved[writer._df.sparkSession.conf.get("test.query")].append(writer._df)
+        write_parquet(writer, *args, **options)
+
+    def run(name):
+        settings = {"spark.sql.maxMetadataStringLength": "1000", "test.query": name}
+        result = queries[name](new_session(spark, AT_SCALE | settings), odd_root)
+        return [*saved[name], result], result.select("*").toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        return side_by_side(run, sorted({item.callspec.params["name"] for item in users}))

@@ -1,14 +1,12 @@
 """What the physical plans must look like to hold up on a large cluster."""
 
 import re
-from collections import defaultdict
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyweir import Ledger, catalog
 from tallyweir.plans import jobs, results
-from tests.support import AT_SCALE, executed_plan, new_session, side_by_side
+from tests.support import executed_plan
 
 QUERIES = catalog.queries()
 STORE_RAW_TEXT = ("clean_transactions", "quarantine_rejected_lines")
@@ -26,53 +24,40 @@ def shuffled_columns(frame):
     return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
 
 
-@pytest.fixture(scope="module")
-def frames(spark, odd_root):
-    """For each query, the DataFrames it saves along the way and the one it returns."""
-    saved, write_parquet = defaultdict(list), DataFrameWriter.parquet
-
-    def record(writer, *args, **options):
-        # Streams write from threads and sessions of their own, which inherit the settings.
-        saved[writer._df.sparkSession.conf.get("test.query")].append(writer._df)
-        write_parquet(writer, *args, **options)
-
-    def run(name):
-        settings = {"spark.sql.maxMetadataStringLength": "1000", "test.query": name}
-        result = QUERIES[name](new_session(spark, AT_SCALE | settings), odd_root)
-        return [*saved[name], result]
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record)
-        return {name: future.result() for name, future in side_by_side(run, QUERIES).items()}
+@pytest.fixture
+def frames(odd_runs, name):
+    """The DataFrames that a query saves along the way, and the one it returns."""
+    return odd_runs[name].result()[0]
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_joins_have_keys_and_rows_stay_in_the_jvm(frames, name):
-    plans = "".join(map(plan_of, frames[name]))
+    plans = "".join(map(plan_of, frames))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
     assert ("ArrowEvalPython" in plans) == (name == "approx_similar_bytecode")
 
 
 @pytest.mark.parametrize("name", STORE_RAW_TEXT)
 def test_a_partitioned_load_shuffles_only_to_size_its_files(frames, name):
-    (exchange,) = re.findall("Exchange.*", "".join(map(plan_of, frames[name])))
+    (exchange,) = re.findall("Exchange.*", "".join(map(plan_of, frames)))
     assert "REBALANCE" in exchange
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STORE_RAW_TEXT])
 def test_raw_lines_and_call_data_are_never_shuffled(frames, name):
-    for frame in frames[name]:
+    for frame in frames:
         assert not shuffled_columns(frame) & {"line", "_fields", "input", "logs_bloom"}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_transactions_are_parsed_once(frames, name):
-    scans = "".join(map(plan_of, frames[name])).count("transaction_lines.parquet")
+    scans = "".join(map(plan_of, frames)).count("transaction_lines.parquet")
     assert scans <= 1
 
 
+@pytest.mark.parametrize("name", ["approx_similar_bytecode"])
 def test_programs_are_hashed_once_and_stay_out_of_the_pair_join(frames):
-    sketches, pairs = frames["approx_similar_bytecode"]
+    sketches, pairs = frames
     assert plan_of(sketches).count("ArrowEvalPython") == 1
     assert not re.search("Python|bytecode#", plan_of(pairs))
 

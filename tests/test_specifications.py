@@ -5,7 +5,7 @@ import pytest
 from tallyweir import Ledger, catalog
 from tallyweir.loading.typed_tables import load_table
 from tallyweir.sources.layouts import LAYOUTS
-from tests.support import AT_SCALE, assert_same_table, new_session, run_sql, side_by_side
+from tests.support import assert_same_table, new_session, run_sql, side_by_side
 
 QUERIES = catalog.queries()
 SPECIFIED = [name for name, query in QUERIES.items() if catalog.specification(query)]
@@ -19,12 +19,12 @@ ANALYSES = catalog.queries("analytics", "forensics", "graph", "quality", "operat
 TYPED = [name for name in ANALYSES if name in SPECIFIED and name not in NEED_RAW_LINES]
 
 
-def run_selected(request, spark, root, test_name, settings=None):
+def run_selected(request, spark, root, test_name):
     """Run the queries for which the named test is selected."""
     selected = [item for item in request.session.items if item.originalname == test_name]
 
     def run(name):
-        return QUERIES[name](new_session(spark, settings), root).toArrow()
+        return QUERIES[name](new_session(spark), root).toArrow()
 
     return side_by_side(run, [item.callspec.params["name"] for item in selected])
 
@@ -34,11 +34,6 @@ def on_sample(request, spark, sample_root):
     return run_selected(request, spark, sample_root, "test_sample_ledger")
 
 
-@pytest.fixture(scope="module")
-def on_odd(request, spark, odd_root):
-    return run_selected(request, spark, odd_root, "test_odd_ledger_planned_at_scale", AT_SCALE)
-
-
 @pytest.fixture(scope="module")
 def on_empty(request, spark, empty_root):
     return run_selected(request, spark, empty_root, "test_empty_ledger")
@@ -66,10 +61,10 @@ def test_sample_ledger(name, on_sample, sample_root):
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_odd_ledger_planned_at_scale(name, on_odd, odd_root):
+def test_odd_ledger_planned_at_scale(name, odd_runs, odd_root):
     expected = run_sql(odd_root, catalog.specification(QUERIES[name]))
     assert expected.num_rows
-    assert_same_table(on_odd[name].result(), expected)
+    assert_same_table(odd_runs[name].result()[1], expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
