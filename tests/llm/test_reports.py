@@ -51,6 +51,17 @@ def on_empty(spark, tmp_path_factory):
     return run_all(spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
+@pytest.fixture(scope="module")
+def on_nulls(spark, tmp_path_factory):
+    tables = dict.fromkeys(ODD_TABLES, [(None, None)]) | {"benchmark": ODD_TABLES["benchmark"]}
+    return run_all(spark, write_tables(tmp_path_factory.mktemp("nulls"), **tables))
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_a_table_of_nothing_but_nulls(report, on_nulls):
+    assert on_nulls[report].result().column(0).to_pylist() == [None]
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_every_odd_row_gets_one_result(report, on_odd):
     rows = ODD_TABLES["pages" if report is queries.url_verdicts else "documents"]
