@@ -61,7 +61,9 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
     original = prose(200, "original")
-    texts = [edited(original, 2, n) for n in range(1000)] + [original] * 1000
+    texts = [edited(original, 2, n) for n in range(1000)] + [original] * 900
+    # These reach the threshold with the original alone, and the next ones with nothing.
+    texts += [edited(original, 11, f"borderline {n}") for n in range(100)]
     texts += [edited(original, 18, f"distant {n}") for n in range(300)]
     groups = near_duplicate_groups(numbered(spark, texts), Similarity(2))
     sizes = sorted(tuples(groups.groupBy("component_id").count()))
