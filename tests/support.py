@@ -88,8 +88,10 @@ def shuffled_rows(spark):
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    # A session that has run many stages soon forgets those that it skipped.
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
 
 
