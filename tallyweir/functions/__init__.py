@@ -11,7 +11,14 @@ from tallyweir.functions.dates import (
     months_apart,
     utc_day,
 )
-from tallyweir.functions.parsing import parse_amount, parse_epoch, parse_flag, parse_integer
+from tallyweir.functions.parsing import (
+    parse_amount,
+    parse_epoch,
+    parse_flag,
+    parse_hex,
+    parse_integer,
+    parse_utc_time,
+)
 from tallyweir.functions.text import (
     fingerprint,
     hex_length,
@@ -39,7 +46,9 @@ __all__ = [
     "parse_amount",
     "parse_epoch",
     "parse_flag",
+    "parse_hex",
     "parse_integer",
+    "parse_utc_time",
     "plain_address",
     "split_field",
     "split_fields",

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.amounts import AMOUNT
 from tallyweir.functions.columns import ColumnOrName, as_column
+from tallyweir.functions.dates import DAY_SECONDS
 
 # An optional sign and ASCII digits, with single underscores between digits and ASCII white space
 # on either side. Possessive quantifiers keep long texts from exhausting the matcher's stack.
 _INTEGER = r"\A\s*+[+-]?[0-9]++(?:_[0-9]++)*+\s*+\z"
 # Nearly all integers are bare digits, which are quicker to recognise.
 _DIGITS = r"\A[0-9]+\z"
+# Hex digits, of which at most 32 follow the leading zeros.
+_HEX = r"\A0*([0-9a-fA-F]{1,32})\z"
+_UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] UTC\z"
 
 # The first second of the year 1900 and the last of the year 9999.
 MIN_EPOCH = -2_208_988_800
@@ -43,3 +47,21 @@ def parse_flag(text: ColumnOrName) -> Column:
     """Parse ``true`` or ``false`` in any ASCII case, without padding."""
     text = as_column(text)
     return F.when(text.rlike(r"(?i)\Atrue\z"), True).when(text.rlike(r"(?i)\Afalse\z"), False)
+
+
+def parse_hex(digits: ColumnOrName) -> Column:
+    """Parse hex digits of either case, without ``0x``, into an amount of up to 38 digits."""
+    found = F.regexp_extract(digits, _HEX, 1)
+    padded = F.lpad(F.when(found != "", found), 32, "0")
+    # conv reads at most 64 bits, so the halves are converted apart.
+    high, low = (F.conv(F.substring(padded, start, 16), 16, 10).cast(AMOUNT) for start in (1, 17))
+    fits = F.lower(padded) < f"{10**38:032x}"
+    return F.when(fits, high * F.lit(str(2**64)).cast(AMOUNT) + low)
+
+
+def parse_utc_time(text: ColumnOrName) -> Column:
+    """Parse a time like ``2018-01-31 23:59:59 UTC`` into epoch seconds."""
+    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
+    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("int") for at in (12, 15, 18))
+    epoch = days * DAY_SECONDS + hours * 3600 + minutes * 60 + seconds
+    return F.when(as_column(text).rlike(_UTC_TIME), epoch)

@@ -55,6 +55,11 @@ def top_per_group(
     return first if number_as else first.drop(number)
 
 
+def first_delivered(records: DataFrame, *key: str) -> DataFrame:
+    """The earliest delivered record of every key."""
+    return top_per_group(records, key, ["delivered_at", "line_id"])
+
+
 def last_delivered(records: DataFrame, key: str) -> DataFrame:
     """The most recently delivered record of every key."""
     return top_per_group(records, [key], [F.desc("delivered_at"), F.desc("line_id")])

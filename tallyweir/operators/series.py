@@ -22,15 +22,19 @@ def whole_series(date: str) -> WindowSpec:
     return along(date).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def fill_gaps(series: DataFrame, date: str, unit: Literal["day", "month"]) -> DataFrame:
-    """Add the missing periods between the first and the last, with zero in all other columns."""
+def carry_forward(series: DataFrame, date: str, unit: Literal["day", "month"]) -> DataFrame:
+    """Add the missing periods between the first and the last, each repeating the one before."""
     distance, shift = _DISTANCE_AND_SHIFT[unit]
     span = F.coalesce(distance(F.lead(date).over(along(date)), date), F.lit(1))
     offsets = F.explode(F.sequence(F.lit(0), F.col("_span") - 1))
     spread = series.withColumn("_span", span).withColumn("_offset", offsets)
-    is_given = F.col("_offset") == 0
+    return spread.withColumn(date, shift(date, F.col("_offset"))).select(*series.columns)
+
+
+def fill_gaps(series: DataFrame, date: str, unit: Literal["day", "month"]) -> DataFrame:
+    """Add the missing periods between the first and the last, with zero in all other columns."""
+    is_given = F.col("_given") == F.col(date)
     measures = [name for name in series.columns if name != date]
-    return spread.select(
-        shift(date, F.col("_offset")).alias(date),
-        *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures),
+    return carry_forward(series.withColumn("_given", F.col(date)), date, unit).select(
+        date, *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures)
     )
