@@ -38,6 +38,16 @@ class Files:
         """The bytes in a file or below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"Could not create {path}")

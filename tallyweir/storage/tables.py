@@ -9,7 +9,7 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import cache, reduce
-from itertools import takewhile
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ _BATCH = "_batch"
 _BATCHES_PER_PAGE = (10_000, 100)
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
     """A folder that stands for the batches from ``first_batch_no`` on, after ``level`` merges."""
 
     batch_no: int
@@ -36,6 +36,10 @@ class _Commit(NamedTuple):
     first_batch_no: int
     folder: str
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 class BatchTable:
     """What all kinds of table share: committing batches and finding the live ones."""
@@ -74,19 +78,19 @@ class BatchTable:
         """The current rows, or the rows as they were before a batch."""
         return self._rows_of(list(self._live(before))).selectExpr(*self.columns)
 
-    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan([commit.folder for commit in commits], self.schema)
 
-    def _live(self, before: int | None = None) -> Iterator[_Commit]:
+    def _live(self, before: int | None = None) -> Iterator[Commit]:
         """The folders that make up the table, newest first."""
         names = cache(self._files.names)
 
-        def newest(page: str, limit: float) -> _Commit | None:
+        def newest(page: str, limit: float) -> Commit | None:
             commits = []
             for name in sorted(names(page), key=lambda name: (len(name), name), reverse=True):
                 if not name.isdigit():
                     numbers = map(int, name.split("_")[1:-1])
-                    commits.append(_Commit(*numbers, join_path(self.path, name)))
+                    commits.append(Commit(*numbers, join_path(self.path, name)))
                 elif int(name) < limit and (found := newest(join_path(page, name), limit)):
                     return found
             return max((commit for commit in commits if commit.batch_no < limit), default=None)
@@ -99,16 +103,25 @@ class BatchTable:
     def _commit(
         self, batches: range, rows: DataFrame, level: int = 0, partition_by: Sequence[str] = ()
     ) -> None:
+        self._mark(batches[-1], self._stage(batches, rows, level, partition_by))
+
+    def _stage(
+        self, batches: range, rows: DataFrame, level: int, partition_by: Sequence[str]
+    ) -> str:
+        """Write rows into a new folder that no reader sees yet, and return its name."""
         name = f"batch_{batches[-1]:08d}_{level}_{batches[0]}_{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(join_path(self.path, name))
-        pages = (str(batches[-1] // size * size) for size in _BATCHES_PER_PAGE)
+        return name
+
+    def _mark(self, batch_no: int, name: str) -> None:
+        pages = (str(batch_no // size * size) for size in _BATCHES_PER_PAGE)
         self._files.touch(join_path(self._markers, *pages, name))
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: str, **options: str | bool) -> DataFrame:
         if not folders:
             # The filter lets the optimizer see that there is nothing to run.
             return self.spark.createDataFrame([], schema).where("false")
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 class SnapshotTable(BatchTable):
@@ -164,7 +177,7 @@ class _LayeredTable(BatchTable):
         if len(pile) >= self.compact_after:
             self._add(range(pile[-1].first_batch_no, batches.stop), self._merged(pile), level + 1)
 
-    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         return self._rows_of(commits)
 
 
@@ -175,6 +188,10 @@ class AppendTable(_LayeredTable):
         if self.needs(batch_no):
             self._add(range(batch_no, batch_no + 1), rows.selectExpr(*self.columns))
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last batch, and of any earlier ones that were merged with it."""
+        return self._rows_of(list(islice(self._live(), 1)))
+
 
 class KeyedTable(_LayeredTable):
     """One current row per key. A batch stores only the rows that it changes."""
@@ -213,21 +230,21 @@ class KeyedTable(_LayeredTable):
         latest = top_per_group(found, self.key, [F.desc(_BATCH)])
         return latest.where(F.col(CHANGE) != DELETE).selectExpr(*self.columns)
 
-    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         return self._current(commits, INSERT, UPDATE)
 
-    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         if self.next_batch_no(before=commits[-1].first_batch_no):
             return self._current(commits, INSERT, UPDATE, DELETE)
         return self._rows_of(commits).withColumn(CHANGE, F.lit(INSERT))
 
-    def _current(self, commits: Sequence[_Commit], *changes: str) -> DataFrame:
+    def _current(self, commits: Sequence[Commit], *changes: str) -> DataFrame:
         """The versions of the kinds named that no later update or delete has replaced."""
         rows, later = self._versions(commits, *changes), self._versions(commits, UPDATE, DELETE)
         same_key = [rows[name] == later[name] for name in self.key]
         return rows.join(later, [*same_key, rows[_BATCH] < later[_BATCH]], "left_anti")
 
-    def _versions(self, commits: Sequence[_Commit], *changes: str) -> DataFrame:
+    def _versions(self, commits: Sequence[Commit], *changes: str) -> DataFrame:
         stored = {commit.folder: self._files.names(commit.folder) for commit in commits}
 
         def of_kind(change: str) -> DataFrame:
