@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import fingerprint, sum_if
-from tallyweir.sources.layouts import LAYOUTS, Layout, Rule, rules_for
+from tallyweir.sources.layouts import LAYOUTS, Layout, Rule, checked_fields, rules_for
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.records import FIELDS, filter_field_count, project_fields, rejection_reason
 
@@ -23,8 +23,7 @@ def rejected_lines(ledger: Ledger) -> DataFrame:
     """The lines that fail at least one rule of their export, each with the first reason."""
 
     def rejected(layout: Layout) -> DataFrame:
-        checked = dict.fromkeys(name for rule in rules_for(layout) for name in rule.integer_fields)
-        reason = rejection_reason(layout, list(checked)).alias("reason")
+        reason = rejection_reason(layout, checked_fields(layout)).alias("reason")
         return (
             project_fields(ledger.lines(layout), layout)
             .select(F.lit(layout.name).alias("export_name"), "line_id", reason, "line")

@@ -151,3 +151,8 @@ RULES = (
 
 def rules_for(layout: Layout) -> list[Rule]:
     return [rule for rule in RULES if rule.layout is layout]
+
+
+def checked_fields(layout: Layout) -> list[str]:
+    """The fields of an export that some rule needs to be integers, in the order of checking."""
+    return list(dict.fromkeys(name for rule in rules_for(layout) for name in rule.integer_fields))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import Self
 
@@ -38,6 +39,11 @@ class Ledger:
     def from_inbox(cls, spark: SparkSession, root: str) -> Self:
         return cls(partial(stream_inbox, spark, root))
 
+    def delivered_before(self, instant: datetime) -> Self:
+        """The ledger as it stood at an instant. A time without a zone is taken as UTC."""
+        limit = F.lit(instant if instant.tzinfo else instant.replace(tzinfo=UTC))
+        return type(self)(lambda layout: self.lines(layout).where(F.col("delivered_at") < limit))
+
     def records(self, rule: Rule, *also_integer: str) -> DataFrame:
         """The lines that pass a rule and hold integers in the further fields named."""
         integers = (*rule.integer_fields, *also_integer)

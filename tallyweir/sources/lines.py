@@ -80,6 +80,27 @@ def write_exports(
     run_together(spark, write, layouts)
 
 
+def number_lines(spark: SparkSession, root: str, layout: Layout, delivery_no: int) -> DataFrame:
+    """Read a text export with the columns of a line table.
+
+    A line was delivered when its file last changed. Each ``delivery_no`` has a range of ids of its
+    own, so lines stay distinct when deliveries meet in one inbox or table.
+    """
+    if not 0 <= delivery_no < 2**63 // _IDS_PER_DELIVERY:
+        raise ValueError(f"The delivery number must be from 0 to {2**63 // _IDS_PER_DELIVERY - 1}")
+    lines = scan_dataset(spark, root, layout).select(
+        F.col("_metadata.file_modification_time").alias("delivered_at"), "line"
+    )
+    # Tasks take turns at the numbers, which keeps them small without counting the lines first.
+    in_task = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    turn = in_task * lines.rdd.getNumPartitions() + F.spark_partition_id()
+    serial, too_many = F.col("serial"), F.raise_error("Too many lines for one delivery")
+    line_id = F.when(serial < _IDS_PER_DELIVERY, serial + delivery_no * _IDS_PER_DELIVERY)
+    return lines.withColumn("serial", turn).select(
+        line_id.otherwise(too_many).alias("line_id"), "delivered_at", "line"
+    )
+
+
 def land_exports(
     spark: SparkSession,
     exports_root: str,
@@ -87,26 +108,11 @@ def land_exports(
     delivery_no: int,
     layouts: Iterable[Layout] = LAYOUTS,
 ) -> None:
-    """Turn text exports into new line tables.
-
-    A line was delivered when its file last changed. Each ``delivery_no`` has a range of ids of its
-    own, so lines stay distinct when deliveries meet in one inbox or table.
-    """
-    if not 0 <= delivery_no < 2**63 // _IDS_PER_DELIVERY:
-        raise ValueError(f"The delivery number must be from 0 to {2**63 // _IDS_PER_DELIVERY - 1}")
+    """Turn text exports into new line tables, numbered by ``number_lines``."""
     configure_object_store(spark, tables_root)
 
     def land(layout: Layout) -> None:
-        lines = scan_dataset(spark, exports_root, layout).select(
-            F.col("_metadata.file_modification_time").alias("delivered_at"), "line"
-        )
-        # Tasks take turns at the numbers, which keeps them small without counting the lines first.
-        in_task = F.monotonically_increasing_id() % _IDS_PER_PARTITION
-        turn = in_task * lines.rdd.getNumPartitions() + F.spark_partition_id()
-        serial, too_many = F.col("serial"), F.raise_error("Too many lines for one delivery")
-        line_id = F.when(serial < _IDS_PER_DELIVERY, serial + delivery_no * _IDS_PER_DELIVERY)
-        lines.withColumn("serial", turn).select(
-            line_id.otherwise(too_many).alias("line_id"), "delivered_at", "line"
-        ).write.parquet(line_table_path(tables_root, layout))
+        lines = number_lines(spark, exports_root, layout, delivery_no)
+        lines.write.parquet(line_table_path(tables_root, layout))
 
     run_together(spark, land, layouts)
