@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions import sum_if
+from tallyweir.functions import month_start, sum_if, true_divide
 from tallyweir.operators.joins import skew_join
 from tallyweir.storage.scratch import materialize, save
 
@@ -20,6 +20,13 @@ def chain_segments(distinct_blocks: DataFrame) -> DataFrame:
     )
 
 
+def _with_parent(blocks: DataFrame, *of_parent: str, how: str = "inner") -> DataFrame:
+    """Add expressions over each block's parent: the block that it names, if that is one lower."""
+    children = blocks.withColumn("parent_number", F.try_subtract("number", F.lit(1)))
+    parents = blocks.selectExpr("hash AS parent_hash", "number AS parent_number", *of_parent)
+    return skew_join(children, parents, ["parent_hash", "parent_number"], how)
+
+
 def _with_root_and_tip(distinct_blocks: DataFrame) -> DataFrame:
     """Each block's oldest ``ancestor``, and its best descendant as a ``tip`` that sorts first.
 
@@ -27,9 +34,7 @@ def _with_root_and_tip(distinct_blocks: DataFrame) -> DataFrame:
     that it knows, so a chain of a million blocks takes twenty steps.
     """
     blocks = save(distinct_blocks.select("hash", "number", "parent_hash"))
-    children = blocks.rows.withColumn("parent_number", F.try_subtract("number", F.lit(1)))
-    parents = blocks.rows.selectExpr("hash parent_hash", "number parent_number", "hash parent")
-    linked = skew_join(children, parents, ["parent_hash", "parent_number"], "left").selectExpr(
+    linked = _with_parent(blocks.rows, "hash AS parent", how="left").selectExpr(
         "hash",
         "number",
         "coalesce(parent, hash) AS ancestor",
@@ -60,18 +65,27 @@ def _climb(state: DataFrame) -> DataFrame:
     )
 
 
-def miner_fork_losses(distinct_blocks: DataFrame) -> DataFrame:
-    """How many of each miner's blocks, and how much of its block size, lie on losing forks.
+def fork_outcomes(distinct_blocks: DataFrame, *fields: str) -> DataFrame:
+    """Each block with the fields named, its ``tip_number`` and whether it ``has_won`` its height.
 
     Each height has one winner, also where the rivals' parent is missing from the export: the block
     with the highest descendant, ties to the descendant with the smaller hash.
     """
-    blocks = materialize(distinct_blocks.select("hash", "number", "parent_hash", "miner", "size"))
+    blocks = materialize(distinct_blocks.select("hash", "number", "parent_hash", *fields))
     tips = _with_root_and_tip(blocks)
     winners = tips.groupBy("number").agg(F.min_by("hash", "tip").alias("hash"))
-    on_main = F.isnotnull("has_won")
     return (
-        blocks.join(winners.selectExpr("hash", "true AS has_won"), "hash", "left")
+        blocks.join(tips.selectExpr("hash", "~tip.depth AS tip_number"), "hash")
+        .join(winners.selectExpr("hash", "true AS has_won"), "hash", "left")
+        .fillna(False, ["has_won"])
+    )
+
+
+def miner_fork_losses(distinct_blocks: DataFrame) -> DataFrame:
+    """How many of each miner's blocks, and how much of its block size, lie on losing forks."""
+    on_main = F.col("has_won")
+    return (
+        fork_outcomes(distinct_blocks, "miner", "size")
         .groupBy("miner")
         .agg(
             F.count_if(on_main).alias("main_block_count"),
@@ -80,3 +94,26 @@ def miner_fork_losses(distinct_blocks: DataFrame) -> DataFrame:
             sum_if(~on_main, "size").alias("lost_size"),
         )
     )
+
+
+def monthly_mining_power(distinct_blocks: DataFrame) -> DataFrame:
+    """Per month, the seconds from a block's parent to the block, and the difficulty met per second.
+
+    A block whose parent is not in the export is no step, so no interval spans a gap. Losing forks
+    count, since their work was done too. The rate is null unless the intervals add up to over 0.
+    """
+    used = distinct_blocks.select("hash", "number", "parent_hash", "timestamp", "difficulty")
+    timed = materialize(used.where(F.isnotnull("timestamp")))
+    interval = F.col("timestamp") - F.col("parent_time")
+    seconds = F.sum(interval)
+    return (
+        _with_parent(timed, "timestamp AS parent_time")
+        .where(F.isnotnull("difficulty"))
+        .groupBy(month_start("timestamp").alias("month_start"))
+        .agg(
+            F.count("*").alias("step_count"),
+            true_divide(seconds, F.count("*")).alias("avg_interval"),
+            F.max(interval).alias("max_interval"),
+            F.when(seconds > 0, true_divide(F.sum("difficulty"), seconds)).alias("work_per_second"),
+        )
+    )

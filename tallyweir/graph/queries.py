@@ -64,3 +64,8 @@ def address_communities(spark: SparkSession, root: str) -> DataFrame:
     """Divide the network into communities and show what each loses to scams."""
     ledger = open_ledger(spark, root)
     return communities.address_communities(build_network(ledger.transfers()), ledger.reports())
+
+
+def monthly_mining_power(spark: SparkSession, root: str) -> DataFrame:
+    """The time between blocks and the miners' computing power per month, despite gaps."""
+    return chain.monthly_mining_power(open_ledger(spark, root).distinct_blocks("number"))
