@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.analytics import activity, addresses, contracts, miners
+from tallyweir.analytics import activity, addresses, contracts, deployers, holdings, miners, tokens
 from tallyweir.loading.typed_tables import open_ledger
 
 
@@ -118,3 +118,25 @@ def monthly_fee_split(spark: SparkSession, root: str) -> DataFrame:
     """The fees offered each month, split into base fees and the tips left for miners."""
     ledger = open_ledger(spark, root)
     return miners.monthly_fee_split(ledger.priced_transactions(), ledger.distinct_blocks())
+
+
+def token_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each holder's net balance per token, decoded from call data."""
+    ledger = open_ledger(spark, root)
+    return tokens.token_balances(ledger.transactions(), ledger.contracts())
+
+
+def contract_deployers(spark: SparkSession, root: str) -> DataFrame:
+    """Who created each contract, and what all of that creator's contracts received."""
+    ledger = open_ledger(spark, root)
+    return deployers.contract_deployers(ledger.transactions(), ledger.contracts())
+
+
+def monthly_holding_time(spark: SparkSession, root: str) -> DataFrame:
+    """How long the value spent in each month had rested, oldest receipts first."""
+    return holdings.monthly_holding_time(open_ledger(spark, root).distinct_transfers())
+
+
+def monthly_wealth_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How unequally value is held at each month's end, dormant addresses included."""
+    return holdings.monthly_wealth_concentration(open_ledger(spark, root).distinct_transfers())

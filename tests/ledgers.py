@@ -28,6 +28,11 @@ def transaction(sender="a", recipient="b", value=1, time=NEW_YEAR_2018, **fields
     return _line(TRANSACTIONS, defaults | given | {"block_timestamp": time} | fields)
 
 
+def token_call(recipient, amount):
+    """The call data that moves an amount of a token to an address, both given as numbers."""
+    return f"0xa9059cbb{recipient:064X}{amount:064x}"
+
+
 def contract(address, bytecode="0x60", **fields):
     return _line(CONTRACTS, {"address": address, "bytecode": bytecode} | fields)
 
@@ -169,9 +174,15 @@ def odd_ledger(seed=1):
     reports += [report(1, "0x00", status=pick(["Active", "Offline"])) for _ in range(20)]
     reports += [report(30, ""), report(31, ""), report(32, "never paid")]
     skipping = [transaction(sender, nonce=nonce) for sender, nonce in (("0x00", 7), (" 0X00", 12))]
+    calls = [
+        transaction(f"0x{n % 2:040x}", "0x01", 0, input=token_call(n % 3 * 11, amount))
+        for n, amount in enumerate([0, 7, 2**63, 2**64 + 1, 10**37 + 1, 10**38, 2**256 - 1])
+    ]
+    calls += [transaction(sender, "", 0, input="0x60", block_number=3) for sender in plain[2:4]]
+    token = contract("0x01", is_token="true")
     return {
-        "transactions": deliver(TRANSACTIONS, transactions) + skipping,
+        "transactions": deliver(TRANSACTIONS, transactions) + skipping + calls,
         "blocks": deliver(BLOCKS, blocks),
-        "contracts": deliver(CONTRACTS, [(instant(), line) for line in contracts]),
+        "contracts": deliver(CONTRACTS, [(instant(), line) for line in contracts]) + [token],
         "scams": deliver(SCAMS, [(instant(), line) for line in reports]),
     }

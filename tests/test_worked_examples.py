@@ -7,7 +7,16 @@ import pytest
 
 from tallyweir import catalog
 from tallyweir.sources.layouts import BLOCK_HEX_FIELDS
-from tests.ledgers import DAY, NEW_YEAR_2018, block, contract, report, transaction, write_tables
+from tests.ledgers import (
+    DAY,
+    NEW_YEAR_2018,
+    block,
+    contract,
+    report,
+    token_call,
+    transaction,
+    write_tables,
+)
 from tests.support import new_session, side_by_side, tuples
 
 T, M = NEW_YEAR_2018, NEW_YEAR_2018 + 59 * DAY
@@ -177,8 +186,69 @@ PAYOUTS = {
     "transactions": [transaction("p", f"r{n}", 5, T + n) for n in range(10)]
     + [transaction("q", f"r{n % 9}", 5, T + n) for n in range(10)]
 }
+ONE, TEN = (f"0x{number:040x}" for number in (1, 10))
+TOKENS = {
+    "transactions": [
+        *[transaction(ONE, "t", 0, input=token_call(10, 2**70), hash="repeated")] * 2,
+        transaction(TEN, "t", 0, input=token_call(10, 3)),
+        transaction(ONE, "t", 0, input=token_call(10, 10**38)),
+        transaction(ONE, "no token", 0, input=token_call(10, 1)),
+        transaction(ONE, "t", 0, input=token_call(10, 1), hash="revised"),
+        transaction(ONE, "t", 0, hash="revised"),
+    ],
+    "contracts": [*[contract("t", is_token="True")] * 2, contract("no token", is_token="False")],
+}
+CREATIONS = {
+    "transactions": [
+        transaction("p", "", input="0x60", block_number=1, hash="first"),
+        transaction("q", "", input="0x60", block_number=1),
+        transaction("q", "", input="0x", block_number=1),
+        *[transaction("a", "c", 5)] * 2,
+        transaction("a", "e", 7),
+    ],
+    "contracts": [
+        *(contract(address, block_number=1) for address in "ccd"),
+        contract("e", block_number=2),
+        contract("f", "0x", block_number=1),
+    ],
+}
+# b spends 10 held for two days and 5 held for one, then its last 5 and 3 that it never had.
+SAVINGS = {
+    "transactions": [
+        transaction("a", "b", 10, T),
+        transaction("a", "b", 10, T + DAY),
+        transaction("b", "c", 15, T + 2 * DAY),
+        transaction("a", "b", 4, M),
+        transaction("b", "c", 8, M, transaction_index=9),
+    ]
+}
+STEPS = {
+    "blocks": [
+        block(hash=name, parent_hash=parent, number=number, timestamp=time, difficulty=60)
+        for name, parent, number, time in [
+            ("A", "absent", 1, T),
+            ("B", "A", 2, T + 10),
+            ("fork", "A", 2, T + 20),
+            ("Y", "B", 8, M + 5),
+            ("Z", "Y", 9, M),
+        ]
+        for _ in range(2)
+    ]
+}
 CASES = {name: (STORY, answer) for name, answer in STORY_ANSWERS.items()} | {
     "contracts_used_together": (AUDIENCES, [("c", "d", 3, 3 / 5)]),
+    "token_balances": (TOKENS, [("t", ONE, 0, 2**70, -(2**70)), ("t", TEN, 2**70 + 3, 3, 2**70)]),
+    "contract_deployers": (
+        CREATIONS,
+        [("c", 10, "p", "first", 2, 10), ("d", 0, "p", "first", 2, 10)]
+        + [("e", 7, None, None, None, None), ("f", 0, None, None, None, None)],
+    ),
+    "monthly_holding_time": (SAVINGS, [(JAN, 15, 20, 25 / 15), (MAR, 5, 7, 58)]),
+    "monthly_wealth_concentration": (
+        SAVINGS,
+        [(JAN, 2, 20, 1 / 4, 3 / 4), (FEB, 2, 20, 1 / 4, 3 / 4), (MAR, 2, 24, 11 / 24, 23 / 24)],
+    ),
+    "monthly_mining_power": (STEPS, [(JAN, 2, 15, 20, 4), (MAR, 1, -5, -5, None)]),
     "mass_payouts": (PAYOUTS, [("p", JAN, 5, 10, T, T + 9)]),
     "field_profile": (
         {"contracts": ["é,1,,,,", "é,01,,,,", "too,short"]},
