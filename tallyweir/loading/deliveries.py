@@ -4,6 +4,7 @@ The backlog is read once, however many batches it gives. A batch can be read unt
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,32 @@ def even_deliveries(records: DataFrame, periods: int) -> Iterator[tuple[int, Dat
 
 def yearly_deliveries(records: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Yield each UTC year of ``delivered_at`` with its records, oldest first."""
-    return _deliveries(records, F.year(utc_day(F.unix_seconds("delivered_at"))))
+    return _deliveries(records, F.year(_delivery_day()))
 
 
-def _deliveries(records: DataFrame, number: Column) -> Iterator[tuple[int, DataFrame]]:
+def delivery_quarter() -> Column:
+    """Number the UTC quarters of ``delivered_at`` through the years."""
+    return F.year(_delivery_day()) * 4 + F.quarter(_delivery_day()) - 1
+
+
+@contextmanager
+def cut_backlog(records: DataFrame, number: Column) -> Iterator[list[tuple[int, DataFrame]]]:
+    """Each value of ``number`` with its records, in rising order, for the length of a block."""
     numbered = records.withColumn("delivery", number)
     backlog = save(numbered, partition_by=["delivery"], numbers=F.collect_set("delivery"))
     try:
-        for batch_no in sorted(backlog.figures["numbers"]):
-            yield batch_no, backlog.rows.where(F.col("delivery") == batch_no).drop("delivery")
+        yield [
+            (batch_no, backlog.rows.where(F.col("delivery") == batch_no).drop("delivery"))
+            for batch_no in sorted(backlog.figures["numbers"])
+        ]
     finally:
         backlog.discard()
+
+
+def _deliveries(records: DataFrame, number: Column) -> Iterator[tuple[int, DataFrame]]:
+    with cut_backlog(records, number) as batches:
+        yield from batches
+
+
+def _delivery_day() -> Column:
+    return utc_day(F.unix_seconds("delivered_at"))

@@ -1,14 +1,27 @@
 """The loads, as queries that fill a scratch table from line tables and return what it holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.loading.current_transactions import CurrentTransactions
-from tallyweir.loading.deliveries import even_deliveries, yearly_deliveries
+from tallyweir.loading.deliveries import (
+    cut_backlog,
+    delivery_quarter,
+    even_deliveries,
+    yearly_deliveries,
+)
+from tallyweir.loading.landing import land_delivery, landed_lines
 from tallyweir.loading.monthly_totals import MonthlyTotals
+from tallyweir.loading.repairs import repair_quarantine
 from tallyweir.loading.scam_history import ScamHistory
-from tallyweir.loading.typed_tables import load_table
+from tallyweir.loading.settlement import SettledLedger
+from tallyweir.loading.typed_tables import load_table, open_ledger, open_table
+from tallyweir.session import run_together
+from tallyweir.sources.layouts import LAYOUTS, Layout
 from tallyweir.sources.ledger import Ledger
-from tallyweir.storage.scratch import scratch_folder
+from tallyweir.sources.lines import export_path, read_line_table, write_lines
+from tallyweir.storage.files import Files, join_path
+from tallyweir.storage.scratch import scratch_folder, temporary_folder
 
 
 def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -66,3 +79,55 @@ def refresh_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
     for year, batch in yearly_deliveries(backlog.select("delivered_at", "month_start", "value")):
         totals.apply(year, batch)
     return totals.log.read().withColumnRenamed("batch_no", "batch_year")
+
+
+def land_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Take yearly deliveries of text exports into one warehouse, under ids that never collide."""
+    warehouse = scratch_folder(spark)
+    with temporary_folder(spark) as deliveries:
+
+        def export(layout: Layout) -> None:
+            for year, lines in yearly_deliveries(read_line_table(spark, root, layout)):
+                write_lines(lines, export_path(join_path(deliveries, str(year)), layout))
+
+        run_together(spark, export, LAYOUTS)
+        for name in sorted(Files(spark, deliveries).names(deliveries), key=int):
+            land_delivery(spark, join_path(deliveries, name), warehouse)
+    return landed_lines(spark, warehouse).selectExpr(
+        "export_name", "delivery_no AS batch_year", "line_id AS landed_id", "line", "is_typed"
+    )
+
+
+def settled_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Confirm the transactions of winning blocks and set aside those only on losing forks."""
+    settled = SettledLedger(spark, scratch_folder(spark))
+    settled.refresh(open_ledger(spark, root))
+    return settled.read()
+
+
+def repair_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Mend the quarantined lines whose damage can be undone, and keep the rest in quarantine."""
+    warehouse = scratch_folder(spark)
+    load_table(Ledger.from_tables(spark, root), warehouse, "quarantine")
+    return repair_quarantine(spark, warehouse, scratch_folder(spark)).drop("reason", "line")
+
+
+def compact_stored_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Append quarterly deliveries to a table, merge its small files and describe its months."""
+    table = open_table(spark, scratch_folder(spark), "transactions")
+    backlog = Ledger.from_tables(spark, root).transactions().select(*table.columns)
+    with cut_backlog(backlog, delivery_quarter()) as batches:
+        for due in (batches[:-1], batches[-1:]):
+            for quarter, batch in due:
+                table.append(quarter, batch)
+            table.compact(spread_by="line_id")
+            table.free_replaced()
+    measures = {"file": F.input_file_name(), "chars": F.length("input")}
+    stored = table.read().withColumns(measures)
+    return stored.groupBy("month_start").agg(
+        F.count("*").alias("tx_count"),
+        F.count_distinct("line_id").alias("line_count"),
+        F.sum("value").alias("total_value"),
+        F.sum("chars").alias("input_chars"),
+        F.count_distinct("file").alias("file_count"),
+    )

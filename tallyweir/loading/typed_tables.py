@@ -1,4 +1,4 @@
-"""Full loads. Each replaces its table in one step, so loading twice leaves every row once."""
+"""The typed tables of a warehouse, which are either loaded in full or extended by deliveries."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.quality.validation import rejected_lines
 from tallyweir.sources import layouts
-from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS, Layout, Rule
+from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS, Rule
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import Files, join_path
-from tallyweir.storage.tables import SnapshotTable
+from tallyweir.storage.partitioned import PartitionedTable
+from tallyweir.storage.tables import AppendTable, SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class _Load:
     rows: Callable[[Ledger], DataFrame]
     schema: str
     partition_by: Sequence[str] = ()
+    kind: type[SnapshotTable] = SnapshotTable
 
 
 _DELIVERY = "line_id bigint, delivered_at timestamp"
@@ -27,6 +29,7 @@ _LOADS = {
         Ledger.transactions,
         f"{_DELIVERY}, {TRANSACTIONS.schema}, month_start date",
         ["month_start"],
+        PartitionedTable,
     ),
     "contracts": _Load(Ledger.contracts, f"{_DELIVERY}, {CONTRACTS.schema}"),
     "blocks": _Load(Ledger.blocks, f"{_DELIVERY}, {BLOCKS.schema}, states_base_fee boolean"),
@@ -44,17 +47,35 @@ TABLES = tuple(_LOADS)
 def open_table(spark: SparkSession, warehouse: str, name: str) -> SnapshotTable:
     """One of ``TABLES`` under a warehouse root."""
     load = _LOADS[name]
-    return SnapshotTable(spark, join_path(warehouse, name), load.schema, load.partition_by)
+    return load.kind(spark, join_path(warehouse, name), load.schema, load.partition_by)
+
+
+def open_loaded(spark: SparkSession, warehouse: str, name: str) -> SnapshotTable:
+    """Like ``open_table``, but a table that was never written is an error instead of empty."""
+    table = open_table(spark, warehouse, name)
+    if not table.next_batch_no():
+        raise FileNotFoundError(f"{table.path} has not been loaded")
+    return table
 
 
 def load_table(ledger: Ledger, warehouse: str, name: str) -> SnapshotTable:
-    """Load one of ``TABLES`` from a ledger's line tables."""
+    """Replace one of ``TABLES`` in one step, so that loading twice leaves every row once."""
     rows = _LOADS[name].rows(ledger)
     table = open_table(rows.sparkSession, warehouse, name)
     table.write(table.next_batch_no(), rows)
     return table
 
 
+def append_table(delivery: Ledger, warehouse: str, name: str, batch_no: int) -> None:
+    """Add a delivery's records to the typed table of an export, unless it holds that batch."""
+    rows = _LOADS[name].rows(delivery)
+    table = open_table(rows.sparkSession, warehouse, name)
+    if isinstance(table, PartitionedTable):
+        table.append(batch_no, rows)
+    else:
+        AppendTable(table.spark, table.path, table.schema).write(batch_no, rows)
+
+
 class StoredLedger(Ledger):
     """A ledger over the loaded tables, which reads only the columns and months that are used.
 
@@ -63,13 +84,7 @@ class StoredLedger(Ledger):
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse: str) -> Self:
-        def loaded(layout: Layout) -> DataFrame:
-            table = open_table(spark, warehouse, layout.name)
-            if not table.next_batch_no():
-                raise FileNotFoundError(f"{table.path} has not been loaded")
-            return table.read()
-
-        return cls(loaded)
+        return cls(lambda layout: open_loaded(spark, warehouse, layout.name).read())
 
     def records(self, rule: Rule, *also_integer: str) -> DataFrame:
         records = self.lines(rule.layout)
