@@ -6,11 +6,12 @@ Each result is one file, ``<output root>/run-<UTC time>/<result>.json``.
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions import AMOUNT
 from tallyweir.plans import results
 from tallyweir.session import run_together
 from tallyweir.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS, Layout
@@ -136,10 +137,14 @@ def results_of(jobs: Iterable[str]) -> dict[str, Result]:
     return {name: result for name, result in RESULTS.items() if result.job in jobs}
 
 
+def stamp(time: datetime) -> str:
+    """A time as it stands in the names of folders. One without a zone is taken as UTC."""
+    utc = time.astimezone(UTC) if time.tzinfo else time
+    return f"{utc:%Y%m%dT%H%M%SZ}"
+
+
 def run_folder(output_root: str, run_time: datetime) -> str:
-    """The folder of a run. A time without a zone is taken as UTC."""
-    utc = run_time.astimezone(UTC) if run_time.tzinfo else run_time
-    return join_path(output_root, f"run-{utc:%Y%m%dT%H%M%SZ}")
+    return join_path(output_root, f"run-{stamp(run_time)}")
 
 
 def publish_run(
@@ -155,17 +160,42 @@ def publish_run(
     ``run_time`` finishes a run that was stopped.
     """
     folder = run_folder(output_root, run_time or datetime.now(UTC))
+    publish_results(spark, Ledger.from_exports(spark, input_root), folder, jobs)
+    return folder
+
+
+def publish_results(
+    spark: SparkSession, ledger: Ledger, folder: str, jobs: Iterable[str] = JOBS
+) -> None:
+    """Write those results of the jobs that a folder does not hold yet."""
     published = Files(spark, folder).names(folder)
     missing = {
         name: result for name, result in results_of(jobs).items() if f"{name}.json" not in published
     }
     with scratch_scope():
-        inputs = Inputs(Ledger.from_exports(spark, input_root), missing.values())
+        inputs = Inputs(ledger, missing.values())
         plans = {name: result.plan(inputs) for name, result in missing.items()}
         run_together(spark, lambda name: publish_json(plans[name], folder, f"{name}.json"), plans)
-    return folder
 
 
 def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one result of a run back with its exact types."""
     return read_json(spark, join_path(folder, f"{name}.json"), RESULTS[name].schema)
+
+
+def stack_results(published: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several results, each with its ``result_name`` and null in other columns."""
+    named = [rows.withColumn("result_name", F.lit(name)) for name, rows in published.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def read_items(spark: SparkSession, folder: str) -> DataFrame:
+    """All results of a run in one shape: each row's key as ``item`` and its total as ``amount``."""
+
+    def as_items(rows: DataFrame) -> DataFrame:
+        key, measure = rows.columns[:2]
+        amount = F.lit(None) if measure == "avg_value" else F.col(measure)
+        return rows.withColumns({"item": F.col(key).cast("string"), "amount": amount.cast(AMOUNT)})
+
+    stacked = stack_results({name: as_items(read_result(spark, folder, name)) for name in RESULTS})
+    return stacked.select("result_name", "item", "amount", "avg_value", "row_count")

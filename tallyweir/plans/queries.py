@@ -1,34 +1,29 @@
 """The publishing jobs and their results, as queries over a root of line tables."""
 
-from functools import reduce
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions import AMOUNT
-from tallyweir.plans import jobs, results
+from tallyweir.loading.typed_tables import load_table
+from tallyweir.plans import comparison, jobs, results
+from tallyweir.session import run_together
+from tallyweir.sources.layouts import LAYOUTS
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.lines import write_exports
 from tallyweir.storage.scratch import scratch_folder, temporary_folder
 
 
-def _run_jobs(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    """Run jobs on text exports of the line tables, and read back what they publish."""
-    wanted = jobs.results_of(names)
-    layouts = {layout for result in wanted.values() for layout in result.reads}
+def _publish(spark: SparkSession, root: str, *names: str) -> str:
+    """Run jobs on text exports of the line tables, and return the folder of their results."""
+    layouts = {layout for result in jobs.results_of(names).values() for layout in result.reads}
     with temporary_folder(spark) as exports:
         write_exports(spark, root, exports, layouts)
-        folder = jobs.publish_run(spark, exports, scratch_folder(spark), jobs=names)
-    return {name: jobs.read_result(spark, folder, name) for name in wanted}
+        return jobs.publish_run(spark, exports, scratch_folder(spark), jobs=names)
 
 
 def _run_job(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return _run_jobs(spark, root, name)[name]
-
-
-def _stack(published: dict[str, DataFrame]) -> DataFrame:
-    named = [rows.withColumn("result_name", F.lit(name)) for name, rows in published.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return jobs.read_result(spark, _publish(spark, root, name), name)
 
 
 def _category_series(spark: SparkSession, root: str, category: str) -> DataFrame:
@@ -70,22 +65,16 @@ def top_scam_categories(spark: SparkSession, root: str) -> DataFrame:
 def scam_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish the ten most lucrative scams and the monthly value of the three main categories."""
     order = Window.partitionBy("result_name").orderBy("month", F.desc("total_value"), "scam_id")
-    return _stack(_run_jobs(spark, root, "scam_report")).select(
+    folder, names = _publish(spark, root, "scam_report"), jobs.results_of(["scam_report"])
+    published = {name: jobs.read_result(spark, folder, name) for name in names}
+    return jobs.stack_results(published).select(
         "result_name", F.row_number().over(order).alias("row_no"), "scam_id", "month", "total_value"
     )
 
 
 def publish_run(spark: SparkSession, root: str) -> DataFrame:
     """Publish all ten results in one run and list their rows side by side."""
-
-    def as_items(rows: DataFrame) -> DataFrame:
-        key, measure = rows.columns[:2]
-        amount = F.lit(None) if measure == "avg_value" else F.col(measure)
-        return rows.withColumns({"item": F.col(key).cast("string"), "amount": amount.cast(AMOUNT)})
-
-    published = _run_jobs(spark, root, *jobs.JOBS)
-    stacked = _stack({name: as_items(rows) for name, rows in published.items()})
-    return stacked.select("result_name", "item", "amount", "avg_value", "row_count")
+    return jobs.read_items(spark, _publish(spark, root, *jobs.JOBS))
 
 
 def top_scams(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +96,12 @@ def monthly_phishing_value(spark: SparkSession, root: str) -> DataFrame:
 def monthly_fake_ico_value(spark: SparkSession, root: str) -> DataFrame:
     """What the category Fake ICO received per month."""
     return _category_series(spark, root, "Fake ICO")
+
+
+def compare_published_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the results as of the start of 2021 and as of now, and show what has changed."""
+    ledger, instant = Ledger.from_tables(spark, root), datetime(2021, 1, 1, tzinfo=UTC)
+    with temporary_folder(spark) as warehouse:
+        run_together(spark, lambda layout: load_table(ledger, warehouse, layout.name), LAYOUTS)
+        path = comparison.publish_comparison(spark, warehouse, scratch_folder(spark), instant)
+    return comparison.read_comparison(spark, path)

@@ -10,6 +10,12 @@ from tests.support import executed_plan
 
 QUERIES = catalog.queries()
 STORE_RAW_TEXT = ("clean_transactions", "quarantine_rejected_lines")
+# Jobs of several steps, with how many of them arrange whole rows into files.
+LAYOUT_STEPS = {
+    "compare_published_runs": 1,
+    "compact_stored_transactions": 2,
+    "repair_rejected_lines": 2,
+}
 
 
 def plan_of(frame):
@@ -44,9 +50,11 @@ def test_a_partitioned_load_shuffles_only_to_size_its_files(frames, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STORE_RAW_TEXT])
-def test_raw_lines_and_call_data_are_never_shuffled(frames, name):
-    for frame in frames:
-        assert not shuffled_columns(frame) & {"line", "_fields", "input", "logs_bloom"}
+def test_raw_lines_and_call_data_are_shuffled_only_to_lay_out_files(frames, name):
+    wide = {"line", "_fields", "input", "logs_bloom"}
+    steps = [frame for frame in frames if shuffled_columns(frame) & wide]
+    assert len(steps) == LAYOUT_STEPS.get(name, 0)
+    assert all(plan_of(step).count("Exchange") == 1 for step in steps)
 
 
 @pytest.mark.parametrize("name", QUERIES)
