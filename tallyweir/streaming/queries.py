@@ -6,6 +6,7 @@ from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.scratch import scratch_folder
 from tallyweir.streaming.alerts import ScamAlertsStream
 from tallyweir.streaming.feeds import DistinctTransactionsStream, TransactionBlocksStream
+from tallyweir.streaming.notices import VictimNoticesStream
 from tallyweir.streaming.replay import replay
 from tallyweir.streaming.sessions import SenderSessionsStream
 from tallyweir.streaming.totals import DailyCloseStream, MonthlyTotalsStream, TopContractsStream
@@ -51,3 +52,9 @@ def stream_sender_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Group each sender's transactions into bursts of activity, late ones included."""
     job = SenderSessionsStream(spark, scratch_folder(spark))
     return replay(job, Ledger.from_tables(spark, root))
+
+
+def stream_victim_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Notify each payer once that an address it paid is reported, however late the report."""
+    job = VictimNoticesStream(spark, scratch_folder(spark))
+    return replay(job, Ledger.from_tables(spark, root))

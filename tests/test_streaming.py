@@ -5,11 +5,21 @@ from tallyweir import Ledger, catalog
 from tallyweir.streaming import queries
 from tallyweir.streaming.alerts import ScamAlertsStream
 from tallyweir.streaming.feeds import DistinctTransactionsStream, TransactionBlocksStream
+from tallyweir.streaming.notices import VictimNoticesStream
 from tallyweir.streaming.periods import near_days
 from tallyweir.streaming.replay import replay
 from tallyweir.streaming.sessions import SenderSessionsStream
 from tallyweir.streaming.totals import DailyCloseStream, MonthlyTotalsStream, TopContractsStream
-from tests.ledgers import COIN, DAY, NEW_YEAR_2018, YEAR, block, transaction, write_line_file
+from tests.ledgers import (
+    COIN,
+    DAY,
+    NEW_YEAR_2018,
+    YEAR,
+    block,
+    report,
+    transaction,
+    write_line_file,
+)
 from tests.support import (
     assert_same_table,
     crash_at_commit,
@@ -53,6 +63,7 @@ def deliver(tmp_path):
         (queries.stream_distinct_transactions, DistinctTransactionsStream, []),
         (queries.stream_transaction_blocks, TransactionBlocksStream, []),
         (queries.stream_sender_sessions, SenderSessionsStream, []),
+        (queries.stream_victim_notices, VictimNoticesStream, []),
     ],
 )
 def test_a_crash_in_every_batch_is_survived(session, odd_root, tmp_path, query, job_type, known):
@@ -193,3 +204,16 @@ def test_the_period_filter_keeps_every_touched_day_and_skips_the_wide_gaps(spark
     noon = F.col("id") * DAY + DAY // 2
     kept = tuples(spark.range(-999, 999).where(near_days(noon, noon, days, DAY)))
     assert set(kept) == {(day + step,) for day in days for step in (-1, 0, 1)}
+
+
+def test_a_victim_is_notified_once_even_a_year_later(session, tmp_path, deliver):
+    def notices(**lines):
+        return [(row[0], *row[3:6], row[7]) for row in deliver(job, **lines)]
+
+    job = VictimNoticesStream(session, str(tmp_path / "job"))
+    assert notices(transactions=[transaction("a", "s", 5), transaction("a", "s", 6)]) == []
+    first = [("a", 5, 1, "Phishing", True)]
+    assert notices(scams=[(T + YEAR, report(1, "s"))]) == first
+    later = [(T + 2 * YEAR, transaction(payer, "s", 7)) for payer in "ab"]
+    revised = [(T + 2 * YEAR, report(2, "s", "Scamming"))]
+    assert notices(transactions=later, scams=revised) == [*first, ("b", 7, 1, "Phishing", False)]
