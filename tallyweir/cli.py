@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 from tallyweir import catalog
 from tallyweir.loading import typed_tables
 from tallyweir.loading.current_transactions import CurrentTransactions
+from tallyweir.loading.landing import land_delivery
 from tallyweir.loading.monthly_totals import MonthlyTotals
+from tallyweir.loading.repairs import repair_quarantine
 from tallyweir.loading.scam_history import ScamHistory
+from tallyweir.loading.settlement import SettledLedger
 from tallyweir.plans import jobs
+from tallyweir.plans.comparison import publish_comparison
 from tallyweir.session import build_session
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.lines import land_exports
@@ -21,6 +25,7 @@ from tallyweir.storage.json_results import write_json
 from tallyweir.storage.object_store import configure_object_store
 from tallyweir.streaming.alerts import ScamAlertsStream
 from tallyweir.streaming.feeds import DistinctTransactionsStream, TransactionBlocksStream
+from tallyweir.streaming.notices import VictimNoticesStream
 from tallyweir.streaming.sessions import SenderSessionsStream
 from tallyweir.streaming.totals import DailyCloseStream, MonthlyTotalsStream, TopContractsStream
 
@@ -39,6 +44,7 @@ _STREAMS = {
     "distinct_transactions": (DistinctTransactionsStream, None),
     "transaction_blocks": (TransactionBlocksStream, None),
     "sender_sessions": (SenderSessionsStream, None),
+    "victim_notices": (VictimNoticesStream, None),
 }
 _PATH_HELP = {
     "input_root": "folder or URI that holds the text exports",
@@ -84,6 +90,38 @@ def _apply(args: argparse.Namespace) -> None:
         table(spark, join_path(args.warehouse, name)).apply(args.batch_no, records(delivery))
 
 
+def _receive(args: argparse.Namespace) -> None:
+    """Take one delivery of text exports into a warehouse. A delivery counts only once."""
+    land_delivery(_session(args), args.input_root, args.warehouse, args.delivery_no)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of the typed transactions, and print the folders that may go."""
+    table = typed_tables.open_loaded(_session(args), args.warehouse, "transactions")
+    table.compact(spread_by="line_id")
+    for folder in table.unused_folders():
+        print(folder)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Move the quarantined lines that can be mended into new text exports."""
+    repair_quarantine(_session(args), args.warehouse, args.output)
+
+
+def _settle(args: argparse.Namespace) -> None:
+    """Settle the typed transactions against the chain, setting orphaned ones aside."""
+    spark = _session(args)
+    ledger = typed_tables.StoredLedger.from_warehouse(spark, args.warehouse)
+    SettledLedger(spark, join_path(args.warehouse, "settled")).refresh(ledger)
+
+
+def _compare(args: argparse.Namespace) -> None:
+    """Publish the reports as of an instant and as of now, with what has changed between."""
+    run_time = args.run_time or datetime.now(UTC)
+    print(jobs.run_folder(args.output_root, run_time), flush=True)
+    publish_comparison(_session(args), args.warehouse, args.output_root, args.as_of, run_time)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run one query and write its result."""
     result = catalog.queries()[args.name](_session(args), args.tables or args.warehouse)
@@ -129,9 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     some = {"action": "append", "help": "may be repeated; the default is all"}
     publish = add("publish", _publish, "input_root", "output_root")
     publish.add_argument("--job", choices=jobs.JOBS, **some)
-    publish.add_argument(
-        "--run-time", type=datetime.fromisoformat, help="ISO time, or the stamp of a run to finish"
-    )
+    compare = add("compare", _compare, "warehouse", "output_root")
+    compare.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="ISO time")
+    run_time = {"type": datetime.fromisoformat, "help": "ISO time, or the stamp of a run to finish"}
+    for command in (publish, compare):
+        command.add_argument("--run-time", **run_time)
 
     land = add("land", _land, "input_root", "tables")
     land.add_argument("--delivery-no", type=int, required=True, help="new for every delivery")
@@ -143,6 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     apply.add_argument("--batch-no", type=int, required=True, help="rises with every delivery")
     apply.add_argument("--table", choices=_INCREMENTAL_TABLES, **some)
 
+    receive = add("receive", _receive, "input_root", "warehouse")
+    receive.add_argument("--delivery-no", type=int, help="default: the end of the folder's name")
+    add("compact", _compact, "warehouse")
+    add("repair", _repair, "warehouse", "output")
+    add("settle", _settle, "warehouse")
+
     query = add("query", _query, "output")
     source = query.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help=_PATH_HELP["tables"])

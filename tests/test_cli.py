@@ -7,6 +7,7 @@ import pytest
 
 from tallyweir import catalog, cli
 from tallyweir.loading.monthly_totals import MonthlyTotals
+from tallyweir.loading.settlement import SettledLedger
 from tallyweir.loading.typed_tables import open_table
 from tallyweir.streaming.totals import MonthlyTotalsStream
 from tests.ledgers import block, report, transaction, write_exports
@@ -44,6 +45,7 @@ def test_from_exports_to_tables_queries_and_streams(spark, run, exports, tmp_pat
     run(f"land --input-root {exports} --tables {tables} --delivery-no 0")
 
     run(f"load --tables {tables} --warehouse {warehouse}")
+    run(f"repair --warehouse {warehouse} --output {out}-mended")
     quarantine = open_table(spark, str(warehouse), "quarantine").read()
     assert tuples(quarantine.select("reason", "line")) == [("field_count", "damaged")]
 
@@ -62,6 +64,24 @@ def test_from_exports_to_tables_queries_and_streams(spark, run, exports, tmp_pat
     assert tuples(job.read()) == january
 
 
+def test_deliveries_are_received_compacted_and_compared(spark, run, exports, tmp_path, capsys):
+    warehouse, out = tmp_path / "w", tmp_path / "o"
+    for number in (1, 2, 2):
+        run(f"receive --input-root {exports} --warehouse {warehouse} --delivery-no {number}")
+    run(f"compact --warehouse {warehouse}")
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(open_table(spark, str(warehouse), "transactions").read().inputFiles()) == 1
+
+    run(f"settle --warehouse {warehouse}")
+    assert SettledLedger(spark, str(warehouse / "settled")).read().count() == 2
+
+    run(f"compare --warehouse {warehouse} --output-root {out} --as-of 2000-01-01")
+    (changes,) = out.glob("run-*/changes-since-20000101T000000Z.json")
+    rows = {row["result_name"]: row for row in map(json.loads, changes.read_text().splitlines())}
+    assert rows["monthly_tx_count"]["later_amount"] == 4
+    assert {row["presence"] for row in rows.values()} == {"later_only"}
+
+
 def test_a_stream_that_needs_tables_says_so(run):
     with pytest.raises(SystemExit, match="--tables"):
         run("stream scam_alerts --inbox in --warehouse out")
