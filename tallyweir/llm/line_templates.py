@@ -25,6 +25,7 @@ from tallyweir.session import freeing_shuffles
 from tallyweir.storage.scratch import Saved, save
 
 WILDCARD = "<*>"
+_TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 _LEAF_ROW_BYTES = 32
 
 
@@ -65,7 +66,7 @@ def remove_recurring_lines(
     Lines end at line feeds, and blank ones always stay. Exact copies of a text count once and are
     cleaned alike, which leaves them to document deduplication. With ``keep_first``, the text with
     the smallest id keeps its lines of a template, so that no passage vanishes from the corpus. A
-    null text stays null.
+    line of nothing but numbers goes only if the numbers themselves recur. A null text stays null.
     """
     cleaned = _cleaned(documents, tree, keep_first)
     return cleaned.select("row.doc_id", "text", "dropped_lines")
@@ -136,8 +137,10 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> Saved:
     visitors = lines.groupBy("leaf").agg(F.count_distinct("row.text_hash").alias("n_documents"))
     busy = save(visitors.where(F.col("n_documents") >= tree.min_documents).select("leaf"))
     lines = measured_join(lines, busy.rows, "leaf", busy.count * _LEAF_ROW_BYTES)
-    masked = F.concat_ws(" ", _masked(spaced_words(F.col("line")))).alias("masked")
-    lines = lines.select("row", "line_no", "leaf", masked)
+    # Masking a line of nothing but numbers would make all table rows of one width a template.
+    tokens = spaced_words(F.col("line"))
+    masked = F.when(F.col("line").rlike(_TOKEN_WITHOUT_DIGIT), _masked(tokens)).otherwise(tokens)
+    lines = lines.select("row", "line_no", "leaf", F.concat_ws(" ", masked).alias("masked"))
     lines = busy.advance(lines.withColumn("shape", _digest(F.col("masked"))))
 
     templates = _templates(lines.rows, tree)

@@ -87,3 +87,11 @@ def test_the_report_matches_brute_force(spark_at_scale, sample_root, sample_text
     for doc_id, text in sample_texts.items():
         kept = [line for n, line in enumerate(text.split("\n")) if n not in dropped[doc_id]]
         assert report[doc_id][1:] == ("\n".join(kept), len(dropped[doc_id]))
+
+
+def test_rows_of_numbers_are_no_template_unless_their_numbers_recur(spark):
+    rows = [f"{2000 + n} {n}.5 {7 * n}%" for n in range(8)]
+    texts = [(n, f"{row}\n555 0100 42") for n, row in enumerate(rows)]
+    tables = spark.createDataFrame(texts, "doc_id long, text string")
+    cleaned = remove_recurring_lines(tables, keep_first=False).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == rows
