@@ -15,12 +15,15 @@ from tests.support import tuples
 def brute_force(texts):
     """The numbers of the dropped lines by id, with the default tree and no pruning of leaves."""
 
-    def shape(line):
-        tokens = line.encode().split()
+    def masked(tokens):
         return tuple(b"<*>" if re.search(b"[0-9]", token) else token for token in tokens)
 
+    def shape(line):
+        tokens = tuple(line.encode().split())
+        return tokens if all(re.search(b"[0-9]", token) for token in tokens) else masked(tokens)
+
     def fields(tokens):
-        return [(len(tokens), tokens[:3], *field) for field in enumerate(tokens)]
+        return [(len(tokens), masked(tokens[:3]), *field) for field in enumerate(tokens)]
 
     def template(tokens):
         counts = [support[field] for field in fields(tokens)]
