@@ -17,6 +17,7 @@ from tallyweir.llm.documents import (
     join_findings,
     keyed_documents,
     keyed_texts,
+    record,
     spaced_words,
     with_text,
 )
@@ -33,6 +34,8 @@ _LEAF_ROW_BYTES = 32
 class TemplateTree:
     """A template recurs if ``min_documents`` different texts have a line that follows it.
 
+    Two texts are enough for a line of over ``passage_words`` tokens, as chance does not repeat it.
+
     The tree branches on ``depth`` leading tokens. At least ``constant_percent`` of a line's other
     tokens stay in its template, which keeps sentences that merely begin alike apart.
     """
@@ -40,10 +43,13 @@ class TemplateTree:
     depth: int = 3
     constant_percent: int = 60
     min_documents: int = 5
+    passage_words: int = 50
 
     def __post_init__(self):
         if self.depth < 1 or self.min_documents < 2 or not 0 < self.constant_percent <= 100:
             raise ValueError("Need depth >= 1, min_documents >= 2 and constant_percent in 1..100")
+        if self.passage_words < 0:
+            raise ValueError("Need passage_words >= 0")
 
 
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -67,6 +73,8 @@ def remove_recurring_lines(
     cleaned alike, which leaves them to document deduplication. With ``keep_first``, the text with
     the smallest id keeps its lines of a template, so that no passage vanishes from the corpus. A
     line of nothing but numbers goes only if the numbers themselves recur. A null text stays null.
+
+    Short lines also go where two texts have the same run of them, of over ``passage_words`` tokens.
     """
     cleaned = _cleaned(documents, tree, keep_first)
     return cleaned.select("row.doc_id", "text", "dropped_lines")
@@ -86,14 +94,15 @@ def without_recurring_lines(
 
 def _cleaned(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     with freeing_shuffles(documents.sparkSession):
-        lines = _parse(documents, tree)
-        doomed = skew_join(lines.rows, _recurring(lines.rows, tree), "template_id")
-        if keep_first:
-            doomed = doomed.where("row.text_hash != first.text_hash")
+        lines, passages = _parse(documents, tree), save(_passages(documents, tree))
+        covered = F.explode("line_nos").alias("line_no")
+        in_passages = _repeats(passages.rows, tree, keep_first).select("row", covered)
+        doomed = _repeats(lines.rows, tree, keep_first).select("row", "line_no").union(in_passages)
         numbers = F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
         drops = lines.advance(
             doomed.groupBy("row").agg(numbers), extra_bytes=F.sum(4 * F.size("dropped_lines"))
         )
+        passages.discard()
     text, dropped = F.col("document.text"), F.col("dropped_lines")
     return join_findings(keyed_documents(documents), drops, "left").select(
         "row",
@@ -113,43 +122,94 @@ def _without_lines(text: Column, dropped: Column) -> Column:
     return F.concat_ws("\n", F.flatten(bind(F.split(text, "\n"), stretches)))
 
 
+def _repeats(found: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    repeats = skew_join(found, _recurring(found, tree), "template_id")
+    return repeats.where("row.text_hash != first.text_hash") if keep_first else repeats
+
+
+def _recurs(tree: TemplateTree) -> Column:
+    needed = F.when(F.col("n_tokens") > tree.passage_words, 2).otherwise(tree.min_documents)
+    return F.col("n_documents") >= needed
+
+
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     nulls_last = F.struct(F.isnull("row.doc_id"), "row")
     return (
-        lines.groupBy("template_id")
+        lines.groupBy("template_id", "n_tokens")
         .agg(
             F.count_distinct("row.text_hash").alias("n_documents"),
             F.min(nulls_last).row.alias("first"),
         )
-        .where(F.col("n_documents") >= tree.min_documents)
+        .where(_recurs(tree))
     )
 
 
+def _passages(documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shortest runs of short lines that exceed ``passage_words``, with their ``line_nos``.
+
+    One run starts and one ends at each line, so that together they cover any longer passage.
+    """
+    limit = tree.passage_words
+
+    def measured(line: Column, line_no: Column) -> Column:
+        return bind(
+            spaced_words(line),
+            lambda words: record(line_no=line_no, n_tokens=F.size(words), hash=F.xxhash64(words)),
+        )
+
+    def extended(run: Column, line: Column) -> Column:
+        longer = record(n_lines=run.n_lines + 1, n_tokens=run.n_tokens + line.n_tokens)
+        return F.when(run.n_tokens > limit, run).otherwise(longer)
+
+    def opening(lines: Column, direction: str) -> Column:
+        def described(run: Column) -> Column:
+            own = F.slice(lines, 1, run.n_lines)
+            digest = F.xxhash64(F.lit(direction), own.hash)
+            passage = record(template_id=digest, n_tokens=run.n_tokens, line_nos=own.line_no)
+            return F.when((run.n_tokens > limit) & (F.array_max(own.n_tokens) <= limit), passage)
+
+        return F.aggregate(lines, record(n_lines=0, n_tokens=0), extended, described)
+
+    def runs(direction: str) -> Column:
+        def from_line(_: Column, at: Column) -> Column:
+            return opening(F.slice(direction, at + 1, limit + 1), direction)
+
+        return F.transform(direction, from_line)
+
+    lines = F.filter(F.transform(F.split("text", "\n"), measured), lambda line: line.n_tokens > 0)
+    texts = keyed_texts(documents).select("row", F.explode(F.array(lines)).alias("forward"))
+    texts = texts.withColumn("backward", F.explode(F.array(F.reverse("forward"))))
+    found = texts.select("row", F.inline_outer(F.concat(runs("forward"), runs("backward"))))
+    return found.where(F.isnotnull("template_id"))
+
+
 def _parse(documents: DataFrame, tree: TemplateTree) -> Saved:
     """The template of each line, by ``row`` and ``line_no``, in the leaves where one can recur."""
     lines = keyed_texts(documents).select(
         "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     # Behind a generator, the leaf is not worked out again by each filter and join on it.
-    leaf = F.explode(F.array(bind(spaced_words(F.col("line")), lambda words: _leaf(words, tree))))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+    leaf = F.inline(F.array(bind(spaced_words(F.col("line")), lambda words: _leaf(words, tree))))
+    lines = lines.where(F.col("line").rlike(r"\S")).select("*", leaf)
 
-    visitors = lines.groupBy("leaf").agg(F.count_distinct("row.text_hash").alias("n_documents"))
-    busy = save(visitors.where(F.col("n_documents") >= tree.min_documents).select("leaf"))
+    n_documents = F.count_distinct("row.text_hash").alias("n_documents")
+    visitors = lines.groupBy("leaf", "n_tokens").agg(n_documents)
+    busy = save(visitors.where(_recurs(tree)).select("leaf"))
     lines = measured_join(lines, busy.rows, "leaf", busy.count * _LEAF_ROW_BYTES)
     # Masking a line of nothing but numbers would make all table rows of one width a template.
     tokens = spaced_words(F.col("line"))
     masked = F.when(F.col("line").rlike(_TOKEN_WITHOUT_DIGIT), _masked(tokens)).otherwise(tokens)
-    lines = lines.select("row", "line_no", "leaf", F.concat_ws(" ", masked).alias("masked"))
+    lines = lines.withColumn("masked", F.concat_ws(" ", masked)).drop("line")
     lines = busy.advance(lines.withColumn("shape", _digest(F.col("masked"))))
 
     templates = _templates(lines.rows, tree)
-    parsed = skew_join(lines.rows.select("row", "line_no", "shape"), templates, "shape")
+    parsed = skew_join(lines.rows.drop("leaf", "masked"), templates, "shape")
     return lines.advance(parsed.drop("shape"))
 
 
 def _leaf(tokens: Column, tree: TemplateTree) -> Column:
-    return F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, tree.depth)))
+    leaf = F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, tree.depth)))
+    return record(leaf=leaf, n_tokens=F.size(tokens))
 
 
 def _masked(tokens: Column) -> Column:

@@ -41,9 +41,30 @@ def brute_force(texts):
 
     def goes(tokens, text):
         ids = holders[template(tokens)] if tokens else ()
-        return len(ids) >= 5 and first_ids[text] != min(ids)
-
-    return {i: [n for n, s in enumerate(shapes[t]) if goes(s, t)] for i, t in texts.items()}
+        return len(ids) >= (2 if len(tokens) > 50 else 5) and first_ids[text] != min(ids)
+
+    copied = copied_passages(first_ids)
+    return {
+        i: [n for n, s in enumerate(shapes[t]) if goes(s, t) or n in copied[t]]
+        for i, t in texts.items()
+    }
+
+
+def copied_passages(first_ids):
+    """By text, the lines in any run of short lines, over 50 words long, of an earlier text."""
+    owners, copied = {}, defaultdict(set)
+    for text in sorted(first_ids, key=first_ids.get):
+        split = [tuple(line.encode().split()) for line in (text or "").split("\n")]
+        filled = [n for n, tokens in enumerate(split) if tokens]
+        for start in range(len(filled)):
+            run, length = 0, 0
+            for end, n in enumerate(filled[start:], start + 1):
+                if len(split[n]) > 50:
+                    break
+                run, length = hash((run, split[n])), length + len(split[n])
+                if length > 50 and owners.setdefault(run, text) != text:
+                    copied[text].update(filled[start:end])
+    return copied
 
 
 def page(n):
@@ -98,3 +119,22 @@ def test_rows_of_numbers_are_no_template_unless_their_numbers_recur(spark):
     tables = spark.createDataFrame(texts, "doc_id long, text string")
     cleaned = remove_recurring_lines(tables, keep_first=False).orderBy("doc_id")
     assert [row.text for row in cleaned.collect()] == rows
+
+
+def dropped_lines(spark, texts, **options):
+    cleaned = by_id(remove_recurring_lines(numbered(spark, texts), **options))
+    return [cleaned[n].dropped_lines for n in range(len(texts))]
+
+
+def test_a_long_line_recurs_from_two_texts_on(spark):
+    shared = f"{prose(51, 'long')}\n{prose(50, 'short')}"
+    texts = [f"{prose(30, n)}\n{shared}" for n in range(2)] + [prose(60, "copied")] * 2
+    assert dropped_lines(spark, texts) == [[], [1], [], []]
+    assert tuples(recurring_templates(numbered(spark, texts))) == [(prose(51, "long"), 2, 0)]
+
+
+def test_a_long_passage_of_short_lines_recurs_from_two_texts_on(spark):
+    passage = [prose(30, "one"), "", prose(30, "two"), prose(5, "three")]
+    bodies = [passage, passage, passage[2:], passage[::-1]]
+    texts = ["\n".join([prose(9, n), *body, prose(9, 10 + n)]) for n, body in enumerate(bodies)]
+    assert dropped_lines(spark, texts) == [[], [1, 3, 4], [], []]
