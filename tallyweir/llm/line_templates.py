@@ -2,9 +2,10 @@
 
 Each line descends a tree of fixed depth, as in Drain (He, Zhu, Zheng and Lyu, 2017): first by its
 number of tokens, then by its leading tokens. Tokens with a digit are variable from the start.
-Within a leaf, a further token is variable if it is much rarer at its position than the line's
-frame, the best supported of its tokens. Unlike Drain's greedy clustering, these counts do not
-depend on the order of the lines, and a leaf of any size is counted by many tasks.
+The lines of a leaf are ranked by how well they match its consensus, the counts of the tokens at
+each position. Each line joins the template of the best ranked line that it is like, wherever the
+two differ. Unlike Drain's greedy clustering, this does not depend on the order of the lines, and a
+leaf of any size is shared by many tasks.
 """
 
 from dataclasses import dataclass
@@ -55,8 +56,13 @@ class TemplateTree:
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template``, with ``n_documents`` and the smallest id, ``first_doc_id``."""
     with freeing_shuffles(documents.sparkSession):
-        lines = _parse(documents, tree).rows
-    spelled = lines.groupBy("template_id").agg(F.first("template").alias("template"))
+        lines = _parse(documents, tree, "masked").rows
+    variants = lines.select("template_id", "masked").distinct()
+    fields = variants.select("template_id", F.posexplode(_tokens()).alias("position", "token"))
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    fields = fields.groupBy("template_id", "position").agg(agreed.alias("token"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token"))).token
+    spelled = fields.groupBy("template_id").agg(F.concat_ws(" ", in_order).alias("template"))
     return (
         _recurring(lines, tree)
         .join(spelled, "template_id")
@@ -183,7 +189,7 @@ def _passages(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     return found.where(F.isnotnull("template_id"))
 
 
-def _parse(documents: DataFrame, tree: TemplateTree) -> Saved:
+def _parse(documents: DataFrame, tree: TemplateTree, *extra: str) -> Saved:
     """The template of each line, by ``row`` and ``line_no``, in the leaves where one can recur."""
     lines = keyed_texts(documents).select(
         "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -203,8 +209,10 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> Saved:
     lines = busy.advance(lines.withColumn("shape", _digest(F.col("masked"))))
 
     templates = _templates(lines.rows, tree)
-    parsed = skew_join(lines.rows.drop("leaf", "masked"), templates, "shape")
-    return lines.advance(parsed.drop("shape"))
+    parsed = skew_join(lines.rows, templates.rows, "shape")
+    parsed = lines.advance(parsed.select("row", "line_no", "n_tokens", "template_id", *extra))
+    templates.discard()
+    return parsed
 
 
 def _leaf(tokens: Column, tree: TemplateTree) -> Column:
@@ -220,37 +228,92 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The template of each ``shape``, a distinct line after its numbers are masked."""
-    weights = lines.groupBy("shape").agg(F.count_distinct("row.text_hash").alias("weight"))
-    shapes = lines.select("shape", "leaf", "masked").dropDuplicates(["shape"])
-    shapes = shapes.join(weights, "shape").withColumn("tokens", F.split("masked", " "))
-    fields = shapes.select(
-        "shape", "leaf", "weight", F.posexplode("tokens").alias("position", "token")
-    ).select("shape", "weight", "position", F.xxhash64("leaf", "position", "token").alias("field"))
-
-    supports = fields.groupBy("field").agg(F.sum("weight").alias("support"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "support"))).support
-    supported = (
-        skew_join(fields.drop("weight"), supports, "field")
-        .repartition("shape")
-        .groupBy("shape")
-        .agg(in_order.alias("supports"))
-    )
-    template = _generalized(F.col("tokens"), F.col("supports"), tree).alias("template")
-    templates = shapes.join(supported, "shape").select("shape", template)
-    return templates.withColumn("template_id", _digest(F.col("template")))
+def _tokens(masked: str = "masked") -> Column:
+    return F.split(masked, " ")
 
 
-def _generalized(tokens: Column, supports: Column, tree: TemplateTree) -> Column:
-    """Replace each token that has at most half the support of the weakest token of the frame."""
-    leading = F.least(F.size(supports), F.lit(tree.depth))
-    frame_size = leading + F.ceil((F.size(supports) - leading) * tree.constant_percent / 100)
-    weakest = F.element_at(F.sort_array(supports, asc=False), frame_size.cast("int"))
+def _distance(one: str, other: str) -> Column:
+    differs = F.zip_with(_tokens(one), _tokens(other), lambda a, b: a != b)
+    return F.size(F.array_remove(differs, False))
+
+
+def _slack(tree: TemplateTree) -> Column:
+    """At how many positions a line may differ from one that it is like; never at all its words."""
+    size = F.col("n_tokens")
+    leading = F.least(size, F.lit(tree.depth))
+    constant = leading + F.ceil((size - leading) * tree.constant_percent / 100)
+    return F.least(size - constant, F.size(F.array_remove(_tokens(), WILDCARD)) - 1).cast("int")
 
-    def fields(floor: Column) -> Column:
-        return F.zip_with(
-            tokens, supports, lambda token, n: F.when(2 * n > floor, token).otherwise(WILDCARD)
-        )
 
-    return F.concat_ws(" ", bind(weakest, fields))
+def _templates(lines: DataFrame, tree: TemplateTree) -> Saved:
+    """The ``template_id`` of each ``shape``, a distinct line after its numbers are masked."""
+    weights = lines.groupBy("shape").agg(F.count_distinct("row.text_hash").alias("weight"))
+    distinct = lines.select("shape", "leaf", "n_tokens", "masked").distinct()
+    shapes = save(distinct.withColumn("slack", _slack(tree)))
+
+    # Lines within half the slack of one anchor are all like each other, and need no search.
+    anchors = shapes.rows.groupBy("leaf").agg(F.min("masked").alias("anchor"))
+    is_uniform = (2 * F.max(_distance("masked", "anchor")) <= F.min("slack")).alias("is_uniform")
+    anchored = skew_join(shapes.rows, anchors, "leaf")
+    leaves = save(anchored.groupBy("leaf").agg(is_uniform, F.min("shape").alias("delegate")))
+    mixed = skew_join(shapes.rows, leaves.rows.where("NOT is_uniform").select("leaf"), "leaf")
+    mixed = save(mixed.join(weights, "shape"))
+
+    centres = _centres(mixed.rows)
+    placed = skew_join(shapes.rows, leaves.rows, "leaf").join(centres.rows, "shape", "left")
+    template_id = F.coalesce(F.when(F.col("is_uniform"), F.col("delegate")), "centre.id", "shape")
+    templates = centres.advance(placed.select("shape", template_id.alias("template_id")))
+    for table in (shapes, leaves, mixed):
+        table.discard()
+    return templates
+
+
+def _centres(shapes: DataFrame) -> Saved:
+    """For each ``shape`` that is like better ranked ones, the rank of the best as ``centre``.
+
+    A shape first tries the heads of its lists, and then only the shapes that outrank what it found.
+    The variants of one line thus meet their centre without being compared with each other.
+    """
+    postings = save(_postings(shapes))
+    heads = postings.rows.groupBy("field").agg(F.min("rank").alias("candidate"))
+    found = save(_best_alike(skew_join(postings.rows, heads, "field"), shapes))
+
+    bounded = postings.rows.join(found.rows, F.col("rank.id") == F.col("shape"), "left")
+    bounded = bounded.select("field", "rank", F.coalesce("centre", "rank").alias("bound"))
+    listed = postings.rows.withColumnRenamed("rank", "candidate")
+    better = skew_join(listed, bounded.drop("rank").distinct(), "field").where("candidate < bound")
+    improved = _best_alike(skew_join(bounded, better, ["field", "bound"]), shapes)
+    best = found.rows.union(improved).groupBy("shape").agg(F.min("centre").alias("centre"))
+    centres = found.advance(best)
+    postings.discard()
+    return centres
+
+
+def _postings(shapes: DataFrame) -> DataFrame:
+    """List each shape's ``rank`` under its ``slack + 1`` rarest fields; like shapes share one."""
+    field = F.xxhash64("leaf", "position", "token").alias("field")
+    fields = shapes.select("*", F.posexplode(_tokens()).alias("position", "token"))
+    fields = fields.where(F.col("token") != WILDCARD).select("shape", "slack", "weight", field)
+    supports = fields.groupBy("field").agg(
+        F.sum("weight").alias("support"), (F.count("*") > 1).alias("is_shared")
+    )
+    by_rarity = F.sort_array(F.collect_list(F.struct("is_shared", "support", "field")))
+    ranked = (
+        skew_join(fields.drop("weight"), supports, "field")
+        .repartition("shape")
+        .groupBy("shape", "slack")
+        .agg((-F.sum("support")).alias("dissent"), by_rarity.alias("fields"))
+    )
+    rank = F.struct("dissent", F.col("shape").alias("id")).alias("rank")
+    rarest = ranked.select(rank, F.inline(F.slice("fields", 1, F.col("slack") + 1)))
+    return rarest.where("is_shared").select("field", "rank")
+
+
+def _best_alike(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Of pairs of ``rank`` and ``candidate``, each shape's best candidate that it is like."""
+    pairs = pairs.where("candidate < rank").select(F.col("rank.id").alias("shape"), "candidate")
+    pairs = pairs.distinct().withColumn("other", F.col("candidate.id"))
+    others = shapes.selectExpr("shape AS other", "masked AS other_masked", "slack AS other_slack")
+    compared = skew_join(skew_join(pairs, shapes, "shape"), others, "other")
+    alike = compared.where(_distance("masked", "other_masked") <= F.least("slack", "other_slack"))
+    return alike.groupBy("shape").agg(F.min("candidate").alias("centre"))

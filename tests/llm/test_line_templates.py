@@ -1,6 +1,9 @@
+import hashlib
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 from tallyweir.llm import queries
 from tallyweir.llm.line_templates import (
@@ -22,19 +25,31 @@ def brute_force(texts):
         tokens = tuple(line.encode().split())
         return tokens if all(re.search(b"[0-9]", token) for token in tokens) else masked(tokens)
 
+    def leaf(tokens):
+        return len(tokens), masked(tokens[:3])
+
     def fields(tokens):
-        return [(len(tokens), masked(tokens[:3]), *field) for field in enumerate(tokens)]
+        return [(leaf(tokens), *field) for field in enumerate(tokens) if field[1] != b"<*>"]
+
+    def rank(tokens):
+        return -sum(support[f] for f in fields(tokens)), hashlib.md5(b" ".join(tokens)).digest()
 
+    def alike(one, other):
+        same = sum(a == b for a, b in zip(one, other))
+        needed = min(len(one), 3) + math.ceil(max(len(one) - 3, 0) * 60 / 100)
+        return same >= needed and len(one) - same < min(len(fields(one)), len(fields(other)))
+
+    @cache
     def template(tokens):
-        counts = [support[field] for field in fields(tokens)]
-        frame_size = min(len(tokens), 3) + math.ceil(max(len(tokens) - 3, 0) * 60 / 100)
-        weakest = sorted(counts, reverse=True)[frame_size - 1]
-        return tuple(token if 2 * n > weakest else b"<*>" for token, n in zip(tokens, counts))
+        return min((s for s in leaves[leaf(tokens)] if s == tokens or alike(s, tokens)), key=rank)
 
     first_ids = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
     shapes = {text: [shape(line) for line in (text or "").split("\n")] for text in first_ids}
     support = Counter(f for own in shapes.values() for tokens in set(own) for f in fields(tokens))
-    holders = defaultdict(set)
+    leaves, holders = defaultdict(set), defaultdict(set)
+    for own in shapes.values():
+        for tokens in own:
+            leaves[leaf(tokens)].add(tokens)
     for text, own in shapes.items():
         for tokens in filter(None, own):
             holders[template(tokens)].add(first_ids[text])
@@ -138,3 +153,23 @@ def test_a_long_passage_of_short_lines_recurs_from_two_texts_on(spark):
     bodies = [passage, passage, passage[2:], passage[::-1]]
     texts = ["\n".join([prose(9, n), *body, prose(9, 10 + n)]) for n, body in enumerate(bodies)]
     assert dropped_lines(spark, texts) == [[], [1, 3, 4], [], []]
+
+
+def test_variants_that_differ_at_different_positions_share_a_template(spark_at_scale):
+    def variant(family, n):
+        tokens = ["All", "begin", "alike", *words(17, family)]
+        tokens[3 + n] = "changed"
+        return " ".join(tokens)
+
+    texts = [variant(family, n) for family in range(3) for n in range(5)]
+    texts += [variant(f"unrelated {n}", n) for n in range(6)]
+    assert dropped_lines(spark_at_scale, texts) == ([[]] + [[0]] * 4) * 3 + [[]] * 6
+
+
+def test_a_crowded_leaf_matches_brute_force(spark_at_scale):
+    rng = random.Random(1)
+    endings = [rng.choices(words(4, "few"), k=rng.randint(4, 9)) for _ in range(600)]
+    texts = [" ".join(["It", "was", "the", *ending]) for ending in endings]
+    expected = list(brute_force(dict(enumerate(texts))).values())
+    assert any(expected)
+    assert dropped_lines(spark_at_scale, texts) == expected
