@@ -37,8 +37,8 @@ class TemplateTree:
 
     Two texts are enough for a line of over ``passage_words`` tokens, as chance does not repeat it.
 
-    The tree branches on ``depth`` leading tokens. At least ``constant_percent`` of a line's other
-    tokens stay in its template, which keeps sentences that merely begin alike apart.
+    The tree branches on ``depth`` leading tokens. Like lines agree on ``constant_percent`` of all
+    their tokens, the leading ones included, so even a short line can have a variable field.
     """
 
     depth: int = 3
@@ -241,7 +241,9 @@ def _slack(tree: TemplateTree) -> Column:
     """At how many positions a line may differ from one that it is like; never at all its words."""
     size = F.col("n_tokens")
     leading = F.least(size, F.lit(tree.depth))
-    constant = leading + F.ceil((size - leading) * tree.constant_percent / 100)
+    # Short rows of numbers, the only lines that keep their digits, often agree in part by chance.
+    fixed = F.when(F.col("masked").rlike("[0-9]"), leading).otherwise(0)
+    constant = F.greatest(leading, fixed + F.ceil((size - fixed) * tree.constant_percent / 100))
     return F.least(size - constant, F.size(F.array_remove(_tokens(), WILDCARD)) - 1).cast("int")
 
 

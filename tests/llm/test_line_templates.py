@@ -36,7 +36,8 @@ def brute_force(texts):
 
     def alike(one, other):
         same = sum(a == b for a, b in zip(one, other))
-        needed = min(len(one), 3) + math.ceil(max(len(one) - 3, 0) * 60 / 100)
+        fixed = min(len(one), 3) if re.search(b"[0-9]", one[0]) else 0
+        needed = fixed + math.ceil((len(one) - fixed) * 60 / 100)
         return same >= needed and len(one) - same < min(len(fields(one)), len(fields(other)))
 
     @cache
@@ -173,3 +174,16 @@ def test_a_crowded_leaf_matches_brute_force(spark_at_scale):
     expected = list(brute_force(dict(enumerate(texts))).values())
     assert any(expected)
     assert dropped_lines(spark_at_scale, texts) == expected
+
+
+def test_short_lines_with_name_fields_form_templates_but_table_rows_do_not(spark):
+    def text(n):
+        # The names are made up for the test.
+        editor, first, last, place = words(4, f"names {n}")
+        bylines = f"This page edited by {editor}\nThis article was written by {first} {last}"
+        return f"{bylines}\n{2000 + n} 0 0 0 {n}\n{2000 + n} {n}.5 {n}% {place}"
+
+    assert sorted(tuples(recurring_templates(numbered(spark, map(text, range(6)))))) == [
+        ("This article was written by <*> <*>", 6, 0),
+        ("This page edited by <*>", 6, 0),
+    ]
