@@ -55,12 +55,13 @@ class Rule:
 class PathTree:
     """How paths are generalised and judged.
 
-    The tree has ``depth`` levels; all that lies deeper is the branch ``**``. A branch is rare below
-    ``min_pages``, and like its siblings within ``max_z`` standard errors. A template's purity is
-    its share of bad labels after ``smoothing`` good ones are added, and ``min_purity`` rejects it.
+    The tree is as deep as the paths, unless a ``depth`` is given below which all is the branch
+    ``**``. A branch is rare below ``min_pages``, and like its siblings within ``max_z`` standard
+    errors. A template's purity is its share of bad labels after ``smoothing`` good ones are added,
+    and ``min_purity`` rejects it.
     """
 
-    depth: int = 5
+    depth: int | None = None
     min_pages: int = 3
     max_z: float = 2.0
     smoothing: float = 1.0
@@ -116,15 +117,19 @@ def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _segments(path: Column, tree: PathTree) -> Column:
-    def branch(segment: Column, level: Column) -> Column:
-        named = F.when(segment.rlike(_IDENTIFIER), WILDCARD).otherwise(segment)
-        return F.when(level == tree.depth, DEEPER).otherwise(named)
+    def branch(segment: Column) -> Column:
+        return F.when(segment.rlike(_IDENTIFIER), WILDCARD).otherwise(segment)
 
-    return F.transform(F.slice(F.array_remove(F.split(path, "/"), ""), 1, tree.depth + 1), branch)
+    segments = F.transform(F.array_remove(F.split(path, "/"), ""), branch)
+    if tree.depth is None:
+        return segments
+    upper = F.slice(segments, 1, tree.depth + 1)
+    return F.transform(upper, lambda own, level: F.when(level == tree.depth, DEEPER).otherwise(own))
 
 
-def _totals(paths: DataFrame, *keys: str) -> DataFrame:
-    return paths.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _totals(paths: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    measures = {name: F.sum(name) for name in _COUNTS} | others
+    return paths.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def _templates(parsed: DataFrame, tree: PathTree) -> DataFrame:
@@ -134,27 +139,44 @@ def _templates(parsed: DataFrame, tree: PathTree) -> DataFrame:
         F.count("is_bad").alias("n_labelled"),
         F.count_if("is_bad").alias("n_bad"),
     )
-    paths = save(distinct.withColumn("template", F.lit("")), levels=F.max(F.size("segments")))
-    for level in range(paths.figures["levels"] or 0):
-        paths = paths.advance(_descend(paths.rows, level, tree))
+    is_open = F.size("rest") > 0
+    roots = distinct.withColumns({"template": F.lit(""), "rest": F.col("segments")})
+    paths = save(roots, n_open=F.count_if(is_open))
+    while paths.figures["n_open"]:
+        deeper = _descend(paths.rows.where(is_open), tree)
+        ended = paths.rows.where(~is_open)
+        paths = paths.advance(ended.unionByName(deeper), n_open=F.count_if(is_open))
 
     purity = F.try_divide("n_bad", F.col("n_labelled") + tree.smoothing).alias("purity")
     purities = _totals(paths.rows, "host", "template").select("host", "template", purity)
-    return skew_join(paths.rows.drop(*_COUNTS), purities, ["host", "template"])
+    return skew_join(paths.rows.drop("rest", *_COUNTS), purities, ["host", "template"])
 
 
-def _descend(paths: DataFrame, level: int, tree: PathTree) -> DataFrame:
-    """Extend each path's ``template`` by its branch at one level. Merged nodes share a subtree."""
+def _descend(paths: DataFrame, tree: PathTree) -> DataFrame:
+    """Move the next branch of each path's ``rest`` to its ``template``.
+
+    Merged nodes share a subtree. Levels that must all be judged alike take one step: those that
+    all paths of a node have in common, and all those below a rare node.
+    """
     node, child = ["host", "template"], ["host", "template", "segment"]
-    paths = paths.withColumn("segment", F.get("segments", level))
-    children = _totals(paths.where(F.isnotnull("segment")), *child)
-    families = _totals(children, *node).select(*node, F.struct(*_COUNTS).alias("family"))
+    paths = paths.withColumn("segment", F.get("rest", 0))
+    children = _totals(paths, *child, low=F.min("rest"), high=F.max("rest"))
+    families = _totals(children, *node, low=F.min("low"), high=F.max("high"))
+    agree = F.zip_with("low", "high", lambda low, high: low.eqNullSafe(high))
+    n_common = F.array_position(F.array_append(agree, False), False).cast("int") - 1
+    stride = F.when(F.col("n_pages") >= tree.min_pages, F.greatest(n_common, F.lit(1)))
+    families = families.select(*node, F.struct(*_COUNTS).alias("family"), stride.alias("stride"))
     stands_out = (F.col("n_pages") >= tree.min_pages) & ~_is_like_siblings(tree)
-    distinct = skew_join(children, families, node).where(stands_out | (F.col("segment") == DEEPER))
+    steps = skew_join(children, families, node).select(*child, "stride", stands_out.alias("own"))
+
+    def branch(segment: Column) -> Column:
+        return F.when(F.col("own") | (segment == DEEPER), segment).otherwise(WILDCARD)
 
-    paths = skew_join(paths, distinct.select(*child, F.col("segment").alias("own")), child, "left")
-    branch = F.when(F.isnotnull("segment"), F.coalesce("own", F.lit(WILDCARD)))
-    return paths.withColumn("template", F.concat_ws("/", "template", branch)).drop("segment", "own")
+    n_levels = F.coalesce("stride", F.size("rest"))
+    template = F.concat_ws("/", "template", F.transform(F.slice("rest", 1, n_levels), branch))
+    rest = F.slice("rest", n_levels + 1, F.size("rest"))
+    moved = skew_join(paths, steps, child).withColumns({"template": template, "rest": rest})
+    return moved.drop("segment", "stride", "own")
 
 
 def _is_like_siblings(tree: PathTree) -> Column:

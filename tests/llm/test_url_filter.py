@@ -53,3 +53,14 @@ def test_spam_words_label_pages_by_default(spark):
     urls = [f"http://{host}/en/{n}" for host in ("big-casino.test", "roads.test") for n in range(5)]
     judged = by_id(judge_urls(numbered(spark, urls, "pages")))
     assert [judged[n].verdict for n in range(10)] == ["block"] * 5 + ["allow"] * 5
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    expected = {"rare.test" + "/x" * 5000: ("/*" * 5000, "allow")}
+    for host, stem in (("six.test", "/a/b/c/d/e"), ("deep.test", "/x" * 5000)):
+        for branch, verdict in (("casino", "block"), ("help", "allow")):
+            for n in range(4):
+                expected[f"{host}{stem}/{branch}/{n}"] = (f"{stem}/{branch}/*", verdict)
+    judged = by_id(judge_urls(numbered(spark, [f"http://{url}" for url in expected], "pages")))
+    for n, (template, verdict) in enumerate(expected.values()):
+        assert (judged[n].template, judged[n].verdict) == (template, verdict)
