@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import month_start, sum_if, true_divide
 from tallyweir.operators.joins import skew_join
+from tallyweir.operators.ordering import number_in_order
 from tallyweir.storage.scratch import materialize, save
 
 
@@ -13,13 +14,20 @@ def chain_segments(distinct_blocks: DataFrame) -> DataFrame:
 
     The main branch leads to the root's highest descendant, ties to the smaller hash.
     """
-    blocks = _with_root_and_tip(distinct_blocks)
-    roots = blocks.where("hash = ancestor").selectExpr("ancestor", "tip AS root_tip")
-    return skew_join(blocks, roots, "ancestor").selectExpr(
-        "hash", "number", "ancestor AS root_hash", "tip = root_tip AS on_main_branch"
+    blocks = _with_ids(distinct_blocks)
+    placed = blocks.drop("number").join(_with_root_and_tip(blocks), "id")
+    roots = placed.where("id = ancestor").selectExpr("ancestor", "hash root_hash", "tip root_tip")
+    return skew_join(placed, roots, "ancestor").selectExpr(
+        "hash", "number", "root_hash", "tip = root_tip AS on_main_branch"
     )
 
 
+def _with_ids(distinct_blocks: DataFrame, *fields: str) -> DataFrame:
+    """Give each block a 64-bit ``id``, which sorts like its hash among the blocks of one height."""
+    used = distinct_blocks.select("hash", "number", "parent_hash", *fields)
+    return materialize(number_in_order(used, ["number", "hash"], "id"))
+
+
 def _with_parent(blocks: DataFrame, *of_parent: str, how: str = "inner") -> DataFrame:
     """Add expressions over each block's parent: the block that it names, if that is one lower."""
     children = blocks.withColumn("parent_number", F.try_subtract("number", F.lit(1)))
@@ -27,23 +35,22 @@ def _with_parent(blocks: DataFrame, *of_parent: str, how: str = "inner") -> Data
     return skew_join(children, parents, ["parent_hash", "parent_number"], how)
 
 
-def _with_root_and_tip(distinct_blocks: DataFrame) -> DataFrame:
+def _with_root_and_tip(blocks: DataFrame) -> DataFrame:
     """Each block's oldest ``ancestor``, and its best descendant as a ``tip`` that sorts first.
 
     Every block points at an ancestor twice as far away with each step, and tells it the best tip
-    that it knows, so a chain of a million blocks takes twenty steps.
+    that it knows, so a chain of a million blocks takes twenty steps. They carry ids, not hashes.
     """
-    blocks = save(distinct_blocks.select("hash", "number", "parent_hash"))
-    linked = _with_parent(blocks.rows, "hash AS parent", how="left").selectExpr(
-        "hash",
+    linked = _with_parent(blocks, "id AS parent", how="left").selectExpr(
+        "id",
         "number",
-        "coalesce(parent, hash) AS ancestor",
+        "coalesce(parent, id) AS ancestor",
         "parent IS NOT NULL AS climbing",
-        "struct(~number AS depth, hash) AS tip",
+        "struct(~number AS depth, id) AS tip",
     )
 
     climbers = F.count_if("climbing")
-    state = blocks.advance(linked, climbers=climbers)
+    state = save(linked, climbers=climbers)
     while state.figures["climbers"]:
         state = state.advance(_climb(state.rows), climbers=climbers)
     return state.rows
@@ -52,14 +59,14 @@ def _with_root_and_tip(distinct_blocks: DataFrame) -> DataFrame:
 def _climb(state: DataFrame) -> DataFrame:
     """Double every stride. A block whose stride passes the root points at it and drops out."""
     climbers = state.where("climbing")
-    strides = state.selectExpr("hash AS ancestor", "ancestor AS further", "climbing")
+    strides = state.selectExpr("id AS ancestor", "ancestor AS further", "climbing")
     moved = skew_join(climbers.drop("climbing"), strides, "ancestor").selectExpr(
-        "hash", "number", "further AS ancestor", "climbing", "tip"
+        "id", "number", "further AS ancestor", "climbing", "tip"
     )
-    offers = climbers.groupBy(F.col("ancestor").alias("hash")).agg(F.min("tip").alias("offered"))
+    offers = climbers.groupBy(F.col("ancestor").alias("id")).agg(F.min("tip").alias("offered"))
     return (
         moved.unionByName(state.where("NOT climbing"))
-        .join(offers, "hash", "left")
+        .join(offers, "id", "left")
         .withColumn("tip", F.least("tip", "offered"))
         .drop("offered")
     )
@@ -71,13 +78,14 @@ def fork_outcomes(distinct_blocks: DataFrame, *fields: str) -> DataFrame:
     Each height has one winner, also where the rivals' parent is missing from the export: the block
     with the highest descendant, ties to the descendant with the smaller hash.
     """
-    blocks = materialize(distinct_blocks.select("hash", "number", "parent_hash", *fields))
+    blocks = _with_ids(distinct_blocks, *fields)
     tips = _with_root_and_tip(blocks)
-    winners = tips.groupBy("number").agg(F.min_by("hash", "tip").alias("hash"))
+    winners = tips.groupBy("number").agg(F.min_by("id", "tip").alias("id"))
     return (
-        blocks.join(tips.selectExpr("hash", "~tip.depth AS tip_number"), "hash")
-        .join(winners.selectExpr("hash", "true AS has_won"), "hash", "left")
+        blocks.join(tips.selectExpr("id", "~tip.depth AS tip_number"), "id")
+        .join(winners.selectExpr("id", "true AS has_won"), "id", "left")
         .fillna(False, ["has_won"])
+        .drop("id")
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.graph.chain import fork_outcomes
-from tallyweir.operators.joins import skew_join
+from tallyweir.operators.aggregates import count_by_key
+from tallyweir.operators.joins import sift_apart, skew_join
 from tallyweir.operators.ordering import top_per_group
 from tallyweir.sources.ledger import Ledger
 from tallyweir.storage.files import join_path
-from tallyweir.storage.scratch import save, scratch_scope
+from tallyweir.storage.scratch import materialize, scratch_scope
 from tallyweir.storage.tables import SnapshotTable
 
 _FIELDS = ("line_id", "block_hash", "from_address", "to_address", "value", "block_timestamp")
@@ -34,9 +35,15 @@ def settle(transactions: DataFrame, distinct_blocks: DataFrame) -> DataFrame:
     )
     lines = transactions.where("hash != ''").select("hash", "delivered_at", *_FIELDS)
     judged = skew_join(lines, blocks, "block_hash", "left").fillna("unconfirmed", ["status"])
+    judged = materialize(judged).withColumn("digest", F.xxhash64("hash"))
+
+    # Most hashes have one line, so only the lines that may have a rival are shuffled to meet it.
+    repeated = materialize(count_by_key(judged, "digest").where("row_count > 1"))
+    rivals, only = sift_apart(judged, repeated, ["digest"])
     standing = F.expr("CASE status WHEN 'confirmed' THEN 0 WHEN 'unconfirmed' THEN 1 ELSE 2 END")
-    best = top_per_group(judged, ["hash"], [standing, F.desc("delivered_at"), F.desc("line_id")])
-    return best.select("hash", "status", *_FIELDS, "miner", "confirmations")
+    best = top_per_group(rivals, ["hash"], [standing, F.desc("delivered_at"), F.desc("line_id")])
+    settled = only.unionByName(materialize(best))
+    return settled.select("hash", "status", *_FIELDS, "miner", "confirmations")
 
 
 class SettledLedger:
@@ -50,8 +57,7 @@ class SettledLedger:
         """Settle the whole ledger anew, since a late block can overturn any earlier outcome."""
         batch_no = self.orphaned.next_batch_no()
         with scratch_scope():
-            settled = settle(ledger.transactions(), ledger.distinct_blocks("number"))
-            rows = save(settled, partition_by=["status"]).rows
+            rows = settle(ledger.transactions(), ledger.distinct_blocks("number"))
             self.orphaned.write(batch_no, rows.where("status = 'orphaned'"))
             self.standing.write(batch_no, rows.where("status != 'orphaned'"))
 

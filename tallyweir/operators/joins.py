@@ -35,6 +35,13 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     three bits of one word per key. Only its words in use are broadcast, and there are at most two
     million for any number of keys. It lets about 1% of the other rows through for ten million keys.
     """
+    return sift_apart(rows, wanted, on)[0]
+
+
+def sift_apart(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sift`` keeps, and the others, whose keys are surely not in ``wanted``."""
     _require_like_keys(rows, wanted, on)
     hashed = F.xxhash64(*on)
     word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
@@ -44,7 +51,8 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
 
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    sieve = F.broadcast(sieve)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
 
 
 def _require_like_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -32,6 +32,14 @@ def first_n(
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(number_as), "*")
 
 
+def number_in_order(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add a number that rises with ``order``, with gaps, to stand in for wide sort or join keys.
+
+    ``order`` must tell all rows apart. Save the result, since each evaluation has other gaps.
+    """
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def top_k(rows: DataFrame, key: str, measure: str, k: int = 10) -> DataFrame:
     """The ``k`` rows with the largest measure, largest first."""
     return first_n(rows, largest_first(key, measure), k)

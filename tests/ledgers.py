@@ -28,6 +28,12 @@ def transaction(sender="a", recipient="b", value=1, time=NEW_YEAR_2018, **fields
     return _line(TRANSACTIONS, defaults | given | {"block_timestamp": time} | fields)
 
 
+def long_hashes(count, digits=2000):
+    """Random hex texts, so long that they outweigh all else in the rows that carry them."""
+    rng = random.Random(0)
+    return [rng.randbytes(digits // 2).hex() for _ in range(count)]
+
+
 def token_call(recipient, amount):
     """The call data that moves an amount of a token to an address, both given as numbers."""
     return f"0xa9059cbb{recipient:064X}{amount:064x}"

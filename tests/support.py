@@ -77,9 +77,18 @@ def executed_plan(frame):
     return plan.partition("== Initial Plan ==")[0]
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Afterwards, the list holds the rows that each stage of the block wrote to a shuffle."""
+    return stage_figures(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def moved_bytes(spark):
+    """Afterwards, the list holds the bytes that each stage of the block shuffled or wrote."""
+    return stage_figures(spark, lambda stage: stage.shuffleWriteBytes() + stage.outputBytes())
+
+
+@contextmanager
+def stage_figures(spark, figure):
     context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -92,7 +101,7 @@ def shuffled_rows(spark):
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     # A session that has run many stages soon forgets those that it skipped.
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
-        counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        counts.append(figure(core.statusStore().lastStageAttempt(stage)))
 
 
 class Crash(Exception):
