@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import utc_day
-from tallyweir.storage.scratch import save
+from tallyweir.sources.layouts import Layout
+from tallyweir.sources.lines import BYTE_ORDER_MARK, export_path, write_lines
+from tallyweir.storage.files import Files, join_path
+from tallyweir.storage.scratch import save, temporary_folder
 
 
 def delivery_period(records: DataFrame, periods: int) -> Column:
@@ -32,6 +35,24 @@ def yearly_deliveries(records: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     return _deliveries(records, F.year(_delivery_day()))
 
 
+def write_yearly_exports(lines: DataFrame, root: str, layout: Layout) -> None:
+    """Lay a line table out as one text export per UTC year of delivery, under ``root/<year>``.
+
+    ``root`` must be in the scratch space. The lines go straight into their text files.
+    """
+    files, is_marked = Files(lines.sparkSession, root), F.col("line").startswith(BYTE_ORDER_MARK)
+    with temporary_folder(lines.sparkSession) as staging:
+        dated = lines.where(~is_marked).select("line", F.year(_delivery_day()).alias("year"))
+        dated.write.mode("append").partitionBy("year").text(staging)
+        for name in files.names(staging):
+            if name.startswith("year="):
+                files.make_folder(delivery := join_path(root, name.removeprefix("year=")))
+                files.move(join_path(staging, name), export_path(delivery, layout))
+    # A line that starts with a byte order mark would lose it if it happened to open a file above.
+    for year, marked in yearly_deliveries(lines.where(is_marked)):
+        write_lines(marked, join_path(export_path(join_path(root, str(year)), layout), "marked"))
+
+
 def delivery_quarter() -> Column:
     """Number the UTC quarters of ``delivered_at`` through the years."""
     return F.year(_delivery_day()) * 4 + F.quarter(_delivery_day()) - 1

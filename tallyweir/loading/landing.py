@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.loading.typed_tables import append_table, open_table
 from tallyweir.operators.joins import measured_join
-from tallyweir.session import run_together
+from tallyweir.session import run_together, temporary_settings
 from tallyweir.sources.layouts import LAYOUTS, Layout
 from tallyweir.sources.ledger import Ledger
 from tallyweir.sources.lines import LINE_TABLE_SCHEMA, export_path, number_lines
@@ -51,7 +51,9 @@ def land_delivery(
             lines.write(number, numbered.withColumn("delivery_no", F.lit(number)))
             _type_latest(lines, warehouse, layout)
 
-    run_together(spark, land, delivered)
+    # Every line is stored twice and is mostly hex digits, which zstd halves and Snappy does not.
+    with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        run_together(spark, land, delivered)
 
 
 def _type_latest(lines: AppendTable, warehouse: str, layout: Layout) -> None:

@@ -8,6 +8,7 @@ from tallyweir.loading.deliveries import (
     cut_backlog,
     delivery_quarter,
     even_deliveries,
+    write_yearly_exports,
     yearly_deliveries,
 )
 from tallyweir.loading.landing import land_delivery, landed_lines
@@ -19,7 +20,7 @@ from tallyweir.loading.typed_tables import load_table, open_ledger, open_table
 from tallyweir.session import run_together
 from tallyweir.sources.layouts import LAYOUTS, Layout
 from tallyweir.sources.ledger import Ledger
-from tallyweir.sources.lines import export_path, read_line_table, write_lines
+from tallyweir.sources.lines import read_line_table
 from tallyweir.storage.files import Files, join_path
 from tallyweir.storage.scratch import scratch_folder, temporary_folder
 
@@ -87,8 +88,7 @@ def land_deliveries(spark: SparkSession, root: str) -> DataFrame:
     with temporary_folder(spark) as deliveries:
 
         def export(layout: Layout) -> None:
-            for year, lines in yearly_deliveries(read_line_table(spark, root, layout)):
-                write_lines(lines, export_path(join_path(deliveries, str(year)), layout))
+            write_yearly_exports(read_line_table(spark, root, layout), deliveries, layout)
 
         run_together(spark, export, LAYOUTS)
         for name in sorted(Files(spark, deliveries).names(deliveries), key=int):

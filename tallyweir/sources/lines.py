@@ -16,8 +16,8 @@ from tallyweir.storage.files import join_path
 from tallyweir.storage.object_store import configure_object_store
 
 LINE_TABLE_SCHEMA = "line_id bigint, delivered_at timestamp, line string"
+BYTE_ORDER_MARK = "\ufeff"
 
-_BYTE_ORDER_MARK = "\ufeff"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 _IDS_PER_DELIVERY = 2**41
@@ -63,8 +63,8 @@ def write_lines(lines: DataFrame, uri: str) -> None:
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so a line that starts with one needs two.
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    needs_mark = opens_file & line.startswith(_BYTE_ORDER_MARK)
-    text = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    needs_mark = opens_file & line.startswith(BYTE_ORDER_MARK)
+    text = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     lines.where(line.isNotNull()).select(text).write.text(uri)
 
 

@@ -8,13 +8,14 @@ import pytest
 
 from tallyweir import Ledger
 from tallyweir.loading.landing import land_delivery, landed_lines
+from tallyweir.loading.queries import land_deliveries
 from tallyweir.loading.settlement import SettledLedger
 from tallyweir.loading.typed_tables import StoredLedger, load_table
 from tallyweir.plans.comparison import publish_comparison, read_comparison
 from tallyweir.sources.layouts import LAYOUTS
 from tallyweir.storage.partitioned import PartitionedTable
-from tests.ledgers import NEW_YEAR_2018, block, transaction, write_tables
-from tests.support import arrow_rows, crash_at_commit, executed_plan, records, tuples
+from tests.ledgers import NEW_YEAR_2018, YEAR, block, long_hashes, transaction, write_tables
+from tests.support import arrow_rows, crash_at_commit, executed_plan, moved_bytes, records, tuples
 
 T = NEW_YEAR_2018
 
@@ -41,6 +42,18 @@ def test_every_line_lands_once_and_the_valid_ones_are_typed(name, odd_runs, odd_
     assert len({(export, landed_id) for export, _, landed_id, *_ in rows}) == len(rows)
 
 
+def test_landing_writes_little_beside_the_text_and_keeps_every_line(spark, tmp_path):
+    lines = [transaction(hash=text) for text in long_hashes(1000)]
+    odd = [(T, "\ufefffirst"), (T, None), (T + YEAR, "\ufeffalone"), (T - 1, None)]
+    root = write_tables(tmp_path, transactions=odd + lines)
+    with moved_bytes(spark) as sizes:
+        landed = land_deliveries(spark, root)
+    expected = [(2018, line, True) for line in lines]
+    expected += [(2018, "\ufefffirst", False), (2019, "\ufeffalone", False)]
+    assert sorted(tuples(landed.select("batch_year", "line", "is_typed"))) == sorted(expected)
+    assert 1 < sum(sizes) / sum(map(len, lines)) < 2.5
+
+
 def test_a_stopped_or_repeated_delivery_changes_no_id(spark, tmp_path):
     warehouse, line, before = str(tmp_path / "warehouse"), transaction(), set()
     for number, (commit, after) in enumerate([(1, False), (1, True), (2, False)], start=1):
