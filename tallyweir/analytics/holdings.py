@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.analytics.addresses import legs
-from tallyweir.functions import DAY_SECONDS, or_zero, true_divide
+from tallyweir.functions import DAY_SECONDS, month_start, or_zero, true_divide
+from tallyweir.operators.ordering import number_in_order
 from tallyweir.operators.running import accumulate, group_sum, max_before, running_sum
 from tallyweir.operators.series import along, carry_forward
 from tallyweir.storage.scratch import materialize, save
@@ -16,15 +17,17 @@ def monthly_holding_time(distinct_transfers: DataFrame) -> DataFrame:
     Every address starts with nothing and spends its oldest receipts first. A shortfall is unfunded
     and is never made up later. The mean is weighted by amount, and null if nothing was funded.
     """
-    used = ("hash", "transaction_index", "from_address", "to_address", "value", "month_start")
-    transfers = materialize(distinct_transfers.selectExpr(*used, "block_timestamp AS time"))
+    order = ["block_timestamp", F.asc_nulls_last("transaction_index"), "hash"]
+    used = ("place", "from_address", "to_address", "value", "block_timestamp AS time")
+    transfers = materialize(number_in_order(distinct_transfers, order, "place").selectExpr(*used))
+    month = month_start("time").alias("month_start")
     held = F.col("amount").cast("double") * F.col("seconds_held")
     funded = (
         _spent_pieces(_queue_spans(transfers))
-        .groupBy("month_start")
+        .groupBy(month)
         .agg(F.sum("amount").alias("funded"), F.sum(held).alias("value_seconds"))
     )
-    moved = transfers.groupBy("month_start").agg(F.sum("value").alias("moved"))
+    moved = transfers.groupBy(month).agg(F.sum("value").alias("moved"))
     return moved.join(funded, "month_start", "left").select(
         "month_start",
         or_zero("funded").alias("funded_value"),
@@ -39,7 +42,7 @@ def _queue_spans(transfers: DataFrame) -> DataFrame:
     An address's shortfall so far is the most by which its spending ever exceeded its receipts. That
     turns the queue into running aggregates, which many tasks can share for a busy address.
     """
-    order = ["time", F.asc_nulls_last("transaction_index"), "hash"]
+    order = ["place"]
     is_sent, value, sent, received = map(F.col, ("is_sent", "value", "sent", "received"))
     totals = materialize(
         accumulate(
@@ -56,13 +59,13 @@ def _queue_spans(transfers: DataFrame) -> DataFrame:
 
     spent = spends.withColumns({"start": sent - value - short_before, "end": sent - short_after})
     filled = totals.where(~is_sent).withColumns({"start": received - value, "end": received})
-    span = ("address", "is_sent", "start", "end", "time", "month_start")
+    span = ("address", "is_sent", "start", "end", "time")
     return filled.select(*span).union(spent.select(*span).where(F.col("start") < F.col("end")))
 
 
 def _spent_pieces(spans: DataFrame) -> DataFrame:
     """The overlaps of receipts with spends. Each is found by whichever of the two starts later."""
-    is_sent, own = F.col("is_sent"), F.struct("end", "time", "month_start")
+    is_sent, own = F.col("is_sent"), F.struct("end", "time")
     merged = accumulate(
         spans,
         ["address"],
@@ -78,7 +81,7 @@ def _spent_pieces(spans: DataFrame) -> DataFrame:
         )
         .where("spend.end > start AND receipt.end > start")
         .selectExpr(
-            "spend.month_start",
+            "spend.time",
             "least(spend.end, receipt.end) - start AS amount",
             "spend.time - receipt.time AS seconds_held",
         )

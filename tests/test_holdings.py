@@ -7,8 +7,8 @@ from datetime import date
 import pytest
 
 from tallyweir.analytics import queries
-from tests.ledgers import DAY, NEW_YEAR_2018, transaction, write_tables
-from tests.support import arrow_rows, records, tuples
+from tests.ledgers import DAY, NEW_YEAR_2018, long_hashes, transaction, write_tables
+from tests.support import arrow_rows, moved_bytes, records, tuples
 
 
 def transfers_in_order(root):
@@ -43,6 +43,16 @@ def test_holding_times_match_a_queue_per_address(name, odd_runs, odd_root):
     assert sorted(arrow_rows(odd_runs[name].result()[1])) == expected
 
 
+def test_hashes_order_the_transfers_but_stay_out_of_the_queues(spark_at_scale, tmp_path):
+    hashes = sorted(long_hashes(500))
+    lines = [transaction(f"a{n}", f"a{n + 1}", 5, hash=text) for n, text in enumerate(hashes)]
+    root = write_tables(tmp_path, transactions=lines[::-1])
+    with moved_bytes(spark_at_scale) as sizes:
+        result = tuples(queries.monthly_holding_time(spark_at_scale, root))
+    assert result == [(date(2018, 1, 1), 499 * 5, 5, 0)]
+    assert sum(sizes) < 4 * sum(map(len, hashes))
+
+
 @pytest.mark.parametrize("name", ["monthly_wealth_concentration"])
 def test_concentration_matches_all_pairs_of_holders(name, odd_runs, odd_root):
     changes, balances = defaultdict(Counter), Counter()
