@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.forensics.scams import flag_reported
@@ -13,10 +13,12 @@ from tallyweir.graph.groups import name_groups
 from tallyweir.graph.network import Network, both_ways, label_ends
 from tallyweir.operators.aggregates import sum_by_key
 from tallyweir.operators.joins import measured_join, skew_join
-from tallyweir.storage.scratch import Saved, materialize, save, temporary_table
+from tallyweir.storage.scratch import Buckets, Saved, materialize, save, temporary_table
 
 # A generous size for what is known of one node.
 _ROW_BYTES = 64
+# The step at which every node is a community of its own.
+_START = -1
 
 
 def louvain(links: DataFrame) -> DataFrame:
@@ -27,17 +29,21 @@ def louvain(links: DataFrame) -> DataFrame:
     level's nodes, until nothing moves. A community that has fallen apart is then split into its
     connected parts. Plain label propagation would let the exchanges' labels flood the network.
     """
-    arcs = both_ways(links, "weight").selectExpr("node AS src", "neighbour AS dst", "weight")
-    graph = save(_merge_parallel(arcs), weight=F.sum("weight"))
-    total_weight, levels = graph.figures["weight"], []
-    while graph.count and (settled := _settle(graph.rows, total_weight)):
+    merged, arc_count, previous, levels = links, 2 * links.count(), None, []
+    while True:
+        buckets = Buckets.for_rows(links.sparkSession, "node", arc_count)
+        graph = buckets.save(buckets.arrange(_first_ties(merged)), weight=F.sum("weight"))
+        if previous:
+            previous.discard()
+        if not (graph.count and (settled := _settle(graph, buckets))):
+            break
         levels.append(settled)
-        merged = _with_labels(graph.rows, settled).select("src_label", "dst_label", "weight")
-        graph = graph.advance(_merge_parallel(merged.toDF("src", "dst", "weight")))
+        merged, arc_count, previous = _contract(graph.rows, settled.rows), graph.count, graph
     graph.discard()
 
     # A loop gives every node a part, even one that has no link into its community.
-    inside = arcs.selectExpr("src", "src AS dst").distinct()
+    nodes = levels[0].rows if levels else both_ways(links).select("node").distinct()
+    inside = nodes.selectExpr("node AS src", "node AS dst")
     if levels:
         labels = [level.rows.select("node", "label") for level in reversed(levels)]
         labelled = _with_labels(links, save(reduce(_pass_labels_down, labels)))
@@ -46,8 +52,34 @@ def louvain(links: DataFrame) -> DataFrame:
         return connected_components(rows)
 
 
-def _merge_parallel(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+def _first_ties(links: DataFrame) -> DataFrame:
+    """The arcs of a level, as ties to communities of one node each.
+
+    A tie tells a ``node`` that at some ``step`` a neighbour of some ``weight`` has ``joined`` one
+    community and ``quit`` another. Its ties add up to its weight into each community.
+    """
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    merged = links.groupBy(*ends).agg(F.sum("weight").cast("double").alias("weight"))
+    return both_ways(merged, "weight").select(
+        "node",
+        F.col("neighbour").alias("joined"),
+        F.lit(None).cast(merged.schema["src"].dataType).alias("quit"),
+        "weight",
+        F.lit(_START).alias("step"),
+    )
+
+
+def _arcs(ties: DataFrame) -> DataFrame:
+    return ties.where(F.col("step") == _START).selectExpr("node", "joined AS neighbour", "weight")
+
+
+def _contract(ties: DataFrame, state: DataFrame) -> DataFrame:
+    """The links between and within the communities. A loop is stored as two arcs, like any link."""
+    labels = state.select("node", "label")
+    turned = _join(_arcs(ties).where("node <= neighbour"), labels, "node").selectExpr(
+        "neighbour AS node", "label AS src", "if(node = neighbour, weight / 2, weight) AS weight"
+    )
+    return _join(turned, labels, "node").selectExpr("src", "label AS dst", "weight")
 
 
 def _pass_labels_down(communities: DataFrame, members: DataFrame) -> DataFrame:
@@ -55,18 +87,19 @@ def _pass_labels_down(communities: DataFrame, members: DataFrame) -> DataFrame:
     return joined.select("node", "label")
 
 
-def _join(rows: DataFrame, other: DataFrame, on: str, other_rows: int, how="inner") -> DataFrame:
-    return measured_join(rows, other, on, other_rows * _ROW_BYTES, how=how)
+def _join(rows: DataFrame, per_node: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join bucket by bucket. With one row per node, a bucket fits in memory and needs no sort."""
+    return rows.join(per_node.hint("shuffle_hash"), on, how)
 
 
-def _with_labels(arcs: DataFrame, nodes: Saved) -> DataFrame:
+def _with_labels(links: DataFrame, nodes: Saved) -> DataFrame:
     for end in ("src", "dst"):
         labels = nodes.rows.select("node", "label").toDF(end, f"{end}_label")
-        arcs = _join(arcs, labels, end, nodes.count)
-    return arcs
+        links = measured_join(links, labels, end, nodes.count * _ROW_BYTES)
+    return links
 
 
-def _settle(graph: DataFrame, total_weight: float) -> Saved | None:
+def _settle(graph: Saved, buckets: Buckets) -> Saved | None:
     """Move nodes until none wants to, and give their ``label``; None if none ever did.
 
     Only a node whose neighbour has moved, or that had to wait, looks around again. Moves made at
@@ -75,15 +108,19 @@ def _settle(graph: DataFrame, total_weight: float) -> Saved | None:
     One move alone always gains, so this comes to an end.
 
     A community bears a node's id, and that node's row holds its total degree, the ``volume``.
+    A node's state and ties stay in its bucket. A step shuffles only the news of its moves, which
+    are appended to the ``graph``, and the options that stand a chance.
     """
-    arcs = graph.where("src != dst")
-    alone = sum_by_key(graph, "src", "weight", "degree").selectExpr(
-        "src node", "degree", "src label", "degree volume", "true restless", "false waited"
+    total_weight = graph.figures["weight"]
+    arcs = _arcs(graph.rows).where("node != neighbour")
+    in_force = (F.col("step") != _START) | (F.col("node") != F.col("joined"))
+    alone = sum_by_key(graph.rows, "node", "weight", "degree").selectExpr(
+        "node", "degree", "node label", "degree volume", "true restless", "false waited"
     )
     volume = F.col("volume").cast("decimal(18,3)")
-    figures = {"restless": F.count_if("restless"), "squares": F.sum(volume * volume)}
-    first = state = save(alone, **figures)
-    wishes, share = _wishes(arcs, state, total_weight), 1.0
+    squares = F.sum(volume * volume)
+    first = state = buckets.save(alone, squares=squares)
+    wishes, share = _wishes(_first_gains(arcs, state.rows, total_weight), state, buckets), 1.0
     for step in count():
         if not wishes.count:
             break
@@ -91,67 +128,92 @@ def _settle(graph: DataFrame, total_weight: float) -> Saved | None:
         if several := share * wishes.count > 1:
             has_turn = F.expr(f"waited OR xxhash64(target, {step}) < xxhash64(label, {step})")
             goes |= has_turn & (F.pmod(F.xxhash64("node", F.lit(step)), 2**40) < share * 2**40)
-        tried = save(_move(arcs, state, wishes, goes), gained=F.sum("gained"), **figures)
+        movers = wishes.rows.where(goes).selectExpr("node", "label quit", "target joined", "degree")
+        news = _join(arcs, movers, "node").selectExpr(
+            "neighbour AS node", "joined", "quit", "weight", f"{step} AS step"
+        )
+        graph = buckets.append(graph, buckets.arrange(news))
+        heard = graph.rows.where(F.col("step") == step)
+        moved = _move(state.rows, movers, wishes.rows.where(~goes), heard, buckets)
+        tried = buckets.save(moved, gained=F.sum("gained"), squares=squares)
         crowding = tried.figures["squares"] - state.figures["squares"]
         if several and tried.figures["gained"] * total_weight <= crowding:
             tried.discard()
+            in_force &= F.col("step") != step
             share /= 2
             continue
         state.discard()
         wishes.discard()
         state, share = tried, min(2 * share, 1.0)
-        wishes = _wishes(arcs, state, total_weight)
+        gains = _gains(graph.rows.where(in_force), state.rows, total_weight)
+        wishes = _wishes(buckets.arrange(gains), state, buckets)
     wishes.discard()
     return None if state is first else state
 
 
-def _wishes(arcs: DataFrame, state: Saved, total_weight: float) -> Saved:
-    """Each restless ``node`` that would ``gain`` by going from ``label`` to the best ``target``."""
-    restless = state.rows.where("restless").selectExpr("node src", "degree", "label own", "waited")
-    looking = _join(arcs, restless, "src", state.figures["restless"])
-    around = _join(looking, state.rows.selectExpr("node AS dst", "label"), "dst", state.count)
+def _first_gains(arcs: DataFrame, state: DataFrame, total_weight: float) -> DataFrame:
+    """Like ``_gains`` while all nodes are alone, so that each can send its own volume along."""
+    offers = _join(arcs, state.where("volume > 0"), "node").selectExpr(
+        "neighbour AS node", "label AS target", "weight", "volume"
+    )
+    gain = F.col("weight") * total_weight - F.expr("degree * volume")
+    weighed = _join(offers, state.select("node", "degree"), "node")
+    return weighed.select("node", "target", gain.alias("gain")).where("gain > 0")
+
+
+def _gains(ties: DataFrame, state: DataFrame, total_weight: float) -> DataFrame:
+    """Each neighbouring ``target`` by joining which a restless ``node`` would ``gain``."""
+    volumes = state.where("volume > 0").selectExpr("node AS label", "volume")
+    restless = _join(state.where("restless").drop("volume"), volumes, "label").selectExpr(
+        "node", "degree", "label AS own", "volume - degree AS others"
+    )
+    pull = F.col("weight") * total_weight
+    own_pull = or_zero(F.max(F.when(F.expr("label = own"), pull)).over(Window.partitionBy("node")))
     options = (
-        around.drop("dst")
-        .unionByName(restless.selectExpr("*", "own AS label", "0D AS weight"))
+        _join(ties, restless, "node")
+        .selectExpr(*restless.columns, "weight", "stack(2, joined, 1, quit, -1) AS (label, sign)")
+        .where("label IS NOT NULL")
         .groupBy(*restless.columns, "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("sum(sign * weight) AS weight"), F.expr("sum(sign) AS neighbours"))
+        .where("neighbours > 0")
+        .withColumn("staying", own_pull - F.expr("degree * others"))
     )
-    volumes = state.rows.where("volume > 0").selectExpr("node AS label", "volume")
-    by_chance = F.expr("degree * (volume - if(label = own, degree, 0))")
-    wishes = (
-        _join(options, volumes, "label", state.count)
-        .withColumn("merit", F.col("weight") * total_weight - by_chance)
-        .groupBy(*restless.columns)
-        .agg(
-            F.expr("max(struct(merit, label)).label AS target"),
-            F.expr("max(merit) - max(merit) FILTER (WHERE label = own) AS gain"),
-        )
-        .where("gain > 0")
-        .withColumnsRenamed({"src": "node", "own": "label"})
+    # Volume only lowers an option's merit, so most are ruled out before it is looked up.
+    hopeful = options.where(F.expr("label != own") & (pull > F.col("staying")))
+    gain = pull - F.expr("degree * volume") - F.col("staying")
+    weighed = _join(hopeful, volumes, "label").withColumnRenamed("label", "target")
+    return weighed.select("node", "target", gain.alias("gain")).where("gain > 0")
+
+
+def _wishes(gains: DataFrame, state: Saved, buckets: Buckets) -> Saved:
+    """Each ``node`` that would ``gain`` by going from ``label`` to the best ``target``."""
+    best = gains.groupBy("node").agg(F.expr("max(struct(gain, target)) AS best"))
+    wishes = _join(best, state.rows.where("restless"), "node").select(
+        "node", "degree", "label", "waited", "best.*"
     )
-    return save(wishes, keenest=F.max(F.struct("gain", "node")).node)
+    return buckets.save(wishes, keenest=F.max(F.struct("gain", "node")).node)
 
 
-def _move(arcs: DataFrame, state: Saved, wishes: Saved, goes: Column) -> DataFrame:
+def _move(
+    state: DataFrame, movers: DataFrame, waiting: DataFrame, news: DataFrame, buckets: Buckets
+) -> DataFrame:
     """The state with some wishes granted. ``gained`` adds up to the change in inside weight."""
-    granted = F.when(goes, F.col("target")).alias("target")
-    decided = wishes.rows.select("node", granted, (~goes).alias("waits"))
-    placed = _join(state.rows.drop("gained"), decided, "node", wishes.count, "left")
+    targets = movers.selectExpr("node", "joined AS target")
+    placed = _join(state.drop("gained"), targets, "node", "left")
     placed = placed.withColumn("target", F.coalesce("target", "label"))
 
-    movers = wishes.rows.where(goes).selectExpr("node src", "label quit", "target joined", "degree")
-    news = _join(arcs, movers.drop("degree"), "src", wishes.count).withColumnRenamed("dst", "node")
     # The arc back changes alike, and is seen from its own end only if that end moves too.
     gained = "weight * (int(joined = target) - int(quit = label)) * if(label = target, 2, 1)"
-    to_neighbours = _join(news, placed.select("node", "label", "target"), "node", state.count)
-    to_communities = movers.selectExpr("stack(2, quit, -degree, joined, degree)", "false", "0D")
-    effects = (
-        to_neighbours.selectExpr("node", "0D growth", "joined != target stirs", f"{gained} gained")
-        .union(to_communities)
+    heard = (
+        _join(news, placed.select("node", "label", "target"), "node")
         .groupBy("node")
-        .agg(*map(F.expr, ("sum(growth) growth", "bool_or(stirs) stirs", "sum(gained) gained")))
+        .agg(F.expr("bool_or(joined != target) AS stirs"), F.expr(f"sum({gained}) AS gained"))
     )
-    return _join(placed, effects, "node", state.count, "left").selectExpr(
+    shifts = movers.selectExpr("stack(2, quit, -degree, joined, degree) AS (node, growth)")
+    grown = sum_by_key(buckets.arrange(shifts), "node", "growth", "growth")
+    for effects in (heard, grown, waiting.selectExpr("node", "true AS waits")):
+        placed = _join(placed, effects, "node", "left")
+    return placed.selectExpr(
         "node",
         "degree",
         "target AS label",

@@ -4,20 +4,23 @@ A written table cuts lineage and outlives any executor. Unlike an RDD checkpoint
 and it tells the optimizer its true size, so a join with it is broadcast only if it is small.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.session import temporary_settings
 from tallyweir.storage.files import Files, join_path
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_FEWEST_BUCKET_ROWS, _MOST_BUCKET_ROWS = 200_000, 1_000_000
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -90,15 +93,77 @@ def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -
     """Write a scratch table. ``figures`` are aggregates over it, measured in the same pass."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    observation = Observation()
-    measures = [figure.alias(name) for name, figure in figures.items()]
-    observed = rows.observe(observation, F.expr("count(*) AS _count"), *measures)
+    observed, observation = _observe(rows, figures)
     observed.write.mode("append").partitionBy(*partition_by).parquet(folder)
     measured = dict(observation.get)
     count = measured.pop("_count")
     return Saved(spark.read.schema(rows.schema).parquet(folder), count, measured, folder)
 
 
+def _observe(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    measures = [figure.alias(name) for name, figure in figures.items()]
+    return rows.observe(observation, F.expr("count(*) AS _count"), *measures), observation
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Scratch tables that are bucketed alike, so joins and groupings on ``key`` need no shuffle."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, key: str, row_count: int) -> Self:
+        """Buckets that fit a task's memory, and one for every core if there are rows enough."""
+        busy = min(spark.sparkContext.defaultParallelism, row_count // _FEWEST_BUCKET_ROWS)
+        return cls(key, max(1, busy, math.ceil(row_count / _MOST_BUCKET_ROWS)))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring rows into their buckets."""
+        return rows.repartition(self.count, self.key) if self.count > 1 else rows.coalesce(1)
+
+    def save(self, rows: DataFrame, **figures: Column) -> Saved:
+        """Like ``save``, for rows that were arranged or come from tables with these buckets."""
+        return self._write(rows, scratch_folder(rows.sparkSession), figures)
+
+    def append(self, table: Saved, rows: DataFrame) -> Saved:
+        """Add arranged rows to a table with these buckets, and give the longer table."""
+        added = self._write(rows.select(*table.rows.columns), table._folder, {})
+        return replace(added, count=table.count + added.count)
+
+    def _write(self, rows: DataFrame, folder: str, figures: Mapping[str, Column]) -> Saved:
+        observed, observation = _observe(rows, figures)
+        write = self._write_buckets if self.count > 1 else self._write_only_bucket
+        table = write(observed, folder)
+        measured = dict(observation.get)
+        count = measured.pop("_count")
+        return Saved(table, count, measured, folder)
+
+    def _write_buckets(self, rows: DataFrame, folder: str) -> DataFrame:
+        # Spark learns of buckets only from its catalog. A DataFrame outlives the entry there.
+        spark, name = rows.sparkSession, f"tallyweir_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        spark.sql(
+            f"""CREATE TABLE {name} ({columns}) USING parquet OPTIONS (compression 'zstd')
+            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS
+            LOCATION :folder""",
+            {"folder": Files(spark, folder).qualified(folder)},
+        )
+        try:
+            rows.write.insertInto(name)
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def _write_only_bucket(self, rows: DataFrame, folder: str) -> DataFrame:
+        # Spark takes a join to be as large as the product of its sides, and would spread it out.
+        spark = rows.sparkSession
+        with temporary_settings(spark, {"spark.sql.maxSinglePartitionBytes": str(2**63 - 1)}):
+            rows.write.mode("append").parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder).coalesce(1)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once, for the length of a block."""

@@ -1,5 +1,6 @@
 import os
 from collections import defaultdict
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -57,12 +58,12 @@ def odd_runs(request, spark, odd_root):
     Each gives the DataFrames that the query saved and returned, and its rows.
     """
     users = [item for item in request.session.items if "odd_runs" in item.fixturenames]
-    queries, saved, write_parquet = catalog.queries(), defaultdict(list), DataFrameWriter.parquet
+    queries, saved = catalog.queries(), defaultdict(list)
 
-    def record(writer, *args, **options):
+    def record(writer, write, *args, **options):
         # Streams write from threads and sessions of their own, which inherit the settings.
         saved[writer._df.sparkSession.conf.get("test.query")].append(writer._df)
-        write_parquet(writer, *args, **options)
+        write(writer, *args, **options)
 
     def run(name):
         settings = {"spark.sql.maxMetadataStringLength": "1000", "test.query": name}
@@ -70,5 +71,6 @@ def odd_runs(request, spark, odd_root):
         return [*saved[name], result], result.select("*").toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record)
+        for write in (DataFrameWriter.parquet, DataFrameWriter.insertInto):
+            patch.setattr(DataFrameWriter, write.__name__, partialmethod(record, write))
         return side_by_side(run, sorted({item.callspec.params["name"] for item in users}))

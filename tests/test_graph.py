@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from tallyweir import Ledger
-from tallyweir.graph import components, queries, tracing
+from tallyweir.graph import communities, components, queries, tracing
 from tallyweir.graph.network import build_network
+from tallyweir.operators.joins import measured_join
 from tallyweir.storage import scratch
 from tests.ledgers import block, report, transaction, write_tables
-from tests.support import AT_SCALE, new_session, records, side_by_side, tuples
+from tests.support import AT_SCALE, new_session, records, shuffled_rows, side_by_side, tuples
 
 ANALYSES = (
     queries.address_components,
@@ -159,6 +161,20 @@ def test_circles_are_told_apart_although_all_use_one_exchange(spark, tmp_path):
     assert dict(tuples(found.where("address != 'x'").select("address", "community"))) == expected
 
 
+def test_communities_settle_without_reshuffling_the_arcs(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(communities, "measured_join", partial(measured_join, max_bytes=0))
+    monkeypatch.setattr(scratch, "_MOST_BUCKET_ROWS", 2000, raising=False)
+    pairs = [(a, b, 1) for a in range(180) for b in range(a) if a // 30 == b // 30]
+    links = spark_at_scale.createDataFrame(pairs, "src long, dst long, weight long")
+    with shuffled_rows(spark_at_scale) as counts:
+        labels = tuples(communities.louvain(scratch.materialize(links)))
+    assert sorted(node for node, _ in labels) == list(range(180))
+    assert len({(node // 30, label) for node, label in labels}) == 6
+    assert len({label for _, label in labels}) == 6
+    assert sum(counts) < 30 * len(pairs)
+    assert not spark_at_scale.catalog.listTables(pattern="tallyweir_*")
+
+
 def test_addresses_with_one_hash_get_their_own_nodes(spark, tmp_path):
     lines = [transaction(f"a{n}", f"a{n + 1}", n + 1) for n in range(50)]
     transfers = Ledger.from_tables(spark, write_tables(tmp_path, transactions=lines)).transfers()
