monthly_holding_time: cut the slices once and remember their edges

Symptom: The job read 17.9 million rows for 917,814 transaction lines, nearly all of them from its own scratch tables.
Evidence: Each of the three running aggregates worked out its slices anew, with an extra scan just to find the groups at their edges; the spends were sampled, shuffled and saved again in the order the legs already had.
Fix: cut_slices sorts each slice and notes its first group while writing it, and accumulate can take those slices again, so the spends stay in the slices of the legs. Other keyed uses of accumulate lose the extra scan too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 651 s, shuffle 5.16 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 4.23 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3209 -> 2766 s, shuffle 31.60 -> 27.83 GB, spill 0.09 -> 0.08 GB, read 37.21 -> 25.37 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 756 -> 716 s, shuffle 5.16 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 4.23 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweir.analytics.addresses import legs
 from tallyweir.functions import DAY_SECONDS, month_start, or_zero, true_divide
 from tallyweir.operators.ordering import number_in_order
-from tallyweir.operators.running import accumulate, group_sum, max_before, running_sum
+from tallyweir.operators.running import accumulate, cut_slices, group_sum, max_before, running_sum
 from tallyweir.operators.series import along, carry_forward
 from tallyweir.storage.scratch import materialize, save
 
@@ -42,20 +42,23 @@ def _queue_spans(transfers: DataFrame) -> DataFrame:
     An address's shortfall so far is the most by which its spending ever exceeded its receipts. That
     turns the queue into running aggregates, which many tasks can share for a busy address.
     """
-    order = ["place"]
+    keys, order = ["address"], ["place"]
     is_sent, value, sent, received = map(F.col, ("is_sent", "value", "sent", "received"))
+    slices = cut_slices(legs(transfers).drop("from_address", "to_address", "partner"), keys, order)
     totals = materialize(
         accumulate(
-            legs(transfers).drop("from_address", "to_address", "partner"),
-            ["address"],
+            slices.rows,
+            keys,
             order,
+            slices,
             sent=running_sum(F.when(is_sent, value).otherwise(0)),
             received=running_sum(F.when(~is_sent, value).otherwise(0)),
         )
     )
-    spends = accumulate(totals.where(is_sent), ["address"], order, peak=max_before(sent - received))
+    spends = totals.where(is_sent).withColumn("excess", sent - received)
+    spends = accumulate(spends, keys, order, slices, peak=max_before("excess"))
     short_before = F.greatest("peak", F.lit(0))
-    short_after = F.greatest(short_before, sent - received)
+    short_after = F.greatest(short_before, "excess")
 
     spent = spends.withColumns({"start": sent - value - short_before, "end": sent - short_after})
     filled = totals.where(~is_sent).withColumns({"start": received - value, "end": received})

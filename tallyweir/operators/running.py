@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tallyweir.functions.columns import ColumnOrName, as_column
 from tallyweir.storage.scratch import save
 
-_SLICE = "_slice"
+_SLICE, _OPENER = "_slice", "_opener"
 _PREVIOUS_ROW, _NEXT_ROW = -1, 1
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -57,27 +59,57 @@ def group_sum(value: ColumnOrName) -> Running:
     return Running(value, F.sum, _add, Window.unboundedFollowing)
 
 
+@dataclass(frozen=True)
+class Slices:
+    """Saved rows with the number of their slice, and a hash of the keys that open each slice."""
+
+    rows: DataFrame
+    count: int
+    openers: list[int]
+
+
+def cut_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Slices:
+    """Cut rows into contiguous slices, for any number of ``accumulate`` steps in that order."""
+    ranged, opener = rows.repartitionByRange(*keys, *order), F.lit(None).cast("bigint")
+    if keys:
+        # Sorted slices show their first group while they are written, and they compress better.
+        ranged = ranged.sortWithinPartitions(*keys, *order)
+        opens_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        opener = F.when(opens_slice, F.xxhash64(*keys))
+    marked = ranged.withColumns({_SLICE: F.spark_partition_id(), _OPENER: opener})
+    # Range boundaries are sampled. Saving the slices fixes them for every later read and retry.
+    saved = save(marked, last_slice=F.max(_SLICE), openers=F.collect_set(_OPENER))
+    count = (saved.figures["last_slice"] or 0) + 1
+    return Slices(saved.rows.drop(_OPENER), count, saved.figures["openers"])
+
+
 def accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slices: Slices | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per group of non-null ``keys``, or over all rows if there are none.
 
     Rows that tie in ``order`` share a slice, so it should tell nearly all rows of a group apart.
+    Rows that stem from ``slices.rows``, cut by the same keys and order, are not cut again.
     """
-    # Range boundaries are sampled. Saving the slices fixes them for every later read and retry.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = save(ranged, last_slice=F.max(_SLICE))
-    slice_count = (sliced.figures["last_slice"] or 0) + 1
+    if slices is None:
+        slices = cut_slices(rows, keys, order)
+        return accumulate(slices.rows, keys, order, slices, **columns).drop(_SLICE)
 
     within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    accumulated = sliced.rows.repartitionById(slice_count, F.col(_SLICE)).withColumns(
+    accumulated = rows.repartitionById(slices.count, F.col(_SLICE)).withColumns(
         {
             name: c.aggregate(c.value).over(within.rowsBetween(Window.unboundedPreceding, c.until))
             for name, c in columns.items()
         }
     )
-    if slice_count > 1:
-        carried = F.broadcast(_carried(sliced.rows, keys, columns))
+    if slices.count > 1:
+        # A group can only span several slices if it is the first of some slice.
+        spanning = rows.where(F.xxhash64(*keys).isin(slices.openers)) if keys else rows
+        carried = F.broadcast(_carried(spanning, keys, columns))
         accumulated = accumulated.join(carried, [_SLICE, *keys], "left").withColumns(
             {name: c.merge(F.col(name), F.col(f"_carried.{name}")) for name, c in columns.items()}
         )
@@ -86,10 +118,6 @@ def accumulate(
 
 def _carried(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """What each part of a group takes over from its other slices: at most two rows per slice."""
-    if keys:
-        # A group can only continue in another slice if it is the last of some slice.
-        last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("last"))
-        sliced = sliced.join(F.broadcast(last_groups.select("last.*")), list(keys), "left_semi")
     parts = sliced.groupBy(_SLICE, *keys).agg(
         *(c.aggregate(c.value).alias(name) for name, c in columns.items())
     )

@@ -82,6 +82,11 @@ def shuffled_rows(spark):
     return stage_figures(spark, lambda stage: stage.shuffleWriteRecords())
 
 
+def rows_read(spark):
+    """Afterwards, the list holds the rows that each stage of the block read from its sources."""
+    return stage_figures(spark, lambda stage: stage.inputRecords())
+
+
 def moved_bytes(spark):
     """Afterwards, the list holds the bytes that each stage of the block shuffled or wrote."""
     return stage_figures(spark, lambda stage: stage.shuffleWriteBytes() + stage.outputBytes())

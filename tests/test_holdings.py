@@ -8,7 +8,7 @@ import pytest
 
 from tallyweir.analytics import queries
 from tests.ledgers import DAY, NEW_YEAR_2018, long_hashes, transaction, write_tables
-from tests.support import arrow_rows, moved_bytes, records, tuples
+from tests.support import arrow_rows, moved_bytes, records, rows_read, tuples
 
 
 def transfers_in_order(root):
@@ -53,6 +53,17 @@ def test_hashes_order_the_transfers_but_stay_out_of_the_queues(spark_at_scale, t
     assert sum(sizes) < 4 * sum(map(len, hashes))
 
 
+def test_the_queue_of_a_busy_address_takes_few_passes(spark_at_scale, tmp_path):
+    lines = [transaction(f"a{n}", "hub", 5, NEW_YEAR_2018 + n) for n in range(200)]
+    lines += [transaction("hub", f"b{n}", 5, NEW_YEAR_2018 + DAY + n) for n in range(300)]
+    # Made up for the test: a repeated, a null, an empty and a damaged line.
+    root = write_tables(tmp_path, transactions=[*lines, lines[0], None, "", "0x1,,"])
+    with rows_read(spark_at_scale) as read:
+        result = tuples(queries.monthly_holding_time(spark_at_scale, root))
+    assert result == [(date(2018, 1, 1), 200 * 5, (200 + 100) * 5, 1)]
+    assert sum(read) < 20 * len(lines)
+
+
 @pytest.mark.parametrize("name", ["monthly_wealth_concentration"])
 def test_concentration_matches_all_pairs_of_holders(name, odd_runs, odd_root):
     changes, balances = defaultdict(Counter), Counter()

@@ -10,7 +10,7 @@ from tallyweir.operators.joins import broadcast_lookup, sift, skew_join
 from tallyweir.operators.ordering import sort_by_key, sort_by_measure, top_per_group
 from tallyweir.operators.sets import matching_pairs, overlapping_sets, union_sizes
 from tallyweir.storage.scratch import materialize
-from tests.support import AT_SCALE, executed_plan, new_session, tuples
+from tests.support import AT_SCALE, executed_plan, new_session, rows_read, shuffled_rows, tuples
 
 
 def skewed(spark, size=30_000):
@@ -102,6 +102,39 @@ def test_a_hot_group_is_accumulated_by_many_tasks(spark_at_scale):
     assert max(partition_sizes(result.where("n > 0"))) < 12_000
 
 
+def test_the_groups_that_span_slices_are_found_without_a_scan(spark_at_scale):
+    result = running.accumulate(skewed(spark_at_scale), ["k"], ["id"], n=running.running_count())
+    with rows_read(spark_at_scale) as read:
+        assert max(row.n for row in result.collect()) == 15_015
+    assert sum(read) == 2 * 30_000
+
+
+def test_some_rows_of_the_slices_are_accumulated_without_a_new_cut(spark_at_scale):
+    slices = running.cut_slices(skewed(spark_at_scale), ["k"], ["id"])
+    ends = slices.rows.where("id < 1000 OR id >= 29000")
+    with shuffled_rows(spark_at_scale) as shuffled:
+        result = running.accumulate(ends, ["k"], ["id"], slices, n=running.running_count())
+        rows = sorted(tuples(result.select("id", "k", "n")))
+    assert len(rows) == 2000 and sum(shuffled) < 2100
+    seen = Counter()
+    for _, key, place in rows:
+        seen[key] += 1
+        assert place == seen[key]
+
+
+def test_accumulating_keeps_null_keys_repeated_rows_and_an_empty_input(spark_at_scale):
+    rows = [(key, 0, i // 2) for key in ("", "a") for i in range(60)] + [(None, 0, 1)] * 2
+    frame = spark_at_scale.createDataFrame(rows, "k string, j int, i int")
+
+    def counted(part):
+        result = running.accumulate(part, ["k", "j"], ["i"], n=running.running_count())
+        return Counter(tuples(result))
+
+    expected = [(key, 0, i // 2, i + 1) for key in ("", "a") for i in range(60)]
+    assert counted(frame) == Counter([*expected, (None, 0, 1, 1), (None, 0, 1, 2)])
+    assert not counted(frame.where("i < 0"))
+
+
 def test_running_counts_survive_the_loss_of_all_shuffle_output(spark_at_scale):
     result = running.accumulate(skewed(spark_at_scale), [], ["id"], n=running.running_count())
     environment = spark_at_scale.sparkContext._jsc.sc().env()
