monthly_holding_time: store spends and receipts apart

Symptom: The job still read 13.4 million rows for 917,814 transaction lines and ran the shortfall window twice.
Evidence: The table of running totals was scanned whole four times, each time for only its spends or only its receipts, and the sample that slices the spans ran the window over all spends before the shuffle ran it again.
Fix: The totals are written into one folder per side, without a sort, and the funded spends are saved once, so every later pass reads only the rows it uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 651 s, shuffle 5.16 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 4.23 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3209 -> 2766 s, shuffle 31.60 -> 27.83 GB, spill 0.09 -> 0.08 GB, read 37.21 -> 25.37 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 756 -> 716 s, shuffle 5.16 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 4.23 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,6 +8,7 @@ from tallyweir.functions import DAY_SECONDS, month_start, or_zero, true_divide
 from tallyweir.operators.ordering import number_in_order
 from tallyweir.operators.running import accumulate, cut_slices, group_sum, max_before, running_sum
 from tallyweir.operators.series import along, carry_forward
+from tallyweir.session import temporary_settings
 from tallyweir.storage.scratch import materialize, save
 
 
@@ -45,16 +46,17 @@ def _queue_spans(transfers: DataFrame) -> DataFrame:
     keys, order = ["address"], ["place"]
     is_sent, value, sent, received = map(F.col, ("is_sent", "value", "sent", "received"))
     slices = cut_slices(legs(transfers).drop("from_address", "to_address", "partner"), keys, order)
-    totals = materialize(
-        accumulate(
-            slices.rows,
-            keys,
-            order,
-            slices,
-            sent=running_sum(F.when(is_sent, value).otherwise(0)),
-            received=running_sum(F.when(~is_sent, value).otherwise(0)),
-        )
+    totals = accumulate(
+        slices.rows,
+        keys,
+        order,
+        slices,
+        sent=running_sum(F.when(is_sent, value).otherwise(0)),
+        received=running_sum(F.when(~is_sent, value).otherwise(0)),
     )
+    # Spends and receipts are read apart. With more writers than sides, Spark parts them unsorted.
+    with temporary_settings(totals.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        totals = save(totals, partition_by=["is_sent"]).rows
     spends = totals.where(is_sent).withColumn("excess", sent - received)
     spends = accumulate(spends, keys, order, slices, peak=max_before("excess"))
     short_before = F.greatest("peak", F.lit(0))
@@ -63,7 +65,9 @@ def _queue_spans(transfers: DataFrame) -> DataFrame:
     spent = spends.withColumns({"start": sent - value - short_before, "end": sent - short_after})
     filled = totals.where(~is_sent).withColumns({"start": received - value, "end": received})
     span = ("address", "is_sent", "start", "end", "time")
-    return filled.select(*span).union(spent.select(*span).where(F.col("start") < F.col("end")))
+    # Slicing the spans reads them twice, which would run the window above twice as well.
+    spent = materialize(spent.select(*span).where(F.col("start") < F.col("end")))
+    return filled.select(*span).union(spent)
 
 
 def _spent_pieces(spans: DataFrame) -> DataFrame:

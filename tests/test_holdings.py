@@ -61,7 +61,7 @@ def test_the_queue_of_a_busy_address_takes_few_passes(spark_at_scale, tmp_path):
     with rows_read(spark_at_scale) as read:
         result = tuples(queries.monthly_holding_time(spark_at_scale, root))
     assert result == [(date(2018, 1, 1), 200 * 5, (200 + 100) * 5, 1)]
-    assert sum(read) < 20 * len(lines)
+    assert sum(read) < 16 * len(lines)
 
 
 @pytest.mark.parametrize("name", ["monthly_wealth_concentration"])
