@@ -38,22 +38,23 @@ class CurrentTransactions:
         """Insert a batch's new hashes and update its known ones."""
         if not self.table.needs(batch_no):
             return
-        incoming = transactions.where("hash != ''").selectExpr(
-            "hash", *_VERSION, "delivered_at AS first_delivered_at", "false AS is_stored"
-        )
+        incoming = transactions.where("hash != ''").select(*self.input_columns)
         with temporary_table(incoming) as parsed:
             self._merge(batch_no, parsed)
 
     def _merge(self, batch_no: int, incoming: DataFrame) -> None:
-        known = self.table.lookup(incoming, before=batch_no).withColumn("is_stored", F.lit(True))
-        merged = (
-            incoming.unionByName(known)
-            .groupBy("hash")
-            .agg(
-                F.max(F.struct(*_VERSION)).alias("last"),
-                F.min("first_delivered_at").alias("first_delivered_at"),
-                F.when(F.bool_or("is_stored"), UPDATE).otherwise(INSERT).alias(CHANGE),
-            )
+        version = F.struct(*_VERSION)
+        offered = incoming.groupBy("hash").agg(
+            F.max(version).alias("offered"), F.min("delivered_at").alias("first_offered_at")
+        )
+        known = self.table.lookup(incoming, before=batch_no, exact=False)
+        stored = known.select("hash", version.alias("stored"), "first_delivered_at")
+        # Both sides arrive partitioned and sorted by hash, so merging them moves no row.
+        merged = offered.join(stored.hint("merge"), "hash", "left").select(
+            "hash",
+            F.greatest("offered", "stored").alias("last"),
+            F.least("first_offered_at", "first_delivered_at").alias("first_delivered_at"),
+            F.when(F.isnull("stored"), INSERT).otherwise(UPDATE).alias(CHANGE),
         )
         self.table.merge(batch_no, merged.select("hash", "last.*", "first_delivered_at", CHANGE))
 

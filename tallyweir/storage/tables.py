@@ -217,16 +217,25 @@ class KeyedTable(_LayeredTable):
         before: int | None = None,
         on: Sequence[str] | None = None,
         where: Column | str = "true",
+        exact: bool = True,
     ) -> DataFrame:
         """The rows that meet ``where`` and whose key, or its part ``on``, occurs in ``wanted``.
 
         The table is scanned once, and only about the rows asked for are shuffled. ``where`` goes to
         the scan, so it must stay true for all later versions of a row that meets it.
+
+        Unless ``exact``, the current rows of a few other keys may come along. That spares a pass
+        over ``wanted`` and its shuffle, for callers that join the result to it anyway.
         """
         names = list(on or self.key)
         keys = wanted.select(*names).distinct()
         versions = self._versions(list(self._live(before)), INSERT, UPDATE, DELETE).where(where)
-        found = sift(versions, keys, names).join(keys, names, "left_semi")
+        found = sift(versions, keys, names)
+        if exact:
+            found = found.join(keys, names, "left_semi")
+        else:
+            # A key has few versions, so ranking them before the shuffle would only add a sort.
+            found = found.repartition(*self.key)
         latest = top_per_group(found, self.key, [F.desc(_BATCH)])
         return latest.where(F.col(CHANGE) != DELETE).selectExpr(*self.columns)
 

@@ -11,14 +11,17 @@ from tallyweir.loading.deliveries import even_deliveries, yearly_deliveries
 from tallyweir.loading.monthly_totals import MonthlyTotals
 from tallyweir.loading.scam_history import ScamHistory
 from tallyweir.loading.typed_tables import StoredLedger, load_table, open_table
+from tallyweir.storage import tables
 from tallyweir.streaming.queries import stream_monthly_totals
 from tests.support import (
     assert_same_table,
     crash_at_commit,
     executed_plan,
     new_session,
+    rows_read,
     run_sql,
     shuffled_rows,
+    tuples,
 )
 
 
@@ -74,6 +77,54 @@ def test_a_small_upsert_does_not_shuffle_a_large_table(spark_at_scale, tmp_path)
     assert dict(current.read().groupBy("value").count().collect()) == {0: 49_950, 49_950: 100}
 
 
+def delivery(spark, rows):
+    """Transactions from their hash, second of delivery, line id and value."""
+    schema = "hash string, second bigint, line_id bigint, value bigint"
+    return spark.createDataFrame(rows, schema).selectExpr(
+        "hash",
+        "timestamp_seconds(second) AS delivered_at",
+        "line_id",
+        "'b' AS block_hash",
+        "'x' AS from_address",
+        "string(null) AS to_address",
+        "cast(value AS decimal(38,0)) AS value",
+        "0L AS block_timestamp",
+    )
+
+
+def test_an_upsert_reads_its_parsed_batch_twice_and_shuffles_it_once(spark_at_scale, tmp_path):
+    current = CurrentTransactions(spark_at_scale, str(tmp_path))
+    current.apply(0, delivery(spark_at_scale, [(str(n), 0, n, 1) for n in range(10)]))
+    batch = delivery(spark_at_scale, [(str(n), 1, 10 + n, 2) for n in range(1000)])
+    with rows_read(spark_at_scale) as read, shuffled_rows(spark_at_scale) as shuffled:
+        current.apply(1, batch)
+    assert sum(read) == 2 * 1000 + 10
+    # Beside its row, each key sends at most one word of the sieve.
+    assert sum(shuffled) <= 2 * 1000 + 10
+    assert tuples(current.read().groupBy("value").count()) == [(2, 1000)]
+
+
+@pytest.mark.parametrize("sieve_is_full", [False, True])
+def test_upserts_take_null_repeated_late_and_no_rows(
+    spark_at_scale, tmp_path, monkeypatch, sieve_is_full
+):
+    if sieve_is_full:
+        monkeypatch.setattr(tables, "sift", lambda rows, wanted, on: rows)
+    first = [("a", 5, 1, 1), ("a", 5, 1, 1), ("b", 5, 2, None), ("c", None, 3, 3), ("d", 5, 4, 4)]
+    last = [("a", 2, 5, 5), ("b", 5, 2, 6), ("c", 7, 7, 7), ("A", None, None, None)]
+    unnamed = [(None, 9, 8, 8), ("", 9, 9, 9)]
+    current = CurrentTransactions(spark_at_scale, str(tmp_path))
+    for batch_no, rows in enumerate([[], first + unnamed, unnamed, last + last]):
+        current.apply(batch_no, delivery(spark_at_scale, rows))
+
+    result = current.read().selectExpr("hash", "value", "unix_seconds(first_delivered_at)")
+    expected = [("A", None, None), ("a", 1, 2), ("b", 6, 5), ("c", 7, 7), ("d", 4, 5)]
+    assert sorted(tuples(result)) == expected
+    (folder,) = tmp_path.glob("batch_00000003_*")
+    changes = sorted(tuples(spark_at_scale.read.parquet(str(folder)).select("hash", "change")))
+    assert changes == [("A", "insert"), ("a", "update"), ("b", "update"), ("c", "update")]
+
+
 def test_monthly_totals_survive_a_stop_between_totals_and_log(spark, odd_root, tmp_path):
     totals = MonthlyTotals(spark, str(tmp_path))
     for year, batch in yearly_deliveries(Ledger.from_tables(spark, odd_root).transactions()):
